@@ -1,0 +1,129 @@
+"""Decoding a column of Avro values, one field at a time for a whole Arrow batch.
+
+This stands in for Spark's ``from_avro``, which needs a package that not every cluster has. It covers
+what the envelopes of relational rows use: records, optional values, primitives, enums and decimals.
+"""
+
+from __future__ import annotations
+
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_FIXED_WIDTH = {"boolean": np.dtype("?"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_DECIMAL_BYTES = 16
+
+
+def decode_values(values: pa.Array, schema: Any) -> pa.Array:
+    """Decode binary ``values`` that were written with the parsed Avro ``schema``.
+
+    A value that is null, cut off, too long or otherwise not of that schema gives null.
+    """
+    reader = _BatchReader(values)
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    decoded = reader.read(schema, np.flatnonzero(present))
+    return _spread(decoded, present, present & ~reader.failed & (reader.position == reader.end))
+
+
+def _spread(values: pa.Array, origin: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """Put ``values`` back at the places marked in ``origin``, with null wherever ``keep`` is false."""
+    return values.take(pa.array(np.cumsum(origin) - 1, mask=~keep))
+
+
+class _BatchReader:
+    """One read position for each value of a batch. Methods advance the positions of the given ``rows``."""
+
+    def __init__(self, values: pa.Array) -> None:
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+        self.data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
+        self.position, self.end = bounds[:-1].copy(), bounds[1:]
+        self.failed = np.zeros(len(values), bool)
+        self._named: dict[str, Any] = {}
+
+    def read(self, schema: Any, rows: np.ndarray) -> pa.Array:
+        if isinstance(schema, list):
+            return self._optional(schema, rows)
+        if isinstance(schema, str):
+            schema = self._named.get(schema.rpartition(".")[2], {"type": schema})
+        if "name" in schema:
+            self._named[schema["name"].rpartition(".")[2]] = schema
+        match schema["type"]:
+            case "record":
+                fields = {field["name"]: self.read(field["type"], rows) for field in schema["fields"]}
+                return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            case "int" | "long":
+                return pa.array(self._integers(rows))
+            case "boolean" | "float" | "double" as name:
+                raw, _ = self._bytes(rows, np.full(len(rows), _FIXED_WIDTH[name].itemsize))
+                return pa.array(raw.view(_FIXED_WIDTH[name]))
+            case "enum":
+                return pa.array(schema["symbols"]).take(self._choices(rows, len(schema["symbols"])))
+            case "bytes" if schema.get("logicalType") == "decimal":
+                return self._decimals(rows, schema.get("scale", 0))
+            case "bytes":
+                return self._binaries(rows).cast(pa.binary())
+            case "string":
+                return self._texts(rows)
+        raise ValueError(f"Avro type {schema['type']!r} is not supported; decode with Spark's from_avro")
+
+    def _optional(self, branches: list, rows: np.ndarray) -> pa.Array:
+        typed = [branch for branch in branches if branch != "null"]
+        if len(typed) != 1:
+            raise ValueError(f"Avro union {branches} is not supported; decode with Spark's from_avro")
+        present = self._choices(rows, len(branches)) == branches.index(typed[0])
+        return _spread(self.read(typed[0], rows[present]), present, present)
+
+    def _integers(self, rows: np.ndarray) -> np.ndarray:
+        """Zigzag-coded integers of seven bits per byte, whose high bit says that another byte follows."""
+        coded = np.zeros(len(rows), np.uint64)
+        unfinished = np.arange(len(rows))
+        for shift in range(0, 70, 7):
+            byte = self.data.take(self.position[rows[unfinished]], mode="clip")
+            self.position[rows[unfinished]] += 1
+            coded[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(shift)
+            unfinished = unfinished[byte >= 0x80]
+        self.failed[rows[unfinished]] = True
+        return (coded >> np.uint64(1)).astype(np.int64) ^ -(coded & np.uint64(1)).astype(np.int64)
+
+    def _choices(self, rows: np.ndarray, limit: int | np.ndarray) -> np.ndarray:
+        """Integers from 0 to below ``limit``. Any other fails its row and reads as 0."""
+        numbers = self._integers(rows)
+        wrong = (numbers < 0) | (numbers >= limit)
+        self.failed[rows[wrong]] = True
+        return np.where(wrong, 0, numbers)
+
+    def _bytes(self, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(self.position[rows] - offsets[:-1], lengths) + np.arange(offsets[-1])
+        self.position[rows] += lengths
+        return self.data.take(places, mode="clip"), offsets
+
+    def _binaries(self, rows: np.ndarray) -> pa.Array:
+        data, offsets = self._bytes(rows, self._choices(rows, self.end[rows] - self.position[rows]))
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _texts(self, rows: np.ndarray) -> pa.Array:
+        encoded = self._binaries(rows)
+        try:
+            return encoded.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([value.decode(errors="replace") for value in encoded.to_pylist()])
+            changed = pc.not_equal(texts.cast(pa.large_binary()), encoded)
+            self.failed[rows[changed.to_numpy(zero_copy_only=False)]] = True
+            return texts
+
+    def _decimals(self, rows: np.ndarray, scale: int) -> pa.Array:
+        """Big-endian two's complement of any length, turned around and sign-extended to Arrow's 16 bytes."""
+        lengths = self._choices(rows, _DECIMAL_BYTES + 1)[:, None]
+        starts, byte_number = self.position[rows, None], np.arange(_DECIMAL_BYTES)
+        self.position[rows] += lengths[:, 0]
+        digits = self.data.take(starts + lengths - 1 - byte_number, mode="clip")
+        sign = np.where((lengths > 0) & (self.data.take(starts, mode="clip") >= 0x80), 0xFF, 0)
+        raw = np.where(byte_number < lengths, digits, sign).astype(np.uint8)
+        too_long = np.abs(raw.view("<i8")[:, 1].astype(float)) >= 10**38 / 2**64
+        self.failed[rows[too_long]] = True
+        return pa.Array.from_buffers(pa.decimal128(38, scale), len(rows), [None, pa.py_buffer(raw)])

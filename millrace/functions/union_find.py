@@ -1,0 +1,44 @@
+"""Union-find over the edges that one task holds, in NumPy."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def local_roots(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Map every node of the two-column edge ``batches`` to one ``root`` of its component.
+
+    The root is the node with the lowest scrambled id. A root chosen by plain id would shorten a chain
+    of rising ids by only one node in each pass.
+    """
+    edges = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not edges:
+        return
+    ends = np.concatenate(edges).ravel()
+    _, first_seen, numbers = np.unique(_scramble(ends, seed), return_index=True, return_inverse=True)
+    nodes = ends[first_seen]
+    roots = _lowest_connected(len(nodes), numbers[0::2], numbers[1::2])
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def _lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    parent = np.arange(count)
+    while len(left):
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        left, right = parent[left], parent[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return parent
+
+
+def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
+    """The SplitMix64 mixing function, which never maps two ids to one value."""
+    mixed = ids.astype(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
