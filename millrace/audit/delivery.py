@@ -42,7 +42,7 @@ def offset_gaps(events: Events) -> DataFrame:
     partition = ["table_name", "log_partition"]
     positions = stack_tables(events, lambda rows: rows.select(*POSITION, "ts_ms"))
     sequencer = Sequencer.fit(positions, partition, ["log_offset"])
-    neighbours = sequencer.scan(positions.distinct(), lower=sequencer.previous(F.struct("log_offset", "ts_ms")))
+    neighbours = sequencer.scan(positions, lower=sequencer.previous(F.struct("log_offset", "ts_ms")))
     start, end = F.col("lower.log_offset") + 1, F.col("log_offset") - 1
     return neighbours.where(start < F.col("log_offset")).select(
         *partition,
@@ -63,9 +63,8 @@ def lifecycle_problems(events: Events) -> DataFrame:
     * ``stale_delivery``: a newer change of the row was delivered earlier in the same partition.
     """
     changes = stack_tables(events, row_changes).drop("commit_ms")
-    in_log = Sequencer.fit(changes, ["table_name", "id"], LOG_ORDER)
-    as_delivered = Sequencer.fit(changes, ["table_name", "id", "log_partition"], ["log_offset"])
-    messages = changes.distinct()
+    in_log = Sequencer.fit(changes, ["id", "table_name"], LOG_ORDER)
+    as_delivered = Sequencer.fit(changes, ["id", "table_name", "log_partition"], ["log_offset"])
 
     op, last_op = F.col("op"), F.col("last_op")
     impossible = (
@@ -73,8 +72,8 @@ def lifecycle_problems(events: Events) -> DataFrame:
         .when((op == UPDATE) & (last_op == DELETE), "after_delete")
         .when((op == CREATE) & (last_op != DELETE), "second_create")
     )
-    out_of_sequence = in_log.scan(messages, last_op=in_log.previous(op)).withColumn("problem", impossible)
-    overtaken = as_delivered.scan(messages, newest=as_delivered.highest_before(F.col("lsn")))
+    out_of_sequence = in_log.scan(changes, last_op=in_log.previous(op)).withColumn("problem", impossible)
+    overtaken = as_delivered.scan(changes, newest=as_delivered.highest_before(F.col("lsn")))
     overtaken = overtaken.withColumn("problem", F.when(F.col("newest") > F.col("lsn"), "stale_delivery"))
     columns = ("table_name", *POSITION, "problem", "id", "op", "lsn")
     return out_of_sequence.select(*columns).union(overtaken.select(*columns)).where(F.col("problem").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.envelope import ALL_OPS, envelope_schema
-from millrace.functions.json_text import is_json_object, parse_json
+from millrace.functions.json_text import parse_object
 from millrace.operators.frames import evaluate_once
 
 
@@ -18,7 +18,7 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
 
 def parsed_value(schema: StructType | str) -> Column:
     """``msg_value`` read by ``schema``; null unless it is one well-formed JSON object."""
-    return F.when(is_json_object(F.col("msg_value")), parse_json(F.col("msg_value"), schema))
+    return parse_object(F.col("msg_value"), schema)
 
 
 def decode_messages(messages: DataFrame, image: StructType) -> DataFrame:

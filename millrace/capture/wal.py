@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import MapType, StringType
 
 from millrace.capture.envelopes import envelope, source_block
 from millrace.capture.routing import topic_name
-from millrace.functions.envelope import CREATE, DELETE, UPDATE, row_id
+from millrace.functions.envelope import CREATE, DELETE, UPDATE, envelope_schema
 from millrace.functions.epoch import micros_from_time
-from millrace.functions.json_text import is_json_object, parse_json
+from millrace.functions.json_text import parse_object
 from millrace.operators.frames import evaluate_once
 from millrace.plans.schema import SourceSystem
 from millrace.streaming.runner import start
 
-CAPTURED_SCHEMA = "msg_key string, msg_value string, topic string"
+CAPTURED_SCHEMA = envelope_schema(MapType(StringType(), StringType())).add("topic", StringType())
 
+# A variant keeps every digit of a number, which a string field would pass through a double.
 _COLUMNS = "array<struct<name: string, type: string, value: variant>>"
 _LINE_SCHEMA = (
     "action string, xid bigint, timestamp string, lsn string, schema string, table string, "
@@ -31,15 +33,16 @@ _LINE_SCHEMA = (
 _OPS = {"I": CREATE, "U": UPDATE, "D": DELETE}
 
 
-def log_messages(lines: DataFrame, system: SourceSystem, snapshot_lsn: int, key: str = "id") -> DataFrame:
-    """A ``topic``, ``msg_key`` and JSON ``msg_value`` for each row change after ``snapshot_lsn``.
+def log_events(lines: DataFrame, system: SourceSystem, snapshot_lsn: int) -> DataFrame:
+    """An envelope and a ``topic`` for each row change after ``snapshot_lsn``.
 
-    ``lines`` has the log's text in ``value``, as a batch or a stream. A damaged line fails the job,
-    because skipping it would silently lose a change.
+    ``lines`` has the log's text in ``value``, as a batch or a stream. Row images are maps from column name
+    to text, which a stage spec reads by the usual ``after.<column>`` paths and casts. A damaged line fails
+    the job, because skipping it would silently lose a change.
     """
     text = F.col("value")
     damaged = F.raise_error(F.lit("the database log has a line that is no JSON object"))
-    entry = F.when(is_json_object(text), parse_json(text, _LINE_SCHEMA)).otherwise(damaged)
+    entry = F.coalesce(parse_object(text, _LINE_SCHEMA), damaged)
     entries = evaluate_once(lines.where(F.trim(text) != ""), entry=entry).select("entry.*")
     changes = entries.where(F.col("action").isin(*_OPS)).withColumn("lsn", _log_position(F.col("lsn")))
 
@@ -55,18 +58,14 @@ def log_messages(lines: DataFrame, system: SourceSystem, snapshot_lsn: int, key:
     events = changes.where(F.coalesce(F.col("lsn") > snapshot_lsn, F.lit(True))).select(
         *envelope(_image("identity"), _image("columns"), source, op, F.unix_millis(F.current_timestamp()))
     )
-    return events.select(
-        F.to_json(F.struct(row_id(key).alias(key))).alias("msg_key"),
-        F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"}).alias("msg_value"),
-        topic_name(system.prefix).alias("topic"),
-    )
+    return events.withColumn("topic", topic_name(system.prefix))
 
 
 def capture_log(
     lines: DataFrame, system: SourceSystem, snapshot_lsn: int, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Write each change of the stream ``lines`` exactly once to ``folder``, by topic, resuming after a stop."""
-    writer = log_messages(lines, system, snapshot_lsn).writeStream.format("parquet").partitionBy("topic")
+    writer = log_events(lines, system, snapshot_lsn).writeStream.format("parquet").partitionBy("topic")
     return start(lines.sparkSession, writer.option("path", folder), checkpoint, every)
 
 
@@ -84,7 +83,7 @@ def _image(columns: str) -> Column:
         zoned = F.unix_micros(text.try_cast("timestamp"))
         unzoned = micros_from_time(text.try_cast("timestamp_ntz"))
         micros = F.when(column["type"].endswith("with time zone"), zoned).otherwise(unzoned)
-        is_timestamp = column["type"].rlike("^timestamp.* time zone$")
-        return F.struct(column["name"], F.when(is_timestamp, micros.cast("variant")).otherwise(column["value"]))
+        is_timestamp = column["type"].startswith("timestamp") & column["type"].endswith(" time zone")
+        return F.struct(column["name"], F.when(is_timestamp, micros.cast("string")).otherwise(text))
 
     return F.map_from_entries(F.transform(columns, entry))

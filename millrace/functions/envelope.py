@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 CREATE, UPDATE, DELETE, SNAPSHOT_READ = "c", "u", "d", "r"
 ALL_OPS = (CREATE, UPDATE, DELETE, SNAPSHOT_READ)
@@ -53,7 +53,7 @@ SOURCE_SCHEMA = (
 TRANSACTION_SCHEMA = StructType().add("id", StringType()).add("total_order", LongType())
 
 
-def envelope_schema(image: StructType) -> StructType:
+def envelope_schema(image: DataType) -> StructType:
     """The envelope around row images of type ``image``."""
     return (
         StructType()

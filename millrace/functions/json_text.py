@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "fault"
 
 
 def parse_json(text: Column, schema: StructType | str) -> Column:
@@ -14,26 +17,42 @@ def parse_json(text: Column, schema: StructType | str) -> Column:
     return F.from_json(text, schema, _STANDARD_JSON)
 
 
-def _parse_whole(text: Column, value_type: str) -> Column:
-    """Read one JSON value, or null if anything follows it.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_clean(text: Column, value_type: DataType) -> Column:
+    """Read one JSON value; null if any part of it is malformed or does not fit, or if anything follows it.
 
     Spark stops at the end of the first value, so the text is parsed as the head of a two-element array.
     """
-    pair = parse_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>")
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    schema = StructType().add("pair", ArrayType(value_type)).add(_FAULT, StringType())
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT})
+    return _once(parsed, lambda row: F.when(row[_FAULT].isNull() & (F.size(row["pair"]) == 2), row["pair"][0]))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object. Never null."""
-    return _parse_whole(text, "struct<>").isNotNull()
+    return _parse_clean(text, StructType()).isNotNull()
+
+
+def parse_object(text: Column, schema: StructType | str) -> Column:
+    """Like :func:`parse_json`, but null unless ``text`` is exactly one well-formed JSON object.
+
+    Clean text is parsed once. Only text with a fault is read again, to tell bad syntax from an unfit member.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return F.coalesce(_parse_clean(text, schema), F.when(is_json_object(text), parse_json(text, schema)))
 
 
 def member_names(text: Column, member: str) -> Column:
-    """The member names of the object held by the top-level ``member``; null if that is no object."""
-    return F.array_distinct(F.map_keys(parse_json(text, f"`{member}` map<string,string>")[member]))
+    """The member names of the object held by the top-level ``member``; null if there is none."""
+    return F.array_distinct(F.map_keys(parse_object(text, f"`{member}` map<string,string>")[member]))
 
 
 def first_integer(text: Column) -> Column:
     """The first element of a JSON array as an integer, quoted or not; null for anything else."""
-    element = F.get(_parse_whole(text, "array<string>"), 0)
+    element = F.get(_parse_clean(text, ArrayType(StringType())), 0)
     return F.regexp_extract(element, r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")

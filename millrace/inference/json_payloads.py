@@ -25,7 +25,7 @@ _NULL = "null"
 
 def value_types(messages: DataFrame) -> DataFrame:
     """How often each member of ``after`` shows each type, per topic. A JSON null counts as a string."""
-    tagged = F.regexp_replace("msg_value", _STRING_OR_NUMBER, _TAGGED)
+    tagged = F.when(is_json_object(F.col("msg_value")), F.regexp_replace("msg_value", _STRING_OR_NUMBER, _TAGGED))
     members = F.map_entries(parse_json(tagged, "`|after` map<string,string>")["|after"])
     signature = F.transform(
         members,
@@ -94,8 +94,8 @@ def _span(name: str) -> list[Column]:
 
 
 def _signatures(messages: DataFrame, signature: Column) -> DataFrame:
-    """Count the distinct well-formed messages of each topic by their non-null ``signature``."""
-    signed = evaluate_once(messages, signature=F.when(is_json_object(F.col("msg_value")), signature))
+    """Count the distinct messages of each topic by their non-null ``signature``."""
+    signed = evaluate_once(messages, signature=signature)
     distinct = signed.where(F.col("signature").isNotNull()).select(*MESSAGE_ID, "broker_time", "signature").distinct()
     return distinct.groupBy("topic", "signature").agg(
         F.count("*").alias("messages"),

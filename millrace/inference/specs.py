@@ -87,7 +87,7 @@ def infer_specs(spark: SparkSession, topics: Iterable[RawTopic]) -> list[TableSp
         if not found:
             return None
         spec = history_spec(raw.topic, raw.path, raw.file_format, {row.field_name: row.field_type for row in found})
-        return replace(spec, merge_schema=schema != file_schema(spark, raw.path, raw.file_format))
+        return replace(spec, merge_schema=schema["after"] not in file_schema(spark, raw.path, raw.file_format).fields)
 
     return [spec for spec in concurrently(spark, infer, sorted(topics, key=lambda raw: raw.topic)) if spec]
 

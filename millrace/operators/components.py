@@ -28,18 +28,19 @@ def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """Group the nodes that reach each other through shared links.
 
     Args:
-        memberships: Rows of a non-null bigint ``node`` and a ``link`` of any comparable type.
-            A null link connects nothing.
+        memberships: Rows of a non-null bigint ``node`` and one of its links, which the other
+            columns make up. A link with a null in it connects nothing.
         edges_per_task: About how many edges one task holds in memory.
 
     Returns:
         One row per ``node`` with ``group_id``, the lowest node of its group, and ``group_size``.
     """
-    links = memberships.where(F.col("link").isNotNull()).select("link", "node")
-    shared = links.groupBy("link").agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
-    hubs = shared.where(F.col("hub") < F.col("highest")).select("link", "hub")
+    link = [name for name in memberships.columns if name != "node"]
+    links = memberships.dropna(subset=link)
+    shared = links.groupBy(*link).agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
+    hubs = shared.where(F.col("hub") < F.col("highest")).select(*link, "hub")
     # Tying each holder of a link to the lowest one takes n - 1 edges where all pairs would take n² / 2.
-    edges = lookup(links, hubs, "link", "inner").where(F.col("hub") != F.col("node")).select("hub", "node")
+    edges = lookup(links, hubs, link, "inner").where(F.col("hub") != F.col("node")).select("hub", "node")
 
     labels = _component_labels(edges, edges_per_task)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # Bounds the cuts held in a plan, the sample behind them and the broadcast summaries.
 MAX_SEGMENTS = 8192
-_SEGMENTS_PER_TASK = 4
+# Segments are hashed to tasks, so it takes many small ones to load the tasks evenly.
+_SEGMENTS_PER_TASK = 16
+# A key that spans no more segments than this is left whole.
+_UNCUT_SEGMENTS = 4
 _SAMPLES_PER_SEGMENT = 16
 
 
@@ -28,7 +32,7 @@ class Scan:
 
     Attributes:
         within: The result as seen from inside one segment.
-        summary: The aggregate that stands for a whole segment.
+        summary: The aggregate that stands for a whole segment. It must not be swayed by copies.
         across: What a segment takes over from the summaries of its key's other segments.
         combine: The final result from ``within`` and ``across``.
     """
@@ -43,13 +47,15 @@ class Scan:
 class Sequencer:
     """The rows of each ``key`` in the order of the integer columns ``order``, nulls first.
 
-    Rows of a key must differ in ``order``. An empty ``key`` orders the whole table. Each of the
-    ``cuts`` is a key's hash followed by the ``order`` values at which a new segment starts.
+    Rows that agree in ``key`` and ``order`` are taken as copies, and count once. An empty ``key`` orders
+    the whole table. Sorting is fastest with the most varied key column first. Each of the ``cuts`` is a
+    key's hash followed by the ``order`` values at which a new segment starts.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[tuple[int | None, ...], ...]
+    has_hot_copies: bool = False
 
     @classmethod
     def fit(
@@ -62,8 +68,24 @@ class Sequencer:
         sample = sorted(map(tuple, places.sample(fraction, seed=0).collect()), key=_nulls_first)
         quantiles = sample[_SAMPLES_PER_SEGMENT::_SAMPLES_PER_SEGMENT]
         per_key = Counter(place[0] for place in quantiles)
-        cuts = dict.fromkeys(place for place in quantiles if per_key[place[0]] > 1)
-        return cls(tuple(key), tuple(order), tuple(cuts))
+        cuts = dict.fromkeys(place for place in quantiles if per_key[place[0]] > _UNCUT_SEGMENTS)
+        has_hot_copies = max(Counter(sample).values(), default=0) > _UNCUT_SEGMENTS * _SAMPLES_PER_SEGMENT
+        return cls(tuple(key), tuple(order), tuple(cuts), has_hot_copies)
+
+    def aligned(self, rows: DataFrame, run_length: int) -> Sequencer:
+        """Move the cuts so that each segment but a key's last holds a multiple of ``run_length`` rows."""
+        if not self.cuts:
+            return self
+        numbered = self.scan(rows.where(self._is_cut()).select(*self.key, *self.order), _number=self.running_count())
+        starts_run = (F.col("_number") - 1) % run_length == 0
+        starts = numbered.groupBy(*self.key, self.segment_column).agg(F.min(F.when(starts_run, self._place())))
+        cuts = (tuple(row[-1]) for row in starts.collect() if row[-1] is not None)
+        return replace(self, cuts=tuple(sorted(cuts, key=_nulls_first)))
+
+    @property
+    def segment_column(self) -> str:
+        """The column in which :meth:`scan` leaves each row's segment number."""
+        return "_".join(("_segment", *self.key, *self.order))
 
     def previous(self, value: Column) -> Scan:
         """The last non-null ``value`` before the row. Wrap values in a struct to keep their nulls."""
@@ -95,58 +117,66 @@ class Sequencer:
 
     def running_count(self, condition: Column | None = None) -> Scan:
         """How many rows up to and including this one meet ``condition``; without one, the row number."""
-        counted = F.count("*") if condition is None else F.count_if(condition)
+        counts = F.lit(True) if condition is None else condition
         return Scan(
-            within=lambda window: counted.over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            summary=counted,
+            within=lambda window: F.count_if(counts).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+            summary=F.count_distinct(F.when(counts, F.struct(*self.order))),
             across=lambda summary, window: F.sum(summary).over(_earlier(window)),
-            combine=lambda inside, before: inside + F.coalesce(before, F.lit(0)),
+            combine=lambda inside, before: inside + F.zeroifnull(before),
         )
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column for each of ``scans``.
+        """Drop the copies among ``rows`` and add one column for each of ``scans``, with one shuffle.
 
-        A segment column stays in the result, so that a further scan needs no second shuffle.
+        The segment column stays in the result, so that a further scan of it needs no shuffle at all.
         """
-        segment = "_".join(("_segment", *self.key, *self.order))
-        if segment not in rows.columns:
-            rows = rows.withColumn(segment, self.segment())
-        group = (*self.key, segment)
+        group = (*self.key, self.segment_column)
         inside = Window.partitionBy(*group).orderBy(*self.order)
-        result = rows.withColumns({name: scan.within(inside) for name, scan in scans.items()})
-        if not self.cuts:
+        distinct = rows
+        if self.segment_column not in rows.columns:
+            # No cut can split the copies of one row, so a flood of them is reduced before the shuffle.
+            rows = self._with_segment(rows.dropDuplicates([*self.key, *self.order]) if self.has_hot_copies else rows)
+            is_copy = F.row_number().over(inside) > F.rank().over(inside)
+            distinct = rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        result = distinct.select("*", *(scan.within(inside).alias(name) for name, scan in scans.items()))
+        if not self.cuts or not scans:
             return result
 
-        summaries = rows.where(self._is_cut()).groupBy(*group)
-        summaries = summaries.agg(*(scan.summary.alias(name) for name, scan in scans.items()))
-        between = Window.partitionBy(*self.key or [F.col(segment) < 0]).orderBy(segment)
-        carried = summaries.select(
-            *(F.col(name).alias(f"_carried_{name}") for name in group),
-            *(scan.across(F.col(name), between).alias(f"_carried_{name}") for name, scan in scans.items()),
-        )
-        # There is one row for each segment of a cut key, so at most 2 * MAX_SEGMENTS are broadcast.
+        # There is one row for each segment of a cut key, so at most about 2 * MAX_SEGMENTS are broadcast.
         same_segment = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in group]
-        return result.join(F.broadcast(carried), same_segment, "left").select(
+        return result.join(F.broadcast(self._carried(rows, scans)), same_segment, "left").select(
             *rows.columns,
             *(scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, scan in scans.items()),
         )
 
-    def segment(self) -> Column:
-        """A number that rises along each key's order and changes at the cuts; a binary search finds it."""
-        if not self.cuts:
-            return F.lit(0)
-        names = ("key_hash", *self.order)
-        place = F.struct(_key_hash(self.key), *(F.col(name).cast("bigint").alias(name) for name in self.order))
-        cuts = F.from_json(
-            F.lit(json.dumps([dict(zip(names, cut)) for cut in self.cuts])),
-            f"array<struct<{', '.join(f'`{name}`: bigint' for name in names)}>>",
+    def _carried(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """What each segment of a cut key takes over from the key's other segments."""
+        group = (*self.key, self.segment_column)
+        summaries = rows.where(self._is_cut()).groupBy(*group)
+        summaries = summaries.agg(*(scan.summary.alias(name) for name, scan in scans.items()))
+        between = Window.partitionBy(*self.key).orderBy(self.segment_column)
+        return summaries.select(
+            *(F.col(name).alias(f"_carried_{name}") for name in group),
+            *(scan.across(F.col(name), between).alias(f"_carried_{name}") for name, scan in scans.items()),
         )
-        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
 
-        return F.when(self._is_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    def _with_segment(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row by a binary search, unrolled so that it is compiled."""
+        rows = rows.withColumn(self.segment_column, F.lit(0))
+        if not self.cuts:
+            return rows
+        rows = rows.withColumn("_place", F.when(self._is_cut(), self._place()))
+        place_type = rows.schema["_place"].dataType
+        cuts_text = json.dumps([dict(zip(place_type.names, cut)) for cut in self.cuts])
+        cuts, passed = F.from_json(F.lit(cuts_text), ArrayType(place_type)), F.col(self.segment_column)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = passed + (1 << bit)
+            step = F.when(F.col("_place") >= F.try_element_at(cuts, further), further).otherwise(passed)
+            rows = rows.withColumn(self.segment_column, step)
+        return rows.drop("_place")
+
+    def _place(self) -> Column:
+        return F.struct(_key_hash(self.key), *self.order)
 
     def _is_cut(self) -> Column:
         return _key_hash(self.key).isin(sorted({cut[0] for cut in self.cuts}))

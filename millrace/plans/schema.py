@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
+from millrace.plans.documents import load_yaml, optional, required
+
 # Stands for the time of the insert among a table's defaults.
 NOW = object()
 
@@ -74,6 +77,33 @@ class SourceSystem:
         return {topic: table.image for topic, table in self.topics.items()}
 
 
+def parse_source(text: str) -> SourceSystem:
+    """Read a source system from YAML whose keys are the attribute names above.
+
+    ``columns`` is written as in SQL, such as ``id bigint, name string``, and a default of ``now()``
+    means the time of the insert. Needs an active Spark session.
+    """
+    document, owner = load_yaml(text), "the source"
+    tables = tuple(map(_parse_table, required(document, "tables", owner, list)))
+    return SourceSystem(*(required(document, key, owner) for key in ("prefix", "database", "schema")), tables)
+
+
+def _parse_table(entry: Any) -> SourceTable:
+    name = required(entry, "name", "a table")
+    owner = f"table {name}"
+    defaults = optional(entry, "defaults", owner, dict)
+    return SourceTable(
+        name=name,
+        columns=StructType.fromDDL(required(entry, "columns", owner)),
+        key=optional(entry, "key", owner, str) or "id",
+        required=tuple(optional(entry, "required", owner, list)),
+        unique=tuple(optional(entry, "unique", owner, list)),
+        allowed={column: tuple(values) for column, values in optional(entry, "allowed", owner, dict).items()},
+        parents=optional(entry, "parents", owner, dict),
+        defaults={column: NOW if value == "now()" else value for column, value in defaults.items()},
+    )
+
+
 def is_time(column: StructField) -> bool:
     """Whether a column holds timestamps, with or without a zone."""
     return isinstance(column.dataType, TimestampNTZType | TimestampType)

@@ -12,6 +12,7 @@ import yaml
 from pyspark.sql import SparkSession
 
 from millrace.functions.envelope import IMAGE_OPS
+from millrace.plans.documents import SpecError, load_yaml, optional, required
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.tables import CODEC_PROPERTY, DISTRIBUTION_PROPERTY, quoted
 
@@ -24,10 +25,6 @@ DEFAULT_PROPERTIES = {"format-version": "2", CODEC_PROPERTY: "snappy"}
 HISTORY_PROPERTIES = {"format-version": "2", DISTRIBUTION_PROPERTY: "hash"}
 
 
-class SpecError(ValueError):
-    """A spec is incomplete, contradicts itself or does not fit its data."""
-
-
 @dataclass(frozen=True)
 class ColumnSpec:
     """A stage column: its ``name``, its Spark SQL ``type`` and the dotted ``source`` path it is read from."""
@@ -94,11 +91,7 @@ def history_spec(topic: str, source_path: str, file_format: str, field_types: Ma
 
 def parse_spec(text: str) -> list[TableSpec]:
     """The tables of all sources of a YAML spec, in order."""
-    try:
-        document = yaml.safe_load(text)
-    except yaml.YAMLError as error:
-        raise SpecError(f"the spec is not valid YAML: {error}") from error
-    sources = required(document, "sources", "the spec", list)
+    sources = required(load_yaml(text), "sources", "the spec", list)
     return [_parse_table(entry) for source in sources for entry in required(source, "tables", "a source", list)]
 
 
@@ -132,18 +125,6 @@ def write_spec(spark: SparkSession, path: str, source_name: str, tables: Sequenc
     FileSystem(spark).write_text(path, format_spec(source_name, tables))
 
 
-def required(entry: Any, key: str, owner: str, kind: type = str) -> Any:
-    """The value of a mandatory ``key`` of a YAML mapping, which must be of type ``kind``."""
-    if not isinstance(entry, dict) or not isinstance(entry.get(key), kind):
-        raise SpecError(f"{owner} needs {key!r} as a {kind.__name__}")
-    return entry[key]
-
-
-def optional(entry: Mapping[str, Any], key: str, owner: str, kind: type) -> Any:
-    """Like :func:`required`, but an absent or null ``key`` gives an empty value."""
-    return kind() if entry.get(key) is None else required(entry, key, owner, kind)
-
-
 def _parse_table(entry: Any) -> TableSpec:
     name = required(entry, "name", "a table")
     owner = f"table {name}"

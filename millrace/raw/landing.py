@@ -19,7 +19,6 @@ from millrace.functions.envelope import (
     event_schema,
     offset_range,
 )
-from millrace.functions.epoch import floor_div
 from millrace.functions.json_text import member_names
 from millrace.operators.changes import distinct_messages
 from millrace.operators.frames import evaluate_once
@@ -67,13 +66,12 @@ def _quarantine(messages: DataFrame, zone: RawZone) -> None:
 def roll_files(events: DataFrame, zone: RawZone, topic: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Land ``events`` in files of exactly ``records_per_file``; only a partition's last file holds fewer.
 
-    Records are numbered within their partition, and the records of each file go to one task.
+    The offsets alone are numbered first, to cut each partition into segments of whole files. The events
+    are then shuffled once, and each task writes whole segments.
     """
-    sequencer = Sequencer.fit(events, ["log_partition"], ["log_offset"])
-    numbered = sequencer.scan(events.select(*POSITION).distinct(), record_no=sequencer.running_count())
-    file_numbers = numbered.select(*POSITION, floor_div(F.col("record_no") - 1, records_per_file).alias("file_no"))
-    filed = distinct_messages(events).join(file_numbers, list(POSITION)).repartition("log_partition", "file_no")
-    _write_in_offset_order(filed.drop("file_no"), zone, topic, records_per_file)
+    zone.require_batch_topic(topic)
+    sequencer = Sequencer.fit(events, ["log_partition"], ["log_offset"]).aligned(events, records_per_file)
+    _write_in_offset_order(sequencer.scan(events).select(*events.columns), zone, topic, records_per_file)
 
 
 def file_report(zone: RawZone, topic: str) -> DataFrame:

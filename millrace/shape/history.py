@@ -24,7 +24,7 @@ def column_changes(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row for each of ``fields`` that an event changed, with the old and the new value as text."""
     changes = row_changes(events, fields)
     sequencer = Sequencer.fit(changes, ["id"], LOG_ORDER)
-    pairs = sequencer.scan(changes.distinct(), old=sequencer.previous(F.struct("op", *fields)))
+    pairs = sequencer.scan(changes, old=sequencer.previous(F.struct("op", *fields)))
     comparisons = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -47,7 +47,7 @@ def validity_periods(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     sequencer = Sequencer.fit(changes, ["id"], LOG_ORDER)
     is_live = F.col("op") != DELETE
     state = F.struct(is_live.alias("is_live"), *fields)
-    compared = sequencer.scan(changes.distinct(), old_state=sequencer.previous(state))
+    compared = sequencer.scan(changes, old_state=sequencer.previous(state))
     turning_points = compared.where(~state.eqNullSafe(F.col("old_state"))).drop("old_state")
     spans = sequencer.scan(
         turning_points, version_no=sequencer.running_count(is_live), closed=sequencer.following("commit_ms")
@@ -73,7 +73,7 @@ def status_transitions(events: DataFrame, field: str = "status") -> DataFrame:
     )
     versions = versions.dropna(subset=["id", "status", "commit_ms"])
     sequencer = Sequencer.fit(versions, ["id"], LOG_ORDER)
-    compared = sequencer.scan(versions.distinct(), from_status=sequencer.previous(F.col("status")))
+    compared = sequencer.scan(versions, from_status=sequencer.previous(F.col("status")))
     arrivals = compared.where(~F.col("status").eqNullSafe(F.col("from_status")))
     moves = sequencer.scan(arrivals, since_ms=sequencer.previous(F.col("commit_ms")))
     duration = F.col("commit_ms") - F.col("since_ms")
@@ -110,10 +110,10 @@ def with_version_at(
     versions = row_changes(events, fields).where(F.col("lsn").isNotNull())
     versions = versions.select(F.col("id").alias(key), *LOG_ORDER, F.lit(0).alias("_turn"), state.alias("_state"))
 
-    def merged(asking: DataFrame, answering: DataFrame) -> DataFrame:
+    def merged(asking: DataFrame) -> DataFrame:
         keyed = asking.withColumns({key: F.col(foreign_key), "_turn": F.lit(1)})
-        return keyed.unionByName(answering, allowMissingColumns=True)
+        return keyed.unionByName(versions, allowMissingColumns=True)
 
-    sequencer = Sequencer.fit(merged(rows if like is None else like, versions), [key], order)
-    answered = sequencer.scan(merged(rows, versions.distinct()), _version=sequencer.previous(F.col("_state")))
+    sequencer = Sequencer.fit(merged(rows if like is None else like), [key], order)
+    answered = sequencer.scan(merged(rows), _version=sequencer.previous(F.col("_state")))
     return answered.where(F.col("_turn") == 1).select(*rows.columns, "_version.*")

@@ -40,6 +40,5 @@ def transactions(events: Mapping[str, DataFrame]) -> DataFrame:
 
 def replay_groups(events: Mapping[str, DataFrame]) -> DataFrame:
     """Group the transactions so that no two groups touch the same row, and can thus be replayed in parallel."""
-    touched_row = F.when(F.col("id").isNotNull(), F.concat_ws(":", "id", "table_name"))
-    touches = _transaction_events(events).select(F.col("txid").alias("node"), touched_row.alias("link"))
+    touches = _transaction_events(events).select(F.col("txid").alias("node"), "id", "table_name")
     return linked_groups(touches).withColumnRenamed("node", "txid")

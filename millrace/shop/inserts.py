@@ -48,5 +48,5 @@ def with_serial_ids(new_rows: DataFrame, order: Sequence[str], existing_ids: Dat
     (key,) = existing_ids.columns
     highest = existing_ids.agg(F.zeroifnull(F.max(key))).scalar()
     sequencer = Sequencer.fit(new_rows, [], order)
-    numbered = sequencer.scan(new_rows.distinct(), number=sequencer.running_count())
+    numbered = sequencer.scan(new_rows, number=sequencer.running_count())
     return numbered.select((highest + F.col("number")).alias("new_id"), *new_rows.columns)

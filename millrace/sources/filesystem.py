@@ -70,6 +70,8 @@ class FileSystem:
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
         store, resolved = self._resolve(path)
         stream = _without_checksums(store).open(resolved)
         try:

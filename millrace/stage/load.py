@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.plans.documents import SpecError
 from millrace.plans.spec import DEFAULT_PROPERTIES, TableSpec
 from millrace.session import concurrently
 from millrace.sources.files import file_schema, read_files
@@ -24,6 +25,14 @@ def read_raw(spark: SparkSession, spec: TableSpec) -> DataFrame | None:
     return read_files(spark, spec.source_path, spec.format, schema) if schema else None
 
 
+def require_raw(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """Like :func:`read_raw`, for jobs that would do harm or nothing without raw data."""
+    events = read_raw(spark, spec)
+    if events is None:
+        raise SpecError(f"table {spec.name} has no {spec.format} files at {spec.source_path}")
+    return events
+
+
 def ensure_table(lake: Lake, spec: TableSpec, schema: StructType) -> Table:
     """The stage table of ``spec``. Partitions and properties only apply if it has to be created."""
     table = lake.stage(spec.name)

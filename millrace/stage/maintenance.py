@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType, DecimalType, StructType
 from millrace.functions.envelope import DELETE
 from millrace.operators.changes import last_changes
 from millrace.operators.joins import lookup
-from millrace.plans.spec import EVENT_DATE, SpecError
+from millrace.plans.documents import SpecError
+from millrace.plans.spec import EVENT_DATE
 from millrace.session import cached
 from millrace.sources.tables import Table, in_partitions
 from millrace.stage.browse import between_dates

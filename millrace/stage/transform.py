@@ -11,7 +11,8 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 
 from millrace.functions.envelope import op_in
 from millrace.functions.epoch import date_from_micros, date_from_millis
-from millrace.plans.spec import EVENT_DATE, EVENT_DATE_SOURCE, ColumnSpec, SpecError, TableSpec
+from millrace.plans.documents import SpecError
+from millrace.plans.spec import EVENT_DATE, EVENT_DATE_SOURCE, ColumnSpec, TableSpec
 
 BUSINESS_TIME = "created_at"
 CAPTURE_TIME = "ts_ms"

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.envelope import POSITION
 from millrace.functions.epoch import micros_from_time
 from millrace.session import concurrently, scratch_folder
 from millrace.sources.files import stream_files
@@ -64,5 +65,17 @@ def play(
         wait_for(*(started if isinstance(started, Sequence) else [started]))
 
 
+def essentials(events: DataFrame, *fields: str) -> DataFrame:
+    """Events with only their position, clocks, row id and new ``fields``, which are much cheaper to play."""
+    return events.select(
+        *POSITION,
+        F.struct("before.id").alias("before"),
+        F.struct(*(f"after.{name}" for name in ("id", *fields))).alias("after"),
+        F.struct("source.ts_ms", "source.lsn").alias("source"),
+        "op",
+        "ts_ms",
+    )
+
+
 def _arrival(rows: DataFrame) -> Column:
     return F.zeroifnull(F.col("ts_ms") if "ts_ms" in rows.columns else micros_from_time(F.col("broker_time")))

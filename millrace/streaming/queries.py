@@ -24,7 +24,7 @@ from millrace.sources.lake import Lake
 from millrace.stage.browse import in_spec_order
 from millrace.stage.queries import summarize_stage
 from millrace.storefront import PRODUCTS, STOREFRONT, Export, stage_spec
-from millrace.streaming.playback import play
+from millrace.streaming.playback import essentials, play
 from millrace.streaming.runner import wait_for
 from millrace.streaming.sinks import Consumer, deduplicate_changes, land_stream
 from millrace.streaming.staging import fan_out, stage_new_files
@@ -104,7 +104,8 @@ def stream_stage_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the at-least-once stream of order line changes into one that holds each change once."""
-    folder, events = scratch_folder(spark, "deduplicated"), Export(spark, sf_dir).events("order_items")
+    folder = scratch_folder(spark, "deduplicated")
+    events = essentials(Export(spark, sf_dir).events("order_items"), "order_id", "product_id", "quantity")
     play([events], lambda stream: deduplicate_changes(stream, f"{folder}/changes", f"{folder}/progress"))
     return read_files(spark, f"{folder}/changes", "parquet", events.schema).select(
         row_id().alias("row_id"), "source.lsn", "op", *POSITION, "after.order_id", "after.product_id", "after.quantity"
@@ -115,7 +116,8 @@ def stream_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain a replica of the product table from its change stream."""
     folder = scratch_folder(spark, "products-replica")
     replica = Replica(spark, f"{folder}/rows", PRODUCTS.image)
-    play([Export(spark, sf_dir).events("products")], lambda stream: replicate(stream, replica, f"{folder}/progress"))
+    events = essentials(Export(spark, sf_dir).events("products"), *PRODUCTS.image.names[1:])
+    play([events], lambda stream: replicate(stream, replica, f"{folder}/progress"))
     return replica.read().select("id", *PRODUCT_DETAILS, F.col("lsn").alias("last_lsn"))
 
 
@@ -130,12 +132,14 @@ def stream_change_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep order totals right while lines are inserted, changed, moved and deleted."""
     totals = OrderTotals(spark, scratch_folder(spark, "order-totals"))
-    play([Export(spark, sf_dir).events("order_items")], totals.start)
+    events = Export(spark, sf_dir).events("order_items")
+    play([essentials(events, "order_id", "quantity", "price_at_purchase")], totals.start)
     return totals.read()
 
 
 def stream_order_payment_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match the order stream with the payment stream, and flag new orders not paid within an hour."""
     export, matches = Export(spark, sf_dir), PaymentMatches(spark, scratch_folder(spark, "payment-matches"))
-    play([export.events("orders"), export.events("payments")], matches.start)
+    orders, payments = essentials(export.events("orders")), essentials(export.events("payments"), "order_id", "status")
+    play([orders, payments], matches.start)
     return matches.read()

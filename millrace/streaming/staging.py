@@ -20,13 +20,13 @@ from millrace.capture.decode import drop_tombstones
 from millrace.functions.envelope import envelope_schema
 from millrace.functions.json_text import is_json_object, parse_json
 from millrace.operators.frames import evaluate_once
-from millrace.plans.spec import SpecError, TableSpec
+from millrace.plans.spec import TableSpec
 from millrace.session import cached, concurrently
-from millrace.sources.files import file_schema, stream_files
+from millrace.sources.files import stream_files
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.lake import Lake
 from millrace.sources.tables import Table, quoted
-from millrace.stage.load import ensure_table
+from millrace.stage.load import ensure_table, require_raw
 from millrace.stage.transform import stage_rows
 from millrace.streaming.runner import start
 
@@ -43,8 +43,8 @@ class Load:
     @classmethod
     def begin(cls, files: FileSystem, checkpoint: str, batch_no: int) -> Load:
         """Leave a marker for the batch, so that only a retry has to look for its rows in the tables."""
-        stream_id = hashlib.sha256(files.qualified(checkpoint).encode()).hexdigest()[:12]
-        return cls(f"{stream_id}-{batch_no}", not files.create_marker(f"{checkpoint}/attempts/{batch_no}"))
+        is_first_attempt = files.create_marker(f"{checkpoint}/attempts/{batch_no}")
+        return cls(f"{_path_id(files, checkpoint)}-{batch_no}", not is_first_attempt)
 
     def append(self, table: Table, rows: DataFrame, tags: Mapping[str, object] | None = None) -> None:
         """Make ``table`` hold ``rows`` once as the rows of this load. New rows get the constant columns ``tags``."""
@@ -65,7 +65,8 @@ def stage_stream(
 ) -> StreamingQuery:
     """Stage the stream ``events`` by ``spec``, with the constant columns ``tags`` on the rows of this run."""
     table = _load_target(lake, spec, stage_rows(events, spec, tags).schema)
-    checkpoint = lake.checkpoint(f"stage-{spec.name}")
+    # Several sources may feed one table, each with its own progress.
+    checkpoint = lake.checkpoint(f"stage-{spec.name}-{_path_id(FileSystem(lake.spark), spec.source_path)}")
 
     def append(batch: DataFrame, batch_no: int) -> None:
         Load.begin(FileSystem(lake.spark), checkpoint, batch_no).append(table, batch, tags)
@@ -82,9 +83,7 @@ def stage_new_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Stage the raw files of ``spec`` that no earlier run has loaded. They have ``schema``, or their own."""
-    schema = schema or file_schema(lake.spark, spec.source_path, spec.format, spec.merge_schema)
-    if not schema:
-        raise SpecError(f"table {spec.name} has no raw file yet to take the schema from")
+    schema = schema or require_raw(lake.spark, spec).schema
     events = stream_files(lake.spark, spec.source_path, spec.format, schema, files_per_batch)
     return stage_stream(lake, spec, events, tags, every)
 
@@ -122,6 +121,10 @@ def fan_out(
     return start(lake.spark, checked.writeStream.foreachBatch(append), checkpoint, every)
 
 
+def _path_id(files: FileSystem, path: str) -> str:
+    return hashlib.sha256(files.qualified(path).encode()).hexdigest()[:12]
+
+
 def _with_load_id(schema: StructType) -> StructType:
     return StructType(list(schema)).add(LOAD_ID, "string")
 
