@@ -8,14 +8,12 @@ The sample only decides where the cuts fall; results are exact for any cuts.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 # Bounds the cuts held in a plan, the sample behind them and the broadcast summaries.
 MAX_SEGMENTS = 8192
@@ -24,6 +22,7 @@ _SEGMENTS_PER_TASK = 16
 # A key that spans no more segments than this is left whole.
 _UNCUT_SEGMENTS = 4
 _SAMPLES_PER_SEGMENT = 16
+_SIGN_BIT = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -48,14 +47,21 @@ class Sequencer:
     """The rows of each ``key`` in the order of the integer columns ``order``, nulls first.
 
     Rows that agree in ``key`` and ``order`` are taken as copies, and count once. An empty ``key`` orders
-    the whole table. Sorting is fastest with the most varied key column first. Each of the ``cuts`` is a
-    key's hash followed by the ``order`` values at which a new segment starts.
+    the whole table. Sorting is fastest with the most varied key column first.
+
+    Attributes:
+        key: The columns that the order is kept within.
+        order: The columns that give the order.
+        cut_keys: The hashes of the keys that are cut into segments.
+        cuts: The places at which a new segment starts, as sortable text.
+        has_hot_copies: Whether one row has so many copies that they would overload a task.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: tuple[tuple[int | None, ...], ...]
-    has_hot_copies: bool = False
+    cut_keys: frozenset[int]
+    cuts: tuple[str, ...]
+    has_hot_copies: bool
 
     @classmethod
     def fit(
@@ -65,22 +71,24 @@ class Sequencer:
         segments = min(segments or _default_segments(rows.sparkSession), MAX_SEGMENTS)
         places = rows.select(_key_hash(key), *order)
         fraction = min(1.0, segments * _SAMPLES_PER_SEGMENT / max(rows.count(), 1))
-        sample = sorted(map(tuple, places.sample(fraction, seed=0).collect()), key=_nulls_first)
-        quantiles = sample[_SAMPLES_PER_SEGMENT::_SAMPLES_PER_SEGMENT]
-        per_key = Counter(place[0] for place in quantiles)
-        cuts = dict.fromkeys(place for place in quantiles if per_key[place[0]] > _UNCUT_SEGMENTS)
-        has_hot_copies = max(Counter(sample).values(), default=0) > _UNCUT_SEGMENTS * _SAMPLES_PER_SEGMENT
-        return cls(tuple(key), tuple(order), tuple(cuts), has_hot_copies)
+        sampled = places.sample(fraction, seed=0).select(_place(F.col("key_hash"), order).alias("place"), "key_hash")
+        sample = sorted(sampled.collect())
+
+        oversized = _UNCUT_SEGMENTS * _SAMPLES_PER_SEGMENT
+        key_sizes = Counter(row.key_hash for row in sample)
+        cut_keys = frozenset(key_hash for key_hash, size in key_sizes.items() if size > oversized)
+        cuts = dict.fromkeys(row.place for row in sample[::_SAMPLES_PER_SEGMENT] if row.key_hash in cut_keys)
+        has_hot_copies = max(Counter(sample).values(), default=0) > oversized
+        return cls(tuple(key), tuple(order), cut_keys, tuple(cuts), has_hot_copies)
 
     def aligned(self, rows: DataFrame, run_length: int) -> Sequencer:
         """Move the cuts so that each segment but a key's last holds a multiple of ``run_length`` rows."""
         if not self.cuts:
             return self
         numbered = self.scan(rows.where(self._is_cut()).select(*self.key, *self.order), _number=self.running_count())
-        starts_run = (F.col("_number") - 1) % run_length == 0
-        starts = numbered.groupBy(*self.key, self.segment_column).agg(F.min(F.when(starts_run, self._place())))
-        cuts = (tuple(row[-1]) for row in starts.collect() if row[-1] is not None)
-        return replace(self, cuts=tuple(sorted(cuts, key=_nulls_first)))
+        run_starts = numbered.where((F.col("_number") - 1) % run_length == 0)
+        first_starts = run_starts.groupBy(*self.key, self.segment_column).agg(F.min(self._place()).alias("place"))
+        return replace(self, cuts=tuple(sorted(row.place for row in first_starts.collect())))
 
     @property
     def segment_column(self) -> str:
@@ -161,33 +169,34 @@ class Sequencer:
         )
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row by a binary search, unrolled so that it is compiled."""
-        rows = rows.withColumn(self.segment_column, F.lit(0))
+        """Count the cuts at or before each row, by a binary search whose plan does not grow with the cuts."""
         if not self.cuts:
-            return rows
-        rows = rows.withColumn("_place", F.when(self._is_cut(), self._place()))
-        place_type = rows.schema["_place"].dataType
-        cuts_text = json.dumps([dict(zip(place_type.names, cut)) for cut in self.cuts])
-        cuts, passed = F.from_json(F.lit(cuts_text), ArrayType(place_type)), F.col(self.segment_column)
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            further = passed + (1 << bit)
-            step = F.when(F.col("_place") >= F.try_element_at(cuts, further), further).otherwise(passed)
-            rows = rows.withColumn(self.segment_column, step)
-        return rows.drop("_place")
+            return rows.withColumn(self.segment_column, F.lit(0))
+        cuts = F.split(F.lit(",".join(self.cuts)), ",")
+        steps = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return passed + F.when(F.try_element_at(cuts, passed + step) <= F.col("_place"), step).otherwise(0)
+
+        segment = F.when(F.col("_place").isNotNull(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        placed = rows.withColumn("_place", F.when(self._is_cut(), self._place()))
+        return placed.withColumn(self.segment_column, segment).drop("_place")
 
     def _place(self) -> Column:
-        return F.struct(_key_hash(self.key), *self.order)
+        return _place(_key_hash(self.key), self.order)
 
     def _is_cut(self) -> Column:
-        return _key_hash(self.key).isin(sorted({cut[0] for cut in self.cuts}))
+        return _key_hash(self.key).isin(sorted(self.cut_keys))
 
 
 def _key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *key).alias("key_hash")
 
 
-def _nulls_first(place: tuple[int | None, ...]) -> list[tuple[bool, int]]:
-    return [(value is not None, value or 0) for value in place]
+def _place(key_hash: Column, order: Sequence[str]) -> Column:
+    """Text that sorts like the numbers that it is made of, and compares much faster than a struct of them."""
+    unsigned = (number.cast("bigint").bitwiseXOR(_SIGN_BIT) for number in (key_hash, *map(F.col, order)))
+    return F.concat(*(F.lpad(F.coalesce(F.hex(number), F.lit("")), 16, " ") for number in unsigned))
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

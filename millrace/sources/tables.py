@@ -62,7 +62,8 @@ class Table:
         lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         section = list(dropwhile(lambda line: line.col_name != "# Partition Information", lines))[2:]
         partitions = takewhile(lambda name: name and name[0] != "#", (line.col_name for line in section))
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
+        properties = {key: value for key, value in listed if not key.startswith("option.")}
         details = {line.col_name: line.data_type for line in lines}
         return Layout(tuple(partitions), properties, details.get("Location", self.location))
 
