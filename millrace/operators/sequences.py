@@ -196,7 +196,8 @@ def _key_hash(key: Sequence[str]) -> Column:
 def _place(key_hash: Column, order: Sequence[str]) -> Column:
     """Text that sorts like the numbers that it is made of, and compares much faster than a struct of them."""
     unsigned = (number.cast("bigint").bitwiseXOR(_SIGN_BIT) for number in (key_hash, *map(F.col, order)))
-    return F.concat(*(F.lpad(F.coalesce(F.hex(number), F.lit("")), 16, " ") for number in unsigned))
+    digits = (F.coalesce(F.hex(number), F.lit("")).cast("binary") for number in unsigned)
+    return F.concat(*(F.lpad(number, 16, F.lit(b" ")) for number in digits)).cast("string")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
