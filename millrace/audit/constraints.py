@@ -5,19 +5,17 @@ Each check takes the table declarations and the change events by table name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import CREATE, DELETE, IMAGE_OPS, POSITION, SNAPSHOT_READ, op_in
-from millrace.operators.changes import current_rows, last_changes, without_deleted
+from millrace.operators.changes import Events, current_rows, last_changes, without_deleted
 from millrace.operators.frames import aggregate_to_rows, union_all
 from millrace.operators.joins import lookup
 from millrace.plans.schema import SourceTable
 
-Events = Mapping[str, DataFrame]
-
 
 def primary_key_violations(tables: Sequence[SourceTable], events: Events) -> DataFrame:
     """Null keys, and keys that enter the lake as a new row more than once."""

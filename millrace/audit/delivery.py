@@ -5,21 +5,17 @@ Each check takes the change events by table name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.capture.decode import drop_tombstones
 from millrace.functions.envelope import CREATE, DELETE, LOG_ORDER, MESSAGE_ID, POSITION, UPDATE, row_id
 from millrace.functions.epoch import date_from_millis
-from millrace.operators.changes import row_changes
+from millrace.operators.changes import Events, row_changes
 from millrace.operators.frames import stack_tables
 from millrace.operators.joins import lookup
 from millrace.operators.sequences import Sequencer
 
-Events = Mapping[str, DataFrame]
-
 
 def event_counts(events: Events) -> DataFrame:
     """Per table, capture day and operation: the records, and the messages, changes and rows behind them."""

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.envelope import ALL_OPS, envelope_schema
+from millrace.functions.envelope import ALL_OPS, envelope_schema, event_schema
 from millrace.functions.json_text import parse_object
 from millrace.operators.frames import evaluate_once
 
+# Takes messages and the type of their row images, and adds ``is_valid`` and the envelope's columns.
+Decoder = Callable[[DataFrame, StructType], DataFrame]
+
 
 def drop_tombstones(messages: DataFrame) -> DataFrame:
     """Drop the messages without a value, which only tell the broker to forget a key. Deletes stay."""
@@ -30,10 +35,14 @@ def decode_messages(messages: DataFrame, image: StructType) -> DataFrame:
     return unpack_envelope(drop_tombstones(messages), parsed_value(envelope_schema(image)))
 
 
-def invalid_messages(messages: DataFrame) -> DataFrame:
-    """The messages that :func:`decode_messages` would flag, found without typing their row images."""
-    decoded = unpack_envelope(drop_tombstones(messages), parsed_value("op string"))
-    return decoded.where(~F.col("is_valid")).select(*messages.columns)
+def valid_events(messages: DataFrame, image: StructType, decode: Decoder = decode_messages) -> DataFrame:
+    """The position and envelope of each valid message."""
+    return decode(messages, image).where("is_valid").select(*event_schema(image).names)
+
+
+def invalid_messages(messages: DataFrame, decode: Decoder = decode_messages) -> DataFrame:
+    """The messages that ``decode`` flags, of any topics, found without typing their row images."""
+    return decode(messages, StructType()).where(~F.col("is_valid")).select(*messages.columns)
 
 
 def unpack_envelope(messages: DataFrame, event: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType, StructType
 from millrace.capture.decode import drop_tombstones, unpack_envelope
 from millrace.functions import avro_binary
 from millrace.functions.envelope import envelope_schema
+from millrace.sources.filesystem import FileSystem
 
 # Executors receive this module with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(avro_binary)
@@ -25,6 +26,15 @@ cloudpickle.register_pickle_by_value(avro_binary)
 _HEADER_BYTES = 5
 
 
+def read_schemas(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The schemas by id of a registry that was exported as ``<id>.avsc`` files."""
+    files = FileSystem(spark)
+    names = files.glob(folder, "*.avsc")
+    if not names:
+        raise FileNotFoundError(f"{folder} has no .avsc files")
+    return {int(name.removesuffix(".avsc")): files.read_text(f"{folder}/{name}") for name in names}
+
+
 def from_avro_batches(body: Column, schema_json: str) -> Column:
     """Decode Avro bodies of one schema in Arrow batches. A damaged body gives null."""
     schema = json.loads(schema_json)
@@ -37,8 +47,8 @@ def from_avro_batches(body: Column, schema_json: str) -> Column:
 
 def decode_registry_messages(
     messages: DataFrame,
-    schemas: Mapping[int, str],
     image: StructType,
+    schemas: Mapping[int, str],
     from_avro: Callable[[Column, str], Column] = from_avro_batches,
 ) -> DataFrame:
     """Add ``schema_id``, ``is_valid`` and the envelope's columns to binary messages; drop tombstones.
@@ -49,8 +59,8 @@ def decode_registry_messages(
 
     Args:
         messages: Batch or streaming rows with a binary ``msg_value``.
-        schemas: The topic's registered Avro schemas, as JSON text by id.
         image: The type that the row images should have.
+        schemas: The topic's registered Avro schemas, as JSON text by id.
         from_avro: The decoder for one schema. Where Spark's Avro package is installed, pass its
             ``from_avro`` in permissive mode to stay in the JVM.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.files import read_files, spark_format
+from millrace.sources.files import append_files, read_files
 
 # Topics always hold dots, so this folder cannot belong to one.
 UNROUTED = "unrouted"
@@ -23,5 +23,5 @@ def route_events(events: DataFrame, prefix: str, folder: str, file_format: str =
     """
     labelled = events.withColumn("topic", topic_name(prefix))
     routed = labelled.withColumn("route", F.coalesce(F.url_encode("topic"), F.lit(UNROUTED)))
-    routed.write.save(folder, spark_format(file_format), mode="append", partitionBy="route")
+    append_files(routed, folder, file_format, partition_by="route")
     return read_files(events.sparkSession, folder, file_format, labelled.schema).drop("route")

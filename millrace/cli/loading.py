@@ -6,8 +6,20 @@ from datetime import date, datetime, timezone
 
 from millrace.capture.snapshot import land_snapshot
 from millrace.capture.wal import capture_log
-from millrace.cli.options import BATCH_SIZE, BROKER, DATABASE, EVERY, LAKE, RAW, SOURCE, SPEC, Context, command, option
-from millrace.functions.envelope import MESSAGE_SCHEMA
+from millrace.cli.options import (
+    BATCH_SIZE,
+    BROKER,
+    DATABASE,
+    EVERY,
+    LAKE,
+    RAW,
+    SCHEMAS,
+    SOURCE,
+    SPEC,
+    Context,
+    command,
+    option,
+)
 from millrace.raw.landing import land_messages
 from millrace.serve.sales import SERVING_TABLES, publish
 from millrace.shape.current import rebuild
@@ -53,19 +65,19 @@ def capture(context: Context) -> None:
     wait_for(capture_log(lines, context.system, args.snapshot_lsn, events, progress, args.every))
 
 
-@command(*BROKER, SOURCE, RAW)
+@command(*BROKER, SCHEMAS, SOURCE, RAW)
 def land(context: Context) -> None:
     """Land new broker messages in the raw zone as Avro."""
     images, zone = context.system.images, context.zone
     messages = context.message_stream(list(images))
-    wait_for(*land_stream(messages, images, zone, f"{zone.root}/progress", context.args.every))
+    wait_for(*land_stream(messages, images, zone, f"{zone.root}/progress", context.args.every, context.decoder))
 
 
-@command(option("--messages", "Parquet file or folder of messages", required=True), SOURCE, RAW)
+@command(option("--messages", "Parquet file or folder of messages", required=True), SCHEMAS, SOURCE, RAW)
 def land_archive(context: Context) -> None:
     """Land archived messages in one batch, in offset order, and quarantine the invalid ones."""
-    messages = read_files(context.spark, context.args.messages, "parquet", MESSAGE_SCHEMA)
-    land_messages(messages, context.system.images, context.zone)
+    messages = read_files(context.spark, context.args.messages, "parquet", context.message_schema)
+    land_messages(messages, context.system.images, context.zone, context.decoder)
 
 
 @command(option("topic", "the topic to read"), *BROKER, _SINK)

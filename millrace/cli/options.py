@@ -6,12 +6,15 @@ import argparse
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from millrace.functions.envelope import MESSAGE_SCHEMA
+from millrace.capture.decode import Decoder, decode_messages
+from millrace.capture.registry import decode_registry_messages, read_schemas
+from millrace.functions.envelope import BINARY_MESSAGE_SCHEMA, MESSAGE_SCHEMA
 from millrace.plans.documents import SpecError
 from millrace.plans.schema import SourceSystem, parse_source
 from millrace.plans.spec import TableSpec, read_spec
@@ -22,6 +25,7 @@ from millrace.sources.filesystem import FileSystem
 from millrace.sources.jdbc import Database
 from millrace.sources.lake import Lake
 from millrace.storefront import STOREFRONT, Export
+from millrace.streaming.sinks import ROTATE_EVERY
 
 Option = tuple[str, dict[str, Any]]
 
@@ -36,7 +40,8 @@ def option(name: str, description: str, **settings: Any) -> Option:
 
 SOURCE = option("--source", "YAML file that declares the source database (default: the storefront)")
 RAW = option("--raw", "root folder of the raw zone", required=True)
-EVERY = option("--every", "keep running, with a batch at this interval, such as '60 seconds'")
+EVERY = option("--every", "run on, with a batch at this interval or each %(const)s", nargs="?", const=ROTATE_EVERY)
+SCHEMAS = option("--schemas", "folder of <id>.avsc files; messages are then registry-framed Avro instead of JSON")
 BATCH_SIZE = option("--batch-size", "most files, or Kafka messages, in one batch", type=int)
 SPEC = (
     option("--spec", "YAML stage spec", required=True),
@@ -107,11 +112,25 @@ class Context:
         """The landed events of each source table."""
         return {table.name: self.zone.read(topic, table.image) for topic, table in self.system.topics.items()}
 
+    @property
+    def decoder(self) -> Decoder:
+        """The decoder of framed Avro messages if schemas are given, and otherwise that of JSON ones."""
+        if self.args.schemas:
+            return partial(decode_registry_messages, schemas=read_schemas(self.spark, self.args.schemas))
+        return decode_messages
+
+    @property
+    def message_schema(self) -> StructType:
+        """The columns of the messages that the command reads."""
+        return BINARY_MESSAGE_SCHEMA if getattr(self.args, "schemas", None) else MESSAGE_SCHEMA
+
     def message_stream(self, topics: Sequence[str]) -> DataFrame:
         """A stream of messages that holds at least ``topics``."""
-        if self._one_of("kafka", "messages") == "kafka":
-            return stream_topics(self.spark, self.args.kafka, topics, self.args.batch_size)
-        return stream_files(self.spark, self.args.messages, "parquet", MESSAGE_SCHEMA, self.args.batch_size)
+        args, schema = self.args, self.message_schema
+        if self._one_of("kafka", "messages") == "messages":
+            return stream_files(self.spark, args.messages, "parquet", schema, args.batch_size)
+        value_type = schema["msg_value"].dataType.simpleString()
+        return stream_topics(self.spark, args.kafka, topics, args.batch_size, value_type=value_type)
 
     def _one_of(self, *names: str) -> str:
         given = [name for name in names if getattr(self.args, name)]

@@ -10,7 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 CREATE, UPDATE, DELETE, SNAPSHOT_READ = "c", "u", "d", "r"
 ALL_OPS = (CREATE, UPDATE, DELETE, SNAPSHOT_READ)
@@ -34,6 +43,9 @@ MESSAGE_SCHEMA = (
     .add("msg_value", StringType())
 )
 
+# The same with the key and value as bytes, for registry-framed Avro.
+BINARY_MESSAGE_SCHEMA = MESSAGE_SCHEMA[:-2].add("msg_key", BinaryType()).add("msg_value", BinaryType())
+
 SOURCE_SCHEMA = (
     StructType()
     .add("version", StringType())

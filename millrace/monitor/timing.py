@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import CHANGE_OPS, CREATE, UPDATE, capture_lag_ms, op_counts, op_in
 from millrace.functions.epoch import HOUR_MS, date_from_micros, date_from_millis, floor_div, time_from_millis
+from millrace.operators.changes import Events
 from millrace.operators.frames import stack_tables
 from millrace.plans.spec import EVENT_DATE
 
-Events = Mapping[str, DataFrame]
-
 SLOW_LAG_MS = 60_000
 # An estimated quantile is off by at most 1 / _QUANTILE_ACCURACY of the ranks.
 _QUANTILE_ACCURACY = 2000

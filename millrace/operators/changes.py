@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from millrace.functions.envelope import DELETE, LOG_ORDER, MESSAGE_ID, POSITION, row_id
 from millrace.operators.latest import last_per_key
 
+# The change events of several tables, by table name.
+Events = Mapping[str, DataFrame]
+
 
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """One copy of each message, in a batch or a stream. Rows without a ``topic`` are of one topic."""

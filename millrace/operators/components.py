@@ -60,9 +60,8 @@ def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
         depth = len(levels)
         edges = materialize(edges.distinct(), f"{folder}/edges-{depth}")
         tasks = math.ceil(edges.count() / edges_per_task)
-        contract = partial(union_find.local_roots, seed=depth)
         ranges = edges.repartitionByRange(max(tasks, 1), "hub", "node")
-        roots = ranges.mapInArrow(contract, "node bigint, root bigint")
+        roots = ranges.mapInArrow(partial(union_find.local_roots, seed=depth), "node bigint, root bigint")
         if tasks <= 1:
             labels = materialize(roots.withColumnRenamed("root", "label"), f"{folder}/labels-{depth}")
             break

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 # Bounds the cuts held in a plan, the sample behind them and the broadcast summaries.
 MAX_SEGMENTS = 8192
+MIN_SEGMENT_ROWS = 200
 # Segments are hashed to tasks, so it takes many small ones to load the tasks evenly.
 _SEGMENTS_PER_TASK = 16
 # A key that spans no more segments than this is left whole.
@@ -68,9 +69,12 @@ class Sequencer:
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], segments: int | None = None
     ) -> Sequencer:
         """Place the cuts by a bounded sample of ``rows``, which may be a cheaper stand-in for the real input."""
-        segments = min(segments or _default_segments(rows.sparkSession), MAX_SEGMENTS)
+        row_count = rows.count()
+        segments = min(segments or _default_segments(rows.sparkSession, row_count), MAX_SEGMENTS)
+        if segments <= _UNCUT_SEGMENTS:
+            return cls(tuple(key), tuple(order), frozenset(), (), False)
         places = rows.select(_key_hash(key), *order)
-        fraction = min(1.0, segments * _SAMPLES_PER_SEGMENT / max(rows.count(), 1))
+        fraction = min(1.0, segments * _SAMPLES_PER_SEGMENT / max(row_count, 1))
         sampled = places.sample(fraction, seed=0).select(_place(F.col("key_hash"), order).alias("place"), "key_hash")
         sample = sorted(sampled.collect())
 
@@ -204,6 +208,6 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _default_segments(spark: SparkSession) -> int:
+def _default_segments(spark: SparkSession, row_count: int) -> int:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return tasks * _SEGMENTS_PER_TASK
+    return min(tasks * _SEGMENTS_PER_TASK, row_count // MIN_SEGMENT_ROWS)

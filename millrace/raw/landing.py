@@ -10,27 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.capture.decode import decode_messages, drop_tombstones, invalid_messages, parsed_value
-from millrace.functions.envelope import (
-    MESSAGE_ID,
-    POSITION,
-    POSITION_SCHEMA,
-    envelope_schema,
-    event_schema,
-    offset_range,
+from millrace.capture.decode import (
+    Decoder,
+    decode_messages,
+    drop_tombstones,
+    invalid_messages,
+    parsed_value,
+    valid_events,
 )
+from millrace.functions.envelope import MESSAGE_ID, POSITION, POSITION_SCHEMA, envelope_schema, offset_range
 from millrace.functions.json_text import member_names
 from millrace.operators.changes import distinct_messages
 from millrace.operators.frames import evaluate_once
 from millrace.operators.sequences import Sequencer
 from millrace.raw.zone import PARTITION_FOLDER, RECORDS_PER_FILE, RawZone
 from millrace.session import cached, concurrently, materialize, scratch_folder
-from millrace.sources.files import read_files, spark_format
+from millrace.sources.files import append_files, read_files
 from millrace.sources.filesystem import FileSystem
 
 
 def land_messages(
-    messages: DataFrame, images: Mapping[str, StructType], zone: RawZone, records_per_file: int = RECORDS_PER_FILE
+    messages: DataFrame,
+    images: Mapping[str, StructType],
+    zone: RawZone,
+    decode: Decoder = decode_messages,
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
     """Land the topics of ``images`` as typed events, and put their invalid messages in quarantine.
 
@@ -43,24 +47,19 @@ def land_messages(
         fresh = drop_tombstones(messages.where(F.col("topic") == topic)).select(*POSITION, "msg_value").distinct()
         if zone.has_files(topic):
             fresh = fresh.join(zone.read(topic, images[topic]).select(*POSITION).distinct(), list(POSITION), "anti")
-        events = valid_events(fresh.repartitionByRange(*POSITION), images[topic])
+        events = valid_events(fresh.repartitionByRange(*POSITION), images[topic], decode)
         _write_in_offset_order(events, zone, topic, records_per_file)
 
-    quarantine = partial(_quarantine, messages.where(F.col("topic").isin(*images)), zone)
+    quarantine = partial(_quarantine, invalid_messages(messages.where(F.col("topic").isin(*images)), decode), zone)
     concurrently(zone.spark, operator.call, [*(partial(land, topic) for topic in images), quarantine])
 
 
-def valid_events(messages: DataFrame, image: StructType) -> DataFrame:
-    """The position and envelope of each valid message."""
-    return decode_messages(messages, image).where("is_valid").select(*event_schema(image).names)
-
-
 def _quarantine(messages: DataFrame, zone: RawZone) -> None:
-    invalid = distinct_messages(invalid_messages(messages))
+    invalid = distinct_messages(messages)
     if FileSystem(zone.spark).exists(zone.quarantine_path):
         known = zone.spark.read.schema(invalid.schema).parquet(zone.quarantine_path)
         invalid = invalid.join(known, list(MESSAGE_ID), "anti")
-    invalid.write.parquet(zone.quarantine_path, mode="append")
+    append_files(invalid, zone.quarantine_path, "parquet")
 
 
 def roll_files(events: DataFrame, zone: RawZone, topic: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -108,13 +107,6 @@ def land_as_sent(
 
 
 def _write_in_offset_order(events: DataFrame, zone: RawZone, topic: str, records_per_file: int) -> None:
-    ordered = events.withColumn(PARTITION_FOLDER, F.col("log_partition")).sortWithinPartitions(
-        PARTITION_FOLDER, "log_offset"
-    )
-    ordered.write.save(
-        zone.topic_path(topic),
-        spark_format(zone.file_format),
-        mode="append",
-        partitionBy=PARTITION_FOLDER,
-        maxRecordsPerFile=records_per_file,
-    )
+    folder, filed = zone.topic_path(topic), events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
+    ordered = filed.sortWithinPartitions(PARTITION_FOLDER, "log_offset")
+    append_files(ordered, folder, zone.file_format, PARTITION_FOLDER, maxRecordsPerFile=records_per_file)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.envelope import event_schema
@@ -47,17 +48,21 @@ class RawZone:
 
     def has_files(self, topic: str) -> bool:
         """Whether anything has been landed for ``topic``."""
-        return bool(FileSystem(self.spark).glob(self.topic_path(topic), "[^_.]*"))
+        return FileSystem(self.spark).has_match(self.topic_path(topic), "[^_.]*")
 
     def read(self, topic: str, image: StructType) -> DataFrame:
         """The events of exactly this topic; none if it was never landed.
 
-        Fields are matched to ``image`` by name, and are null where a file lacks them.
+        Fields are matched to ``image`` by name, and are null where a file lacks them. Files of a broker's
+        own sink connector can be read too; their records get positions from the file names.
         """
         schema = event_schema(image)
         if not self.has_files(topic):
             return no_rows(self.spark, schema)
-        return read_files(self.spark, self.topic_path(topic), self.file_format, schema).drop(PARTITION_FOLDER)
+        events = read_files(self.spark, self.topic_path(topic), self.file_format, schema)
+        if FileSystem(self.spark).has_match(self.topic_path(topic), f"{PARTITION_FOLDER}=*/*+*"):
+            events = _with_positions_from_names(events)
+        return events.select(*schema.names)
 
     def require_batch_topic(self, topic: str) -> None:
         """Refuse a batch write into a stream's folder, where readers would not see it."""
@@ -71,3 +76,16 @@ class RawZone:
 
     def _is_streamed(self, topic: str) -> bool:
         return FileSystem(self.spark).exists(f"{self.topic_path(topic)}/{_STREAM_LOG}")
+
+
+def _with_positions_from_names(events: DataFrame) -> DataFrame:
+    """Count the records of ``<topic>+<partition>+<first offset>`` files on from that offset, in stored order."""
+    stored = events.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("read_order"))
+    partition, first = (F.regexp_extract("file_name", r"\+(\d+)\+(\d+)\.\w+$", part) for part in (1, 2))
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("read_order")) - 1
+    return stored.withColumns(
+        {
+            "log_partition": F.coalesce("log_partition", partition.try_cast("int")),
+            "log_offset": F.coalesce("log_offset", first.try_cast("bigint") + place),
+        }
+    )

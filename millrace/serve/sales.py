@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.epoch import date_from_micros
 from millrace.functions.money import line_amount, money_or_zero, money_sum
-from millrace.operators.changes import current_rows
+from millrace.operators.changes import Events, current_rows
 from millrace.operators.joins import lookup
 from millrace.shop.orders import last_payments, not_cancelled, paid_totals
 from millrace.sources.lake import Lake
 
-Events = Mapping[str, DataFrame]
-
 
 def _current(events: Events, table: str, key_name: str, *fields: str) -> DataFrame:
     return current_rows(events[table], fields).withColumnRenamed("id", key_name)

@@ -48,10 +48,11 @@ class Replica:
     Each row keeps the log position of its last change, and deleted rows stay as markers. So batches may
     come in any order and more than once: an older event never overwrites a row or revives it. A merge
     rewrites only the buckets that its batch touches, and one that fails leaves the replica as it was.
+    ``layout`` holds the settings of :class:`millrace.sources.versions.VersionedState`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, image: StructType, key: str = "id") -> None:
-        self.state = VersionedState(spark, folder, key)
+    def __init__(self, spark: SparkSession, folder: str, image: StructType, key: str = "id", **layout: int) -> None:
+        self.state = VersionedState(spark, folder, key, **layout)
         self._key = key
         self._fields = [name for name in image.names if name != key]
         self._schema = StructType([*image, *POSITION_SCHEMA]).add("lsn", "long").add("op", "string")

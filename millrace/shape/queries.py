@@ -17,10 +17,19 @@ from millrace.shape.history import column_changes, rows_as_of, status_transition
 from millrace.shape.identity import identity_clusters
 from millrace.shape.transactions import replay_groups, transactions
 from millrace.sources.lake import Lake
-from millrace.storefront import ORDERS, PRODUCTS, STOREFRONT, Export, money_value, text_value, time_value
-
-CUSTOMER_DETAILS = ("full_name", "email", "address", "city", "country")
-PRODUCT_DETAILS = ("name", "category", "price", "stock_quantity")
+from millrace.storefront import (
+    CUSTOMER_DETAILS,
+    ORDERS,
+    PRODUCT_DETAILS,
+    PRODUCTS,
+    STOREFRONT,
+    Export,
+    money_value,
+    text_value,
+    time_value,
+)
+
+# When the second and the third batch of order changes begin.
 MERGE_RUNS = (datetime(2025, 3, 15), datetime(2025, 4, 1))
 
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import CHANGE_OPS, op_counts, op_in, row_id
+from millrace.operators.changes import Events
 from millrace.operators.components import linked_groups
 from millrace.operators.frames import stack_tables
 
 
-def _transaction_events(events: Mapping[str, DataFrame]) -> DataFrame:
+def _transaction_events(events: Events) -> DataFrame:
     return stack_tables(
         events,
         lambda rows: rows.where(op_in(CHANGE_OPS) & F.col("source.txid").isNotNull()).select(
@@ -21,7 +20,7 @@ def _transaction_events(events: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def transactions(events: Mapping[str, DataFrame]) -> DataFrame:
+def transactions(events: Events) -> DataFrame:
     """What each transaction changed, where and when. A repeated or resent change counts once."""
     changes = _transaction_events(events).groupBy("txid", "table_name", "id", "lsn", "op")
     touched = (F.when(F.bool_or(F.col("table_name") == name), name) for name in sorted(events))
@@ -38,7 +37,7 @@ def transactions(events: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def replay_groups(events: Mapping[str, DataFrame]) -> DataFrame:
+def replay_groups(events: Events) -> DataFrame:
     """Group the transactions so that no two groups touch the same row, and can thus be replayed in parallel."""
     touches = _transaction_events(events).select(F.col("txid").alias("node"), "id", "table_name")
     return linked_groups(touches).withColumnRenamed("node", "txid")

@@ -1,7 +1,9 @@
-"""Batch and streaming reads of data files in any Spark format."""
+"""Reading, streaming and appending data files in any Spark format."""
 
 from __future__ import annotations
 
+import secrets
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.frames import union_all
+from millrace.session import runs_on_one_machine
 
 # Spark ships this class itself, whereas the short name "avro" needs an extra package.
 _AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -42,6 +45,31 @@ def stream_files(
     return spark.readStream.load(path, spark_format(file_format), schema, **options)
 
 
+def write_sizing(spark: SparkSession) -> dict[str, str]:
+    """Settings for how much of a rebalanced write one task takes.
+
+    On a cluster the aim is large files, which are a few times smaller than their shuffled rows. On one
+    machine, and for any small load, it is to keep every core busy.
+    """
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB" if runs_on_one_machine(spark) else "256MB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    }
+
+
+def own_attempt() -> dict[str, str]:
+    """A setting that gives one write a folder of its own for its finished tasks.
+
+    By default all writes to a path share one, so a commit would also publish what a killed writer left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
+
+
+def append_files(rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None, **options) -> None:
+    """Add ``rows`` to ``folder`` as new files, written with Spark's writer ``options``."""
+    rows.write.save(folder, spark_format(file_format), "append", partition_by, **own_attempt(), **options)
+
+
 def file_schema(spark: SparkSession, path: str, file_format: str, merge: bool = False) -> StructType:
     """The schema of the files below ``path``, which is empty if there are none.
 

@@ -17,7 +17,7 @@ class FileSystem:
     """The storage that a Spark session is configured for."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self.own_folders: set[str] = set()
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -37,25 +37,49 @@ class FileSystem:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to ``folder``, that match ``pattern``."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        store, resolved = self._resolve(f"{literal}/{pattern}")
         depth = pattern.count("/") + 1
-        matches = (status.getPath().toString() for status in store.globStatus(resolved) or ())
+        matches = (status.getPath().toString() for status in self._matches(folder, pattern))
         return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether :meth:`glob` would find anything."""
+        return len(self._matches(folder, pattern)) > 0
+
+    def _matches(self, folder: str, pattern: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        store, resolved = self._resolve(f"{literal}/{pattern}")
+        return store.globStatus(resolved) or ()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         store, resolved = self._resolve(path)
         store.mkdirs(resolved)
 
+    def new_folder(self, prefix: str) -> str:
+        """Make a folder whose name is ``prefix`` with a random ending, and return its path."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        self.own_folders.add(path)
+        return path
+
+    def is_own(self, path: str) -> bool:
+        """Whether ``path`` came from this object's :meth:`new_folder`, or lies directly in such a folder."""
+        return not self.own_folders.isdisjoint((path, path.rpartition("/")[0]))
+
+    def discard(self, path: str) -> None:
+        """Remove a folder that this object made. Nothing else can be removed."""
+        if not self.is_own(path):
+            raise ValueError(f"{path} was not made in this run")
+        store, resolved = self._resolve(path)
+        store.delete(resolved, True)
+        self.own_folders.discard(path)
+
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator[str]:
         """Make a new folder for the block and remove it if the block succeeds. After a failure it stays."""
-        path = f"{prefix}-{uuid.uuid4().hex}"
-        store, resolved = self._resolve(path)
-        store.mkdirs(resolved)
+        path = self.new_folder(prefix)
         yield path
-        store.delete(resolved, True)
+        self.discard(path)
 
     def create_marker(self, path: str) -> bool:
         """Create an empty file, and tell whether it is new."""

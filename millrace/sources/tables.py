@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from millrace.session import default_settings, required_setting
+from millrace.sources.files import own_attempt, write_sizing
 from millrace.sources.filesystem import FileSystem
 
 CODEC_PROPERTY = "write.parquet.compression-codec"
 DISTRIBUTION_PROPERTY = "write.distribution-mode"
-
-
-# A small load into many partitions spends its time opening files, so it should still use every core.
-SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -169,7 +166,7 @@ class Table:
         if unknown := [name for name in rows.columns if name not in columns]:
             raise ValueError(f"{self.name} has no columns {unknown}; evolve the table first")
         aligned = rows.select(*(quoted(name) if name in rows.columns else F.lit(None).alias(name) for name in columns))
-        with default_settings(rows.sparkSession, SPREAD_SMALL_WRITES):
+        with default_settings(rows.sparkSession, write_sizing(self.spark) | own_attempt()):
             self._cluster(aligned).write.insertInto(self.name, overwrite)
         # A streaming batch writes through a copy of the session, which has its own table cache.
         self.spark.catalog.refreshTable(self.name)

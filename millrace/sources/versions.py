@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.epoch import floor_div
+from millrace.session import default_settings
+from millrace.sources.files import write_sizing
 from millrace.sources.filesystem import FileSystem
 
 _BUCKET = "bucket"
@@ -24,18 +25,27 @@ class VersionedState:
     n can simply be run again. Rows cannot leave the state; mark them as deleted instead.
 
     Runs of ``keys_per_run`` neighbouring values of the integer column ``key`` share a bucket, because
-    changes gather on recent serial ids. The bucket settings must stay the same for a folder, and
-    there must be only one writer.
+    changes gather on recent serial ids. There must be only one writer. It removes the folders that it
+    wrote itself once they are superseded; those of earlier runs are left for the owner to expire.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: str, keys_per_run: int = 1_000_000, buckets: int = 1024
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        keys_per_run: int = 1_000_000,
+        buckets: int = 1024,
+        readable_versions: int = 10,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.key = key
         self._keys_per_run = keys_per_run
         self._buckets = buckets
+        # A rerun of the newest version reads the one before it, so at least two must stay.
+        self._readable_versions = max(readable_versions, 2)
+        self._marker = f"{_COMPLETE}-{buckets}x{keys_per_run}"
         self._files = FileSystem(spark)
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
@@ -50,7 +60,7 @@ class VersionedState:
         self, schema: StructType | str, before: int | None = None, buckets: Collection[int] | None = None
     ) -> DataFrame:
         """The rows of ``buckets``, or of all, as they are now or were ``before`` a version."""
-        folders = self._bucket_folders(before)
+        folders = _newest(self._complete_buckets(), before)
         paths = [f"{self.folder}/{path}" for bucket, path in folders.items() if buckets is None or bucket in buckets]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -58,29 +68,47 @@ class VersionedState:
         """Store ``rows`` as the whole new content of the buckets that they fall in."""
         if version < self.next_version() - 1:
             raise ValueError(f"{self.folder} is past version {version}; it belongs to another checkpoint")
-        target = f"{self.folder}/{version:010d}-{uuid.uuid4().hex[:8]}"
-        rows.select("*", self._bucket()).hint("rebalance", _BUCKET).write.parquet(target, partitionBy=_BUCKET)
-        self._files.create_marker(f"{target}/{_COMPLETE}")
+        target = self._files.new_folder(f"{self.folder}/{version:010d}")
+        with default_settings(rows.sparkSession, write_sizing(self.spark)):
+            rows.select("*", self._bucket()).hint("rebalance", _BUCKET).write.parquet(target, "append", _BUCKET)
+        self._files.create_marker(f"{target}/{self._marker}")
+        if len(self._files.own_folders) > self._readable_versions:
+            for path in self.superseded_folders():
+                if self._files.is_own(path):
+                    self._files.discard(path)
 
     def superseded_folders(self) -> list[str]:
-        """Bucket folders that neither the newest version nor a rerun of it reads, and that may be expired."""
-        needed = {*self._bucket_folders(None).values(), *self._bucket_folders(self.next_version() - 1).values()}
-        return [f"{self.folder}/{path}" for path in self._complete_buckets() if path not in needed]
+        """The version and bucket folders that none of the last ``readable_versions`` versions needs."""
+        versions, paths = self._complete_versions(), self._complete_buckets()
+        readable = versions[-self._readable_versions :]
+        needed = {path for version in readable for path in _newest(paths, _number(version) + 1).values()}
+        in_use = {*readable, *map(_version_of, needed)}
+        unused = [version for version in versions if version not in in_use]
+        unused += [path for path in paths if path not in needed and _version_of(path) in in_use]
+        return [f"{self.folder}/{path}" for path in unused]
 
     def _bucket(self) -> Column:
         return F.pmod(floor_div(F.col(self.key), self._keys_per_run), F.lit(self._buckets)).alias(_BUCKET)
 
-    def _complete_versions(self) -> set[str]:
-        return {path.partition("/")[0] for path in self._files.glob(self.folder, f"*/{_COMPLETE}")}
+    def _complete_versions(self) -> list[str]:
+        """One folder for each version, oldest first. Attempts at the same version are interchangeable."""
+        markers = self._files.glob(self.folder, f"*/{_COMPLETE}*")
+        if any(not marker.endswith(f"/{self._marker}") for marker in markers):
+            raise ValueError(f"{self.folder} was written with other bucket settings")
+        return list({_number(marker): _version_of(marker) for marker in markers}.values())
 
     def _complete_buckets(self) -> list[str]:
-        complete = self._complete_versions()
-        return [path for path in self._files.glob(self.folder, f"*/{_BUCKET}=*") if path.partition("/")[0] in complete]
+        complete = set(self._complete_versions())
+        return [path for path in self._files.glob(self.folder, f"*/{_BUCKET}=*") if _version_of(path) in complete]
 
-    def _bucket_folders(self, before: int | None) -> dict[int, str]:
-        """The newest folder of each bucket. Paths sort by version, so later entries win."""
-        paths = (path for path in self._complete_buckets() if before is None or _number(path) < before)
-        return {int(path.rpartition("=")[2]): path for path in paths}
+
+def _newest(paths: Iterable[str], before: int | None) -> dict[int, str]:
+    """The newest folder of each bucket. The paths are sorted by version, so later entries win."""
+    return {int(path.rpartition("=")[2]): path for path in paths if before is None or _number(path) < before}
+
+
+def _version_of(path: str) -> str:
+    return path.partition("/")[0]
 
 
 def _number(version_path: str) -> int:

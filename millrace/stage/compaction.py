@@ -8,7 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from millrace.operators.frames import literal_rows
 from millrace.session import concurrently
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.tables import CODEC_PROPERTY, Table, in_partitions
@@ -33,7 +35,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[object]
     Plain files cannot be swapped in one step, but a partition's location in the catalog can. So readers
     are first pointed at a merged copy, then the partition's own folder is rewritten from that copy, and
     then they are pointed back. Wherever the job stops, the table has every row once, and the next run
-    finishes the work. Pause the table's loads while this runs.
+    finishes the work. After that, the stopped run's ``.compacting`` folder beside the table may be removed.
+    Pause the table's loads while this runs.
     """
     if not table.is_plain_files:
         raise ValueError(f"{table.name} is a {table.table_format} table; use that format's own compaction")
@@ -70,12 +73,16 @@ def _write_sized(table: Table, rows: DataFrame, parts: Sequence[Row], root: str,
     (partition,) = layout.partitions
     file_counts = [max(1, round(part.size_bytes / target_bytes)) for part in parts]
     first_tasks = [0, *accumulate(file_counts)]
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    place = F.array_position(F.lit([part.folder.rpartition("/")[2] for part in parts]), folder_name).cast("int")
+    plan = literal_rows(
+        table.spark,
+        zip((part[partition] for part in parts), first_tasks, file_counts),
+        StructType().add("_value", rows.schema[partition].dataType).add("_first", "integer").add("_files", "integer"),
+    )
     # A row's place in its file spreads equal rows too, and is the same when a task is retried.
-    spread = F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), F.element_at(F.lit(file_counts), place))
-    tasks = rows.withColumn("_task", F.element_at(F.lit(first_tasks), place) + spread)
-    tasks.repartitionById(first_tasks[-1], "_task").drop("_task").write.save(
+    placed = rows.withColumn("_spread", F.hash("_metadata.file_name", "_metadata.row_index"))
+    planned = placed.join(plan, F.col(partition).eqNullSafe(F.col("_value")))
+    task = F.col("_first") + F.pmod("_spread", "_files")
+    planned.repartitionById(first_tasks[-1], task).drop("_spread", *plan.columns).write.save(
         root,
         table.table_format,
         mode="overwrite",

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from millrace.capture.decode import valid_events
 from millrace.functions.envelope import IMAGE_OPS, POSITION, SNAPSHOT_READ, UPDATE, row_id
 from millrace.functions.epoch import epoch_millis
 from millrace.functions.money import money_sum
 from millrace.operators.changes import distinct_messages
 from millrace.operators.frames import stack_tables, union_all
 from millrace.plans.spec import EVENT_DATE, EVENT_DATE_SOURCE, ColumnSpec, TableSpec, read_spec, write_spec
-from millrace.raw.landing import valid_events
 from millrace.raw.zone import RawZone
 from millrace.session import concurrently, materialize
 from millrace.sources.lake import Lake

@@ -68,6 +68,10 @@ PAYMENTS = SourceTable(
 )
 STOREFRONT = SourceSystem("storefront", "storefront", "public", (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS))
 
+# The columns that change during the life of a row, and whose history is worth keeping.
+CUSTOMER_DETAILS = ("full_name", "email", "address", "city", "country")
+PRODUCT_DETAILS = ("name", "category", "price", "stock_quantity")
+
 # The stage types of the money columns. They are narrower than the source's, and larger values become null.
 STAGE_MONEY_TYPES = {
     "price": "decimal(6,2)",

@@ -18,12 +18,11 @@ from millrace.plans.spec import EVENT_DATE, ColumnSpec
 from millrace.raw.zone import RawZone
 from millrace.session import scratch_folder
 from millrace.shape.current import Replica
-from millrace.shape.queries import PRODUCT_DETAILS
 from millrace.sources.files import read_files, stream_files
 from millrace.sources.lake import Lake
 from millrace.stage.browse import in_spec_order
 from millrace.stage.queries import summarize_stage
-from millrace.storefront import PRODUCTS, STOREFRONT, Export, stage_spec
+from millrace.storefront import PRODUCT_DETAILS, PRODUCTS, STOREFRONT, Export, stage_spec
 from millrace.streaming.playback import essentials, play
 from millrace.streaming.runner import wait_for
 from millrace.streaming.sinks import Consumer, deduplicate_changes, land_stream

@@ -2,7 +2,8 @@
 
 Spark's file sink commits each batch to a log that readers follow, so they never see a half-written one.
 Repeats are removed without a watermark, because a resent message may come weeks late; the price is
-state that keeps one small key for every message seen. See :func:`millrace.streaming.runner.start`
+state that keeps one small key for every message seen. The copies of one message pass through one task,
+but only those of one bounded batch, and none is held. See :func:`millrace.streaming.runner.start`
 for ``checkpoint`` and ``every``.
 """
 
@@ -16,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.capture.decode import drop_tombstones
+from millrace.capture.decode import Decoder, decode_messages, drop_tombstones, valid_events
 from millrace.functions.envelope import MESSAGE_SCHEMA, POSITION, row_id
 from millrace.operators.changes import distinct_messages
-from millrace.raw.landing import valid_events
 from millrace.raw.zone import PARTITION_FOLDER, RECORDS_PER_FILE, RawZone
 from millrace.session import concurrently
 from millrace.sources.files import spark_format
@@ -35,6 +35,7 @@ def land_stream(
     zone: RawZone,
     checkpoint: str,
     every: str | None = ROTATE_EVERY,
+    decode: Decoder = decode_messages,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> list[StreamingQuery]:
     """Land the valid messages of the topics of ``images`` as typed events, closing the files after each batch.
@@ -44,7 +45,7 @@ def land_stream(
 
     def land(topic: str) -> StreamingQuery:
         own = drop_tombstones(messages.where(F.col("topic") == topic)).select(*POSITION, "msg_value")
-        events = valid_events(distinct_messages(own), images[topic])
+        events = valid_events(distinct_messages(own), images[topic], decode)
         writer = (
             events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
             .writeStream.format(spark_format(zone.file_format))

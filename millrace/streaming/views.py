@@ -7,8 +7,6 @@ dropped for being late. See :func:`millrace.streaming.runner.start` for ``every`
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,7 @@ from millrace.functions.envelope import CREATE, DELETE, LOG_ORDER, UPDATE, op_in
 from millrace.functions.epoch import HOUR_MS, time_from_millis
 from millrace.functions.money import line_amount, money_or_zero
 from millrace.monitor.timing import change_rates
-from millrace.operators.changes import row_changes
+from millrace.operators.changes import Events, row_changes
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per_key
 from millrace.session import cached
@@ -46,7 +44,7 @@ class ChangeRates:
         self._spark, self._checkpoint = spark, f"{folder}/progress"
         self._rates = VersionedState(spark, f"{folder}/rates", "hour")
 
-    def start(self, events: Mapping[str, DataFrame], every: str | None = None) -> StreamingQuery:
+    def start(self, events: Events, every: str | None = None) -> StreamingQuery:
         """Follow the streams ``events``, by table name. With one row per table and hour, all are rewritten."""
         writer = change_rates(events).writeStream.outputMode("complete").foreachBatch(self._rates.write)
         return start(self._spark, writer, self._checkpoint, every)

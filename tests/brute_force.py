@@ -135,7 +135,8 @@ def approx_column_profile(result: pa.Table, db: Database) -> None:
 def approx_hot_keys(result: pa.Table, db: Database) -> None:
     for key_name in ("order_items.product_id", "orders.customer_id", "products.id"):
         table, name = key_name.split(".")
-        counts = Counter(key for (key,) in db.sql(f"SELECT after.{name} FROM raw_{table}").fetchall() if key is not None)
+        keys = db.sql(f"SELECT after.{name} FROM raw_{table}").fetchall()
+        counts = Counter(key for (key,) in keys if key is not None)
         total = counts.total()
         reported = {row["key_value"]: row for row in result.to_pylist() if row["key_name"] == key_name}
         assert {key for key, count in counts.items() if count >= 0.005 * total} <= reported.keys()

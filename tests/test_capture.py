@@ -16,10 +16,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.capture.decode import decode_messages
-from millrace.capture.registry import decode_registry_messages
+from millrace.capture.registry import decode_registry_messages, read_schemas
 from millrace.capture.routing import route_events
 from millrace.capture.snapshot import diff_events, land_snapshot
 from millrace.capture.wal import capture_log
+from millrace.cli.main import main
 from millrace.functions.avro_binary import decode_values
 from millrace.operators.frames import literal_rows
 from millrace.sources.broker import as_messages
@@ -89,7 +90,7 @@ def test_random_bytes_never_break_the_avro_decoder(bodies):
     assert len(decoded) == len(bodies)
 
 
-def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark):
+def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark, zone, tmp_path):
     def envelope(row):
         fields = {"before": ["null", row], "after": ["null", "shop.Row"], "op": "string"}
         return {"type": "record", "name": "Envelope", "fields": [{"name": n, "type": t} for n, t in fields.items()]}
@@ -105,7 +106,9 @@ def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark):
     sent = [first, second, second[:-2], b"\1" + first[1:], b"\0\0\0\0\2" + first[5:], b"", None]
 
     messages = literal_rows(spark, enumerate(sent), "log_offset long, msg_value binary")
-    decoded = decode_registry_messages(messages, {n: json.dumps(s) for n, s in schemas.items()}, ORDERS.image)
+    for number, schema in schemas.items():
+        (tmp_path / f"{number}.avsc").write_text(json.dumps(schema))
+    decoded = decode_registry_messages(messages, ORDERS.image, read_schemas(spark, str(tmp_path)))
     assert values(decoded, "log_offset", "schema_id", "is_valid", "after.id", "after.customer_id", "after.total") == [
         (0, 1, True, 5, 9, None),
         (1, 70_000, True, 2**40, None, Decimal("-1.50")),
@@ -115,6 +118,12 @@ def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark):
         (5, None, False, None, None, None),
     ]
 
+    archive = str(tmp_path / "archive")
+    messages.withColumns({"topic": F.lit(ORDERS_TOPIC), "log_partition": F.lit(0)}).write.parquet(archive)
+    assert main(["land-archive", "--messages", archive, "--schemas", str(tmp_path), "--raw", zone.root]) == 0
+    assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "after.id", "after.status") == [(5, None), (2**40, "größer")]
+    assert values(spark.read.parquet(zone.quarantine_path), "log_offset") == [2, 3, 4, 5]
+
 
 def test_an_unfit_member_spoils_only_itself(spark):
     sent = [message(0, {"after": {"total": "n/a", "id": [1], "status": "ok"}, "op": "u"}), message(1, '{"op":"u"}}')]

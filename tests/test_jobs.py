@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from millrace.cli.reporting import ready_made_jobs
+from millrace.operators import sequences
 from tests import brute_force
 from tests.exports import write_export
 from tests.support import assert_same_table, database
@@ -32,9 +33,12 @@ def results(request, spark, folders):
     def compute(job, data):
         return JOBS[job](spark, str(folders[data])).toArrow()
 
-    pool = ThreadPoolExecutor(4)
-    yield {(case["job"], case["data"]): pool.submit(compute, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        # Cut the hot keys of these small tables into segments, as happens to those of large ones.
+        patch.setattr(sequences, "MIN_SEGMENT_ROWS", 1)
+        pool = ThreadPoolExecutor(4)
+        yield {(case["job"], case["data"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "hostile", "empty"])

@@ -19,7 +19,7 @@ def spec_text(*tables: str) -> str:
 
 
 def test_a_formatted_spec_reads_back_equal():
-    specs = [stage_spec("orders", "raw/orders", "avro"), replace(stage_spec("payments", "p", "json"), merge_schema=True)]
+    specs = [stage_spec("orders", "orders", "avro"), replace(stage_spec("payments", "p", "json"), merge_schema=True)]
     assert parse_spec(format_spec("shop", specs)) == specs
 
 

@@ -7,14 +7,17 @@ import random
 from collections import defaultdict
 from datetime import datetime
 from itertools import batched, chain
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.inference.specs import infer_specs, topics_of
+from millrace.operators.frames import literal_rows
 from millrace.raw.inventory import discover_topics, list_raw_files
 from millrace.raw.landing import land_as_sent, land_messages, roll_files
-from millrace.sources.files import file_schema
+from millrace.raw.peek import peek
+from millrace.sources.files import file_schema, spark_format
 from millrace.sources.listing import list_folder
 from millrace.stage.load import load_all
 from millrace.storefront import ORDERS
@@ -63,6 +66,20 @@ def test_a_topic_does_not_read_the_folder_of_a_longer_name(spark, zone):
     assert zone.read(ORDERS_TOPIC, ORDERS.image).isEmpty()
 
 
+def test_files_of_a_sink_connector_get_positions_from_their_names(spark, zone, tmp_path):
+    folder = Path(zone.partition_path(ORDERS_TOPIC, 2))
+    folder.mkdir(parents=True)
+    for first, ids in ((1000, [4, 8]), (0, [9, 3, 5])):
+        rows = (({"id": key}, {"txId": 7}, "c") for key in ids)
+        events = literal_rows(spark, rows, "after struct<id: int>, source struct<txId: long>, op string")
+        events.coalesce(1).write.save(str(tmp_path / str(first)), spark_format("avro"))
+        data_files(str(tmp_path / str(first)), "*.avro").pop().rename(folder / f"{ORDERS_TOPIC}+2+{first:010d}.avro")
+
+    landed = zone.read(ORDERS_TOPIC, ORDERS.image)
+    assert set(values(landed, "log_partition", "source.txid")) == {(2, 7)}
+    assert values(peek({"orders": landed}, 4), "log_offset", "row_id") == [(0, 9), (1, 3), (2, 5), (1000, 4)]
+
+
 def test_files_of_differing_schemas_are_inferred_and_staged_as_one_table(spark, zone, lake):
     rows = [{"id": 1, "status": "old"}, {"total": 912.40, "id": 2}, {"id": 3, "total": None}]
     sent = messages_of(spark, (message(n, {"op": "c", "ts_ms": 0, "after": row}) for n, row in enumerate(rows)))

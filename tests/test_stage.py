@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -112,6 +113,16 @@ def test_a_table_that_the_catalog_forgot_takes_its_files_back(spark, lake):
     assert values(lake.stage("orders").read(), "id") == [0, 1, 2]
 
 
+def test_an_append_does_not_commit_what_a_killed_writer_left_behind(spark, lake):
+    load_events(lake, SPEC, orders_on(spark, 1))
+    table = lake.stage("orders")
+    (written,) = data_files(table.location)
+    shutil.copytree(written.parent, written.parents[1] / "_temporary/0/task_1_0001_m_000000" / written.parent.name)
+    written.rename(written.with_name("renamed.parquet"))
+    load_events(lake, SPEC, orders_on(spark, 1, first_id=1))
+    assert values(table.read(), "id") == [0, 1]
+
+
 def test_a_hot_date_is_written_by_several_tasks_and_a_small_one_by_one(spark, lake):
     rows = spark.range(60_000, numPartitions=6).select("id", (F.col("id") % 1000 == 0).cast("int").alias("day"))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"}):

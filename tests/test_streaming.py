@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.functions.envelope import MESSAGE_SCHEMA
+from millrace.operators.frames import literal_rows
 from millrace.raw.landing import land_messages
 from millrace.shape.current import Replica
 from millrace.sources.files import spark_format, stream_files
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.tables import Table
+from millrace.sources.versions import VersionedState
 from millrace.stage.load import load_events, load_table
 from millrace.storefront import ORDER_ITEMS, ORDERS, STOREFRONT, stage_spec
 from millrace.streaming.playback import play
@@ -179,6 +181,23 @@ def test_a_merge_rewrites_only_its_buckets_and_a_failed_one_changes_nothing(spar
     replica.merge(events_of(spark, [event(6, "c", 1, lsn=1, status="a"), event(7, "c", 2, lsn=2)]))
     assert values(replica.read(), "id", "status") == [(1, "b"), (far, "a")]
     assert len(first_files & set(replica.read().inputFiles())) == 1
-    assert [Path(folder).name for folder in replica.state.superseded_folders()] == ["bucket=0"]
     with pytest.raises(ValueError, match="another checkpoint"):
         replica.merge(changes, version=0)
+
+
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    schema, layout = "id long, version int", {"keys_per_run": 1, "readable_versions": 2}
+    earlier_run, this_run = (VersionedState(spark, str(tmp_path), "id", **layout) for _ in range(2))
+    for version, keys in enumerate([[1], [1, 2], [1], [1], [1]]):
+        rows = literal_rows(spark, ((key, version) for key in keys), schema)
+        (this_run if version else earlier_run).write(rows, version)
+
+    assert values(this_run.read(schema), "id", "version") == [(1, 4), (2, 1)]
+    assert values(this_run.read(schema, before=4), "id", "version") == [(1, 3), (2, 1)]
+    on_disk = spark.read.parquet(*map(str, data_files(str(tmp_path))))
+    assert values(on_disk, "id", "version") == [(1, 0), (1, 3), (1, 4), (2, 1)]
+    assert [Path(folder).name[:10] for folder in this_run.superseded_folders()] == ["0" * 10]
+    with pytest.raises(ValueError, match="not made in this run"):
+        FileSystem(spark).discard(str(tmp_path))
+    with pytest.raises(ValueError, match="other bucket settings"):
+        VersionedState(spark, str(tmp_path), "id").read(schema)
