@@ -47,8 +47,11 @@ def erase(table: Table, keys: DataFrame) -> int:
     (key,) = keys.columns
     partition = table.partition_column()
     with cached(keys):
-        marked = lookup(table.read().select(key, partition), keys.withColumn("doomed", F.lit(True)), key)
-        counts = marked.groupBy(partition).agg(F.count("doomed").alias("doomed"), F.count("*").alias("held"))
+        versions = table.read().groupBy(key, partition).count()
+        marked = lookup(versions, keys.withColumn("is_doomed", F.lit(True)), key)
+        counts = marked.groupBy(partition).agg(
+            F.sum(F.when(F.col("is_doomed"), F.col("count"))).alias("doomed"), F.sum("count").alias("held")
+        )
         touched = counts.where(F.col("doomed") > 0).collect()
         if touched:
             rewritten = [part[partition] for part in touched if part.doomed < part.held]

@@ -7,9 +7,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.functions.envelope import MESSAGE_SCHEMA
+from millrace.functions.epoch import DAY_MS
 from millrace.operators.frames import literal_rows
+from millrace.plans.spec import ColumnSpec, TableSpec
 from millrace.raw.landing import land_messages
 from millrace.shape.current import Replica
 from millrace.sources.files import spark_format, stream_files
@@ -23,7 +26,18 @@ from millrace.streaming.runner import start, wait_for
 from millrace.streaming.sinks import Consumer, land_stream
 from millrace.streaming.staging import fan_out, stage_new_files
 from millrace.streaming.views import OrderTotals
-from tests.support import DAY_US, ORDERS_TOPIC, Interrupted, data_files, event, events_of, message, messages_of, values
+from tests.support import (
+    DAY_US,
+    ORDERS_TOPIC,
+    Interrupted,
+    data_files,
+    event,
+    events_of,
+    message,
+    messages_of,
+    settings,
+    values,
+)
 
 
 @pytest.fixture
@@ -130,6 +144,17 @@ def test_a_half_written_load_is_completed_without_doubling(spark, inbox, lake, m
     assert data_files(table.location) == files
 
 
+def test_a_streamed_load_splits_a_hot_date_and_gathers_a_small_one(spark, inbox, lake):
+    rows = spark.range(60_000, numPartitions=6).withColumn("ts_ms", (F.col("id") % 1000 == 0).cast("long") * DAY_MS)
+    rows.write.parquet(inbox)
+    spec = TableSpec("skewed", inbox, "parquet", (ColumnSpec("id", "bigint", "id"),), partitions=("event_date",))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB"}):
+        wait_for(stage_new_files(lake, spec))
+    hot, small = (data_files(f"{lake.stage('skewed').location}/event_date=1970-01-0{day}") for day in (1, 2))
+    assert len(hot) > 2
+    assert len(small) == 1
+
+
 def test_a_stop_between_two_tables_doubles_nothing(spark, inbox, lake, monkeypatch):
     specs = {STOREFRONT.topic(name): stage_spec(name, "unused", "avro") for name in ("orders", "payments")}
     sent = [insert(0), insert(0), insert(1, STOREFRONT.topic("payments")), message(2, "[]"), message(3, None)]
