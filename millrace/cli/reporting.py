@@ -34,10 +34,15 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-@command(RAW, SOURCE, option("--output", "the new YAML file", required=True))
+@command(
+    RAW,
+    SOURCE,
+    option("--output", "the new YAML file", required=True),
+    option("--sample", "guess from this many records of each topic's first file instead of reading all", type=int),
+)
 def infer_spec(context: Context) -> None:
     """Write a stage spec for all topics in the raw zone."""
-    specs = infer_specs(context.spark, topics_of(context.zone))
+    specs = infer_specs(context.spark, topics_of(context.zone), context.args.sample)
     write_spec(context.spark, context.args.output, context.system.database, specs)
     print(f"Wrote the spec of {len(specs)} tables to {context.args.output}")
 

@@ -76,22 +76,39 @@ def sampled_field_types(topics: Mapping[str, DataFrame], sample_size: int = SAMP
     return stack_tables(first_events(topics, sample_size), lambda head: field_types(head, last_value_decides=True))
 
 
-def infer_specs(spark: SparkSession, topics: Iterable[RawTopic]) -> list[TableSpec]:
-    """A stage spec for each topic that has row images, in topic order, judged from all its events."""
+def infer_specs(spark: SparkSession, topics: Iterable[RawTopic], sample_size: int | None = None) -> list[TableSpec]:
+    """A stage spec for each topic that has row images, in topic order.
+
+    By default all events are judged, so the spec loses no value. With ``sample_size`` only that many
+    records of each topic's first file are read, which is quick but may miss fields and make decimals narrow.
+    """
 
     def infer(raw: RawTopic) -> TableSpec | None:
-        schema = file_schema(spark, raw.path, raw.file_format, merge=True)
-        if "after" not in schema.names or not isinstance(schema["after"].dataType, StructType):
+        one_file = file_schema(spark, raw.path, raw.file_format)
+        if not one_file:
             return None
-        found = field_types(read_files(spark, raw.path, raw.file_format, schema)).collect()
-        if not found:
+        events = _start_of_first_file(spark, raw, sample_size) if sample_size else _all_files(spark, raw)
+        if "after" not in events.columns or not isinstance(events.schema["after"].dataType, StructType):
             return None
-        spec = history_spec(raw.topic, raw.path, raw.file_format, {row.field_name: row.field_type for row in found})
-        return replace(spec, merge_schema=schema["after"] not in file_schema(spark, raw.path, raw.file_format).fields)
+        types = {row.field_name: row.field_type for row in field_types(events, bool(sample_size)).collect()}
+        if not types:
+            return None
+        spec = history_spec(raw.topic, raw.path, raw.file_format, types)
+        return replace(spec, merge_schema=events.schema["after"] not in one_file.fields)
 
     return [spec for spec in concurrently(spark, infer, sorted(topics, key=lambda raw: raw.topic)) if spec]
 
 
+def _all_files(spark: SparkSession, raw: RawTopic) -> DataFrame:
+    return read_files(spark, raw.path, raw.file_format, file_schema(spark, raw.path, raw.file_format, merge=True))
+
+
+def _start_of_first_file(spark: SparkSession, raw: RawTopic, count: int) -> DataFrame:
+    """The first records as they are stored, numbered anew because the file may hold no positions."""
+    head = read_files(spark, first_file(spark, raw.path, raw.file_format), raw.file_format).coalesce(1).limit(count)
+    return head.withColumns({"log_partition": F.lit(0), "log_offset": F.monotonically_increasing_id()})
+
+
 def _field_type(field: StructField, last_value_decides: bool) -> Column:
     value = F.col("after")[field.name]
     if isinstance(field.dataType, DecimalType):

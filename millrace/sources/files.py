@@ -87,6 +87,12 @@ def file_schema(spark: SparkSession, path: str, file_format: str, merge: bool =
         return StructType()
 
 
+def first_file(spark: SparkSession, path: str, file_format: str) -> str | None:
+    """The data file below ``path`` whose name sorts first. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, **_read_options(file_format))
+    return files.agg(F.min("path")).first()[0]
+
+
 def _one_avro_file_per_schema(spark: SparkSession, path: str) -> list[str]:
     """Group the files by their header, which ends at the sync marker that also ends the file."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=_AVRO_FILES, recursiveFileLookup=True)

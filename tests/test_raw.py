@@ -6,6 +6,7 @@ import os
 import random
 from collections import defaultdict
 from datetime import datetime
+from decimal import Decimal
 from itertools import batched, chain
 from pathlib import Path
 
@@ -99,6 +100,14 @@ def test_files_of_differing_schemas_are_inferred_and_staged_as_one_table(spark,
     assert values(staged, "id", "status", "total") == [(1, "old", None), (2, None, "912.40"), (3, None, None)]
 
 
+def test_a_sampled_spec_takes_the_last_decimal_of_the_first_records(spark, zone):
+    totals = ["912.40", "37.50", "55555.55"]
+    first = [event(offset, "c", 1, total=Decimal(total)) for offset, total in enumerate(totals)]
+    roll_files(events_of(spark, [*first, {**first[0], "log_partition": 1}]), zone, ORDERS_TOPIC)
+    specs = [infer_specs(spark, topics_of(zone), sample_size)[0] for sample_size in (2, None)]
+    assert [spec.columns[-1].type for spec in specs] == ["decimal(6,2)", "decimal(9,2)"]
+
+
 def test_a_real_folder_is_listed_in_full(spark, tmp_path):
     root = tmp_path / "raw bucket"
     sizes = {
