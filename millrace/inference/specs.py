@@ -25,7 +25,7 @@ from millrace.plans.spec import TableSpec, history_spec
 from millrace.raw.peek import first_events
 from millrace.raw.zone import RawZone
 from millrace.session import concurrently
-from millrace.sources.files import file_schema, read_files
+from millrace.sources.files import file_schema, first_file, read_files
 
 SAMPLE_SIZE = 50
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from millrace.session import default_settings, required_setting
+from millrace.session import default_settings, materialize, required_setting
 from millrace.sources.files import own_attempt, write_sizing
 from millrace.sources.filesystem import FileSystem
 
@@ -76,15 +76,22 @@ class Table:
         self._insert(rows, overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the table's whole content, creating the table if needed, and read them back."""
-        is_new = not self.exists() and not FileSystem(self.spark).exists(self.location)
-        if not self.exists():
+        """Make ``rows`` the table's whole content, creating the table if needed, and read them back.
+
+        Spark empties a table of plain files before it overwrites it. So the rows are first computed into
+        a folder beside it, and a job that fails on the way leaves the old content in place.
+        """
+        files, is_known = FileSystem(self.spark), self.exists()
+        is_new = not is_known and not files.exists(self.location)
+        if not is_known:
             self.create(rows.schema, partitions)
         if is_new:
             self.append(rows)
+        elif self.is_plain_files:
+            with files.working_folder(f"{self.location}.replacing") as folder:
+                self._overwrite(materialize(rows, f"{folder}/rows"), "static")
         else:
-            with required_setting(rows.sparkSession, _OVERWRITE_MODE, "static"):
-                self._insert(rows, overwrite=True)
+            self._overwrite(rows, "static")
         return self.read().select(*map(quoted, rows.columns))
 
     def replace_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
@@ -93,8 +100,7 @@ class Table:
         New files are staged and only swapped in when all are written, so ``rows`` may come from this table.
         """
         column = self.partition_column()
-        with required_setting(rows.sparkSession, _OVERWRITE_MODE, "dynamic"):
-            self._insert(rows, overwrite=True)
+        self._overwrite(rows, "dynamic")
         for value in emptied:
             self._clear_partition(column, value)
 
@@ -161,6 +167,10 @@ class Table:
             raise ValueError(f"{layout.location} holds data that is not partitioned by {list(layout.partitions)}")
         return found
 
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        with required_setting(rows.sparkSession, _OVERWRITE_MODE, mode):
+            self._insert(rows, overwrite=True)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         columns = self.read().columns
         if unknown := [name for name in rows.columns if name not in columns]:

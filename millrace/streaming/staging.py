@@ -114,8 +114,13 @@ def fan_out(
     def append(batch: DataFrame, batch_no: int) -> None:
         load = Load.begin(FileSystem(lake.spark), checkpoint, batch_no)
         with cached(batch):
-            writes = [(table, rows_of(batch, topic)) for topic, table in tables.items()]
-            writes.append((quarantine, batch.where(~F.col("well_formed")).drop("well_formed")))
+            # This pass fills the cache once, and spares idle tables an empty write.
+            busy_topics, all_well_formed = batch.agg(
+                F.collect_set(F.when(F.col("topic").isin(*specs), F.col("topic"))), F.bool_and("well_formed")
+            ).first()
+            writes = [(tables[topic], rows_of(batch, topic)) for topic in busy_topics]
+            if all_well_formed is False:
+                writes.append((quarantine, batch.where(~F.col("well_formed")).drop("well_formed")))
             concurrently(lake.spark, lambda write: load.append(*write), writes)
 
     return start(lake.spark, checked.writeStream.foreachBatch(append), checkpoint, every)

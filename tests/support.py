@@ -73,10 +73,14 @@ def data_files(folder: str, pattern: str = "*.parquet") -> set[Path]:
     return {path for path in Path(folder.removeprefix("file:")).rglob(pattern) if not path.name.startswith(".")}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has settled it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(rows)
 
 
 @contextmanager

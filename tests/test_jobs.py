@@ -11,9 +11,10 @@ from millrace.cli.reporting import ready_made_jobs
 from millrace.operators import sequences
 from tests import brute_force
 from tests.exports import write_export
-from tests.support import assert_same_table, database
+from tests.support import assert_same_table, database, physical_plan
 
 JOBS = ready_made_jobs()
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,8 @@ def results(request, spark, folders):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def compute(job, data):
-        return JOBS[job](spark, str(folders[data])).toArrow()
+        rows = JOBS[job](spark, str(folders[data]))
+        return rows.toArrow(), physical_plan(rows)
 
     with pytest.MonkeyPatch.context() as patch:
         # Cut the hot keys of these small tables into segments, as happens to those of large ones.
@@ -44,7 +46,8 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("data", ["sample", "hostile", "empty"])
 @pytest.mark.parametrize("job", JOBS)
 def test_job_gives_the_stated_result(job, data, folders, results):
-    result = results[job, data].result()
+    result, plan = results[job, data].result()
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
     statements = importlib.import_module(JOBS[job].__module__.replace(".queries", ".sql"))
     with database(folders[data]) as db:
         if sql := getattr(statements, job.upper(), None):

@@ -10,7 +10,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ArithmeticException
 from pyspark.sql import functions as F
 
 from millrace.audit.reconcile import VerificationError
@@ -26,7 +26,17 @@ from millrace.stage.load import load_all, load_events, load_table
 from millrace.stage.maintenance import backfill, deleted_keys, erase, evolve
 from millrace.stage.transform import stage_rows
 from millrace.storefront import STOREFRONT, Export, stage_spec
-from tests.support import DAY_US, ORDERS_TOPIC, Interrupted, data_files, event, events_of, settings, values
+from tests.support import (
+    DAY_US,
+    ORDERS_TOPIC,
+    Interrupted,
+    data_files,
+    event,
+    events_of,
+    executed_plan,
+    settings,
+    values,
+)
 
 SPEC = stage_spec("orders", "unused", "parquet")
 
@@ -141,6 +151,21 @@ def test_replacing_a_table_leaves_nothing_of_the_old_rows(spark, lake, partition
     assert values(replaced, "id", "run") == values(spark.read.parquet(table.location), "id", "run") == [(2, 2), (3, 2)]
 
 
+def test_a_failed_rebuild_leaves_the_old_rows(spark, lake):
+    table = lake.table("serve", "facts")
+    table.replace(spark.range(3))
+    with pytest.raises(ArithmeticException):
+        table.replace(spark.range(3).selectExpr("1 div (id - 2) AS id"))
+    assert values(table.read(), "id") == [0, 1, 2]
+
+
+def test_staging_pushes_its_filter_down_and_reads_only_the_mapped_fields(spark, data_root):
+    spec = replace(SPEC, columns=(ColumnSpec("id", "bigint", "after.id"),))
+    plan = executed_plan(stage_rows(Export(spark, str(data_root / "sf0.001")).events("orders"), spec))
+    assert "PushedFilters: [In(op, [c,r,u])]" in plan
+    assert "ReadSchema: struct<after:struct<id:bigint>,op:string,ts_ms:bigint>" in plan
+
+
 def test_a_date_range_reads_the_same_by_name_and_folder_and_skips_other_files(spark, lake):
     load_events(lake, SPEC, orders_on(spark, 1, 2, 3))
     table = lake.stage("orders")
