@@ -39,7 +39,8 @@ def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The files below ``path`` as a stream that delivers each file once."""
-    options = _read_options(file_format)
+    # Spark would otherwise skip a file whose modification time is a week behind the newest one's.
+    options = {"maxFileAge": "36500d", **_read_options(file_format)}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     return spark.readStream.load(path, spark_format(file_format), schema, **options)

@@ -18,6 +18,9 @@ CODEC_PROPERTY = "write.parquet.compression-codec"
 DISTRIBUTION_PROPERTY = "write.distribution-mode"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+# Partitions are named by text, as Python's dates cannot hold all the placeholder years that Spark's can.
+PartitionValue = str | None
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -94,7 +97,7 @@ class Table:
             self._overwrite(rows, "static")
         return self.read().select(*map(quoted, rows.columns))
 
-    def replace_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[PartitionValue] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and clear those with the values ``emptied``.
 
         New files are staged and only swapped in when all are written, so ``rows`` may come from this table.
@@ -110,7 +113,7 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def point_partition(self, column: str, value: object, folder: str) -> None:
+    def point_partition(self, column: str, value: PartitionValue, folder: str) -> None:
         """Make readers find a partition in another folder, in one step."""
         self.spark.sql(f"ALTER TABLE {self.name} {_partition(column, value)} SET LOCATION {_literal(folder)}")
 
@@ -188,7 +191,7 @@ class Table:
             return rows.hint("rebalance", *map(quoted, layout.partitions))
         return rows
 
-    def _clear_partition(self, column: str, value: object) -> None:
+    def _clear_partition(self, column: str, value: PartitionValue) -> None:
         if not self.is_plain_files:
             self.spark.sql(f"DELETE FROM {self.name} WHERE {quoted(column)} <=> :value", {"value": value})
             return
@@ -203,18 +206,23 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def in_partitions(column: str, values: Iterable[object]) -> Column:
-    """A pruning filter for the partitions with these values, of which one may be null."""
+def partition_text(column: str) -> Column:
+    """A partition column as :data:`PartitionValue`."""
+    return F.col(column).cast("string")
+
+
+def in_partitions(column: str, values: Iterable[PartitionValue]) -> Column:
+    """A pruning filter for the partitions with these values."""
     values = list(values)
-    named = F.col(column).isin([value for value in values if value is not None])
+    named = partition_text(column).isin([value for value in values if value is not None])
     return named | F.col(column).isNull() if None in values else named
 
 
-def _literal(value: object) -> str:
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: str | None) -> str:
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition(column: str, value: object) -> str:
+def _partition(column: str, value: PartitionValue) -> str:
     return f"PARTITION ({quoted(column)} = {_literal(value)})"
 
 

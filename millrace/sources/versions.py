@@ -25,8 +25,9 @@ class VersionedState:
     n can simply be run again. Rows cannot leave the state; mark them as deleted instead.
 
     Runs of ``keys_per_run`` neighbouring values of the integer column ``key`` share a bucket, because
-    changes gather on recent serial ids. There must be only one writer. It removes the folders that it
-    wrote itself once they are superseded; those of earlier runs are left for the owner to expire.
+    changes gather on recent serial ids. The first write fixes the number of ``buckets``, by default at the
+    session's shuffle partitions. There must be only one writer. It removes the folders that it wrote itself
+    once they are superseded; those of earlier runs are left for the owner to expire.
     """
 
     def __init__(
@@ -35,18 +36,18 @@ class VersionedState:
         folder: str,
         key: str,
         keys_per_run: int = 1_000_000,
-        buckets: int = 1024,
+        buckets: int | None = None,
         readable_versions: int = 10,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.key = key
+        self._files = FileSystem(spark)
         self._keys_per_run = keys_per_run
-        self._buckets = buckets
+        self._buckets = buckets or self._stored_buckets() or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._marker = f"{_COMPLETE}-{keys_per_run}-{self._buckets}"
         # A rerun of the newest version reads the one before it, so at least two must stay.
         self._readable_versions = max(readable_versions, 2)
-        self._marker = f"{_COMPLETE}-{buckets}x{keys_per_run}"
-        self._files = FileSystem(spark)
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets that the keys of ``rows`` fall in."""
@@ -90,6 +91,10 @@ class VersionedState:
     def _bucket(self) -> Column:
         return F.pmod(floor_div(F.col(self.key), self._keys_per_run), F.lit(self._buckets)).alias(_BUCKET)
 
+    def _stored_buckets(self) -> int | None:
+        markers = self._files.glob(self.folder, f"*/{_COMPLETE}*")
+        return int(markers[0].rpartition("-")[2]) if markers else None
+
     def _complete_versions(self) -> list[str]:
         """One folder for each version, oldest first. Attempts at the same version are interchangeable."""
         markers = self._files.glob(self.folder, f"*/{_COMPLETE}*")

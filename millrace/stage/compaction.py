@@ -8,12 +8,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.operators.frames import literal_rows
 from millrace.session import concurrently
 from millrace.sources.filesystem import FileSystem
-from millrace.sources.tables import CODEC_PROPERTY, Table, in_partitions
+from millrace.sources.tables import CODEC_PROPERTY, PartitionValue, Table, in_partitions, partition_text
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _COPY_MARK = ".compacting"
@@ -29,7 +28,7 @@ def partition_files(rows: DataFrame, partition: str) -> DataFrame:
     )
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[object]:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[PartitionValue]:
     """Rewrite the partitions whose files average under half of ``target_bytes``, and return their values.
 
     Plain files cannot be swapped in one step, but a partition's location in the catalog can. So readers
@@ -41,7 +40,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[object]
     if not table.is_plain_files:
         raise ValueError(f"{table.name} is a {table.table_format} table; use that format's own compaction")
     partition, home = table.partition_column(), table.layout().location
-    stored = partition_files(table.read(), partition).collect()
+    stored = _measure(table.read(), partition)
     crowded = [part for part in stored if _is_crowded(part, target_bytes) or f"{_COPY_MARK}-" in part.folder]
     if not crowded:
         return []
@@ -58,11 +57,15 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[object]
         point_at(copy_root)
         copy = table.spark.read.load(copy_root, table.table_format, table.read().schema)
         # Merged data compresses better, so only the copy shows how many files are really needed.
-        _write_sized(table, copy, partition_files(copy, partition).collect(), home, target_bytes)
+        _write_sized(table, copy, _measure(copy, partition), home, target_bytes)
         point_at(home)
     return values
 
 
+def _measure(rows: DataFrame, partition: str) -> list[Row]:
+    return partition_files(rows, partition).withColumn(partition, partition_text(partition)).collect()
+
+
 def _is_crowded(part: Row, target_bytes: int) -> bool:
     return part.file_count > 1 and part.size_bytes / part.file_count < target_bytes / 2
 
@@ -73,14 +76,11 @@ def _write_sized(table: Table, rows: DataFrame, parts: Sequence[Row], root: str,
     (partition,) = layout.partitions
     file_counts = [max(1, round(part.size_bytes / target_bytes)) for part in parts]
     first_tasks = [0, *accumulate(file_counts)]
-    plan = literal_rows(
-        table.spark,
-        zip((part[partition] for part in parts), first_tasks, file_counts),
-        StructType().add("_value", rows.schema[partition].dataType).add("_first", "integer").add("_files", "integer"),
-    )
+    shares = zip((part[partition] for part in parts), first_tasks, file_counts)
+    plan = literal_rows(table.spark, shares, "_value string, _first int, _files int")
     # A row's place in its file spreads equal rows too, and is the same when a task is retried.
     placed = rows.withColumn("_spread", F.hash("_metadata.file_name", "_metadata.row_index"))
-    planned = placed.join(plan, F.col(partition).eqNullSafe(F.col("_value")))
+    planned = placed.join(plan, partition_text(partition).eqNullSafe(F.col("_value")))
     task = F.col("_first") + F.pmod("_spread", "_files")
     planned.repartitionById(first_tasks[-1], task).drop("_spread", *plan.columns).write.save(
         root,

@@ -17,7 +17,7 @@ from millrace.operators.joins import lookup
 from millrace.plans.documents import SpecError
 from millrace.plans.spec import EVENT_DATE
 from millrace.session import cached
-from millrace.sources.tables import Table, in_partitions
+from millrace.sources.tables import Table, in_partitions, partition_text
 from millrace.stage.browse import between_dates
 
 # Each type can be read as any later type of its chain.
@@ -31,7 +31,7 @@ def backfill(table: Table, rows: DataFrame, first: date, last: date) -> None:
     fresh = between_dates(rows, first, last)
     emptied = between_dates(table.read(), first, last).select(EVENT_DATE).distinct()
     emptied = emptied.join(fresh.select(EVENT_DATE).distinct(), EVENT_DATE, "anti")
-    table.replace_partitions(fresh, [day for (day,) in emptied.collect()])
+    table.replace_partitions(fresh, [day for (day,) in emptied.select(partition_text(EVENT_DATE)).collect()])
 
 
 def deleted_keys(events: DataFrame, key: str = "id") -> DataFrame:
@@ -49,7 +49,7 @@ def erase(table: Table, keys: DataFrame) -> int:
     with cached(keys):
         versions = table.read().groupBy(key, partition).count()
         marked = lookup(versions, keys.withColumn("is_doomed", F.lit(True)), key)
-        counts = marked.groupBy(partition).agg(
+        counts = marked.groupBy(partition_text(partition).alias(partition)).agg(
             F.sum(F.when(F.col("is_doomed"), F.col("count"))).alias("doomed"), F.sum("count").alias("held")
         )
         touched = counts.where(F.col("doomed") > 0).collect()

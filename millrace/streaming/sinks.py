@@ -97,7 +97,7 @@ class Consumer:
 
     def reset(self) -> None:
         """Make the next start read from the earliest offset into an empty output. Stop the consumer first."""
-        FileSystem(self.spark).make_folder(self._generation_folder(self.generation() + 1))
+        FileSystem(self.spark).make_folder(f"{self._generation_folder(self.generation() + 1)}/messages")
 
     def _generation_folder(self, number: int) -> str:
         return f"{self.folder}/generation-{number}"

@@ -90,6 +90,7 @@ def test_consume_and_reset(spark, broker, tmp_path):
     assert set(values(consumer.read(), "topic")) == {ORDERS_TOPIC}
     assert millrace("reset", *sink) == 0
     assert consumer.generation() == 1
+    assert consumer.read().isEmpty()
 
 
 def test_a_ready_made_job_can_write_its_result(spark, sample, tmp_path):

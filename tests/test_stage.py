@@ -202,6 +202,17 @@ def test_erasure_leaves_no_trace_in_any_file_and_spares_other_dates(spark, lake)
     assert data_files(table.location) == remaining
 
 
+def test_maintenance_reaches_placeholder_dates_of_any_year(spark, lake):
+    before_year_1, in_calendar_gap, after_year_9999 = -800_000, -141_432, 3_500_000
+    for _ in range(2):
+        load_events(lake, SPEC, orders_on(spark, before_year_1, in_calendar_gap, after_year_9999, after_year_9999))
+    table = lake.stage("orders")
+    assert len(compact(table)) == 3
+    assert erase(table, spark.range(3)) == 6
+    assert values(table.read(), "id") == [3, 3]
+    assert len(data_files(table.location)) == 1
+
+
 def test_evolution_widens_and_adds_without_rewriting_and_refuses_to_narrow(spark, lake):
     events = events_of(spark, [event(0, "c", 1, total=Decimal("5.25")), event(1, "c", 2, total=Decimal("123456.78"))])
     load_events(lake, SPEC, events)
@@ -234,7 +245,7 @@ def fragmented(spark, lake):
 
 def test_compaction_rewrites_only_crowded_dates_and_only_once(fragmented, lake):
     tidy = files_of(fragmented, "1970-01-03")
-    assert set(compact(fragmented)) == {date(1970, 1, 2), None}
+    assert set(compact(fragmented)) == {"1970-01-02", None}
     files = data_files(lake.root)
     assert len(files) == 3
     assert tidy < files

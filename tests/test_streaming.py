@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 from pathlib import Path
 
@@ -144,6 +145,17 @@ def test_a_half_written_load_is_completed_without_doubling(spark, inbox, lake, m
     assert data_files(table.location) == files
 
 
+def test_a_restored_file_is_staged_however_old_it_looks(spark, inbox, lake):
+    spec = stage_spec("orders", inbox, "parquet")
+    send(events_of(spark, [event(0, "c", 1)]), inbox)
+    wait_for(stage_new_files(lake, spec))
+    loaded = data_files(inbox)
+    send(events_of(spark, [event(1, "c", 2)]), inbox)
+    os.utime((data_files(inbox) - loaded).pop(), (86_400, 86_400))
+    wait_for(stage_new_files(lake, spec))
+    assert values(lake.stage("orders").read(), "id") == [1, 2]
+
+
 def test_a_streamed_load_splits_a_hot_date_and_gathers_a_small_one(spark, inbox, lake):
     rows = spark.range(60_000, numPartitions=6).withColumn("ts_ms", (F.col("id") % 1000 == 0).cast("long") * DAY_MS)
     rows.write.parquet(inbox)
