@@ -30,6 +30,10 @@ class FileSystem:
         store, resolved = self._resolve(path)
         return store.makeQualified(resolved).toString()
 
+    def is_local(self, path: str) -> bool:
+        """Whether ``path`` is on a disk of this machine."""
+        return self.qualified(path).startswith("file:")
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         store, resolved = self._resolve(path)

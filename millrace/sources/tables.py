@@ -17,6 +17,7 @@ from millrace.sources.filesystem import FileSystem
 CODEC_PROPERTY = "write.parquet.compression-codec"
 DISTRIBUTION_PROPERTY = "write.distribution-mode"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_LIST_WITHOUT_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 # Partitions are named by text, as Python's dates cannot hold all the placeholder years that Spark's can.
 PartitionValue = str | None
@@ -55,7 +56,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A filter on a partition column prunes the files."""
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        if self.is_plain_files and FileSystem(self.spark).is_local(self.location):
+            # On a local disk, listing the partitions now is cheaper than the job that Spark would start for it.
+            with default_settings(self.spark, _LIST_WITHOUT_JOB):
+                rows.inputFiles()
+        return rows
+
+    @property
+    def schema(self) -> StructType:
+        """The columns in the catalog."""
+        return self.spark.table(self.name).schema
 
     def layout(self) -> Layout:
         """The partition columns, properties and location in the catalog."""
@@ -131,7 +142,7 @@ class Table:
         layout = self.layout()
         if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
             raise ValueError(f"{self.name} is a managed table, which cannot be declared anew without losing its data")
-        fields = [StructField(field.name, types.get(field.name, field.dataType)) for field in self.read().schema]
+        fields = [StructField(field.name, types.get(field.name, field.dataType)) for field in self.schema]
         self.spark.sql(f"DROP TABLE {self.name}")
         self._declare(StructType(fields), layout)
 
@@ -175,7 +186,7 @@ class Table:
             self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        columns = self.read().columns
+        columns = self.schema.names
         if unknown := [name for name in rows.columns if name not in columns]:
             raise ValueError(f"{self.name} has no columns {unknown}; evolve the table first")
         aligned = rows.select(*(quoted(name) if name in rows.columns else F.lit(None).alias(name) for name in columns))
@@ -196,7 +207,7 @@ class Table:
             self.spark.sql(f"DELETE FROM {self.name} WHERE {quoted(column)} <=> :value", {"value": value})
             return
         partition = _partition(column, value)
-        nulls = ", ".join("NULL" for name in self.read().columns if name != column)
+        nulls = ", ".join("NULL" for name in self.schema.names if name != column)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 

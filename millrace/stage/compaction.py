@@ -55,7 +55,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Partiti
     with FileSystem(table.spark).working_folder(home + _COPY_MARK) as copy_root:
         _write_sized(table, table.read().where(in_partitions(partition, values)), crowded, copy_root, target_bytes)
         point_at(copy_root)
-        copy = table.spark.read.load(copy_root, table.table_format, table.read().schema)
+        copy = table.spark.read.load(copy_root, table.table_format, table.schema)
         # Merged data compresses better, so only the copy shows how many files are really needed.
         _write_sized(table, copy, _measure(copy, partition), home, target_bytes)
         point_at(home)

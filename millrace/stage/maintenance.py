@@ -42,7 +42,8 @@ def deleted_keys(events: DataFrame, key: str = "id") -> DataFrame:
 def erase(table: Table, keys: DataFrame) -> int:
     """Remove every row with one of the distinct, single-column ``keys`` and return how many there were.
 
-    Only the partitions that hold such a row are rewritten.
+    Only the partitions that hold such a row are rewritten. The raw zone keeps its events, so erase again
+    after a backfill.
     """
     (key,) = keys.columns
     partition = table.partition_column()
@@ -68,7 +69,7 @@ def evolve(table: Table, wanted: StructType) -> None:
     Raises:
         SpecError: If a type change could lose stored values. The table is then unchanged.
     """
-    stored = {field.name: field.dataType for field in table.read().schema}
+    stored = {field.name: field.dataType for field in table.schema}
     changed = {
         field.name: field.dataType
         for field in wanted

@@ -37,7 +37,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     settings = dict(_STATE_DEFAULTS)
     if runs_on_one_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        if FileSystem(spark).qualified(checkpoint).startswith("file:"):
+        if FileSystem(spark).is_local(checkpoint):
             settings |= _LOCAL_DISK_DEFAULTS
     with default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

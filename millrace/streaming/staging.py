@@ -138,6 +138,6 @@ def _load_target(lake: Lake, spec: TableSpec, schema: StructType) -> Table:
     """The stage table, with a ``load_id`` column also if the batch job created it."""
     schema = _with_load_id(schema)
     table = ensure_table(lake, spec, schema)
-    if LOAD_ID not in table.read().columns:
+    if LOAD_ID not in table.schema.names:
         table.add_columns([schema[LOAD_ID]])
     return table
