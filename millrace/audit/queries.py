@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.audit import constraints, delivery, orders, reconcile
-from millrace.operators.frames import stack_tables, union_all
+from millrace.operators.frames import stack_tables, union_each
+from millrace.plans.schema import SourceTable
 from millrace.plans.spec import EVENT_DATE
 from millrace.stage.transform import stage_rows
 from millrace.storefront import CUSTOMERS, STOREFRONT, Export
@@ -26,19 +27,18 @@ def reconcile_source_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconcile_row_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare the state rebuilt from the change log with the source database, column by column."""
     export = Export(spark, sf_dir)
-    return stack_tables(
-        {
-            table.name: reconcile.row_differences(export.source(table.name), export.events(table.name), table)
-            for table in STOREFRONT.tables
-        }
-    )
+
+    def compare(table: SourceTable) -> DataFrame:
+        return reconcile.row_differences(export.source(table.name), export.events(table.name), table)
+
+    return union_each(spark, compare, STOREFRONT.tables)
 
 
 def cast_loss_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure the values and the money that the stage specs' narrow decimal types turn into null."""
     export = Export(spark, sf_dir)
     specs = filter(reconcile.decimal_specs, export.all_stage_specs())
-    return union_all(reconcile.cast_losses(export.events(spec.name), spec) for spec in specs)
+    return union_each(spark, lambda spec: reconcile.cast_losses(export.events(spec.name), spec), specs)
 
 
 def event_date_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from millrace.capture.routing import route_events, topic_name
 from millrace.capture.snapshot import diff_events, land_snapshot, snapshot_images, table_images
 from millrace.functions.envelope import POSITION, offset_range, row_id
 from millrace.functions.epoch import epoch_millis
-from millrace.operators.frames import union_all
+from millrace.operators.frames import union_all, union_each
+from millrace.plans.schema import SourceTable
 from millrace.raw.zone import RawZone
 from millrace.session import materialize, scratch_folder
 from millrace.storefront import EXPORT_TIME, ORDERS, STOREFRONT, Export, money_value, text_value, time_value
@@ -21,10 +22,11 @@ def cdc_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshot the five source tables into their topics' raw folders and list the written events."""
     zone = RawZone(spark, scratch_folder(spark, "snapshot"))
     land_snapshot(Export(spark, sf_dir).all_sources(), STOREFRONT, zone, EXPORT_TIME)
-    return union_all(
-        zone.read(topic, table.image)
-        .select("after.*", "op", "source")
-        .select(
+
+    def outline(table: SourceTable) -> DataFrame:
+        topic = STOREFRONT.topic(table.name)
+        events = zone.read(topic, table.image).select("after.*", "op", "source")
+        return events.select(
             F.lit(topic).alias("topic"),
             F.col("id").alias("row_id"),
             "op",
@@ -35,8 +37,8 @@ def cdc_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
             time_value(table, "bigint").alias("time_us"),
             "source.lsn",
         )
-        for topic, table in STOREFRONT.topics.items()
-    )
+
+    return union_each(spark, outline, STOREFRONT.tables)
 
 
 def cdc_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

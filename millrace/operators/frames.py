@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.session import Item, concurrently
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A few Python rows as a table. Going through Arrow puts them in the plan and starts no Python worker."""
@@ -29,11 +31,17 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
+def union_each(spark: SparkSession, build: Callable[[Item], DataFrame], items: Iterable[Item]) -> DataFrame:
+    """All rows of ``build(item)`` for the items. Building mostly waits for the JVM, so it is done side by side."""
+    return union_all(concurrently(spark, build, items))
+
+
 def stack_tables(
     tables: Mapping[str, DataFrame], project: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
     """Bring several tables to one layout with ``project`` and stack them behind a ``table_name`` column."""
-    return union_all(project(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    spark = next(iter(tables.values())).sparkSession
+    return union_each(spark, lambda name: project(tables[name]).select(F.lit(name).alias("table_name"), "*"), tables)
 
 
 def aggregate_to_rows(rows: DataFrame, reports: Sequence[Mapping[str, Column]]) -> DataFrame:

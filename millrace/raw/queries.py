@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from millrace.functions.envelope import POSITION, row_id
-from millrace.operators.frames import union_all
+from millrace.functions.envelope import MESSAGE_ID, POSITION, row_id
+from millrace.operators.frames import union_each
+from millrace.plans.schema import SourceTable
 from millrace.raw.cleanup import DEFAULT_HORIZON, compact_log, retained_messages, retention_report
 from millrace.raw.inventory import discover_topics, list_raw_files
 from millrace.raw.landing import file_report, land_as_sent, land_messages, roll_files
@@ -24,20 +25,13 @@ def raw_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the five table topics as typed Avro files and list the records read back from them."""
     zone = RawZone(spark, scratch_folder(spark, "landing"))
     land_messages(Export(spark, sf_dir).messages(), STOREFRONT.images, zone)
-    return union_all(
-        zone.read(topic, table.image)
-        .select("*", "after.*")
-        .select(
-            F.lit(topic).alias("topic"),
-            *POSITION,
-            "op",
-            row_id().alias("row_id"),
-            "source.lsn",
-            "ts_ms",
-            money_value(table),
-        )
-        for topic, table in STOREFRONT.topics.items()
-    )
+
+    def outline(table: SourceTable) -> DataFrame:
+        topic = STOREFRONT.topic(table.name)
+        events = zone.read(topic, table.image).select("*", "after.*", F.lit(topic).alias("topic"))
+        return events.select(*MESSAGE_ID, "op", row_id().alias("row_id"), "source.lsn", "ts_ms", money_value(table))
+
+    return union_each(spark, outline, STOREFRONT.tables)
 
 
 def raw_file_roll(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -107,7 +107,10 @@ def fan_out(
         parsed = evaluate_once(own, event=parse_json(F.col("msg_value"), envelope_schema(images[topic])))
         return stage_rows(parsed.select(*messages.columns, "event.*"), specs[topic])
 
-    tables = {topic: _load_target(lake, spec, rows_of(checked, topic).schema) for topic, spec in specs.items()}
+    def table_of(topic: str) -> Table:
+        return _load_target(lake, specs[topic], rows_of(checked, topic).schema)
+
+    tables = dict(zip(specs, concurrently(lake.spark, table_of, specs)))
     if not quarantine.exists():
         quarantine.create(_with_load_id(messages.schema))
 
@@ -118,10 +121,9 @@ def fan_out(
             busy_topics, all_well_formed = batch.agg(
                 F.collect_set(F.when(F.col("topic").isin(*specs), F.col("topic"))), F.bool_and("well_formed")
             ).first()
-            writes = [(tables[topic], rows_of(batch, topic)) for topic in busy_topics]
+            concurrently(lake.spark, lambda topic: load.append(tables[topic], rows_of(batch, topic)), busy_topics)
             if all_well_formed is False:
-                writes.append((quarantine, batch.where(~F.col("well_formed")).drop("well_formed")))
-            concurrently(lake.spark, lambda write: load.append(*write), writes)
+                load.append(quarantine, batch.where(~F.col("well_formed")).drop("well_formed"))
 
     return start(lake.spark, checked.writeStream.foreachBatch(append), checkpoint, every)
 
