@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 # Bounds the cuts held in a plan, the sample behind them and the broadcast summaries.
 MAX_SEGMENTS = 8192
 MIN_SEGMENT_ROWS = 200
+SAMPLES_PER_SEGMENT = 16
 # Segments are hashed to tasks, so it takes many small ones to load the tasks evenly.
 _SEGMENTS_PER_TASK = 16
 # A key that spans no more segments than this is left whole.
 _UNCUT_SEGMENTS = 4
-_SAMPLES_PER_SEGMENT = 16
 _SIGN_BIT = -(2**63)
 
 
@@ -74,14 +74,14 @@ class Sequencer:
         if segments <= _UNCUT_SEGMENTS:
             return cls(tuple(key), tuple(order), frozenset(), (), False)
         places = rows.select(_key_hash(key), *order)
-        fraction = min(1.0, segments * _SAMPLES_PER_SEGMENT / max(row_count, 1))
+        fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / max(row_count, 1))
         sampled = places.sample(fraction, seed=0).select(_place(F.col("key_hash"), order).alias("place"), "key_hash")
         sample = sorted(sampled.collect())
 
-        oversized = _UNCUT_SEGMENTS * _SAMPLES_PER_SEGMENT
+        oversized = _UNCUT_SEGMENTS * SAMPLES_PER_SEGMENT
         key_sizes = Counter(row.key_hash for row in sample)
         cut_keys = frozenset(key_hash for key_hash, size in key_sizes.items() if size > oversized)
-        cuts = dict.fromkeys(row.place for row in sample[::_SAMPLES_PER_SEGMENT] if row.key_hash in cut_keys)
+        cuts = dict.fromkeys(row.place for row in sample[::SAMPLES_PER_SEGMENT] if row.key_hash in cut_keys)
         has_hot_copies = max(Counter(sample).values(), default=0) > oversized
         return cls(tuple(key), tuple(order), cut_keys, tuple(cuts), has_hot_copies)
 

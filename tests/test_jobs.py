@@ -38,6 +38,7 @@ def results(request, spark, folders):
     with pytest.MonkeyPatch.context() as patch:
         # Cut the hot keys of these small tables into segments, as happens to those of large ones.
         patch.setattr(sequences, "MIN_SEGMENT_ROWS", 1)
+        patch.setattr(sequences, "SAMPLES_PER_SEGMENT", 3)
         pool = ThreadPoolExecutor(4)
         yield {(case["job"], case["data"]): pool.submit(compute, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.audit.delivery import lifecycle_problems
 from millrace.audit.reconcile import audit_stage_table, rows_by_date, schema_issues
 from millrace.inference.json_payloads import merged_types, value_types
 from millrace.monitor.sketches import column_profile, hot_keys
@@ -49,6 +50,12 @@ def test_a_lost_and_a_doubled_row_do_not_cancel_out(spark):
     assert values(report, *report.columns) == [(None, 3, 3, 1, 1, False)]
 
 
+def test_one_early_delivery_makes_all_later_ones_of_a_hot_row_stale(spark):
+    updates = [event(0, "u", 1, lsn=5000), *(event(offset, "u", 1) for offset in range(1, 3000))]
+    problems = lifecycle_problems({"orders": events_of(spark, updates)}).groupBy("problem").count()
+    assert values(problems, "problem", "count") == [("no_create", 1), ("stale_delivery", 2999)]
+
+
 def test_numbers_are_typed_as_written_and_decimals_widen(spark):
     written = ["37.50", "0.00", "-0.0710", "12", '"12.5"', "1.5e3", "null", "1." + "0" * 45]
     sent = messages_of(spark, (message(n, f'{{"after":{{"v":{text}}}}}') for n, text in enumerate(written)))

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.functions.envelope import MESSAGE_SCHEMA
-from millrace.functions.epoch import DAY_MS
+from millrace.functions.epoch import DAY_MS, HOUR_MS
 from millrace.operators.frames import literal_rows
 from millrace.plans.spec import ColumnSpec, TableSpec
 from millrace.raw.landing import land_messages
@@ -21,12 +21,12 @@ from millrace.sources.filesystem import FileSystem
 from millrace.sources.tables import Table
 from millrace.sources.versions import VersionedState
 from millrace.stage.load import load_events, load_table
-from millrace.storefront import ORDER_ITEMS, ORDERS, STOREFRONT, stage_spec
+from millrace.storefront import ORDER_ITEMS, ORDERS, PAYMENTS, STOREFRONT, stage_spec
 from millrace.streaming.playback import play
 from millrace.streaming.runner import start, wait_for
 from millrace.streaming.sinks import Consumer, land_stream
 from millrace.streaming.staging import fan_out, stage_new_files
-from millrace.streaming.views import OrderTotals
+from millrace.streaming.views import OrderTotals, PaymentMatches
 from tests.support import (
     DAY_US,
     ORDERS_TOPIC,
@@ -203,6 +203,23 @@ def test_totals_survive_a_stop_between_lines_and_totals(spark, inbox, tmp_path,
     assert run(line(6, "c", 3, 8, lsn=3)) == [(7, 1, Decimal("2.5")), (far, 1, Decimal("2.5"))]
 
 
+def test_payments_match_up_to_the_deadline_whichever_side_comes_first(spark, tmp_path):
+    def arriving(arrival_ms, change):
+        return {**change, "ts_ms": arrival_ms}
+
+    placed, delays = 5000, {1: -1, 2: 0, 3: HOUR_MS, 4: HOUR_MS + 1}
+    orders = [arriving(-key, event(key, "c", key, ts_ms=placed)) for key in delays]
+    payments = [event(key, "c", key, ts_ms=placed + ms, order_id=key, status="paid") for key, ms in delays.items()]
+    matches = PaymentMatches(spark, str(tmp_path))
+    play([events_of(spark, orders).coalesce(1), events_of(spark, payments * 2, PAYMENTS).coalesce(1)], matches.start)
+    assert values(matches.read(), "order_id", "payment_count", "overdue") == [
+        (1, 0, True),
+        (2, 1, False),
+        (3, 1, False),
+        (4, 0, True),
+    ]
+
+
 def test_a_merge_rewrites_only_its_buckets_and_a_failed_one_changes_nothing(spark, tmp_path, monkeypatch):
     replica, far = Replica(spark, str(tmp_path), ORDERS.image), 5_000_000
     replica.merge(events_of(spark, [event(1, "c", 1, status="a"), event(2, "c", 2), event(3, "c", far, status="a")]))
