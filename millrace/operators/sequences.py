@@ -55,7 +55,7 @@ class Sequencer:
         order: The columns that give the order.
         cut_keys: The hashes of the keys that are cut into segments.
         cuts: The places at which a new segment starts, as sortable text.
-        has_hot_copies: Whether one row has so many copies that they would overload a task.
+        has_hot_copies: Whether the copies of one row alone would overfill a segment.
     """
 
     key: tuple[str, ...]
@@ -73,16 +73,15 @@ class Sequencer:
         segments = min(segments or _default_segments(rows.sparkSession, row_count), MAX_SEGMENTS)
         if segments <= _UNCUT_SEGMENTS:
             return cls(tuple(key), tuple(order), frozenset(), (), False)
-        places = rows.select(_key_hash(key), *order)
         fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / max(row_count, 1))
-        sampled = places.sample(fraction, seed=0).select(_place(F.col("key_hash"), order).alias("place"), "key_hash")
-        sample = sorted(sampled.collect())
+        sampled = rows.select(_key_hash(key), *order).sample(fraction=fraction, seed=0)
+        sample = sorted(sampled.select(_place(F.col("key_hash"), order).alias("place"), "key_hash").collect())
 
         oversized = _UNCUT_SEGMENTS * SAMPLES_PER_SEGMENT
         key_sizes = Counter(row.key_hash for row in sample)
         cut_keys = frozenset(key_hash for key_hash, size in key_sizes.items() if size > oversized)
         cuts = dict.fromkeys(row.place for row in sample[::SAMPLES_PER_SEGMENT] if row.key_hash in cut_keys)
-        has_hot_copies = max(Counter(sample).values(), default=0) > oversized
+        has_hot_copies = max(Counter(sample).values(), default=0) > SAMPLES_PER_SEGMENT
         return cls(tuple(key), tuple(order), cut_keys, tuple(cuts), has_hot_copies)
 
     def aligned(self, rows: DataFrame, run_length: int) -> Sequencer:
