@@ -64,7 +64,10 @@ def log_events(lines: DataFrame, system: SourceSystem, snapshot_lsn: int) -> Dat
 def capture_log(
     lines: DataFrame, system: SourceSystem, snapshot_lsn: int, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Write each change of the stream ``lines`` exactly once to ``folder``, by topic, resuming after a stop."""
+    """Write each change of the stream ``lines`` exactly once to ``folder``, by topic, resuming after a stop.
+
+    Read ``folder`` itself to see committed files only. A topic's subfolder also shows those of a failed batch.
+    """
     writer = log_events(lines, system, snapshot_lsn).writeStream.format("parquet").partitionBy("topic")
     return start(lines.sparkSession, writer.option("path", folder), checkpoint, every)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from millrace.cli.main import BAD_INPUT, CHECK_FAILED, main
@@ -83,6 +85,19 @@ def test_landing_then_staging_equals_staging_straight_from_the_broker(zone, lake
     assert millrace("evolve", *spec, *in_lake) == millrace("erase", *spec, *in_lake) == 0
 
 
+def test_a_captured_log_can_be_staged(spark, lake, in_lake, tmp_path):
+    # This log line is made up for the test.
+    change = {"action": "I", "lsn": "0/2", "schema": "public", "table": "orders"}
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "0.json").write_text(json.dumps({**change, "columns": [{"name": "id", "value": 7}]}))
+    spec = str(tmp_path / "stage.yaml")
+    write_spec(spark, spec, "shop", [stage_spec("orders", f"{tmp_path}/out/events/topic={ORDERS_TOPIC}", "parquet")])
+    for _ in range(2):
+        assert millrace("capture", "--log", tmp_path / "log", "--output", tmp_path / "out", "--snapshot-lsn", 1) == 0
+    assert millrace("stage", "--spec", spec, *in_lake) == 0
+    assert values(lake.stage("orders").read(), "id") == [7]
+
+
 def test_consume_and_reset(spark, broker, tmp_path):
     sink = ("--sink", tmp_path / "sink")
     consumer = Consumer(spark, str(sink[1]))
