@@ -1,36 +1,26 @@
-"""Connected components by repeated contraction.
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
-Each pass cuts the edge list into ranges of bounded size and merges what is connected within a range.
-Only nodes that lie in several ranges leave edges for the next pass, so the graph shrinks by a share
-in every pass however long its chains are. Each pass is written to the shared checkpoint folder.
+Every edge points from a ``node`` to a lower ``label``. Each step only moves edges towards lower nodes, so their
+number never grows, and the steps end when every component is a star around its lowest node. A step is a minimum that
+is reduced before the shuffle and a join that can be split, so no task holds all neighbours of a hub.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import union_find
 from millrace.operators.joins import lookup
 from millrace.session import materialize, scratch_folder
+from millrace.sources.filesystem import FileSystem
 
-# Executors receive this module with the task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(union_find)
-
-EDGES_PER_TASK = 500_000
 
-
-def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def linked_groups(memberships: DataFrame) -> DataFrame:
     """Group the nodes that reach each other through shared links.
 
     Args:
         memberships: Rows of a non-null bigint ``node`` and one of its links, which the other
             columns make up. A link with a null in it connects nothing.
-        edges_per_task: About how many edges one task holds in memory.
 
     Returns:
         One row per ``node`` with ``group_id``, the lowest node of its group, and ``group_size``.
@@ -40,39 +30,52 @@ def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     shared = links.groupBy(*link).agg(F.min("node").alias("hub"), F.max("node").alias("highest"))
     hubs = shared.where(F.col("hub") < F.col("highest")).select(*link, "hub")
     # Tying each holder of a link to the lowest one takes n - 1 edges where all pairs would take n² / 2.
-    edges = lookup(links, hubs, link, "inner").where(F.col("hub") != F.col("node")).select("hub", "node")
-
-    labels = _component_labels(edges, edges_per_task)
-    groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    nodes = memberships.select("node").distinct()
-    return nodes.join(lookup(labels, groups, "label", "inner"), "node", "left").select(
-        "node",
-        F.coalesce("group_id", "node").alias("group_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    labels = lowest_reachable(lookup(links, hubs, link, "inner").select("hub", "node"))
+
+    sizes = labels.groupBy(F.col("label").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    nodes = memberships.select("node").distinct().join(labels, "node", "left")
+    members = nodes.select("node", F.coalesce("label", "node").alias("group_id"))
+    return lookup(members, sizes, "group_id").select(
+        "node", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
-def _component_labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Give each ``node`` of the edges a ``label`` that exactly its component shares."""
-    folder = scratch_folder(edges.sparkSession, "components")
-    levels: list[DataFrame] = []
+def lowest_reachable(edges: DataFrame) -> DataFrame:
+    """For undirected ``edges`` of two columns, each ``node`` that reaches a lower one, and the lowest as ``label``.
+
+    Each pass is written to the shared checkpoint folder, so a lost executor repeats part of one pass only.
+    """
+    files = FileSystem(edges.sparkSession)
+    folder = files.new_folder(scratch_folder(edges.sparkSession, "components"))
+    downwards = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("label"))
+    edges = materialize(downwards.where(F.col("node") != F.col("label")).distinct(), f"{folder}/0")
+    passes = 0
     while True:
-        depth = len(levels)
-        edges = materialize(edges.distinct(), f"{folder}/edges-{depth}")
-        tasks = math.ceil(edges.count() / edges_per_task)
-        ranges = edges.repartitionByRange(max(tasks, 1), "hub", "node")
-        roots = ranges.mapInArrow(partial(union_find.local_roots, seed=depth), "node bigint, root bigint")
-        if tasks <= 1:
-            labels = materialize(roots.withColumnRenamed("root", "label"), f"{folder}/labels-{depth}")
-            break
-        # A node has at most one root in each task, which bounds the set.
-        level = roots.groupBy("node").agg(F.min("root").alias("label"), F.collect_set("root").alias("roots"))
-        levels.append(materialize(level, f"{folder}/labels-{depth}"))
-        edges = levels[-1].select(
-            F.col("label").alias("hub"), F.explode(F.array_remove("roots", F.col("label"))).alias("node")
-        )
-
-    for level in reversed(levels):
-        merged = labels.select(F.col("node").alias("label"), F.col("label").alias("merged"))
-        labels = lookup(level, merged, "label").select("node", F.coalesce("merged", "label").alias("label"))
-    return materialize(labels, f"{folder}/labels") if levels else labels
+        passes += 1
+        edges = materialize(_small_star(_large_star(edges)), f"{folder}/{passes}")
+        files.discard(f"{folder}/{passes - 1}")
+        if edges.where("moved").isEmpty():
+            return edges.select("node", "label")
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("label").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand the higher neighbours of each node on to its lowest neighbour."""
+    onwards = _lowest_neighbours(edges).withColumnRenamed("node", "label")
+    return lookup(edges, onwards, "label").select(
+        "node", F.coalesce("lowest", "label").alias("label"), F.col("lowest").isNotNull().alias("moved")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie the lower neighbours of each node to the lowest of them."""
+    moves = F.col("label") != F.col("lowest")
+    tied = lookup(edges, _lowest_neighbours(edges), "node").select(
+        F.when(moves, F.col("label")).otherwise(F.col("node")).alias("node"),
+        F.col("lowest").alias("label"),
+        (moves | F.col("moved")).alias("moved"),
+    )
+    return tied.groupBy("node", "label").agg(F.bool_or("moved").alias("moved"))

@@ -3,18 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from itertools import pairwise
 
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
-from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.functions.union_find import local_roots
 from millrace.operators.components import linked_groups
 from millrace.operators.frames import evaluate_once, literal_rows
 from millrace.operators.joins import lookup
@@ -115,21 +109,11 @@ def test_evaluate_once_keeps_a_filter_from_repeating_the_work(spark):
     assert executed_plan(rows).count("sha1(") == 1
 
 
-@given(st.lists(st.tuples(st.integers(-30, 30), st.integers(-30, 30)), min_size=1), st.integers(0, 50))
-@hypothesis_settings(deadline=None, database=None)
-def test_union_find_agrees_with_a_search(edges, seed):
-    (batch,) = local_roots([pa.record_batch(list(map(list, zip(*edges))), ["hub", "node"])], seed)
-    roots = dict(zip(batch["node"].to_pylist(), batch["root"].to_pylist()))
-    groups = [[node for node in roots if roots[node] == root] for root in set(roots.values())]
-    found = Counter((node, min(group), len(group)) for group in groups for node in group)
-    assert found == groups_by_search((node, edge) for edge in edges for node in edge)
-
-
-def test_groups_are_exact_when_the_graph_spans_many_tasks(spark):
+def test_groups_are_exact_for_long_chains_and_a_giant_hub(spark):
     draw = random.Random(0)
     chains = [*pairwise(range(1500)), *pairwise(draw.sample(range(2000, 2**62), 1500))]
     tangle = [(-draw.randrange(1, 900), -draw.randrange(1, 900)) for _ in range(1000)]
     memberships = [(node, link) for link, edge in enumerate(chains + tangle) for node in edge]
     memberships += [(node, -1) for node in range(-4000, -2000)] + [(-9000, None), (-9001, None)]
-    groups = linked_groups(literal_rows(spark, memberships, "node long, link long"), edges_per_task=300)
+    groups = linked_groups(literal_rows(spark, memberships, "node long, link long"))
     assert multiset(groups.toArrow()) == groups_by_search(memberships)
