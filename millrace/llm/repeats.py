@@ -24,6 +24,7 @@ from millrace.llm.batches import (
     arrow_type_of,
     bounds_of,
     flat_bytes,
+    merged_ranges,
     slices,
     stored,
     unused_name,
@@ -154,13 +155,6 @@ def _cut(text: Column, runs: Column) -> Column:
 
 def _cut_text(text: bytes, runs: list[tuple[int, int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
     """Merge the runs and cut them out. The checksum tells them from those of another text under the same id."""
-    spans: list[tuple[int, int]] = []
-    for start, stop, checksum in sorted(runs):
-        if _checksum(text[start:stop]) != checksum:
-            continue
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(stop, spans[-1][1])
-        else:
-            spans.append((start, stop))
+    spans = merged_ranges((start, stop) for start, stop, checksum in runs if _checksum(text[start:stop]) == checksum)
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2])), spans
