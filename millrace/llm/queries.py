@@ -7,11 +7,26 @@ parameters and reports one row per input row, with digests in place of bulky out
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import repeats, simhash
-from millrace.llm.batches import utf8
+from millrace.llm import (
+    archive_reader,
+    archive_writer,
+    html_text,
+    licenses,
+    pieces,
+    pseudo_likelihood,
+    quality,
+    repeats,
+    secret_scan,
+    simhash,
+)
+from millrace.llm.batches import stored, utf8
+from millrace.llm.decontamination import Benchmark
+from millrace.llm.secret_candidates import CERTAIN_KINDS
+from millrace.llm.secret_examples import starter_findings
+from millrace.session import scratch_folder
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +40,46 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:stop``, with counts and a digest of those that patterns alone prove."""
+    model = secret_scan.train_model(starter_findings(spark))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda finding: finding.kind.isin(*kinds))
+
+    return secret_scan.find_secrets(corpus_table(spark, folder, "documents"), model).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
+        F.sha2(secret_scan.spans_as_text(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
+        secret_scan.spans_as_text(F.col("secrets")).alias("spans"),
+        F.round(F.array_max("secrets.probability"), 4).alias("max_probability"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page as plain text."""
+    extracted = html_text.extract_main_text(corpus_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's ledger entry, with the verdicts of the base, standard and strict policies."""
+    ledger = quality.build_ledger(corpus_table(spark, folder, "documents"), scratch_folder(spark, "quality-ledger"))
+    return quality.apply_policy(ledger).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        (~quality.BASE.keeps(F.col("failure_bits"))).alias("base_failed"),
+        *("kept", "policy_version", "failure_bits", "failed_rules"),
+        quality.STRICT.keeps(F.col("failure_bits")).alias("kept_if_strict"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How typical each document is, by a model that is trained on all of them."""
+    documents = corpus_table(spark, folder, "documents")
+    scored = pseudo_likelihood.score_documents(documents, pseudo_likelihood.train_model(documents))
+    return scored.select("doc_id", "n_tokens", "n_rare_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+
+
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats an earlier one, and a digest of what remains."""
     n_bytes = F.octet_length(utf8("text")).cast("long")
@@ -35,3 +90,39 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to benchmark items, and a digest of those items' ids."""
+    found = Benchmark(corpus_table(spark, folder, "benchmark")).find(corpus_table(spark, folder, "documents"))
+    return found.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text."""
+    encoded = pieces.encode(corpus_table(spark, folder, "documents"), pieces.load_model(spark))
+    return encoded.select("doc_id", "n_tokens", "n_byte_tokens", "round_trip", "token_ids")
+
+
+def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document declares."""
+    model = licenses.train_model(licenses.starter_paragraphs(spark))
+    return licenses.scan_licenses(corpus_table(spark, folder, "documents"), model).select(
+        *("doc_id", "license", "license_probability"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").cast("long").alias("n_predicted"),
+        F.size(F.filter("notices", lambda notice: notice.confirmed)).cast("long").alias("n_confirmed"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, and report each record as it is read back."""
+    archives = archive_writer.write_archives(corpus_table(spark, folder, "pages"), scratch_folder(spark, "archives"))
+    records = stored(archive_reader.read_records(archive_reader.read_index(archives)).drop("payload"), "records")
+    resolved = archive_reader.resolve_revisits(records)
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
