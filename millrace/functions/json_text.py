@@ -2,49 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FAULT = "fault"
+# Marks the wrapper that is put around a text. It is drawn anew in each process, so no message can imitate it.
+_SEAL = f"seal{secrets.token_hex(12)}"
 
+# For field names that messages spell differently, the spelling in the messages.
+Spellings = Mapping[str, str]
 
-def parse_json(text: Column, schema: StructType | str) -> Column:
+
+def parse_json(text: Column, schema: StructType | str, spellings: Spellings | None = None) -> Column:
     """Read ``text`` by ``schema``. A member that does not fit its type is null; the others stay."""
-    return F.from_json(text, schema, _STANDARD_JSON)
+    return _strictly(lambda loose: F.from_json(text, loose, _STANDARD_JSON), schema, spellings)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is referred to."""
-    return F.transform(F.array(value), use)[0]
+def parse_object(text: Column, schema: StructType | str, spellings: Spellings | None = None) -> Column:
+    """Like :func:`parse_json`, but null unless ``text`` is exactly one well-formed JSON object.
 
+    Clean text is parsed once. Only text with a fault is read again, to tell bad syntax from an unfit member.
+    """
 
-def _parse_clean(text: Column, value_type: DataType) -> Column:
-    """Read one JSON value; null if any part of it is malformed or does not fit, or if anything follows it.
+    def parse(loose: StructType) -> Column:
+        partly = F.when(is_json_object(text), F.from_json(text, loose, _STANDARD_JSON))
+        return F.coalesce(_clean_object(text, loose), partly)
 
-    Spark stops at the end of the first value, so the text is parsed as the head of a two-element array.
-    """
-    schema = StructType().add("pair", ArrayType(value_type)).add(_FAULT, StringType())
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT})
-    return _once(parsed, lambda row: F.when(row[_FAULT].isNull() & (F.size(row["pair"]) == 2), row["pair"][0]))
+    return _strictly(parse, schema, spellings)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON object. Never null."""
-    return _parse_clean(text, StructType()).isNotNull()
-
-
-def parse_object(text: Column, schema: StructType | str) -> Column:
-    """Like :func:`parse_json`, but null unless ``text`` is exactly one well-formed JSON object.
-
-    Clean text is parsed once. Only text with a fault is read again, to tell bad syntax from an unfit member.
-    """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return F.coalesce(_parse_clean(text, schema), F.when(is_json_object(text), parse_json(text, schema)))
+    return _clean_object(text, _sealed(StructType())).isNotNull()
 
 
 def member_names(text: Column, member: str) -> Column:
@@ -54,5 +59,62 @@ def member_names(text: Column, member: str) -> Column:
 
 def first_integer(text: Column) -> Column:
     """The first element of a JSON array as an integer, quoted or not; null for anything else."""
-    element = F.get(_parse_clean(text, ArrayType(StringType())), 0)
-    return F.regexp_extract(element, r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
+    elements = _clean_value(text, ArrayType(StringType()), f'["{_SEAL}"]', lambda last: F.get(last, 0) == _SEAL)
+    return F.regexp_extract(F.get(elements, 0), r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
+
+
+def fitted(variant: Column, data_type: DataType) -> Column:
+    """A JSON value as ``data_type``, or null unless it is of that kind: numbers are no text, and text is no number."""
+    kind = F.schema_of_variant(variant)
+    if isinstance(data_type, IntegralType):
+        fits = kind == "BIGINT"
+    elif isinstance(data_type, NumericType):
+        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    else:
+        fits = kind == ("BOOLEAN" if isinstance(data_type, BooleanType) else "STRING")
+    return F.when(fits, variant.try_cast(data_type))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _strictly(parse: Callable[[StructType], Column], schema: StructType | str, spellings: Spellings | None) -> Column:
+    """Spark would take any value as text and ``"1,2"`` as the decimal 12, so those leaves are read as variants."""
+    schema, spellings = StructType.fromDDL(schema) if isinstance(schema, str) else schema, spellings or {}
+
+    def sent(field: StructField) -> str:
+        return spellings.get(field.name, field.name)
+
+    def loosened(data_type: DataType) -> DataType:
+        if isinstance(data_type, StructType):
+            return StructType([StructField(sent(field), loosened(field.dataType)) for field in data_type])
+        return VariantType() if isinstance(data_type, StringType | DecimalType) else data_type
+
+    def checked(value: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, StructType):
+            fields = (checked(value[sent(field)], field.dataType) for field in data_type)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        return fitted(value, data_type) if isinstance(data_type, StringType | DecimalType) else value
+
+    return once(parse(_sealed(loosened(schema))), lambda row: checked(row, schema)).cast(schema)
+
+
+def _sealed(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_SEAL, BooleanType())])
+
+
+def _clean_object(text: Column, sealed: StructType) -> Column:
+    return _clean_value(text, sealed, f'{{"{_SEAL}":true}}', lambda last: last[_SEAL])
+
+
+def _clean_value(text: Column, value_type: DataType, seal: str, is_seal: Callable[[Column], Column]) -> Column:
+    """Read one JSON value; null if any part of it is malformed or does not fit, or if anything follows it.
+
+    Spark stops at the end of the first value, so the text is parsed as the head of an array that ends with ``seal``.
+    """
+    schema = StructType().add(_SEAL, ArrayType(value_type)).add(_FAULT, StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT})
+    return once(parsed, lambda row: F.when(row[_FAULT].isNull() & is_seal(F.get(row[_SEAL], 1)), row[_SEAL][0]))
