@@ -59,8 +59,8 @@ def lifecycle_problems(events: Events) -> DataFrame:
     * ``stale_delivery``: a newer change of the row was delivered earlier in the same partition.
     """
     changes = stack_tables(events, row_changes).drop("commit_ms")
-    in_log = Sequencer.fit(changes, ["id", "table_name"], LOG_ORDER)
-    as_delivered = Sequencer.fit(changes, ["id", "table_name", "log_partition"], ["log_offset"])
+    orders = [(["id", "table_name"], LOG_ORDER), (["id", "table_name", "log_partition"], ["log_offset"])]
+    in_log, as_delivered = Sequencer.fit_each(changes, orders)
 
     op, last_op = F.col("op"), F.col("last_op")
     impossible = (

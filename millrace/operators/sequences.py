@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Bounds the cuts held in a plan, the sample behind them and the broadcast summaries.
@@ -69,14 +69,25 @@ class Sequencer:
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], segments: int | None = None
     ) -> Sequencer:
         """Place the cuts by a bounded sample of ``rows``, which may be a cheaper stand-in for the real input."""
+        return cls.fit_each(rows, [(key, order)], segments)[0]
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, orders: Sequence[tuple[Sequence[str], Sequence[str]]], segments: int | None = None
+    ) -> list[Sequencer]:
+        """Like :meth:`fit` for several pairs of key and order, from one count and one sample."""
         row_count = rows.count()
         segments = min(segments or _default_segments(rows.sparkSession, row_count), MAX_SEGMENTS)
-        if segments <= _UNCUT_SEGMENTS:
-            return cls(tuple(key), tuple(order), frozenset(), (), False)
-        fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / max(row_count, 1))
-        sampled = rows.select(_key_hash(key), *order).sample(fraction=fraction, seed=0)
-        sample = sorted(sampled.select(_place(F.col("key_hash"), order).alias("place"), "key_hash").collect())
+        sample = []
+        if segments > _UNCUT_SEGMENTS:
+            needed = dict.fromkeys(name for key, order in orders for name in (*key, *order))
+            fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / max(row_count, 1))
+            places = (F.struct(_place(_key_hash(key), order).alias("place"), _key_hash(key)) for key, order in orders)
+            sample = rows.select(*needed).sample(fraction=fraction, seed=0).select(*places).collect()
+        return [cls._cut(*pair, sorted(row[number] for row in sample)) for number, pair in enumerate(orders)]
 
+    @classmethod
+    def _cut(cls, key: Sequence[str], order: Sequence[str], sample: Sequence[Row]) -> Sequencer:
         oversized = _UNCUT_SEGMENTS * SAMPLES_PER_SEGMENT
         key_sizes = Counter(row.key_hash for row in sample)
         cut_keys = frozenset(key_hash for key_hash, size in key_sizes.items() if size > oversized)
