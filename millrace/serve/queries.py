@@ -29,6 +29,16 @@ def serve_customer_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.publish(Lake.scratch(spark, "serve"), "customer_summary", Export(spark, sf_dir).all_events())
 
 
+def serve_customer_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish weekly retention and spending for the customers who first ordered in the same week."""
+    return sales.publish(Lake.scratch(spark, "serve"), "customer_cohorts", Export(spark, sf_dir).all_events())
+
+
+def serve_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish each product's ten most frequent partners in an order, with the strength of each link."""
+    return sales.publish(Lake.scratch(spark, "serve"), "bought_together", Export(spark, sf_dir).all_events())
+
+
 def serve_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the ten best-selling products of each category in each week."""
     export = Export(spark, sf_dir)

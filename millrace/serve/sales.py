@@ -9,6 +9,7 @@ from millrace.functions.epoch import date_from_micros
 from millrace.functions.money import line_amount, money_or_zero, money_sum
 from millrace.operators.changes import Events, current_rows
 from millrace.operators.joins import lookup
+from millrace.serve.loyalty import bought_together, customer_cohorts
 from millrace.shop.orders import last_payments, not_cancelled, paid_totals
 from millrace.sources.lake import Lake
 
@@ -99,6 +100,8 @@ SERVING_TABLES = {
     "order_facts": (order_facts, ("order_date",)),
     "daily_revenue": (daily_revenue, ()),
     "customer_summary": (customer_summary, ()),
+    "customer_cohorts": (customer_cohorts, ()),
+    "bought_together": (bought_together, ()),
 }
 
 

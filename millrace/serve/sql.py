@@ -57,3 +57,30 @@ SELECT stock_date, category, count(*) AS product_count, count(*) FILTER (stock <
        coalesce(sum(stock), 0)::BIGINT AS units, coalesce(sum(stock * price::DECIMAL(28,2)), 0) AS stock_value
 FROM states WHERE op <> 'd' GROUP BY ALL
 """
+
+SERVE_CUSTOMER_COHORTS = f"""
+WITH taken AS (
+    SELECT customer_id, total, date_trunc('week', {day_of_micros("created_at")})::DATE AS week FROM {current("orders")}
+    WHERE customer_id IS NOT NULL AND created_at IS NOT NULL AND status IS DISTINCT FROM 'cancelled'
+), cohorts AS (
+    SELECT customer_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    FROM taken GROUP BY customer_id)
+SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS week_no, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+       count(*) AS order_count, coalesce(sum(total), 0) AS ordered_total
+FROM taken JOIN cohorts USING (customer_id) GROUP BY cohort_week, week, cohort_size
+"""
+
+SERVE_BOUGHT_TOGETHER = f"""
+WITH baskets AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM (
+        SELECT DISTINCT order_id, product_id FROM {current("order_items")} JOIN {current("orders")} o ON o.id = order_id
+        WHERE product_id IS NOT NULL AND status IS DISTINCT FROM 'cancelled'))
+SELECT a.product_id,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INTEGER AS partner_rank,
+       b.product_id AS partner_id, count(*) AS shared_orders, a.orders AS product_orders, b.orders AS partner_orders,
+       count(*) / a.orders AS confidence,
+       count(*) / a.orders * (SELECT count(DISTINCT order_id) FROM baskets) / b.orders AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id, a.orders, b.orders QUALIFY partner_rank <= 10
+"""
