@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.envelope import ALL_OPS, envelope_schema, event_schema
-from millrace.functions.json_text import parse_object
+from millrace.functions.json_text import Spellings, parse_object
 from millrace.operators.frames import evaluate_once
 
 # Takes messages and the type of their row images, and adds ``is_valid`` and the envelope's columns.
@@ -21,28 +21,24 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_value").isNotNull())
 
 
-def parsed_value(schema: StructType | str) -> Column:
+def parsed_value(schema: StructType | str, spellings: Spellings | None = None) -> Column:
     """``msg_value`` read by ``schema``; null unless it is one well-formed JSON object."""
-    return parse_object(F.col("msg_value"), schema)
+    return parse_object(F.col("msg_value"), schema, spellings)
 
 
-def decode_messages(messages: DataFrame, image: StructType) -> DataFrame:
+def decode_messages(messages: DataFrame, image: StructType, spellings: Spellings | None = None) -> DataFrame:
     """Add ``is_valid`` and the envelope's columns to the messages that are no tombstones.
 
     A value is valid if it is a well-formed JSON object with a known ``op``; otherwise the envelope is
     null. A field that is absent or does not fit its type in ``image`` is null and spoils nothing else.
+    Names must match exactly, unless ``spellings`` gives another one, such as ``{"txid": "txId"}``.
     """
-    return unpack_envelope(drop_tombstones(messages), parsed_value(envelope_schema(image)))
+    return unpack_envelope(drop_tombstones(messages), parsed_value(envelope_schema(image), spellings))
 
 
-def valid_events(messages: DataFrame, image: StructType, decode: Decoder = decode_messages) -> DataFrame:
+def valid_events(messages: DataFrame, image: StructType) -> DataFrame:
     """The position and envelope of each valid message."""
-    return decode(messages, image).where("is_valid").select(*event_schema(image).names)
-
-
-def invalid_messages(messages: DataFrame, decode: Decoder = decode_messages) -> DataFrame:
-    """The messages that ``decode`` flags, of any topics, found without typing their row images."""
-    return decode(messages, StructType()).where(~F.col("is_valid")).select(*messages.columns)
+    return decode_messages(messages, image).where("is_valid").select(*event_schema(image).names)
 
 
 def unpack_envelope(messages: DataFrame, event: Column) -> DataFrame:

@@ -47,7 +47,9 @@ def source_block(system: SourceSystem, **known: object) -> Column:
     return F.struct(*(F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in SOURCE_SCHEMA))
 
 
-def envelope(before: Column, after: Column, source: Column, op: Column, captured_ms: Column) -> list[Column]:
+def envelope(
+    before: Column, after: Column, source: Column, op: Column, captured_ms: Column, transaction: Column | None = None
+) -> list[Column]:
     """The envelope's columns in their order."""
     return [
         before.alias("before"),
@@ -55,5 +57,5 @@ def envelope(before: Column, after: Column, source: Column, op: Column, captured
         source.alias("source"),
         op.alias("op"),
         captured_ms.cast("bigint").alias("ts_ms"),
-        F.lit(None).cast(TRANSACTION_SCHEMA).alias("transaction"),
+        F.lit(transaction).cast(TRANSACTION_SCHEMA).alias("transaction"),
     ]

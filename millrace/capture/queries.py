@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.capture.decode import decode_messages, drop_tombstones
 from millrace.capture.lineage import event_lineage
 from millrace.capture.routing import route_events, topic_name
 from millrace.capture.snapshot import diff_events, land_snapshot, snapshot_images, table_images
+from millrace.capture.wal import LogCapture
 from millrace.functions.envelope import POSITION, offset_range, row_id
 from millrace.functions.epoch import epoch_millis
-from millrace.operators.frames import union_all, union_each
+from millrace.operators.frames import union_each
 from millrace.plans.schema import SourceTable
 from millrace.raw.zone import RawZone
 from millrace.session import materialize, scratch_folder
-from millrace.storefront import EXPORT_TIME, ORDERS, STOREFRONT, Export, money_value, text_value, time_value
+from millrace.storefront import EXPORT_LSN, EXPORT_TIME, ORDERS, STOREFRONT, Export, money_value, text_value, time_value
+from millrace.streaming.playback import play
 
 
 def cdc_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,6 +44,31 @@ def cdc_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_each(spark, outline, STOREFRONT.tables)
 
 
+def cdc_log_capture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Follow the database's log after the snapshot, with restarts, and list the change events that were landed."""
+    zone = RawZone(spark, scratch_folder(spark, "log-capture"))
+
+    def follow(lines: DataFrame) -> StreamingQuery:
+        return LogCapture(zone, STOREFRONT, EXPORT_LSN, f"{zone.root}/capture").start(lines)
+
+    def outline(table: SourceTable) -> DataFrame:
+        topic = STOREFRONT.topic(table.name)
+        events = zone.read(topic, table.image).select("*", "after.*")
+        return events.select(
+            F.lit(topic).alias("topic"),
+            "op",
+            row_id().alias("row_id"),
+            "source.txid",
+            F.col("source.lsn").alias("commit_lsn"),
+            F.col("transaction.total_order").alias("lsn"),
+            text_value(table, "email", "name", "status"),
+            money_value(table),
+        )
+
+    play([Export(spark, sf_dir).log_lines()], follow)
+    return union_each(spark, outline, STOREFRONT.tables)
+
+
 def cdc_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Derive order changes by comparing the landed snapshot with the source table as it is now."""
     export = Export(spark, sf_dir)
@@ -62,8 +90,7 @@ def cdc_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cdc_topic_route(spark: SparkSession, sf_dir: str, prefix: str = STOREFRONT.prefix) -> DataFrame:
     """Send every event to the folder of the topic that it names, and count what each partition received."""
-    events = union_all(Export(spark, sf_dir).all_events().values(), fill_missing=True)
-    routed = route_events(events, prefix, scratch_folder(spark, "routes"))
+    routed = route_events(list(Export(spark, sf_dir).all_events().values()), prefix, scratch_folder(spark, "routes"))
     return routed.groupBy("topic", "log_partition").agg(F.count("*").alias("event_count"), *offset_range())
 
 

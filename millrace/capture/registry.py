@@ -5,24 +5,17 @@ A framed value is a zero byte, the four-byte big-endian id of its registered sch
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.avro import functions as avro
 from pyspark.sql.types import DataType, StructType
 
 from millrace.capture.decode import drop_tombstones, unpack_envelope
-from millrace.functions import avro_binary
 from millrace.functions.envelope import envelope_schema
 from millrace.sources.filesystem import FileSystem
 
-# Executors receive this module with the task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(avro_binary)
-
 _HEADER_BYTES = 5
 
 
@@ -35,21 +28,16 @@ def read_schemas(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(name.removesuffix(".avsc")): files.read_text(f"{folder}/{name}") for name in names}
 
 
-def from_avro_batches(body: Column, schema_json: str) -> Column:
-    """Decode Avro bodies of one schema in Arrow batches. A damaged body gives null."""
-    schema = json.loads(schema_json)
-
-    def decode(values: pa.Array) -> pa.Array:
-        return avro_binary.decode_values(values, schema)
-
-    return F.arrow_udf(decode, from_arrow_type(decode(pa.array([], pa.binary())).type))(body)
+def permissive_from_avro(body: Column, schema_json: str) -> Column:
+    """Spark's own decoder, which needs the ``spark-avro`` package. A damaged body gives null fields."""
+    return avro.from_avro(body, schema_json, {"mode": "PERMISSIVE"})
 
 
 def decode_registry_messages(
     messages: DataFrame,
     image: StructType,
     schemas: Mapping[int, str],
-    from_avro: Callable[[Column, str], Column] = from_avro_batches,
+    from_avro: Callable[[Column, str], Column] = permissive_from_avro,
 ) -> DataFrame:
     """Add ``schema_id``, ``is_valid`` and the envelope's columns to binary messages; drop tombstones.
 
@@ -61,8 +49,7 @@ def decode_registry_messages(
         messages: Batch or streaming rows with a binary ``msg_value``.
         image: The type that the row images should have.
         schemas: The topic's registered Avro schemas, as JSON text by id.
-        from_avro: The decoder for one schema. Where Spark's Avro package is installed, pass its
-            ``from_avro`` in permissive mode to stay in the JVM.
+        from_avro: The decoder of the bodies of one schema.
     """
     header = F.hex(F.substring("msg_value", 1, _HEADER_BYTES))
     schema_id = F.conv(F.regexp_extract(header, "^00([0-9A-F]{8})$", 1), 16, 10).try_cast("int")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.envelope import MESSAGE_SCHEMA
 from millrace.sources.files import append_files, read_files
 
 # Topics always hold dots, so this folder cannot belong to one.
@@ -16,12 +19,14 @@ def topic_name(prefix: Column | str) -> Column:
     return F.concat(F.lit(prefix), F.lit("."), "source.schema", F.lit("."), "source.table")
 
 
-def route_events(events: DataFrame, prefix: str, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Label ``events`` with a ``topic``, add them to ``folder/route=<topic>/`` and return all events there.
+def route_events(inputs: Sequence[DataFrame], prefix: str, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Label the events of ``inputs`` with a ``topic`` and add them to ``folder/route=<topic>/``.
 
-    Events without a topic go to ``route=unrouted``. There is no shuffle: each task sorts out its own input.
+    Each input is written in its own schema, and events without a topic go to ``route=unrouted``. There is no
+    shuffle: each task sorts out its own rows. Returns the topic and position of all events in the folder.
     """
-    labelled = events.withColumn("topic", topic_name(prefix))
-    routed = labelled.withColumn("route", F.coalesce(F.url_encode("topic"), F.lit(UNROUTED)))
-    append_files(routed, folder, file_format, partition_by="route")
-    return read_files(events.sparkSession, folder, file_format, labelled.schema).drop("route")
+    for events in inputs:
+        labelled = events.withColumn("topic", topic_name(prefix))
+        routed = labelled.withColumn("route", F.coalesce(F.url_encode("topic"), F.lit(UNROUTED)))
+        append_files(routed, folder, file_format, partition_by="route")
+    return read_files(inputs[0].sparkSession, folder, file_format, MESSAGE_SCHEMA[:3]).drop("route")

@@ -14,55 +14,65 @@ from millrace.functions.envelope import CREATE, DELETE, LOG_ORDER, POSITION, SNA
 from millrace.functions.epoch import epoch_millis
 from millrace.operators.latest import last_per_key
 from millrace.plans.schema import SourceSystem, SourceTable
-from millrace.raw.zone import RawZone
+from millrace.raw.zone import FIRST_OFFSET, RawZone
 from millrace.session import concurrently
-from millrace.sources.files import spark_format
-from millrace.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
-# Snapshots bypass the broker, so they land in a partition that no topic has, with the row key as offset.
-SNAPSHOT_PARTITION = -1
+# Events that bypass the broker land in a partition that no topic has, so their offsets cannot meet the broker's.
+DIRECT_PARTITION = 999_999
+SNAPSHOT_RECORDS_PER_FILE = 1_000_000
+_SNAPSHOT_TAG = "snapshot"
+_IDS_PER_TASK = 1 << 33
 
 
 def snapshot_events(
     rows: DataFrame, system: SourceSystem, table: SourceTable, taken_at: datetime, lsn: int = 0
 ) -> DataFrame:
-    """One snapshot read for each of ``rows``. ``lsn`` is the log position that the rows reflect."""
-    clock = F.lit(epoch_millis(taken_at))
-    source = source_block(system, table=table.name, ts_ms=clock, snapshot="true", lsn=lsn, sequence=f'[null,"{lsn}"]')
+    """One snapshot read for each of ``rows``. ``lsn`` is the log position that the rows reflect.
+
+    ``source.snapshot`` marks the rows with the highest and the lowest key, and is otherwise ``true``.
+    """
+    key, clock = F.col(table.key), F.lit(epoch_millis(taken_at))
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    edge = F.when(key == highest, "last_in_data_collection").when(key == lowest, "first_in_data_collection")
+    known = {"table": table.name, "ts_ms": clock, "lsn": lsn, "sequence": f'[null,"{lsn}"]'}
+    source = source_block(system, snapshot=edge.otherwise("true"), **known)
     return rows.select(*envelope(F.lit(None).cast(table.image), row_image(table), source, F.lit(SNAPSHOT_READ), clock))
 
 
 def land_snapshot(
-    tables: Mapping[str, DataFrame], system: SourceSystem, zone: RawZone, taken_at: datetime, lsn: int = 0
+    tables: Mapping[str, DataFrame],
+    system: SourceSystem,
+    zone: RawZone,
+    taken_at: datetime,
+    lsn: int = 0,
+    partition: int = DIRECT_PARTITION,
+    records_per_file: int = SNAPSHOT_RECORDS_PER_FILE,
 ) -> list[str]:
     """Write the snapshot of each table that has none yet into its topic's folder, and name those tables.
 
-    A snapshot is written under a hidden name and then renamed, so a half-written one is never read
-    and a restart only takes up the unfinished tables.
+    A half-written snapshot is never read, and a restart only takes up the unfinished tables. There is no shuffle:
+    each task numbers its rows in a range of offsets of its own, so the offsets jump between tasks.
     """
-    files = FileSystem(zone.spark)
-
-    def target(name: str) -> str:
-        return zone.partition_path(system.topic(name), SNAPSHOT_PARTITION)
-
-    def land(name: str) -> None:
-        table, topic = system.table(name), system.topic(name)
-        zone.require_batch_topic(topic)
-        events = snapshot_events(tables[name], system, table, taken_at, lsn).select(
-            F.lit(SNAPSHOT_PARTITION).alias("log_partition"),
-            F.col("after")[table.key].cast("bigint").alias("log_offset"),
-            "*",
+
+    def land(name: str) -> bool:
+        topic = system.topic(name)
+        if zone.published(topic, _SNAPSHOT_TAG):
+            return False
+        events = snapshot_events(tables[name], system, system.table(name), taken_at, lsn)
+        offset = F.col("number") + zone.next_offset(topic, partition)
+        filed = events.withColumn("number", F.monotonically_increasing_id()).select(
+            F.lit(partition).alias("log_partition"),
+            offset.alias("log_offset"),
+            *events.columns,
+            (offset - F.col("number") % _IDS_PER_TASK % records_per_file).alias(FIRST_OFFSET),
         )
-        with files.working_folder(f"{zone.topic_path(topic)}/_snapshot") as folder:
-            events.write.save(f"{folder}/events", spark_format(zone.file_format))
-            files.rename(f"{folder}/events", target(name))
+        zone.publish(topic, filed, _SNAPSHOT_TAG)
         log.info("Took the snapshot of %s", name)
+        return True
 
-    pending = [name for name in tables if not files.exists(target(name))]
-    concurrently(zone.spark, land, pending)
-    return pending
+    return [name for name, taken in zip(tables, concurrently(zone.spark, land, tables)) if taken]
 
 
 def snapshot_images(events: DataFrame, key: str = "id") -> DataFrame:

@@ -8,6 +8,7 @@ from millrace.sql_fragments import (
     NOW,
     events,
     first_field,
+    logged,
     member,
     money,
     union,
@@ -25,6 +26,18 @@ FROM shop_{table}"""
     for table in FIELDS
 )
 
+CDC_LOG_CAPTURE = union(
+    f"""
+SELECT 'storefront.public.{table}' AS topic, op, CASE WHEN op = 'd' THEN old_id ELSE new_id END AS row_id,
+       txid, commit_lsn, lsn, CASE WHEN op IN ('c', 'u') THEN text_value END AS text_value,
+       CASE WHEN op IN ('c', 'u') THEN money_value END AS money_value
+FROM (SELECT *, unnest(CASE WHEN action = 'I' THEN ['c']
+                            WHEN action = 'U' AND old_id IS NOT NULL AND old_id IS DISTINCT FROM new_id THEN ['d', 'c']
+                            ELSE [lower(action)] END) AS op
+      FROM {logged(table)})"""
+    for table in FIELDS
+)
+
 CDC_CHANGES = f"""
 WITH earlier AS (
     SELECT unnest(after) FROM {events("orders")} WHERE op = 'r' AND after.id IS NOT NULL

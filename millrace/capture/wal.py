@@ -1,92 +1,178 @@
-"""Following the database's write-ahead log.
+"""Following the database's write-ahead log into the raw zone.
 
-The log is read as files of JSON lines in the public wal2json format 2, with transaction ids, timestamps,
-positions and types included, as ``pg_recvlogical`` writes them from a replication slot. The lines
-describe their own columns, so new tables and columns are captured without any declaration.
+The log comes as rows of ``LOG_SCHEMA``, whose ``line`` is a JSON object in the public wal2json format 2. A change
+takes effect when its transaction commits. So ``source.lsn`` of an event is the commit's position, which also puts a
+transaction that was open during the snapshot after it, and ``transaction.total_order`` is the line's own position.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, TimestampType
 
 from millrace.capture.envelopes import envelope, source_block
-from millrace.capture.routing import topic_name
-from millrace.functions.envelope import CREATE, DELETE, UPDATE, envelope_schema
-from millrace.functions.epoch import micros_from_time
-from millrace.functions.json_text import parse_object
+from millrace.capture.snapshot import DIRECT_PARTITION
+from millrace.functions.envelope import CREATE, DELETE, TRUNCATE, UPDATE
+from millrace.functions.epoch import floor_div, micros_from_time, time_from_micros
+from millrace.functions.json_text import fitted, once, parse_json, parse_object
 from millrace.operators.frames import evaluate_once
-from millrace.plans.schema import SourceSystem
+from millrace.operators.joins import lookup
+from millrace.operators.latest import first_per_key
+from millrace.operators.sequences import Sequencer
+from millrace.plans.schema import SourceSystem, SourceTable, is_time
+from millrace.raw.zone import FIRST_OFFSET, RECORDS_PER_FILE, RawZone
+from millrace.session import cached, concurrently
+from millrace.sources.filesystem import FileSystem
+from millrace.sources.versions import VersionedState
 from millrace.streaming.runner import start
 
-CAPTURED_SCHEMA = envelope_schema(MapType(StringType(), StringType())).add("topic", StringType())
-
-# A variant keeps every digit of a number, which a string field would pass through a double.
-_COLUMNS = "array<struct<name: string, type: string, value: variant>>"
-_LINE_SCHEMA = (
-    "action string, xid bigint, timestamp string, lsn string, schema string, table string, "
-    f"columns {_COLUMNS}, identity {_COLUMNS}"
+_COMMIT = "C"
+# The log's actions on tables and the operations that they become.
+_OPS = {"I": CREATE, "U": UPDATE, "D": DELETE, "T": TRUNCATE}
+_SEEN_SCHEMA = (
+    "txid bigint, lsn bigint, batch_no bigint, committed_at timestamp_ntz, action string, table_name string, line string"
 )
-# The log's row actions and the operations they become. Begin, commit, truncate and message lines have none.
-_OPS = {"I": CREATE, "U": UPDATE, "D": DELETE}
+_TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def log_events(lines: DataFrame, system: SourceSystem, snapshot_lsn: int) -> DataFrame:
-    """An envelope and a ``topic`` for each row change after ``snapshot_lsn``.
+class LogCapture:
+    """Lands each change that was committed after ``snapshot_lsn`` once, continuing the offsets of ``partition``.
 
-    ``lines`` has the log's text in ``value``, as a batch or a stream. Row images are maps from column name
-    to text, which a stage spec reads by the usual ``after.<column>`` paths and casts. A damaged line fails
-    the job, because skipping it would silently lose a change.
+    Lines may come in any order and more than once. A change waits below ``folder`` until its commit is seen; after
+    that only its position is kept, to know its copies. An update of the key becomes a delete and a create, and a
+    truncate becomes an event without images. Values that are absent or ill-typed are null.
+    """
+
+    def __init__(
+        self, zone: RawZone, system: SourceSystem, snapshot_lsn: int, folder: str, partition: int = DIRECT_PARTITION
+    ) -> None:
+        self._zone, self._system, self._snapshot_lsn, self._partition = zone, system, snapshot_lsn, partition
+        self._checkpoint, self._name = f"{folder}/progress", f"log-{FileSystem(zone.spark).path_id(folder)}"
+        self._seen = VersionedState(zone.spark, f"{folder}/lines", _SEEN_SCHEMA, "txid", _first_copies, self._forget_text)
+
+    def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log lines from the saved position."""
+        return start(self._zone.spark, lines.writeStream.foreachBatch(self._capture), self._checkpoint, every)
+
+    def held_back(self) -> DataFrame:
+        """The lines that gave no event but may stand for a change: damaged ones, and those without a commit."""
+        lines = self._with_commits(self._seen.read())
+        is_waiting = F.col("table_name").isNotNull() & F.col("commit_lsn").isNull()
+        reason = F.when(F.col("action").isNull(), "damaged").when(is_waiting, "uncommitted")
+        return lines.select("lsn", "txid", "line", reason.alias("reason")).dropna(subset="reason")
+
+    def _capture(self, batch: DataFrame, batch_no: int) -> None:
+        heads = evaluate_once(batch, head=parse_object(F.col("line"), "action string, schema string, table string"))
+        names, head = [table.name for table in self._system.tables], F.col("head")
+        is_change = head.action.isin(*_OPS) & (head.schema == self._system.schema) & head.table.isin(names)
+        columns = {"batch_no": F.lit(batch_no), "action": head.action, "table_name": F.when(is_change, head.table)}
+        arrived = self._seen.append(heads.withColumns(columns), batch_no)
+
+        lines = self._with_commits(self._seen.read(keys=arrived))
+        is_due = (F.col("commit_lsn") > self._snapshot_lsn) & (F.greatest("batch_no", "commit_batch") == batch_no)
+        with cached(self._changes(lines.where(F.col("table_name").isNotNull() & is_due))) as changes:
+            sequencer = Sequencer.fit(changes, ["table_name"], ["commit_lsn", "lsn", "step"])
+            with cached(sequencer.scan(changes, number=sequencer.running_count())) as numbered:
+                busy = [name for (name,) in numbered.select("table_name").distinct().collect()]
+                concurrently(self._zone.spark, lambda name: self._land(numbered, name, batch_no), busy)
+
+    def _changes(self, lines: DataFrame) -> DataFrame:
+        """One row with an ``op`` for each line, and two steps for an update of the key."""
+        key = _mapped({table.name: table.key for table in self._system.tables}, "table_name")
+        old, new = (_value(F.col("lists")[side], key, LongType()) for side in ("identity", "columns"))
+        op = _mapped(_OPS, "action")
+        ops = F.when(old.isNotNull() & ~old.eqNullSafe(new), F.lit([DELETE, CREATE])).otherwise(F.array(op))
+        updates = evaluate_once(lines, lists=F.when(op == UPDATE, _column_lists()))
+        return updates.select(*lines.columns, F.posexplode(ops).alias("step", "op"))
+
+    def _land(self, numbered: DataFrame, name: str, batch_no: int) -> None:
+        table, topic, tag = self._system.table(name), self._system.topic(name), f"{self._name}-{batch_no}"
+        if self._zone.published(topic, tag):
+            return
+        place, op = F.col("number") - 1, F.col("op")
+        offset = place + self._zone.next_offset(topic, self._partition)
+        changes = numbered.where(F.col("table_name") == name).withColumn(FIRST_OFFSET, offset - place % RECORDS_PER_FILE)
+        source = source_block(
+            self._system,
+            table=name,
+            ts_ms=floor_div(micros_from_time(F.coalesce("committed_at", "commit_time")), 1000),
+            txid=F.col("txid"),
+            lsn=F.col("commit_lsn"),
+            sequence=F.format_string('[null,"%d"]', "lsn"),
+        )
+        before = F.when(op.isin(UPDATE, DELETE), _image(F.col("lists.identity"), table))
+        after = F.when(op.isin(CREATE, UPDATE), _image(F.col("lists.columns"), table))
+        transaction = F.struct(F.col("txid").cast("string"), "lsn")
+        events = evaluate_once(changes.repartition(FIRST_OFFSET), lists=_column_lists()).select(
+            FIRST_OFFSET,
+            F.lit(self._partition).alias("log_partition"),
+            offset.alias("log_offset"),
+            *envelope(before, after, source, op, F.unix_millis(F.current_timestamp()), transaction),
+        )
+        self._zone.publish(topic, events, tag)
+
+    @staticmethod
+    def _with_commits(lines: DataFrame) -> DataFrame:
+        commits = lines.where(F.col("action") == _COMMIT).groupBy("txid")
+        commits = commits.agg(
+            F.max("lsn").alias("commit_lsn"), F.min("batch_no").alias("commit_batch"), F.max("committed_at").alias("commit_time")
+        )
+        return lookup(lines, commits, "txid")
+
+    def _forget_text(self, lines: DataFrame) -> DataFrame:
+        is_needed = F.col("commit_lsn").isNull() | F.col("action").isNull()
+        return self._with_commits(lines).withColumn("line", F.when(is_needed, F.col("line")))
+
+
+def lines_from_text(text: DataFrame) -> DataFrame:
+    """Rows of ``LOG_SCHEMA`` for the ``value`` lines that ``pg_recvlogical`` writes with ids, times and positions.
+
+    A damaged line fails the job here, because without its position it could not even be set aside.
     """
-    text = F.col("value")
     damaged = F.raise_error(F.lit("the database log has a line that is no JSON object"))
-    entry = F.coalesce(parse_object(text, _LINE_SCHEMA), damaged)
-    entries = evaluate_once(lines.where(F.trim(text) != ""), entry=entry).select("entry.*")
-    changes = entries.where(F.col("action").isin(*_OPS)).withColumn("lsn", _log_position(F.col("lsn")))
-
-    source = source_block(
-        system,
-        schema=F.col("schema"),
-        table=F.col("table"),
-        ts_ms=F.unix_millis(F.col("timestamp").try_cast("timestamp")),
-        txid=F.col("xid"),
-        lsn=F.col("lsn"),
-    )
-    op = F.map_from_arrays(F.lit(list(_OPS)), F.lit(list(_OPS.values())))[F.col("action")]
-    events = changes.where(F.coalesce(F.col("lsn") > snapshot_lsn, F.lit(True))).select(
-        *envelope(_image("identity"), _image("columns"), source, op, F.unix_millis(F.current_timestamp()))
+    head = F.coalesce(parse_object(F.col("value"), "xid bigint, timestamp string, lsn string"), damaged)
+    # A position such as 16/B374D848 is the high and the low 32 bits in hexadecimal.
+    high, low = (F.conv(F.substring_index("head.lsn", "/", side), 16, 10).cast("bigint") for side in (1, -1))
+    return evaluate_once(text.where(F.trim("value") != ""), head=head).select(
+        (F.shiftleft(high, 32) + low).alias("lsn"),
+        F.col("head.xid").alias("txid"),
+        time_from_micros(F.unix_micros(F.col("head.timestamp").try_cast("timestamp"))).alias("committed_at"),
+        F.col("value").alias("line"),
     )
-    return events.withColumn("topic", topic_name(system.prefix))
 
 
-def capture_log(
-    lines: DataFrame, system: SourceSystem, snapshot_lsn: int, folder: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Write each change of the stream ``lines`` exactly once to ``folder``, by topic, resuming after a stop.
+def _first_copies(lines: DataFrame) -> DataFrame:
+    """The action belongs to the key because a begin line can share its position with the first change."""
+    return first_per_key(lines, ["txid", "lsn", "action"], ["batch_no"], ["batch_no", "committed_at", "table_name", "line"])
 
-    Read ``folder`` itself to see committed files only. A topic's subfolder also shows those of a failed batch.
-    """
-    writer = log_events(lines, system, snapshot_lsn).writeStream.format("parquet").partitionBy("topic")
-    return start(lines.sparkSession, writer.option("path", folder), checkpoint, every)
+
+def _column_lists() -> Column:
+    return parse_json(F.col("line"), "columns array<variant>, identity array<variant>")
+
+
+def _mapped(values: Mapping[str, str], column: str) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(column)]
 
 
-def _log_position(text: Column) -> Column:
-    """A position such as ``16/B374D848`` is the high and the low 32 bits in hexadecimal."""
-    high, low = (F.conv(F.substring_index(text, "/", side), 16, 10).cast("bigint") for side in (1, -1))
-    return F.shiftleft(high, 32) + low
+def _value(entries: Column, name: Column | str, data_type: DataType) -> Column:
+    named = F.filter(entries, lambda entry: F.try_variant_get(entry, "$.name", "string") == name)
+    sent = F.try_variant_get(F.try_element_at(named, F.lit(-1)), "$.value", "variant")
+    return once(sent, lambda value: fitted(value, data_type))
 
 
-def _image(columns: str) -> Column:
-    """A list of column values as a map by name, with timestamps as epoch microseconds."""
+def _image(entries: Column, table: SourceTable) -> Column:
+    """A list of column entries as a row image, with timestamps as epoch microseconds."""
 
-    def entry(column: Column) -> Column:
-        text = column["value"].cast("string")
-        zoned = F.unix_micros(text.try_cast("timestamp"))
-        unzoned = micros_from_time(text.try_cast("timestamp_ntz"))
-        micros = F.when(column["type"].endswith("with time zone"), zoned).otherwise(unzoned)
-        is_timestamp = column["type"].startswith("timestamp") & column["type"].endswith(" time zone")
-        return F.struct(column["name"], F.when(is_timestamp, micros.cast("string")).otherwise(text))
+    def value(column: StructField) -> Column:
+        if not is_time(column):
+            return _value(entries, column.name, column.dataType)
+        text = _value(entries, column.name, StringType())
+        if isinstance(column.dataType, TimestampType):
+            return F.unix_micros(text.try_cast("timestamp"))
+        return micros_from_time(F.regexp_extract(text, _TIME_TEXT, 0).try_cast("timestamp_ntz"))
 
-    return F.map_from_entries(F.transform(columns, entry))
+    return F.when(entries.isNotNull(), F.struct(*(value(column).alias(column.name) for column in table.columns)))

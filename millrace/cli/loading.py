@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+from pyspark.sql.types import StructType
+
 from millrace.capture.snapshot import land_snapshot
-from millrace.capture.wal import capture_log
+from millrace.capture.wal import LogCapture, lines_from_text
 from millrace.cli.options import (
     BATCH_SIZE,
     BROKER,
     DATABASE,
+    DECODING,
     EVERY,
     LAKE,
     RAW,
-    SCHEMAS,
     SOURCE,
     SPEC,
     Context,
     command,
     option,
 )
+from millrace.functions.envelope import LOG_SCHEMA
 from millrace.raw.landing import land_messages
+from millrace.raw.zone import read_events
 from millrace.serve.sales import SERVING_TABLES, publish
-from millrace.shape.current import rebuild
-from millrace.sources.files import read_files
+from millrace.shape.current import replay
+from millrace.sources.files import read_files, stream_files
 from millrace.stage import compaction, maintenance
 from millrace.stage.first_load import first_load
 from millrace.stage.load import load_all, require_raw
@@ -52,28 +56,35 @@ def full_load(context: Context) -> None:
 
 
 @command(
-    option("--log", "folder of finished wal2json files", required=True),
-    option("--output", "folder for the change events and the progress", required=True),
+    option("--log", "folder of finished log files", required=True),
+    option("--log-format", "wal2json text, or Parquet rows of lines", choices=("text", "parquet"), default="text"),
     SOURCE,
+    RAW,
     _SNAPSHOT_LSN,
     EVERY,
 )
 def capture(context: Context) -> None:
-    """Turn the database log after the snapshot into change events."""
-    args, lines = context.args, context.spark.readStream.text(context.args.log)
-    events, progress = f"{args.output}/events", f"{args.output}/progress"
-    wait_for(capture_log(lines, context.system, args.snapshot_lsn, events, progress, args.every))
-
-
-@command(*BROKER, SCHEMAS, SOURCE, RAW)
+    """Land the changes that the database log has after the snapshot in the raw zone."""
+    args, spark, zone = context.args, context.spark, context.zone
+    if args.log_format == "text":
+        lines = lines_from_text(stream_files(spark, args.log, "text", StructType().add("value", "string")))
+    else:
+        lines = stream_files(spark, args.log, "parquet", LOG_SCHEMA)
+    follower = LogCapture(zone, context.system, args.snapshot_lsn, f"{zone.root}/capture")
+    wait_for(follower.start(lines, args.every))
+    for reason, count in sorted(follower.held_back().groupBy("reason").count().collect()):
+        print(f"{count} lines are held back as {reason}")
+
+
+@command(*BROKER, *DECODING, SOURCE, RAW)
 def land(context: Context) -> None:
-    """Land new broker messages in the raw zone as Avro."""
+    """Land new broker messages in the raw zone as Avro, and quarantine the invalid ones."""
     images, zone = context.system.images, context.zone
     messages = context.message_stream(list(images))
-    wait_for(*land_stream(messages, images, zone, f"{zone.root}/progress", context.args.every, context.decoder))
+    wait_for(land_stream(messages, images, zone, f"{zone.root}/progress", context.args.every, context.decoder))
 
 
-@command(option("--messages", "Parquet file or folder of messages", required=True), SCHEMAS, SOURCE, RAW)
+@command(option("--messages", "Parquet file or folder of messages", required=True), *DECODING, SOURCE, RAW)
 def land_archive(context: Context) -> None:
     """Land archived messages in one batch, in offset order, and quarantine the invalid ones."""
     messages = read_files(context.spark, context.args.messages, "parquet", context.message_schema)
@@ -145,7 +156,8 @@ def compact(context: Context) -> None:
 def erase(context: Context) -> None:
     """Remove every staged version of the rows that the source has deleted."""
     for spec in context.specs:
-        keys = maintenance.deleted_keys(require_raw(context.spark, spec))
+        events = read_events(context.spark, spec.source_path, spec.format, require_raw(context.spark, spec).schema)
+        keys = maintenance.deleted_keys(events)
         print(f"{spec.name}: erased {maintenance.erase(context.lake.stage(spec.name), keys)} rows")
 
 
@@ -153,7 +165,7 @@ def erase(context: Context) -> None:
 def shape(context: Context) -> None:
     """Rebuild the current state of every source table from the raw zone."""
     for name, events in context.raw_events().items():
-        context.lake.table("shape", name).replace(rebuild(events, context.system.table(name)))
+        context.lake.table("shape", name).replace(replay(events, context.system.table(name)))
 
 
 @command(SOURCE, RAW, *LAKE)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 import millrace
 from millrace.audit.reconcile import VerificationError
 from millrace.cli import loading, reporting
-from millrace.cli.options import Command, Context
+from millrace.cli.options import Command, Context, pair
 from millrace.session import build_session
 
 CHECK_FAILED, BAD_INPUT = 1, 2
@@ -21,7 +21,7 @@ CHECK_FAILED, BAD_INPUT = 1, 2
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each command of the ``loading`` and ``reporting`` modules."""
     parser = argparse.ArgumentParser(prog="millrace", description=millrace.__doc__)
-    parser.add_argument("--conf", help="Spark setting", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--conf", help="Spark setting", type=pair, action="append", default=[], metavar="KEY=VALUE")
     subparsers = parser.add_subparsers(dest="name", required=True, metavar="command")
     for name, command in (*vars(loading).items(), *vars(reporting).items()):
         if isinstance(command, Command):
@@ -44,10 +44,3 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"millrace {args.name}: {error}", file=sys.stderr)
         return CHECK_FAILED if isinstance(error, VerificationError) else BAD_INPUT
     return 0
-
-
-def _setting(text: str) -> tuple[str, str]:
-    key, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
-    return key, value

@@ -38,10 +38,21 @@ def option(name: str, description: str, **settings: Any) -> Option:
     return name, {"help": description, **settings}
 
 
+def pair(text: str) -> tuple[str, str]:
+    """An argument of the form ``KEY=VALUE``."""
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 SOURCE = option("--source", "YAML file that declares the source database (default: the storefront)")
 RAW = option("--raw", "root folder of the raw zone", required=True)
 EVERY = option("--every", "run on, with a batch at this interval or each %(const)s", nargs="?", const=ROTATE_EVERY)
-SCHEMAS = option("--schemas", "folder of <id>.avsc files; messages are then registry-framed Avro instead of JSON")
+DECODING = (
+    option("--schemas", "folder of <id>.avsc files; messages are then registry-framed Avro, which needs spark-avro"),
+    option("--spelling", "how JSON messages spell a field, such as txid=txId", type=pair, action="append", default=[]),
+)
 BATCH_SIZE = option("--batch-size", "most files, or Kafka messages, in one batch", type=int)
 SPEC = (
     option("--spec", "YAML stage spec", required=True),
@@ -117,7 +128,7 @@ class Context:
         """The decoder of framed Avro messages if schemas are given, and otherwise that of JSON ones."""
         if self.args.schemas:
             return partial(decode_registry_messages, schemas=read_schemas(self.spark, self.args.schemas))
-        return decode_messages
+        return partial(decode_messages, spellings=dict(self.args.spelling))
 
     @property
     def message_schema(self) -> StructType:

@@ -18,6 +18,7 @@ from millrace.raw.peek import peek
 from millrace.sources.listing import list_folder
 from millrace.stage import browse
 from millrace.stage.load import read_raw
+from millrace.storefront import STOREFRONT, stage_specs
 
 _JOB_PACKAGES = ("capture", "raw", "stage", "inference", "audit", "monitor", "shop", "shape", "serve", "streaming")
 _ROWS = option("--rows", "how many rows to print", type=int, default=50)
@@ -47,6 +48,12 @@ def infer_spec(context: Context) -> None:
     print(f"Wrote the spec of {len(specs)} tables to {context.args.output}")
 
 
+@command(RAW, option("--output", "the new YAML file", required=True))
+def shop_spec(context: Context) -> None:
+    """Write the shop's ready stage spec for a raw zone, which need not exist yet."""
+    write_spec(context.spark, context.args.output, STOREFRONT.database, stage_specs(context.zone))
+
+
 @command(*DATABASE, RAW)
 def verify_raw(context: Context) -> None:
     """Compare the source's row counts with the raw zone, and fail on a mismatch."""

@@ -23,6 +23,8 @@ from pyspark.sql.types import (
 
 CREATE, UPDATE, DELETE, SNAPSHOT_READ = "c", "u", "d", "r"
 ALL_OPS = (CREATE, UPDATE, DELETE, SNAPSHOT_READ)
+# Empties a table. Only the database log gives it, and it has no row images.
+TRUNCATE = "t"
 # Operations that carry a new row image.
 IMAGE_OPS = (CREATE, UPDATE, SNAPSHOT_READ)
 # Operations that stem from a source transaction and not from a snapshot.
@@ -46,6 +48,15 @@ MESSAGE_SCHEMA = (
 # The same with the key and value as bytes, for registry-framed Avro.
 BINARY_MESSAGE_SCHEMA = MESSAGE_SCHEMA[:-2].add("msg_key", BinaryType()).add("msg_value", BinaryType())
 
+# A line of the database's log with its position, its transaction and that transaction's commit time.
+LOG_SCHEMA = (
+    StructType()
+    .add("lsn", LongType())
+    .add("txid", LongType())
+    .add("committed_at", TimestampNTZType())
+    .add("line", StringType())
+)
+
 SOURCE_SCHEMA = (
     StructType()
     .add("version", StringType())

@@ -18,3 +18,24 @@ def lookup(rows: DataFrame, details: DataFrame, key: str | Sequence[str], how: s
     """
     names = [key] if isinstance(key, str) else list(key)
     return rows.join(details.withColumns({name: F.greatest(name, name) for name in names}), names, how)
+
+
+def with_keys_of(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large ``history`` whose ``key`` occurs in ``batch``; nulls are equal.
+
+    The batch's range of the first key column is pushed into the scan. The batch should be cached or stored, so that
+    Spark knows its size and broadcasts it if that allows; the history is then not shuffled.
+    """
+    lead = F.col(key[0])
+    low, high = batch.agg(F.min(lead), F.max(lead)).first()
+    return _join_on_key(history.where(lead.between(low, high) | lead.isNull()), batch, key, "left_semi")
+
+
+def without_keys_of(batch: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is not in ``history``, at the cost of :func:`with_keys_of`."""
+    return _join_on_key(batch, with_keys_of(history, batch, key), key, "left_anti")
+
+
+def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
-from functools import partial
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.capture.decode import (
-    Decoder,
-    decode_messages,
-    drop_tombstones,
-    invalid_messages,
-    parsed_value,
-    valid_events,
+from millrace.capture.decode import Decoder, decode_messages, drop_tombstones, parsed_value
+from millrace.functions.envelope import (
+    MESSAGE_ID,
+    POSITION,
+    POSITION_SCHEMA,
+    envelope_schema,
+    event_schema,
+    offset_range,
 )
-from millrace.functions.envelope import MESSAGE_ID, POSITION, POSITION_SCHEMA, envelope_schema, offset_range
+from millrace.functions.epoch import floor_div
 from millrace.functions.json_text import member_names
-from millrace.operators.changes import distinct_messages
-from millrace.operators.frames import evaluate_once
+from millrace.operators.frames import evaluate_once, union_all
 from millrace.operators.sequences import Sequencer
-from millrace.raw.zone import PARTITION_FOLDER, RECORDS_PER_FILE, RawZone
+from millrace.raw.zone import FIRST_OFFSET, RECORDS_PER_FILE, RawZone, block_tag
 from millrace.session import cached, concurrently, materialize, scratch_folder
 from millrace.sources.files import append_files, read_files
 from millrace.sources.filesystem import FileSystem
 
+_BLOCK = ("log_partition", "block")
+
 
 def land_messages(
     messages: DataFrame,
@@ -38,28 +39,48 @@ def land_messages(
 ) -> None:
     """Land the topics of ``images`` as typed events, and put their invalid messages in quarantine.
 
-    A message lands once, also if an earlier run has seen it, so a failed run can be repeated.
-    Each task writes one range of offsets, so a busy partition is shared among many tasks.
+    The messages are shuffled once, into blocks of ``records_per_file`` offsets, and each block gives one file. A
+    message lands once, also if an earlier run has seen it, so a failed run can be repeated. To know that, only the
+    earlier files of the same blocks are read.
     """
 
-    def land(topic: str) -> None:
-        zone.require_batch_topic(topic)
-        fresh = drop_tombstones(messages.where(F.col("topic") == topic)).select(*POSITION, "msg_value").distinct()
-        if zone.has_files(topic):
-            fresh = fresh.join(zone.read(topic, images[topic]).select(*POSITION).distinct(), list(POSITION), "anti")
-        events = valid_events(fresh.repartitionByRange(*POSITION), images[topic], decode)
-        _write_in_offset_order(events, zone, topic, records_per_file)
+    def land(topic: str) -> DataFrame:
+        own = drop_tombstones(messages.where(F.col("topic") == topic))
+        blocks = _in_blocks(own, records_per_file)
+        if zone.published(topic, block_tag("*")) or zone.has_files(topic):
+            touched = blocks.select(*_BLOCK).collect()
+            landed = zone.positions(topic, touched, records_per_file).groupBy("log_partition", _block(records_per_file))
+            blocks = blocks.join(landed.agg(F.collect_set("log_offset").alias("landed")), list(_BLOCK), "left")
+            fresh = F.filter("rows", lambda row: ~F.array_contains(F.coalesce("landed", F.array()), row.log_offset))
+            blocks = blocks.withColumn("rows", fresh)
+        decoded, is_valid = decode(blocks.select(*_BLOCK, F.inline("rows")), images[topic]), F.col("is_valid")
+        first_offset = F.min(F.when(is_valid, F.col("log_offset"))).over(Window.partitionBy(*_BLOCK))
+        decoded = decoded.withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
+        decoded = caches.enter_context(cached(decoded.withColumn(FIRST_OFFSET, first_offset)))
+        events = decoded.where(is_valid).select(*event_schema(images[topic]).names, FIRST_OFFSET)
+        zone.publish(topic, events, block_tag(records_per_file))
+        return decoded.where(~is_valid).select(*messages.columns)
+
+    with ExitStack() as caches:
+        if invalid := concurrently(zone.spark, land, images):
+            _quarantine(union_all(invalid), zone)
+
+
+def _block(size: int) -> Column:
+    return floor_div(F.col("log_offset"), size).alias("block")
+
 
-    quarantine = partial(_quarantine, invalid_messages(messages.where(F.col("topic").isin(*images)), decode), zone)
-    concurrently(zone.spark, operator.call, [*(partial(land, topic) for topic in images), quarantine])
+def _in_blocks(messages: DataFrame, size: int) -> DataFrame:
+    """The distinct messages of each block as its ``rows``: at most ``size``, and copies go before the shuffle."""
+    row = F.struct(*(name for name in messages.columns if name != "log_partition"))
+    return messages.groupBy("log_partition", _block(size)).agg(F.collect_set(row).alias("rows"))
 
 
-def _quarantine(messages: DataFrame, zone: RawZone) -> None:
-    invalid = distinct_messages(messages)
+def _quarantine(invalid: DataFrame, zone: RawZone) -> None:
     if FileSystem(zone.spark).exists(zone.quarantine_path):
         known = zone.spark.read.schema(invalid.schema).parquet(zone.quarantine_path)
         invalid = invalid.join(known, list(MESSAGE_ID), "anti")
-    append_files(invalid, zone.quarantine_path, "parquet")
+    append_files(invalid.hint("rebalance"), zone.quarantine_path, "parquet")
 
 
 def roll_files(events: DataFrame, zone: RawZone, topic: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -68,9 +89,12 @@ def roll_files(events: DataFrame, zone: RawZone, topic: str, records_per_file: i
     The offsets alone are numbered first, to cut each partition into segments of whole files. The events
     are then shuffled once, and each task writes whole segments.
     """
-    zone.require_batch_topic(topic)
     sequencer = Sequencer.fit(events, ["log_partition"], ["log_offset"]).aligned(events, records_per_file)
-    _write_in_offset_order(sequencer.scan(events).select(*events.columns), zone, topic, records_per_file)
+    segment = Window.partitionBy("log_partition", sequencer.segment_column).orderBy("log_offset")
+    opening = F.when((F.row_number().over(segment) - 1) % records_per_file == 0, F.col("log_offset"))
+    filed = sequencer.scan(events).withColumn(FIRST_OFFSET, opening)
+    filed = filed.select(*events.columns, F.max(FIRST_OFFSET).over(segment).alias(FIRST_OFFSET))
+    zone.publish(topic, filed, block_tag("none"))
 
 
 def file_report(zone: RawZone, topic: str) -> DataFrame:
@@ -91,22 +115,19 @@ def land_as_sent(
     """Land the messages that carry a new row, so that each file has only the fields its messages sent.
 
     This keeps a field that a migration dropped apart from one that is null. ``image`` types all known
-    fields, and there is one write for each combination of them that occurs.
+    fields. The messages are first sorted out by their combination of fields, so each is read by one write only.
     """
-    texts = drop_tombstones(messages).select(*POSITION, "msg_value").distinct()
+    blocks = _in_blocks(drop_tombstones(messages).select(*POSITION, "msg_value"), records_per_file)
     sent = F.array_intersect(F.lit(image.names), member_names(F.col("msg_value"), "after"))
-    parsed = evaluate_once(texts, event=parsed_value(envelope_schema(image)), sent=sent)
-    events = parsed.where(F.col("event").isNotNull() & F.col("sent").isNotNull()).select(*POSITION, "event.*", "sent")
-    zone.require_batch_topic(topic)
-    with cached(events.repartitionByRange(*POSITION)) as ranged:
-        for (fields,) in ranged.select("sent").distinct().collect():
-            shaped = ranged.where(F.col("sent") == F.lit(fields).cast("array<string>")).drop("sent")
-            if fields:
-                shaped = shaped.withColumn("after", F.struct(*(F.col("after")[name].alias(name) for name in fields)))
-            _write_in_offset_order(shaped if fields else shaped.drop("after"), zone, topic, records_per_file)
-
-
-def _write_in_offset_order(events: DataFrame, zone: RawZone, topic: str, records_per_file: int) -> None:
-    folder, filed = zone.topic_path(topic), events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
-    ordered = filed.sortWithinPartitions(PARTITION_FOLDER, "log_offset")
-    append_files(ordered, folder, zone.file_format, PARTITION_FOLDER, maxRecordsPerFile=records_per_file)
+    texts = blocks.select(*_BLOCK, F.inline("rows"))
+    parsed = evaluate_once(texts, event=parsed_value(envelope_schema(image)), sent=sent).dropna(subset=["event", "sent"])
+    flags = F.concat(*(F.when(F.array_contains("sent", name), "y").otherwise("n") for name in image.names))
+    events, files = parsed.select(*POSITION, "event.*", flags.alias("sent")), FileSystem(zone.spark)
+    first_offset = F.min("log_offset").over(Window.partitionBy("log_partition", _block(records_per_file)))
+    with files.working_folder(scratch_folder(zone.spark, "as-sent")) as folder:
+        events.write.parquet(folder, "append", "sent")
+        for part in files.glob(folder, "sent=*"):
+            shaped = zone.spark.read.schema(events.drop("sent").schema).parquet(f"{folder}/{part}")
+            fields = [f"after.{name}" for name, flag in zip(image.names, part.removeprefix("sent=")) if flag == "y"]
+            shaped = shaped.withColumn("after", F.struct(*fields)) if fields else shaped.drop("after")
+            zone.publish(topic, shaped.withColumn(FIRST_OFFSET, first_offset), block_tag(records_per_file))

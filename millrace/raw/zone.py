@@ -1,24 +1,32 @@
-"""The layout of the raw zone: ``kafka/<topic>/partition=<p>/`` and a quarantine beside it."""
+"""The layout of the raw zone: ``kafka/<topic>/partition=<p>/<topic>+<p>+<first offset>`` and a quarantine beside it.
+
+Snapshots, archives and streams all add their files the same way, so they can share a topic's folder.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.envelope import event_schema
+from millrace.functions.envelope import POSITION, POSITION_SCHEMA, event_schema
+from millrace.functions.epoch import floor_div
 from millrace.operators.frames import no_rows
-from millrace.sources.files import read_files
+from millrace.sources.batch_log import BatchLog
+from millrace.sources.files import read_files, spark_format
 from millrace.sources.filesystem import FileSystem
 
 TOPICS_FOLDER = "kafka"
 PARTITION_FOLDER = "partition"
+FIRST_OFFSET = "first_offset"
 RECORDS_PER_FILE = 1000
 
-# Spark keeps the list of a streaming sink's committed files here, and readers see only those.
-_STREAM_LOG = "_spark_metadata"
+# A sink connector pads offsets to fewer digits, which tells its files, whose records hold no positions, from these.
+_OFFSET_DIGITS = 18
+_CONNECTOR_FILES = f"{PARTITION_FOLDER}=*/*+{{{','.join('[0-9]' * n for n in range(1, _OFFSET_DIGITS))}}}.*"
 
 
 @dataclass(frozen=True)
@@ -53,39 +61,86 @@ class RawZone:
     def read(self, topic: str, image: StructType) -> DataFrame:
         """The events of exactly this topic; none if it was never landed.
 
-        Fields are matched to ``image`` by name, and are null where a file lacks them. Files of a broker's
-        own sink connector can be read too; their records get positions from the file names.
+        Fields are matched to ``image`` by name, and are null where a file lacks them.
         """
-        schema = event_schema(image)
         if not self.has_files(topic):
-            return no_rows(self.spark, schema)
-        events = read_files(self.spark, self.topic_path(topic), self.file_format, schema)
-        if FileSystem(self.spark).has_match(self.topic_path(topic), f"{PARTITION_FOLDER}=*/*+*"):
-            events = _with_positions_from_names(events)
-        return events.select(*schema.names)
+            return no_rows(self.spark, event_schema(image))
+        return read_events(self.spark, self.topic_path(topic), self.file_format, event_schema(image))
+
+    def publish(self, topic: str, events: DataFrame, tag: str) -> None:
+        """Add ``events`` as one batch, with one file for each partition and ``first_offset``.
+
+        That extra column must be the lowest offset of its file, and the rows of a file must lie in one task.
+        """
+        log, filed = self._log(topic), events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
+        ordered = filed.sortWithinPartitions(PARTITION_FOLDER, FIRST_OFFSET, "log_offset")
+        with log.staging() as staging:
+            writer = ordered.write.partitionBy(PARTITION_FOLDER, FIRST_OFFSET).option("maxRecordsPerFile", 0)
+            writer.save(f"{log.folder}/{staging}", spark_format(self.file_format), "append")
+            moves = {}
+            for path in FileSystem(self.spark).glob(log.folder, f"{staging}/*=*/*=*/[^_.]*"):
+                partition, first = (int(part.partition("=")[2]) for part in path.split("/")[1:3])
+                name = f"{topic}+{partition}+{first:0{_OFFSET_DIGITS}d}.{self.file_format}"
+                moves[path] = f"{PARTITION_FOLDER}={partition}/{name}"
+            log.commit(staging, moves, [tag])
+
+    def published(self, topic: str, pattern: str) -> list[str]:
+        """For writers: the tags that match the glob ``pattern``, once a stopped writer's batch has been finished."""
+        log = self._log(topic)
+        return log.tags(pattern) if log.recover() else []
+
+    def next_offset(self, topic: str, partition: int) -> int:
+        """The offset after the newest batch of a partition whose events the writer numbers itself."""
+        for paths in self._log(topic).newest_first():
+            if last := max((path for path in paths if path.startswith(f"{PARTITION_FOLDER}={partition}/")), default=None):
+                positions = read_files(self.spark, f"{self.topic_path(topic)}/{last}", self.file_format, POSITION_SCHEMA)
+                return positions.agg(F.max("log_offset")).first()[0] + 1
+        return 0
+
+    def positions(self, topic: str, blocks: Collection[tuple[int, int]], block_size: int) -> DataFrame:
+        """At least those landed positions whose partition and ``offset // block_size`` are among ``blocks``.
+
+        If every file of the topic was cut at such blocks, only the files of these blocks are opened.
+        """
+        folder, cuts = self.topic_path(topic), self.published(topic, block_tag("*"))
+        if cuts != [block_tag(block_size)] or FileSystem(self.spark).has_match(folder, _CONNECTOR_FILES):
+            return read_events(self.spark, folder, self.file_format, POSITION_SCHEMA)
+        partition, first = _position_in_name("_metadata.file_name")
+        block = F.concat(partition.cast("string"), F.lit("+"), floor_div(first, block_size).cast("string"))
+        wanted = F.coalesce(block.isin([f"{partition}+{number}" for partition, number in blocks]), F.lit(True))
+        return read_files(self.spark, folder, self.file_format, POSITION_SCHEMA).where(wanted).select(*POSITION)
+
+    def _log(self, topic: str) -> BatchLog:
+        return BatchLog(self.spark, self.topic_path(topic))
+
+
+def block_tag(block_size: int | str) -> str:
+    """The tag of a batch of broker messages whose files never cross a multiple of ``block_size`` offsets."""
+    return f"blocks-{block_size}"
+
+
+def read_events(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    """The events in a topic's folder, with their positions and the columns of ``schema``.
 
-    def require_batch_topic(self, topic: str) -> None:
-        """Refuse a batch write into a stream's folder, where readers would not see it."""
-        if self._is_streamed(topic):
-            raise ValueError(f"{self.topic_path(topic)} is written by a stream and cannot take batch writes")
+    The records of a broker's own sink connector hold no positions, and get them from the file names.
+    """
+    schema = StructType([*POSITION_SCHEMA, *(field for field in schema if field.name not in POSITION)])
+    events = read_files(spark, folder, file_format, schema)
+    if FileSystem(spark).has_match(folder, _CONNECTOR_FILES):
+        events = _with_positions_from_names(events)
+    return events.select(*schema.names)
 
-    def require_stream_topic(self, topic: str) -> None:
-        """Refuse to stream into a folder of batch files, which readers would then no longer see."""
-        if not self._is_streamed(topic) and self.has_files(topic):
-            raise ValueError(f"{self.topic_path(topic)} holds batch files, which a stream would hide")
 
-    def _is_streamed(self, topic: str) -> bool:
-        return FileSystem(self.spark).exists(f"{self.topic_path(topic)}/{_STREAM_LOG}")
+def _position_in_name(file_name: str) -> tuple[Column, Column]:
+    partition, first = (F.regexp_extract(file_name, r"\+(\d+)\+(\d+)\.\w+$", part) for part in (1, 2))
+    return partition.try_cast("int"), first.try_cast("bigint")
 
 
 def _with_positions_from_names(events: DataFrame) -> DataFrame:
     """Count the records of ``<topic>+<partition>+<first offset>`` files on from that offset, in stored order."""
     stored = events.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("read_order"))
-    partition, first = (F.regexp_extract("file_name", r"\+(\d+)\+(\d+)\.\w+$", part) for part in (1, 2))
+    partition, first = _position_in_name("file_name")
     place = F.row_number().over(Window.partitionBy("file_name").orderBy("read_order")) - 1
     return stored.withColumns(
-        {
-            "log_partition": F.coalesce("log_partition", partition.try_cast("int")),
-            "log_offset": F.coalesce("log_offset", first.try_cast("bigint") + place),
-        }
+        {"log_partition": F.coalesce("log_partition", partition), "log_offset": F.coalesce("log_offset", first + place)}
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -36,16 +37,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all executors share this machine's disk."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that all executors can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not runs_on_one_machine(spark):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="millrace-")
     return f"{root.rstrip('/')}/millrace/{label}-{uuid.uuid4().hex[:12]}"
@@ -106,6 +102,14 @@ def required_setting(spark: SparkSession, key: str, value: str) -> Iterator[None
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job(item)`` for all items side by side, so small tables fill the gaps of large ones."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with in_background(spark, job, items) as futures:
         return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Start ``job(item)`` for all items, for a block that takes the results, or the errors, one by one."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

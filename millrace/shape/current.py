@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.capture.envelopes import source_value
-from millrace.functions.envelope import DELETE, LOG_ORDER, POSITION_SCHEMA, SNAPSHOT_READ
+from millrace.functions.envelope import DELETE, LOG_ORDER, POSITION, POSITION_SCHEMA, SNAPSHOT_READ, TRUNCATE, row_id
 from millrace.operators.changes import current_rows, last_changes, row_changes, value_fields, without_deleted
 from millrace.operators.latest import last_per_key
 from millrace.plans.schema import SourceTable
-from millrace.sources.versions import VersionedState
+from millrace.sources.versions import FOLDERS_PER_MERGE, VersionedState
 
 LIVE = "live"
 
@@ -27,6 +27,19 @@ def rebuild(events: DataFrame, table: SourceTable) -> DataFrame:
     return in_source_types(current_rows(events, lineage=["lsn"], key=table.key), table)
 
 
+def replay(events: DataFrame, table: SourceTable) -> DataFrame:
+    """Like :func:`rebuild`, for a topic that also holds events of the database's log.
+
+    Events of one position apply in their order within the transaction, and a truncate removes all rows before it.
+    """
+    place = F.struct("source.lsn", "transaction.total_order", *POSITION).alias("place")
+    fields = value_fields(events, table.key)
+    changes = events.select(row_id(table.key).alias(table.key), place, "source.lsn", "op", *(f"after.{n}" for n in fields))
+    emptied = changes.where(F.col("op") == TRUNCATE).agg(F.max("place")).scalar()
+    standing = changes.where(F.col(table.key).isNotNull() & F.coalesce(F.col("place") > emptied, F.lit(True)))
+    return in_source_types(without_deleted(last_per_key(standing, [table.key], ["place"], ["op", "lsn", *fields])), table)
+
+
 def fates_after_resnapshot(events: DataFrame, key: str = "id") -> DataFrame:
     """Each row's ``fate``, last ``lsn`` and, if it is live, its fields.
 
@@ -47,25 +60,29 @@ class Replica:
 
     Each row keeps the log position of its last change, and deleted rows stay as markers. So batches may
     come in any order and more than once: an older event never overwrites a row or revives it. A merge
-    rewrites only the buckets that its batch touches, and one that fails leaves the replica as it was.
-    ``layout`` holds the settings of :class:`millrace.sources.versions.VersionedState`.
+    writes one row for each key of its batch, and one that fails leaves the replica as it was.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, image: StructType, key: str = "id", **layout: int) -> None:
-        self.state = VersionedState(spark, folder, key, **layout)
-        self._key = key
-        self._fields = [name for name in image.names if name != key]
-        self._schema = StructType([*image, *POSITION_SCHEMA]).add("lsn", "long").add("op", "string")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        image: StructType,
+        key: str = "id",
+        folders_per_merge: int = FOLDERS_PER_MERGE,
+    ) -> None:
+        self._key, self._fields = key, [name for name in image.names if name != key]
+        schema = StructType([*image, *POSITION_SCHEMA]).add("lsn", "long").add("op", "string")
+        self.state = VersionedState(spark, folder, schema, key, self._newest, folders_per_merge=folders_per_merge)
 
     def merge(self, events: DataFrame, version: int | None = None) -> None:
         """Apply a batch. A stream passes its batch number as ``version``; otherwise the next one is taken."""
         version = self.state.next_version() if version is None else version
-        changes = row_changes(events, self._fields, self._key).to(self._schema)
-        if buckets := self.state.buckets_of(changes):
-            candidates = self.state.read(self._schema, version, buckets).unionByName(changes)
-            merged = last_per_key(candidates, [self._key], LOG_ORDER, [*self._fields, *LOG_ORDER, "op"])
-            self.state.write(merged, version)
+        self.state.append(row_changes(events, self._fields, self._key), version)
 
     def read(self) -> DataFrame:
         """The live rows with the log position of their last change."""
-        return without_deleted(self.state.read(self._schema))
+        return without_deleted(self.state.read())
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, [self._key], LOG_ORDER, [*self._fields, *LOG_ORDER, "op"])

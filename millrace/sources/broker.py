@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.epoch import time_from_micros
 
+MESSAGES_PER_BATCH = 5_000_000
+
 
 def stream_topics(
     spark: SparkSession,
@@ -20,8 +22,7 @@ def stream_topics(
 ) -> DataFrame:
     """Follow ``topics`` from their earliest offsets. Needs Spark's Kafka connector on the class path."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    if messages_per_batch:
-        settings["maxOffsetsPerTrigger"] = str(messages_per_batch)
+    settings["maxOffsetsPerTrigger"] = str(messages_per_batch or MESSAGES_PER_BATCH)
     records = spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load()
     return as_messages(records, value_type)
 

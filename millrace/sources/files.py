@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.frames import union_all
-from millrace.session import runs_on_one_machine
+from millrace.sources.batch_log import BatchLog
+from millrace.sources.byte_ranges import avro_header_digests
 
 # Spark ships this class itself, whereas the short name "avro" needs an extra package.
 _AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 _AVRO_FILES = "*.avro"
-_AVRO_SYNC_BYTES = 16
-_ANY_SCHEMA = StructType().add("value", "string")
+
+BYTES_PER_BATCH = 1 << 30
+# A task of a rebalanced write takes this much at most, as files are a few times smaller than their shuffled rows.
+# The low minimum keeps every core busy on a small load.
+WRITE_SIZING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+}
 
 
 def spark_format(file_format: str) -> str:
@@ -31,33 +38,24 @@ def _read_options(file_format: str) -> dict[str, str]:
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType | None = None) -> DataFrame:
-    """All files below ``path``. Without a ``schema``, that of one file stands for all."""
-    return spark.read.load(path, spark_format(file_format), schema, **_read_options(file_format))
+    """All files below ``path`` but those of an unfinished batch. Without a ``schema``, one file's stands for all."""
+    log = BatchLog(spark, path)
+    done = log.done()
+    rows = spark.read.load(path, spark_format(file_format), schema, **_read_options(file_format))
+    unfinished = log.names_from(done)
+    return rows.where(~F.col("_metadata.file_name").isin(unfinished)) if unfinished else rows
 
 
 def stream_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files below ``path`` as a stream that delivers each file once."""
+    """The files below ``path`` as a stream that delivers each once, by default ``BYTES_PER_BATCH`` at a time."""
     # Spark would otherwise skip a file whose modification time is a week behind the newest one's.
     options = {"maxFileAge": "36500d", **_read_options(file_format)}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
+    options |= {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     return spark.readStream.load(path, spark_format(file_format), schema, **options)
 
 
-def write_sizing(spark: SparkSession) -> dict[str, str]:
-    """Settings for how much of a rebalanced write one task takes.
-
-    On a cluster the aim is large files, which are a few times smaller than their shuffled rows. On one
-    machine, and for any small load, it is to keep every core busy.
-    """
-    return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB" if runs_on_one_machine(spark) else "256MB",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
-    }
-
-
 def own_attempt() -> dict[str, str]:
     """A setting that gives one write a folder of its own for its finished tasks.
 
@@ -72,32 +70,34 @@ def append_files(rows: DataFrame, folder: str, file_format: str, partition_by: s
 
 
 def file_schema(spark: SparkSession, path: str, file_format: str, merge: bool = False) -> StructType:
-    """The schema of the files below ``path``, which is empty if there are none.
+    """The schema of the files below ``path``, which is empty if none of them holds anything.
 
-    With ``merge`` it has the fields of all files, matched by name at every depth, at the cost of opening
-    each file. Reading with that schema gives null for the fields that a file lacks.
+    With ``merge`` it has the fields of all files, matched by name at every depth, at the cost of reading
+    each file's header. Reading with that schema gives null for the fields that a file lacks.
     """
     if merge and spark_format(file_format) == _AVRO_SOURCE:
         examples = [read_files(spark, example, file_format) for example in _one_avro_file_per_schema(spark, path)]
         return union_all(examples, fill_missing=True).schema if examples else StructType()
+    # Empty files are passed over here. A damaged file still fails the job when its rows are read.
+    options = {"mergeSchema": merge, "ignoreCorruptFiles": True, **_read_options(file_format)}
     try:
-        return spark.read.load(path, spark_format(file_format), mergeSchema=merge, **_read_options(file_format)).schema
+        return spark.read.load(path, spark_format(file_format), **options).schema
     except (AnalysisException, Py4JJavaError):
-        if read_files(spark, path, file_format, _ANY_SCHEMA).inputFiles():
+        if first_file(spark, path, file_format):
             raise
         return StructType()
 
 
 def first_file(spark: SparkSession, path: str, file_format: str) -> str | None:
-    """The data file below ``path`` whose name sorts first. No file is opened."""
+    """The non-empty data file below ``path`` whose name sorts first. No file is opened."""
+    return _data_files(spark, path, file_format).agg(F.min("path")).first()[0]
+
+
+def _data_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, **_read_options(file_format))
-    return files.agg(F.min("path")).first()[0]
+    return files.where(F.col("length") > 0).select("path")
 
 
 def _one_avro_file_per_schema(spark: SparkSession, path: str) -> list[str]:
-    """Group the files by their header, which ends at the sync marker that also ends the file."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=_AVRO_FILES, recursiveFileLookup=True)
-    sync_marker = F.substring("content", -_AVRO_SYNC_BYTES, _AVRO_SYNC_BYTES).cast("string")
-    header = F.call_function("substring_index", F.col("content").cast("string"), sync_marker, F.lit(1))
-    examples = files.groupBy(F.sha1(header)).agg(F.min("path").alias("path"))
-    return sorted(example.path for example in examples.collect())
+    headers = _data_files(spark, path, "avro").withColumn("header", F.arrow_udf(avro_header_digests, "string")("path"))
+    return sorted(example for _, example in headers.groupBy("header").agg(F.min("path")).collect())

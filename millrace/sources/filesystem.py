@@ -5,6 +5,7 @@ These serve specs, markers and short folder lists. Data goes through Spark's rea
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -30,9 +31,9 @@ class FileSystem:
         store, resolved = self._resolve(path)
         return store.makeQualified(resolved).toString()
 
-    def is_local(self, path: str) -> bool:
-        """Whether ``path`` is on a disk of this machine."""
-        return self.qualified(path).startswith("file:")
+    def path_id(self, path: str) -> str:
+        """A short name that stands for ``path``, however that is spelled."""
+        return hashlib.sha256(self.qualified(path).encode()).hexdigest()[:12]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""

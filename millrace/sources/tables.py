@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import dropwhile, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from millrace.session import default_settings, materialize, required_setting
-from millrace.sources.files import own_attempt, write_sizing
+from millrace.session import default_settings, required_setting
+from millrace.sources.files import WRITE_SIZING, own_attempt
 from millrace.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 CODEC_PROPERTY = "write.parquet.compression-codec"
 DISTRIBUTION_PROPERTY = "write.distribution-mode"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_LIST_WITHOUT_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 # Partitions are named by text, as Python's dates cannot hold all the placeholder years that Spark's can.
 PartitionValue = str | None
@@ -44,6 +47,8 @@ class Table:
         self.name = name
         self.location = location
         self.table_format = table_format
+        # Spares the first write after a creation the questions to the catalog.
+        self._just_declared: tuple[list[str], Layout] | None = None
 
     @property
     def is_plain_files(self) -> bool:
@@ -56,12 +61,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A filter on a partition column prunes the files."""
-        rows = self.spark.table(self.name)
-        if self.is_plain_files and FileSystem(self.spark).is_local(self.location):
-            # On a local disk, listing the partitions now is cheaper than the job that Spark would start for it.
-            with default_settings(self.spark, _LIST_WITHOUT_JOB):
-                rows.inputFiles()
-        return rows
+        return self.spark.table(self.name)
 
     @property
     def schema(self) -> StructType:
@@ -92,18 +92,25 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content, creating the table if needed, and read them back.
 
-        Spark empties a table of plain files before it overwrites it. So the rows are first computed into
-        a folder beside it, and a job that fails on the way leaves the old content in place.
+        Spark would empty a table of plain files before overwriting it. So the rows are written once, to a new
+        folder beside it, and the name then passes to that folder. A failed job leaves the old content in place,
+        and after a success the old folder is left for the owner to expire.
         """
-        files, is_known = FileSystem(self.spark), self.exists()
-        is_new = not is_known and not files.exists(self.location)
-        if not is_known:
-            self.create(rows.schema, partitions)
-        if is_new:
+        files = FileSystem(self.spark)
+        new_folder = files.qualified(f"{self.location}.{uuid.uuid4().hex[:12]}")
+        if not self.exists():
+            home = new_folder if files.exists(self.location) else files.qualified(self.location)
+            self._declare(rows.schema, Layout(tuple(partitions), {}, home))
             self.append(rows)
         elif self.is_plain_files:
-            with files.working_folder(f"{self.location}.replacing") as folder:
-                self._overwrite(materialize(rows, f"{folder}/rows"), "static")
+            layout = self.layout()
+            successor = self._successor(rows.schema, replace(layout, location=new_folder))
+            try:
+                successor.append(rows)
+                self._hand_over(successor)
+            finally:
+                self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
+            log.info("%s no longer uses %s", self.name, layout.location)
         else:
             self._overwrite(rows, "static")
         return self.read().select(*map(quoted, rows.columns))
@@ -140,11 +147,8 @@ class Table:
             return
         # The session catalog cannot change a type, so the table is declared anew over the same files.
         layout = self.layout()
-        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise ValueError(f"{self.name} is a managed table, which cannot be declared anew without losing its data")
         fields = [StructField(field.name, types.get(field.name, field.dataType)) for field in self.schema]
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self._declare(StructType(fields), layout)
+        self._hand_over(self._successor(StructType(fields), layout))
 
     def partition_column(self) -> str:
         """The table's one partition column."""
@@ -153,6 +157,28 @@ class Table:
             raise ValueError(f"{self.name} must be partitioned by one column, not by {list(partitions)}")
         return partitions[0]
 
+    def _successor(self, schema: StructType, layout: Layout) -> Table:
+        if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{self.name} is a managed table, which cannot be declared anew without losing its data")
+        successor = Table(self.spark, self._spare_name(), layout.location, self.table_format)
+        successor._declare(schema, layout)
+        return successor
+
+    def _hand_over(self, successor: Table) -> None:
+        """Give this table's name to ``successor``. If that fails, the old declaration gets its name back."""
+        retired = self._spare_name()
+        self._just_declared = None
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {retired}")
+        try:
+            self.spark.sql(f"ALTER TABLE {successor.name} RENAME TO {self.name}")
+        except BaseException:
+            self.spark.sql(f"ALTER TABLE {retired} RENAME TO {self.name}")
+            raise
+        self.spark.sql(f"DROP TABLE {retired}")
+
+    def _spare_name(self) -> str:
+        return f"{self.name.rpartition('.')[0]}.swap_{uuid.uuid4().hex}"
+
     def _declare(self, schema: StructType, layout: Layout) -> None:
         clauses = [f"CREATE TABLE {self.name} ({_column_list(schema)}) USING {self.table_format}"]
         if layout.partitions:
@@ -170,6 +196,9 @@ class Table:
         self.spark.sql(" ".join(clauses))
         if found and layout.partitions:
             self.spark.catalog.recoverPartitions(self.name)
+        if self.is_plain_files:
+            stored = [name for name in schema.names if name not in layout.partitions]
+            self._just_declared = [*stored, *layout.partitions], layout
 
     def _claim_folder(self, layout: Layout) -> list[str]:
         """List what the table's folder holds, and refuse files that the table would not see."""
@@ -186,18 +215,18 @@ class Table:
             self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        columns = self.schema.names
+        columns, layout = self._just_declared or (self.schema.names, self.layout())
+        self._just_declared = None
         if unknown := [name for name in rows.columns if name not in columns]:
             raise ValueError(f"{self.name} has no columns {unknown}; evolve the table first")
         aligned = rows.select(*(quoted(name) if name in rows.columns else F.lit(None).alias(name) for name in columns))
-        with default_settings(rows.sparkSession, write_sizing(self.spark) | own_attempt()):
-            self._cluster(aligned).write.insertInto(self.name, overwrite)
+        with default_settings(rows.sparkSession, WRITE_SIZING | own_attempt()):
+            self._cluster(aligned, layout).write.insertInto(self.name, overwrite)
         # A streaming batch writes through a copy of the session, which has its own table cache.
         self.spark.catalog.refreshTable(self.name)
 
-    def _cluster(self, rows: DataFrame) -> DataFrame:
+    def _cluster(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Bring the rows of a partition together. Rebalancing splits a partition that is too big for one task."""
-        layout = self.layout()
         if self.is_plain_files and layout.partitions and layout.properties.get(DISTRIBUTION_PROPERTY) != "none":
             return rows.hint("rebalance", *map(quoted, layout.partitions))
         return rows

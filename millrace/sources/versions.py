@@ -1,120 +1,114 @@
-"""Keyed state that is rewritten bucket by bucket, in numbered version folders."""
+"""Keyed state that grows by one small folder for each batch and is folded when it is read."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.functions.epoch import floor_div
-from millrace.session import default_settings
-from millrace.sources.files import write_sizing
+from millrace.operators.joins import with_keys_of
 from millrace.sources.filesystem import FileSystem
 
-_BUCKET = "bucket"
+FOLDERS_PER_MERGE = 8
 _COMPLETE = "_COMPLETE"
 
 
+class _Run(NamedTuple):
+    """A folder with the rows of the versions ``first`` to ``last``, which have been merged ``level`` times."""
+
+    last: int
+    level: int
+    first: int
+    name: str
+
+
 class VersionedState:
-    """Parquet rows below ``folder`` that change from one whole version to the next.
+    """Parquet rows of ``schema`` below ``folder``, to which each numbered version adds only its own rows.
+
+    ``fold`` reduces the rows of any run of versions to what must be kept of them, such as each key's newest row. A
+    version counts once its marker exists. A failed write is therefore never seen, and a job that computes version n
+    from the versions before n can simply be run again.
 
-    A version is a new folder with only the buckets that changed, and counts once its marker exists.
-    A failed write is therefore never seen, and a job that computes version n from the versions before
-    n can simply be run again. Rows cannot leave the state; mark them as deleted instead.
+    Whenever ``folders_per_merge`` folders of one level have gathered, they are folded into one of the next level,
+    from which ``trim`` may drop what only new versions need. The rewrites of a row and the folders to read thus grow
+    with the logarithm of the versions.
 
-    Runs of ``keys_per_run`` neighbouring values of the integer column ``key`` share a bucket, because
-    changes gather on recent serial ids. The first write fixes the number of ``buckets``, by default at the
-    session's shuffle partitions. There must be only one writer. It removes the folders that it wrote itself
-    once they are superseded; those of earlier runs are left for the owner to expire.
+    There must be only one writer. It removes the folders that it wrote itself one merge after they were superseded;
+    those of earlier runs are left for the owner to expire.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        schema: StructType | str,
         key: str,
-        keys_per_run: int = 1_000_000,
-        buckets: int | None = None,
-        readable_versions: int = 10,
+        fold: Callable[[DataFrame], DataFrame],
+        trim: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
     ) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.key = key
-        self._files = FileSystem(spark)
-        self._keys_per_run = keys_per_run
-        self._buckets = buckets or self._stored_buckets() or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._marker = f"{_COMPLETE}-{keys_per_run}-{self._buckets}"
-        # A rerun of the newest version reads the one before it, so at least two must stay.
-        self._readable_versions = max(readable_versions, 2)
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets that the keys of ``rows`` fall in."""
-        return {row[_BUCKET] for row in rows.select(self._bucket()).distinct().collect()}
+        self.spark, self.folder, self.key = spark, folder, key
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._files, self._fold, self._trim = FileSystem(spark), fold, trim
+        self._folders_per_merge = max(folders_per_merge, 2)
 
     def next_version(self) -> int:
         """The number after that of the newest version; 0 for a new state."""
-        return max(map(_number, self._complete_versions()), default=-1) + 1
-
-    def read(
-        self, schema: StructType | str, before: int | None = None, buckets: Collection[int] | None = None
-    ) -> DataFrame:
-        """The rows of ``buckets``, or of all, as they are now or were ``before`` a version."""
-        folders = _newest(self._complete_buckets(), before)
-        paths = [f"{self.folder}/{path}" for bucket, path in folders.items() if buckets is None or bucket in buckets]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Store ``rows`` as the whole new content of the buckets that they fall in."""
-        if version < self.next_version() - 1:
+        return max((run.last for run in self._complete_runs()), default=-1) + 1
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The state as it is now or was ``before`` a version; with ``keys``, only for the keys of those rows."""
+        rows = self._scan(self._live_runs(before))
+        return self._fold(rows if keys is None else with_keys_of(rows, keys, [self.key]))
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store the folded ``rows`` as ``version``, unless an earlier attempt did, and return them as stored."""
+        runs = self._live_runs()
+        if runs and version < runs[0].last:
             raise ValueError(f"{self.folder} is past version {version}; it belongs to another checkpoint")
-        target = self._files.new_folder(f"{self.folder}/{version:010d}")
-        with default_settings(rows.sparkSession, write_sizing(self.spark)):
-            rows.select("*", self._bucket()).hint("rebalance", _BUCKET).write.parquet(target, "append", _BUCKET)
-        self._files.create_marker(f"{target}/{self._marker}")
-        if len(self._files.own_folders) > self._readable_versions:
-            for path in self.superseded_folders():
-                if self._files.is_own(path):
-                    self._files.discard(path)
+        if runs and version == runs[0].last:
+            return self._scan(runs[:1])
+        added = self._write(self._fold(rows), version, 0, version)
+        self._merge(runs)
+        return self._scan([added])
 
     def superseded_folders(self) -> list[str]:
-        """The version and bucket folders that none of the last ``readable_versions`` versions needs."""
-        versions, paths = self._complete_versions(), self._complete_buckets()
-        readable = versions[-self._readable_versions :]
-        needed = {path for version in readable for path in _newest(paths, _number(version) + 1).values()}
-        in_use = {*readable, *map(_version_of, needed)}
-        unused = [version for version in versions if version not in in_use]
-        unused += [path for path in paths if path not in needed and _version_of(path) in in_use]
-        return [f"{self.folder}/{path}" for path in unused]
-
-    def _bucket(self) -> Column:
-        return F.pmod(floor_div(F.col(self.key), self._keys_per_run), F.lit(self._buckets)).alias(_BUCKET)
-
-    def _stored_buckets(self) -> int | None:
-        markers = self._files.glob(self.folder, f"*/{_COMPLETE}*")
-        return int(markers[0].rpartition("-")[2]) if markers else None
-
-    def _complete_versions(self) -> list[str]:
-        """One folder for each version, oldest first. Attempts at the same version are interchangeable."""
+        """The folders whose rows have been merged into another."""
+        return [f"{self.folder}/{run.name}" for run in sorted(set(self._complete_runs()) - set(self._live_runs()))]
+
+    def _merge(self, runs: Sequence[_Run]) -> None:
+        count, expired = self._folders_per_merge, None
+        while len(runs) >= count and runs[count - 1].level <= runs[0].level:
+            expired = self.superseded_folders() if expired is None else expired
+            alike = [run for run in runs if run.level <= runs[0].level]
+            rows = self._trim(self._fold(self._scan(alike)))
+            runs = [self._write(rows, runs[0].last, runs[0].level + 1, alike[-1].first), *runs[len(alike) :]]
+        for path in filter(self._files.is_own, expired or ()):
+            self._files.discard(path)
+
+    def _write(self, rows: DataFrame, last: int, level: int, first: int) -> _Run:
+        target = self._files.new_folder(f"{self.folder}/{last:010d}-{level}-{first}")
+        rows.to(self._schema).sortWithinPartitions(self.key).write.parquet(target, "append")
+        self._files.create_marker(f"{target}/{_COMPLETE}")
+        return _Run(last, level, first, target.rpartition("/")[2])
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*(f"{self.folder}/{run.name}" for run in runs))
+
+    def _complete_runs(self) -> list[_Run]:
         markers = self._files.glob(self.folder, f"*/{_COMPLETE}*")
-        if any(not marker.endswith(f"/{self._marker}") for marker in markers):
-            raise ValueError(f"{self.folder} was written with other bucket settings")
-        return list({_number(marker): _version_of(marker) for marker in markers}.values())
-
-    def _complete_buckets(self) -> list[str]:
-        complete = set(self._complete_versions())
-        return [path for path in self._files.glob(self.folder, f"*/{_BUCKET}=*") if _version_of(path) in complete]
-
-
-def _newest(paths: Iterable[str], before: int | None) -> dict[int, str]:
-    """The newest folder of each bucket. The paths are sorted by version, so later entries win."""
-    return {int(path.rpartition("=")[2]): path for path in paths if before is None or _number(path) < before}
-
-
-def _version_of(path: str) -> str:
-    return path.partition("/")[0]
-
-
-def _number(version_path: str) -> int:
-    return int(version_path.partition("-")[0])
+        if any(not marker.endswith(_COMPLETE) for marker in markers):
+            raise ValueError(f"{self.folder} holds bucketed state; rebuild it in a new folder")
+        names = (marker.partition("/")[0] for marker in markers)
+        return [_Run(*map(int, name.split("-")[:3]), name) for name in names]
+
+    def _live_runs(self, before: int | None = None) -> list[_Run]:
+        """The folders that hold each version once, newest first. Attempts at the same folder are interchangeable."""
+        live = []
+        for run in sorted(self._complete_runs(), reverse=True):
+            if before is None or run.last < before:
+                live.append(run)
+                before = run.first
+        return live

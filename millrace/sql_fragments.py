@@ -27,6 +27,15 @@ NEWEST_FIRST = "lsn DESC NULLS LAST, log_partition DESC, log_offset DESC"
 HAS_IMAGE = "op IN ('c', 'u', 'r')"
 IS_CHANGE = "op IN ('c', 'u', 'd')"
 NOW = "TIMESTAMP '2025-04-12 06:00:00'"
+EXPORT_LSN = 2_910_040_000_000
+# The kinds of JSON value that fit each SQL type.
+JSON_KINDS = {
+    "BIGINT": "'BIGINT', 'UBIGINT'",
+    "INTEGER": "'BIGINT', 'UBIGINT'",
+    "DECIMAL": "'BIGINT', 'UBIGINT', 'DOUBLE'",
+    "BOOLEAN": "'BOOLEAN'",
+    "VARCHAR": "'VARCHAR'",
+}
 
 # The broker's rows, with ``doc`` holding the value if it is a JSON object.
 MESSAGES = """(
@@ -110,8 +119,30 @@ def captured_before(day: str) -> str:
     return f"epoch_ms(ts_ms) < TIMESTAMP '{day} 00:00:00'"
 
 
-def member(path: str, sql_type: str = "BIGINT") -> str:
+def member(path: str, sql_type: str = "BIGINT", doc: str = "doc") -> str:
     """A member of the JSON object ``doc``, or null if it does not fit ``sql_type``."""
-    value = f"TRY_CAST(json_extract_string(doc, '$.{path}') AS {sql_type})"
-    kinds = {"BIGINT": "'BIGINT', 'UBIGINT'", "BOOLEAN": "'BOOLEAN'"}.get(sql_type)
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ({kinds}) THEN {value} END" if kinds else value
+    kinds = JSON_KINDS[sql_type.partition("(")[0]]
+    value = f"TRY_CAST(json_extract_string({doc}, '$.{path}') AS {sql_type})"
+    return f"CASE WHEN json_type({doc}, '$.{path}') IN ({kinds}) THEN {value} END"
+
+
+def logged(table: str) -> str:
+    """The log's distinct lines on a table that were committed after the export, with the values that they name."""
+
+    def entry(side: str, names: Iterable[str], sql_type: str) -> str:
+        name = next((name for name in names if name in FIELDS[table]), None)
+        named = f"list_filter(json_extract(doc, '$.{side}[*]'), lambda e: json_extract_string(e, '$.name') = '{name}')"
+        return member("value", sql_type, f"{named}[-1]") if name else f"NULL::{sql_type}"
+
+    return f"""(
+    WITH lines AS (
+        SELECT DISTINCT lsn, txid, CASE WHEN json_valid(line) THEN line END AS doc FROM wal_lines
+    ), actions AS (SELECT *, {member("action", "VARCHAR")} AS action FROM lines)
+    SELECT txid, commit_lsn, lsn, action,
+           CASE WHEN action IN ('U', 'D') THEN {entry("identity", ["id"], "BIGINT")} END AS old_id,
+           CASE WHEN action IN ('I', 'U') THEN {entry("columns", ["id"], "BIGINT")} END AS new_id,
+           {entry("columns", ["email", "name", "status"], "VARCHAR")} AS text_value,
+           {entry("columns", (name for name, _ in MONEY.values()), "DECIMAL(10,2)")} AS money_value
+    FROM actions JOIN (SELECT txid, max(lsn) AS commit_lsn FROM actions WHERE action = 'C' GROUP BY txid) USING (txid)
+    WHERE commit_lsn > {EXPORT_LSN} AND action IN ('I', 'U', 'D', 'T')
+      AND {member("schema", "VARCHAR")} = 'public' AND {member("table", "VARCHAR")} = '{table}')"""

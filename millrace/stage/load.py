@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.plans.documents import SpecError
 from millrace.plans.spec import DEFAULT_PROPERTIES, TableSpec
-from millrace.session import concurrently
+from millrace.session import concurrently, in_background
 from millrace.sources.files import file_schema, read_files
 from millrace.sources.lake import Lake
 from millrace.sources.tables import Table
@@ -44,14 +44,7 @@ def ensure_table(lake: Lake, spec: TableSpec, schema: StructType) -> Table:
 
 def load_events(lake: Lake, spec: TableSpec, events: DataFrame, tags: Mapping[str, object] | None = None) -> bool:
     """Append the stage rows of ``events``, and tell whether there were any. Without rows nothing is created."""
-    rows = stage_rows(events, spec, tags)
-    if rows.isEmpty():
-        log.info("No rows to stage for %s", spec.name)
-        return False
-    table = ensure_table(lake, spec, rows.schema)
-    table.append(rows)
-    log.info("Appended to %s", table.name)
-    return True
+    return _append(lake, spec, _rows_to_stage(spec, events, tags))
 
 
 def load_table(lake: Lake, spec: TableSpec) -> bool:
@@ -60,19 +53,37 @@ def load_table(lake: Lake, spec: TableSpec) -> bool:
     A second call appends the same rows again. For scheduled runs that load only new files, see
     :func:`millrace.streaming.staging.stage_new_files`.
     """
-    events = read_raw(lake.spark, spec)
-    return events is not None and load_events(lake, spec, events)
+    return _append(lake, spec, _rows_to_stage(spec, read_raw(lake.spark, spec)))
 
 
 def load_all(lake: Lake, specs: Iterable[TableSpec], side_by_side: bool = False) -> list[TableSpec]:
     """Load every table and return the specs of those that got rows.
 
-    By default tables load in order, and an error stops the run with the earlier tables written.
+    Inputs are listed and checked side by side. By default the tables are then written in order, and an error
+    stops the run with the earlier tables written.
     ``side_by_side`` is faster, but lets the other tables finish before an error is raised.
     """
     specs = list(specs)
     if side_by_side and len({spec.name for spec in specs}) == len(specs):
         loaded = concurrently(lake.spark, lambda spec: load_table(lake, spec), specs)
     else:
-        loaded = [load_table(lake, spec) for spec in specs]
+        with in_background(lake.spark, lambda spec: _rows_to_stage(spec, read_raw(lake.spark, spec)), specs) as plans:
+            loaded = [_append(lake, spec, plan.result()) for spec, plan in zip(specs, plans)]
     return [spec for spec, has_rows in zip(specs, loaded) if has_rows]
+
+
+def _rows_to_stage(
+    spec: TableSpec, events: DataFrame | None, tags: Mapping[str, object] | None = None
+) -> DataFrame | None:
+    rows = None if events is None else stage_rows(events, spec, tags)
+    return None if rows is None or rows.isEmpty() else rows
+
+
+def _append(lake: Lake, spec: TableSpec, rows: DataFrame | None) -> bool:
+    if rows is None:
+        log.info("No rows to stage for %s", spec.name)
+        return False
+    table = ensure_table(lake, spec, rows.schema)
+    table.append(rows)
+    log.info("Appended to %s", table.name)
+    return True

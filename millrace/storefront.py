@@ -19,9 +19,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from millrace.functions.envelope import MESSAGE_SCHEMA, event_schema
+from millrace.functions.envelope import LOG_SCHEMA, MESSAGE_SCHEMA, event_schema
 from millrace.plans.schema import NOW, SourceSystem, SourceTable
 from millrace.plans.spec import TableSpec, history_spec
+from millrace.raw.zone import RawZone
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.listing import LISTING_SCHEMA
 
@@ -82,6 +83,8 @@ STAGE_MONEY_TYPES = {
 
 # When the database and the broker were exported, in UTC. The ready-made jobs take this as "now".
 EXPORT_TIME = datetime(2025, 4, 12, 6)
+# The position in the database's log that the exported tables reflect.
+EXPORT_LSN = 2_910_040_000_000
 
 
 def stage_spec(name: str, source_path: str, file_format: str) -> TableSpec:
@@ -93,6 +96,11 @@ def stage_spec(name: str, source_path: str, file_format: str) -> TableSpec:
     return history_spec(STOREFRONT.topic(name), source_path, file_format, types)
 
 
+def stage_specs(zone: RawZone) -> list[TableSpec]:
+    """The specs of all the shop's stage tables for a raw zone, which need not exist yet."""
+    return [stage_spec(table.name, zone.topic_path(topic), zone.file_format) for topic, table in STOREFRONT.topics.items()]
+
+
 def text_value(table: SourceTable, *names: str) -> Column:
     """The first of the text columns ``names`` that ``table`` has, for reports that span all tables."""
     return _first_present(table, names, _TEXT).alias("text_value")
@@ -118,6 +126,7 @@ class Export:
 
     ``shop_<table>.parquet`` holds a source table and ``raw_<table>.parquet`` its landed change events.
     ``topic_messages.parquet`` holds the broker's messages and ``raw_objects.parquet`` lists the raw bucket.
+    ``wal_lines.parquet`` holds the database's log around and after the export.
     """
 
     spark: SparkSession
@@ -140,6 +149,10 @@ class Export:
         messages = self.messages()
         return messages.where(messages.topic == STOREFRONT.topic(name))
 
+    def log_lines(self) -> DataFrame:
+        """The lines of the database's log."""
+        return self._read("wal_lines", LOG_SCHEMA)
+
     def objects(self) -> DataFrame:
         """The listing of the raw bucket."""
         return self._read("raw_objects", LISTING_SCHEMA)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.envelope import POSITION
 from millrace.functions.epoch import micros_from_time
 from millrace.session import concurrently, scratch_folder
 from millrace.sources.files import stream_files
@@ -20,7 +18,7 @@ DELIVERIES = 3
 
 
 class Playback:
-    """The messages or change events ``rows``, cut by time of arrival into deliveries of similar size."""
+    """The messages, change events or log lines ``rows``, cut by time of arrival into deliveries of similar size."""
 
     def __init__(self, rows: DataFrame, deliveries: int = DELIVERIES) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
@@ -34,48 +32,30 @@ class Playback:
         delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
         rows.withColumn("delivery", delivery).write.parquet(self._held, partitionBy="delivery")
         self._files.make_folder(self._inbox)
-        self._files_per_batch = math.ceil(len(self._files.glob(self._held, "*/*.parquet")) / deliveries)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The delivered rows as a stream. By default a batch is about one delivery."""
-        bound = files_per_batch or self._files_per_batch
-        return stream_files(self._spark, f"{self._inbox}/*", "parquet", self._schema, bound)
-
-    def deliver(self, numbers: Iterable[int]) -> None:
-        """Let the deliveries with these numbers, counted from 0, arrive."""
-        for number in numbers:
-            if self._files.exists(held := f"{self._held}/delivery={number}"):
-                self._files.rename(held, f"{self._inbox}/{number}")
-
-
-def play(
-    tables: Sequence[DataFrame],
-    job: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
-    files_per_batch: int | None = None,
-) -> None:
+        """The delivered rows as a stream. A large delivery takes several batches of bounded size."""
+        return stream_files(self._spark, f"{self._inbox}/*", "parquet", self._schema, files_per_batch)
+
+    def deliver(self, number: int) -> None:
+        """Let the delivery with this number, counted from 0, arrive."""
+        if self._files.exists(held := f"{self._held}/delivery={number}"):
+            self._files.rename(held, f"{self._inbox}/{number}")
+
+
+def play(tables: Sequence[DataFrame], job: Callable[..., StreamingQuery], files_per_batch: int | None = None) -> None:
     """Run ``job``, which takes one stream for each of ``tables``, over all their rows.
 
-    The job ends before the last delivery and is started again for it, as it would be on a schedule.
+    The job ends after each delivery and is started again for the next, as it would be on a schedule.
     """
     playbacks = concurrently(tables[0].sparkSession, Playback, tables)
-    for numbers in (range(DELIVERIES - 1), [DELIVERIES - 1]):
+    for number in range(DELIVERIES):
         for playback in playbacks:
-            playback.deliver(numbers)
-        started = job(*(playback.stream(files_per_batch) for playback in playbacks))
-        wait_for(*(started if isinstance(started, Sequence) else [started]))
-
-
-def essentials(events: DataFrame, *fields: str) -> DataFrame:
-    """Events with only their position, clocks, row id and new ``fields``, which are much cheaper to play."""
-    return events.select(
-        *POSITION,
-        F.struct("before.id").alias("before"),
-        F.struct(*(f"after.{name}" for name in ("id", *fields))).alias("after"),
-        F.struct("source.ts_ms", "source.lsn").alias("source"),
-        "op",
-        "ts_ms",
-    )
+            playback.deliver(number)
+        wait_for(job(*(playback.stream(files_per_batch) for playback in playbacks)))
 
 
 def _arrival(rows: DataFrame) -> Column:
-    return F.zeroifnull(F.col("ts_ms") if "ts_ms" in rows.columns else micros_from_time(F.col("broker_time")))
+    if "broker_time" in rows.columns:
+        return F.zeroifnull(micros_from_time(F.col("broker_time")))
+    return F.zeroifnull("ts_ms" if "ts_ms" in rows.columns else "txid")

@@ -13,19 +13,32 @@ from pyspark.sql import functions as F
 
 from millrace.functions.envelope import DELETE, POSITION, SNAPSHOT_READ, offset_range, row_id
 from millrace.functions.epoch import utc_literal
-from millrace.operators.frames import union_all
-from millrace.plans.spec import EVENT_DATE, ColumnSpec
+from millrace.operators.frames import union_all, union_each
+from millrace.plans.schema import SourceTable
+from millrace.plans.spec import EVENT_DATE, ColumnSpec, read_spec, write_spec
 from millrace.raw.zone import RawZone
 from millrace.session import scratch_folder
 from millrace.shape.current import Replica
-from millrace.sources.files import read_files, stream_files
+from millrace.sources.files import stream_files
 from millrace.sources.lake import Lake
 from millrace.stage.browse import in_spec_order
 from millrace.stage.queries import summarize_stage
-from millrace.storefront import PRODUCT_DETAILS, PRODUCTS, STOREFRONT, Export, stage_spec
-from millrace.streaming.playback import essentials, play
+from millrace.storefront import (
+    EXPORT_LSN,
+    EXPORT_TIME,
+    PRODUCT_DETAILS,
+    PRODUCTS,
+    STOREFRONT,
+    Export,
+    money_value,
+    stage_spec,
+    stage_specs,
+    text_value,
+)
+from millrace.streaming.continuous import ContinuousLoad
+from millrace.streaming.playback import play
 from millrace.streaming.runner import wait_for
-from millrace.streaming.sinks import Consumer, deduplicate_changes, land_stream
+from millrace.streaming.sinks import Consumer, deduplicate_changes, land_stream, read_appended
 from millrace.streaming.staging import fan_out, stage_new_files
 from millrace.streaming.views import ChangeRates, OrderTotals, PaymentMatches, replicate
 
@@ -104,9 +117,9 @@ def stream_stage_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_deduplicate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the at-least-once stream of order line changes into one that holds each change once."""
     folder = scratch_folder(spark, "deduplicated")
-    events = essentials(Export(spark, sf_dir).events("order_items"), "order_id", "product_id", "quantity")
+    events = Export(spark, sf_dir).events("order_items")
     play([events], lambda stream: deduplicate_changes(stream, f"{folder}/changes", f"{folder}/progress"))
-    return read_files(spark, f"{folder}/changes", "parquet", events.schema).select(
+    return read_appended(spark, f"{folder}/changes", events.schema).select(
         row_id().alias("row_id"), "source.lsn", "op", *POSITION, "after.order_id", "after.product_id", "after.quantity"
     )
 
@@ -115,7 +128,7 @@ def stream_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Maintain a replica of the product table from its change stream."""
     folder = scratch_folder(spark, "products-replica")
     replica = Replica(spark, f"{folder}/rows", PRODUCTS.image)
-    events = essentials(Export(spark, sf_dir).events("products"), *PRODUCTS.image.names[1:])
+    events = Export(spark, sf_dir).events("products")
     play([events], lambda stream: replicate(stream, replica, f"{folder}/progress"))
     return replica.read().select("id", *PRODUCT_DETAILS, F.col("lsn").alias("last_lsn"))
 
@@ -123,22 +136,46 @@ def stream_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_change_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each table's hourly change volume and capture lag up to date as events stream in."""
     rates, events = ChangeRates(spark, scratch_folder(spark, "change-rates")), Export(spark, sf_dir).all_events()
-    clocks = [rows.select("op", "ts_ms", F.struct("source.ts_ms").alias("source")) for rows in events.values()]
-    play(clocks, lambda *streams: rates.start(dict(zip(events, streams))))
+    play(list(events.values()), lambda *streams: rates.start(dict(zip(events, streams))))
     return rates.read()
 
 
 def stream_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep order totals right while lines are inserted, changed, moved and deleted."""
     totals = OrderTotals(spark, scratch_folder(spark, "order-totals"))
-    events = Export(spark, sf_dir).events("order_items")
-    play([essentials(events, "order_id", "quantity", "price_at_purchase")], totals.start)
+    play([Export(spark, sf_dir).events("order_items")], totals.start)
     return totals.read()
 
 
 def stream_order_payment_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match the order stream with the payment stream, and flag new orders not paid within an hour."""
     export, matches = Export(spark, sf_dir), PaymentMatches(spark, scratch_folder(spark, "payment-matches"))
-    orders, payments = essentials(export.events("orders")), essentials(export.events("payments"), "order_id", "status")
-    play([orders, payments], matches.start)
+    play([export.events("orders"), export.events("payments")], matches.start)
     return matches.read()
+
+
+def source_to_shape_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Snapshot the shop, follow its log into the same raw zone, stage and verify both, and list the current rows.
+
+    Each row comes with the number of its staged versions and, if the snapshot had it, its snapshot phase.
+    """
+    export, lake = Export(spark, sf_dir), Lake.scratch(spark, "continuous")
+    zone, spec_path = RawZone(spark, lake.path("raw")), lake.path("stage.yaml")
+    write_spec(spark, spec_path, STOREFRONT.database, stage_specs(zone))
+    load = ContinuousLoad(STOREFRONT, zone, lake, read_spec(spark, spec_path), EXPORT_LSN)
+    load.take_snapshot(export.all_sources(), EXPORT_TIME)
+    load.stage()
+    play([export.log_lines()], load.follow_log)
+    load.stage()
+    load.verify()
+    current = load.shape()
+
+    def outline(table: SourceTable) -> DataFrame:
+        versions = lake.stage(table.name).read().groupBy("id").agg(F.count("*").alias("staged_count"))
+        reads = zone.read(STOREFRONT.topic(table.name), table.image).where(F.col("op") == SNAPSHOT_READ)
+        phases = reads.select("after.id", F.col("source.snapshot").alias("snapshot_phase"))
+        rows = current[table.name].join(versions, "id", "left").join(phases, "id", "left")
+        values = text_value(table, "email", "name", "status"), money_value(table)
+        return rows.select(F.lit(table.name).alias("table_name"), "id", *values, "staged_count", "snapshot_phase")
+
+    return union_each(spark, outline, STOREFRONT.tables)

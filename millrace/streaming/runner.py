@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import default_settings, runs_on_one_machine
-from millrace.sources.filesystem import FileSystem
+from millrace.session import default_settings
 
 # No event is dropped for being late, so state never expires. RocksDB keeps it on disk instead of the
 # heap, and its change log makes a checkpoint cost only what the batch changed.
@@ -17,13 +16,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk Hadoop already keeps checksums, and the default manager starts shell commands for each rename.
-_LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 _POLL_SECONDS = 1
 
 
@@ -34,12 +26,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     the input that is there, in bounded batches, and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = dict(_STATE_DEFAULTS)
-    if runs_on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        if FileSystem(spark).is_local(checkpoint):
-            settings |= _LOCAL_DISK_DEFAULTS
-    with default_settings(spark, settings):
+    with default_settings(spark, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -1,10 +1,8 @@
 """Streams that append to files exactly once.
 
-Spark's file sink commits each batch to a log that readers follow, so they never see a half-written one.
-Repeats are removed without a watermark, because a resent message may come weeks late; the price is
-state that keeps one small key for every message seen. The copies of one message pass through one task,
-but only those of one bounded batch, and none is held. See :func:`millrace.streaming.runner.start`
-for ``checkpoint`` and ``every``.
+A batch is first reduced to one copy of each message, before any shuffle, and then compared with the keys that the
+output already holds. So the output is the only state, and a message that is resent weeks late is still known. Readers
+see a batch whole or not at all. See :func:`millrace.streaming.runner.start` for ``checkpoint`` and ``every``.
 """
 
 from __future__ import annotations
@@ -12,17 +10,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.capture.decode import Decoder, decode_messages, drop_tombstones, valid_events
-from millrace.functions.envelope import MESSAGE_SCHEMA, POSITION, row_id
-from millrace.operators.changes import distinct_messages
-from millrace.raw.zone import PARTITION_FOLDER, RECORDS_PER_FILE, RawZone
-from millrace.session import concurrently
-from millrace.sources.files import spark_format
+from millrace.capture.decode import Decoder, decode_messages, drop_tombstones
+from millrace.functions.envelope import MESSAGE_ID, MESSAGE_SCHEMA, row_id
+from millrace.operators.joins import without_keys_of
+from millrace.raw.landing import land_messages
+from millrace.raw.zone import RECORDS_PER_FILE, RawZone
+from millrace.session import cached
 from millrace.sources.filesystem import FileSystem
 from millrace.streaming.runner import start
 
@@ -37,36 +35,24 @@ def land_stream(
     every: str | None = ROTATE_EVERY,
     decode: Decoder = decode_messages,
     records_per_file: int = RECORDS_PER_FILE,
-) -> list[StreamingQuery]:
-    """Land the valid messages of the topics of ``images`` as typed events, closing the files after each batch.
+) -> StreamingQuery:
+    """Apply :func:`~millrace.raw.landing.land_messages` to each batch, which is read once for all topics."""
 
-    Each topic has its own schema and therefore its own query.
-    """
-
-    def land(topic: str) -> StreamingQuery:
-        own = drop_tombstones(messages.where(F.col("topic") == topic)).select(*POSITION, "msg_value")
-        events = valid_events(distinct_messages(own), images[topic], decode)
-        writer = (
-            events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
-            .writeStream.format(spark_format(zone.file_format))
-            .partitionBy(PARTITION_FOLDER)
-            .options(path=zone.topic_path(topic), maxRecordsPerFile=records_per_file)
-        )
-        return start(zone.spark, writer, f"{checkpoint}/{topic}", every)
+    def land(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            busy = {topic: images[topic] for (topic,) in batch.select("topic").distinct().collect()}
+            land_messages(batch, busy, zone, decode, records_per_file)
 
-    for topic in images:
-        zone.require_stream_topic(topic)
-    return concurrently(zone.spark, land, images)
+    wanted = drop_tombstones(messages.where(F.col("topic").isin(*images)))
+    return start(zone.spark, wanted.writeStream.foreachBatch(land), checkpoint, every)
 
 
 def deduplicate_changes(events: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append the first copy of each change to ``folder``, as a whole event.
+    """Append one copy of each change to the Parquet ``folder``, as a whole event.
 
-    A resent change has a new offset, so a change is known by its row, log position and operation.
+    A resent change has a new offset, so a change is known by its log position, row and operation.
     """
-    keyed = events.withColumns({"row_id": row_id(), "lsn": F.col("source.lsn")})
-    changes = keyed.dropDuplicates(["row_id", "lsn", "op"]).select(*events.columns)
-    return start(events.sparkSession, changes.writeStream.format("parquet").option("path", folder), checkpoint, every)
+    return _append_new(events, {"_lsn": F.col("source.lsn"), "_row": row_id(), "_op": F.col("op")}, folder, checkpoint, every)
 
 
 @dataclass(frozen=True)
@@ -81,14 +67,13 @@ class Consumer:
 
     def start(self, messages: DataFrame, topic: str | None = None, every: str | None = None) -> StreamingQuery:
         """Consume ``topic``, or all topics, from the committed position."""
-        wanted = messages.where(F.col("topic") == topic) if topic else messages
-        writer = distinct_messages(drop_tombstones(wanted)).writeStream.format("parquet")
-        generation = self._generation_folder(self.generation())
-        return start(self.spark, writer.option("path", f"{generation}/messages"), f"{generation}/progress", every)
+        wanted = drop_tombstones(messages.where(F.col("topic") == topic) if topic else messages)
+        key, generation = {f"_{name}": F.col(name) for name in MESSAGE_ID[::-1]}, self._generation_folder(self.generation())
+        return _append_new(wanted, key, f"{generation}/messages", f"{generation}/progress", every)
 
     def read(self) -> DataFrame:
         """The messages that the present generation has stored."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(f"{self._generation_folder(self.generation())}/messages")
+        return read_appended(self.spark, f"{self._generation_folder(self.generation())}/messages", MESSAGE_SCHEMA)
 
     def generation(self) -> int:
         """The number of resets so far."""
@@ -101,3 +86,26 @@ class Consumer:
 
     def _generation_folder(self, number: int) -> str:
         return f"{self.folder}/generation-{number}"
+
+
+def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that a sink has appended to ``folder``, without the column that its batch folders add."""
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
+def _append_new(rows: DataFrame, key: Mapping[str, Column], folder: str, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Write each batch's unknown keys to a hidden folder and rename it. A batch that is run again finds none.
+
+    The first part of ``key`` should rise with time, so that most old files can be skipped.
+    """
+    spark, files = rows.sparkSession, FileSystem(rows.sparkSession)
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        stored = read_appended(spark, folder, rows.schema).withColumns(key)
+        distinct = batch.withColumns(key).dropDuplicates(list(key))
+        with cached(distinct), files.working_folder(f"{folder}/_batch") as hidden:
+            without_keys_of(distinct, stored, list(key)).drop(*key).write.parquet(f"{hidden}/rows")
+            files.rename(f"{hidden}/rows", f"{folder}/batch={batch_no}-{hidden.rpartition('-')[2]}")
+
+    files.make_folder(folder)
+    return start(spark, rows.writeStream.foreachBatch(append), checkpoint, every)

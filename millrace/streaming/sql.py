@@ -12,7 +12,10 @@ from millrace.sql_fragments import (
     day_of_micros,
     day_of_millis,
     each_table,
+    first_field,
+    logged,
     member,
+    money,
     staged,
 )
 
@@ -75,3 +78,20 @@ LEFT JOIN (SELECT after.id AS id, after.order_id AS order_id, source.ts_ms AS co
        ON p.order_id = o.order_id AND p.commit_ms BETWEEN placed_ms AND placed_ms + 3600000
 GROUP BY o.order_id, placed_ms
 """
+
+SOURCE_TO_SHAPE_CONTINUOUS = each_table(
+    lambda table: f"""
+WITH changes AS {logged(table)}, steps AS (
+    SELECT id, [0, 0] AS place, true AS stores, {money(table)} AS money_value,
+           {first_field(table, ("email", "name", "status"), "VARCHAR")} AS text_value,
+           CASE id WHEN max(id) OVER () THEN 'last_in_data_collection'
+                   WHEN min(id) OVER () THEN 'first_in_data_collection' ELSE 'true' END AS phase
+    FROM shop_{table}
+    UNION ALL SELECT old_id, [commit_lsn, lsn], false, NULL, NULL, NULL FROM changes
+    UNION ALL SELECT new_id, [commit_lsn, lsn], true, money_value, text_value, NULL FROM changes)
+SELECT id, text_value, money_value, count(*) FILTER (stores) OVER (PARTITION BY id) AS staged_count,
+       max(phase) OVER (PARTITION BY id) AS snapshot_phase
+FROM steps WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY place DESC, stores DESC) = 1 AND stores
+    AND coalesce(place > (SELECT max([commit_lsn, lsn]) FROM changes WHERE action = 'T'), true)"""
+)

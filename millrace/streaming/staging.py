@@ -7,7 +7,6 @@ a write that was cut off halfway. See :func:`millrace.streaming.runner.start` fo
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -44,7 +43,7 @@ class Load:
     def begin(cls, files: FileSystem, checkpoint: str, batch_no: int) -> Load:
         """Leave a marker for the batch, so that only a retry has to look for its rows in the tables."""
         is_first_attempt = files.create_marker(f"{checkpoint}/attempts/{batch_no}")
-        return cls(f"{_path_id(files, checkpoint)}-{batch_no}", not is_first_attempt)
+        return cls(f"{files.path_id(checkpoint)}-{batch_no}", not is_first_attempt)
 
     def append(self, table: Table, rows: DataFrame, tags: Mapping[str, object] | None = None) -> None:
         """Make ``table`` hold ``rows`` once as the rows of this load. New rows get the constant columns ``tags``."""
@@ -66,7 +65,7 @@ def stage_stream(
     """Stage the stream ``events`` by ``spec``, with the constant columns ``tags`` on the rows of this run."""
     table = _load_target(lake, spec, stage_rows(events, spec, tags).schema)
     # Several sources may feed one table, each with its own progress.
-    checkpoint = lake.checkpoint(f"stage-{spec.name}-{_path_id(FileSystem(lake.spark), spec.source_path)}")
+    checkpoint = lake.checkpoint(f"stage-{spec.name}-{FileSystem(lake.spark).path_id(spec.source_path)}")
 
     def append(batch: DataFrame, batch_no: int) -> None:
         Load.begin(FileSystem(lake.spark), checkpoint, batch_no).append(table, batch, tags)
@@ -128,10 +127,6 @@ def fan_out(
     return start(lake.spark, checked.writeStream.foreachBatch(append), checkpoint, every)
 
 
-def _path_id(files: FileSystem, path: str) -> str:
-    return hashlib.sha256(files.qualified(path).encode()).hexdigest()[:12]
-
-
 def _with_load_id(schema: StructType) -> StructType:
     return StructType(list(schema)).add(LOAD_ID, "string")
 

@@ -1,12 +1,15 @@
 """Stored results that a change stream keeps up to date.
 
 Batch n reads the stored state as it was before version n and writes version n, so a batch that is run
-again gives the same result. Only the buckets that a batch touches are read and rewritten. Nothing is
+again gives the same result. Results are recomputed and written only for the keys of the batch. Nothing is
 dropped for being late. See :func:`millrace.streaming.runner.start` for ``every``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +21,6 @@ from millrace.monitor.timing import change_rates
 from millrace.operators.changes import Events, row_changes
 from millrace.operators.joins import lookup
 from millrace.operators.latest import last_per_key
-from millrace.session import cached
 from millrace.shape.current import Replica
 from millrace.shop.orders import PAID
 from millrace.sources.versions import VersionedState
@@ -37,21 +39,21 @@ class ChangeRates:
 
     _SCHEMA = (
         "table_name string, hour bigint, create_count bigint, update_count bigint, delete_count bigint, "
-        "slow_count bigint, max_lag_ms bigint"
+        "slow_count bigint, max_lag_ms bigint, version bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._checkpoint = spark, f"{folder}/progress"
-        self._rates = VersionedState(spark, f"{folder}/rates", "hour")
+        self._rates = VersionedState(spark, f"{folder}/rates", self._SCHEMA, "hour", _newest("table_name", "hour"))
 
     def start(self, events: Events, every: str | None = None) -> StreamingQuery:
-        """Follow the streams ``events``, by table name. With one row per table and hour, all are rewritten."""
-        writer = change_rates(events).writeStream.outputMode("complete").foreachBatch(self._rates.write)
+        """Follow the streams ``events``, by table name."""
+        writer = change_rates(events).writeStream.outputMode("update").foreachBatch(partial(_overwrite, self._rates))
         return start(self._spark, writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The figures so far, those of the unfinished hour included."""
-        rates = self._rates.read(self._SCHEMA).withColumn("hour", time_from_millis(F.col("hour") * HOUR_MS))
+        rates = self._rates.read().drop("version").withColumn("hour", time_from_millis(F.col("hour") * HOUR_MS))
         return rates.withColumnRenamed("hour", "hour_start")
 
 
@@ -63,8 +65,8 @@ class OrderTotals:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._checkpoint = spark, f"{folder}/progress"
-        self._lines = VersionedState(spark, f"{folder}/lines", "id")
-        self._totals = VersionedState(spark, f"{folder}/totals", "order_id")
+        self._lines = VersionedState(spark, f"{folder}/lines", self._LINES, "id", self._current)
+        self._totals = VersionedState(spark, f"{folder}/totals", self._TOTALS, "order_id", self._sum)
 
     def start(self, line_events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of order line events. A deleted line is one that belongs to no order."""
@@ -78,21 +80,18 @@ class OrderTotals:
 
     def read(self) -> DataFrame:
         """The orders that have at least one line."""
-        return self._totals.read(self._TOTALS).where(F.col("line_count") > 0)
+        return self._totals.read().where(F.col("line_count") > 0)
 
     def _update(self, batch: DataFrame, version: int) -> None:
-        buckets = self._lines.buckets_of(batch)
-        if not buckets:
-            return
-        old = self._lines.read(self._LINES, version, buckets)
-        self._lines.write(last_per_key(old.unionByName(batch), ["id"], LOG_ORDER, old.columns[1:]), version)
-        new = self._lines.read(self._LINES, version + 1, buckets)
-
-        # Taking back the old lines of the rewritten buckets and adding the new ones leaves the net change.
-        movements = self._sum(self._signed(new, 1).unionByName(self._signed(old, -1)))
-        with cached(movements.where((F.col("line_count") != 0) | (F.col("total") != 0))) as changes:
-            stored = self._totals.read(self._TOTALS, version, self._totals.buckets_of(changes))
-            self._totals.write(self._sum(stored.unionByName(changes)), version)
+        changed = self._lines.append(batch, version)
+        old = self._lines.read(before=version, keys=changed)
+        new = self._current(old.unionByName(changed))
+        # Taking back the old versions of the changed lines and adding the new ones leaves the net change.
+        self._totals.append(self._signed(new, 1).unionByName(self._signed(old, -1)), version)
+
+    @staticmethod
+    def _current(lines: DataFrame) -> DataFrame:
+        return last_per_key(lines, ["id"], LOG_ORDER, [*LOG_ORDER, "order_id", "amount"])
 
     @staticmethod
     def _signed(lines: DataFrame, sign: int) -> DataFrame:
@@ -110,16 +109,16 @@ class PaymentMatches:
     """Whether each new order was paid within ``deadline_ms``, stored below ``folder``.
 
     Either side may arrive first or very late, which a watermarked stream join would not tolerate. So the
-    distinct placements and payments are kept by order, and the orders of touched buckets are matched anew.
+    distinct placements and payments are kept by order, and the orders of each batch are matched anew.
     """
 
     _SIGHTINGS = "order_id bigint, is_payment boolean, payment_id bigint, commit_ms bigint"
-    _MATCHES = "order_id bigint, placed_ms bigint, paid_ms bigint, payment_count bigint, overdue boolean"
+    _MATCHES = "order_id bigint, placed_ms bigint, paid_ms bigint, payment_count bigint, overdue boolean, version bigint"
 
     def __init__(self, spark: SparkSession, folder: str, deadline_ms: int = PAYMENT_DEADLINE_MS) -> None:
         self._spark, self._checkpoint, self._deadline_ms = spark, f"{folder}/progress", deadline_ms
-        self._sightings = VersionedState(spark, f"{folder}/sightings", "order_id")
-        self._matches = VersionedState(spark, f"{folder}/matches", "order_id")
+        self._sightings = VersionedState(spark, f"{folder}/sightings", self._SIGHTINGS, "order_id", lambda rows: rows.distinct())
+        self._matches = VersionedState(spark, f"{folder}/matches", self._MATCHES, "order_id", _newest("order_id"))
 
     def start(self, order_events: DataFrame, payment_events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the order and the payment stream."""
@@ -139,13 +138,11 @@ class PaymentMatches:
 
     def read(self) -> DataFrame:
         """All orders seen so far. One whose time has not run out yet is overdue until its payment comes."""
-        return self._matches.read(self._MATCHES)
+        return self._matches.read().drop("version")
 
     def _update(self, batch: DataFrame, version: int) -> None:
-        if buckets := self._sightings.buckets_of(batch):
-            known = self._sightings.read(self._SIGHTINGS, version, buckets)
-            self._sightings.write(known.unionByName(batch).distinct(), version)
-            self._matches.write(self._match(self._sightings.read(self._SIGHTINGS, version + 1, buckets)), version)
+        touched = self._sightings.append(batch, version)
+        _overwrite(self._matches, self._match(self._sightings.read(keys=touched)), version)
 
     def _match(self, sightings: DataFrame) -> DataFrame:
         orders = sightings.where(~F.col("is_payment")).groupBy("order_id").agg(F.min("commit_ms").alias("placed_ms"))
@@ -159,3 +156,12 @@ class PaymentMatches:
             )
             .withColumn("overdue", F.col("paid_ms").isNull())
         )
+
+
+def _overwrite(state: VersionedState, rows: DataFrame, version: int) -> None:
+    """Make ``rows`` the newest of their keys in a state that is folded by :func:`_newest`."""
+    state.append(rows.withColumn("version", F.lit(version)), version)
+
+
+def _newest(*key: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: last_per_key(rows, key, ["version"], [name for name in rows.columns if name not in key])

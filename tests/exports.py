@@ -12,10 +12,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
-from millrace.functions.envelope import MESSAGE_SCHEMA, event_schema
+from millrace.functions.envelope import LOG_SCHEMA, MESSAGE_SCHEMA, event_schema
 from millrace.functions.epoch import EPOCH, epoch_millis
 from millrace.plans.schema import SourceTable
-from millrace.storefront import STOREFRONT
+from millrace.storefront import EXPORT_LSN, STOREFRONT
 from tests.support import arrow_table
 
 _IDS = [*range(2, 40), -5, 0, 2**40, 2**53 + 1]
@@ -50,6 +50,9 @@ _UNUSUAL_VALUES = [
     '{"OP":"c","after":{"ID":1}}',
     '{"op":"C","after":{"id":1}}',
     '{"op":"c","after":{}}',
+    '{"op":"c","after":{"id":1}},null]}',
+    '{"op":"c","after":{"id":1}},null],"x":[1',
+    '{"op":"c","after":{"id":3,"total":"12,50","price":"1.5","status":{"a":1},"name":5,"email":[1]}}',
     '{"op":"c","after":[1]}',
     '{"op":"u","after":"text","before":{"id":4},"source":7,"ts_ms":"soon"}',
     '{"op":"\\u0063","after":{"\\u0069d":2,"total":"n/a","price":"n/a","stock_quantity":"many","created_at":null}}',
@@ -94,6 +97,7 @@ def write_export(folder: Path, seed: int | None) -> Path:
     write("topic_messages", _messages(draw), MESSAGE_SCHEMA, repeats=True)
     objects = ({"object_key": key, "size_bytes": n, "modified_at": _TIMES[1]} for n, key in enumerate(_OBJECT_KEYS))
     write("raw_objects", objects, _OBJECT_SCHEMA)
+    write("wal_lines", _log_lines(draw), LOG_SCHEMA, repeats=True)
     return folder
 
 
@@ -177,3 +181,23 @@ def _messages(draw: random.Random) -> Iterator[dict]:
                 "msg_key": _or_null(draw, json.dumps({"id": _value(draw, "id")})),
                 "msg_value": _UNUSUAL_VALUES[number] if number < len(_UNUSUAL_VALUES) else _or_null(draw, text),
             }
+
+
+def _log_lines(draw: random.Random) -> Iterator[dict]:
+    """Overlapping transactions around the export, with key changes, truncates, damage and none or two commits."""
+
+    def entries(table: SourceTable) -> list[dict]:
+        row = {name: draw.choice([*[_value(draw, name)] * 12, None, "7", 7]) for name in table.columns.names}
+        return [{"name": name, "value": value} for name, value in row.items() if draw.random() < 0.95]
+
+    for number in range(900):
+        table, action = draw.choice(STOREFRONT.tables), "T" if number % 290 == 0 else draw.choice("BIIIUUUUDCCCMi")
+        entry = {"action": action, "schema": draw.choice([*["public"] * 9, "archive"]), "table": table.name}
+        entry |= {"columns": _or_null(draw, entries(table)), "identity": _or_null(draw, entries(table))}
+        text = json.dumps(entry, default=lambda value: float(value) if isinstance(value, Decimal) else str(value))
+        yield {
+            "lsn": EXPORT_LSN - 100 + number,
+            "txid": number // 6 + draw.randrange(8),
+            "committed_at": _or_null(draw, _TIMES[1]),
+            "line": draw.choice([*[text] * 30, text[:-1], "", None]),
+        }

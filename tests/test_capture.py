@@ -4,111 +4,47 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from millrace.capture.decode import decode_messages
 from millrace.capture.registry import decode_registry_messages, read_schemas
 from millrace.capture.routing import route_events
 from millrace.capture.snapshot import diff_events, land_snapshot
-from millrace.capture.wal import capture_log
-from millrace.cli.main import main
-from millrace.functions.avro_binary import decode_values
+from millrace.functions.json_text import first_integer
 from millrace.operators.frames import literal_rows
+from millrace.raw.landing import land_messages
 from millrace.sources.broker import as_messages
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.jdbc import Database
-from millrace.stage.transform import stage_rows
-from millrace.storefront import EXPORT_TIME, ORDERS, STOREFRONT, stage_spec
-from millrace.streaming.runner import wait_for
+from millrace.storefront import EXPORT_TIME, ORDERS, STOREFRONT, Export
 from tests.support import ORDERS_TOPIC, Interrupted, data_files, event, events_of, message, messages_of, values
 
-ROW_SCHEMA = {
-    "type": "record",
-    "name": "shop.Row",
-    "fields": [
-        {"name": "id", "type": "long"},
-        {"name": "status", "type": ["string", "null"]},
-        {"name": "total", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 10, "scale": 2}]},
-        {"name": "gift", "type": "boolean"},
-        {"name": "weight", "type": "double"},
-        {"name": "size", "type": {"type": "enum", "name": "Size", "symbols": ["S", "L"]}},
-    ],
-}
-ROWS = st.fixed_dictionaries(
-    {
-        "id": st.integers(-(2**63), 2**63 - 1),
-        "status": st.none() | st.text(max_size=200),
-        "total": st.none() | st.decimals(-(10**7), 10**7, places=2),
-        "gift": st.booleans(),
-        "weight": st.floats(allow_nan=False, allow_infinity=False),
-        "size": st.sampled_from("SL"),
-    }
-)
-
-
-def avro_bytes(spark, schema, avro_json):
-    """A value encoded by the Java Avro library."""
-    jvm = spark._jvm
-    avro = jvm.org.apache.avro
-    parsed, output = avro.Schema.Parser().parse(json.dumps(schema)), jvm.java.io.ByteArrayOutputStream()
-    decoder = avro.io.DecoderFactory.get().jsonDecoder(parsed, json.dumps(avro_json))
-    datum = avro.generic.GenericDatumReader(parsed).read(None, decoder)
-    avro.generic.GenericDatumWriter(parsed).write(datum, avro.io.EncoderFactory.get().directBinaryEncoder(output, None))
-    return bytes(output.toByteArray())
-
-
-def as_avro_json(row):
-    cents = None if row["total"] is None else int(row["total"] * 100)
-    digits = cents is not None and cents.to_bytes(cents.bit_length() // 8 + 1, signed=True).decode("latin-1")
-    status = None if row["status"] is None else {"string": row["status"]}
-    return {**row, "status": status, "total": {"bytes": digits} if digits else None}
-
-
-@given(rows=st.lists(st.none() | ROWS, max_size=6))
-@hypothesis_settings(deadline=None, database=None, max_examples=40)
-def test_avro_values_of_the_java_library_decode_exactly(spark, rows):
-    bodies = [row and avro_bytes(spark, ROW_SCHEMA, as_avro_json(row)) for row in rows]
-    damaged = [damage for body in bodies if body for damage in (body[:-1], body + b"\0", body[:3])]
-    decoded = decode_values(pa.array([b"skipped", *damaged, *bodies], pa.binary())[1:], ROW_SCHEMA)
-    assert decoded.to_pylist() == [None] * len(damaged) + rows
-
-
-@given(st.lists(st.binary(max_size=40)))
-@hypothesis_settings(deadline=None, database=None)
-def test_random_bytes_never_break_the_avro_decoder(bodies):
-    decoded = decode_values(pa.array(bodies, pa.binary()), ROW_SCHEMA)
-    decoded.validate(full=True)
-    assert len(decoded) == len(bodies)
-
 
 def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark, zone, tmp_path):
-    def envelope(row):
-        fields = {"before": ["null", row], "after": ["null", "shop.Row"], "op": "string"}
-        return {"type": "record", "name": "Envelope", "fields": [{"name": n, "type": t} for n, t in fields.items()]}
+    def from_json(body, schema):
+        """Stands in for Spark's Avro decoder, which is a package of its own."""
+        return F.from_json(body.cast("string"), schema)
 
     def framed(schema_id, after):
-        body = avro_bytes(spark, schemas[schema_id], {"before": None, "after": {"shop.Row": after}, "op": "c"})
-        return b"\0" + schema_id.to_bytes(4) + body
+        return b"\0" + schema_id.to_bytes(4) + json.dumps({"after": after, "op": "c"}).encode()
 
-    old_row = {**ROW_SCHEMA, "fields": [{"name": "customer_id", "type": "int"}, {"name": "id", "type": "int"}]}
-    schemas = {1: envelope(old_row), 70_000: envelope(ROW_SCHEMA)}
-    new = {"id": 2**40, "status": "größer", "total": Decimal("-1.50"), "gift": True, "weight": 1.0, "size": "S"}
-    first, second = framed(1, {"customer_id": 9, "id": 5}), framed(70_000, as_avro_json(new))
-    sent = [first, second, second[:-2], b"\1" + first[1:], b"\0\0\0\0\2" + first[5:], b"", None]
+    images = {1: "customer_id: int, id: int", 70_000: "id: long, total: decimal(12,3), gift: boolean"}
+    for number, image in images.items():
+        (tmp_path / f"{number}.avsc").write_text(f"after struct<{image}>, op string")
+    first, second = framed(1, {"customer_id": 9, "id": 5}), framed(70_000, {"id": 2**40, "total": -1.5, "gift": True})
+    sent = [first, second, second[:-9], b"\1" + first[1:], b"\0\0\0\0\2" + first[5:], b"", None]
 
     messages = literal_rows(spark, enumerate(sent), "log_offset long, msg_value binary")
-    for number, schema in schemas.items():
-        (tmp_path / f"{number}.avsc").write_text(json.dumps(schema))
-    decoded = decode_registry_messages(messages, ORDERS.image, read_schemas(spark, str(tmp_path)))
+    decode = partial(decode_registry_messages, schemas=read_schemas(spark, str(tmp_path)), from_avro=from_json)
+    decoded = decode(messages, ORDERS.image)
     assert values(decoded, "log_offset", "schema_id", "is_valid", "after.id", "after.customer_id", "after.total") == [
         (0, 1, True, 5, 9, None),
         (1, 70_000, True, 2**40, None, Decimal("-1.50")),
@@ -118,13 +54,39 @@ def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark,
         (5, None, False, None, None, None),
     ]
 
-    archive = str(tmp_path / "archive")
-    messages.withColumns({"topic": F.lit(ORDERS_TOPIC), "log_partition": F.lit(0)}).write.parquet(archive)
-    assert main(["land-archive", "--messages", archive, "--schemas", str(tmp_path), "--raw", zone.root]) == 0
-    assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "after.id", "after.status") == [(5, None), (2**40, "größer")]
+    messages = messages.withColumns({"topic": F.lit(ORDERS_TOPIC), "log_partition": F.lit(0)})
+    land_messages(messages, {ORDERS_TOPIC: ORDERS.image}, zone, decode)
+    assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "after.id") == [5, 2**40]
     assert values(spark.read.parquet(zone.quarantine_path), "log_offset") == [2, 3, 4, 5]
 
 
+def test_text_and_money_must_be_of_their_own_json_kind(spark):
+    expected = {
+        '"total":"12,50","status":"ok"': (None, "ok"),
+        '"total":"1,2,3","status":{"a":1}': (None, None),
+        '"total":"12.50","status":5': (None, None),
+        '"total":12.5,"status":[1,2]': (Decimal("12.50"), None),
+        '"total":1e2,"status":true': (Decimal("100.00"), None),
+        '"total":1e400,"status":null': (None, None),
+        '"total":123456789,"status":"null"': (None, "null"),
+    }
+    sent = (message(n, f'{{"after":{{{members},"id":{n}}},"op":"c"}}') for n, members in enumerate(expected))
+    decoded = decode_messages(messages_of(spark, sent), ORDERS.image)
+    assert values(decoded, "after.id", "after.total", "after.status") == [(n, *row) for n, row in enumerate(expected.values())]
+
+
+def test_nothing_may_follow_the_json_value(spark):
+    endings = [",null]}", ',null],"x":[1', ",{}", ",[]", "]}", '],"pair":[{"op":"c"}', " \n"]
+    rows = literal_rows(spark, ((n, '{"op":"c"}' + end, "[1]" + end) for n, end in enumerate(endings)), "n int, msg_value string, list string")
+    decoded = decode_messages(rows, ORDERS.image).withColumn("head", first_integer(F.col("list")))
+    assert values(decoded, "n", "is_valid", "head") == [*((n, False, None) for n in range(6)), (6, True, 1)]
+
+
+def test_another_spelling_is_read_only_on_request(spark):
+    sent = messages_of(spark, [message(0, {"op": "c", "source": {"txId": 7}})])
+    assert [values(decode_messages(sent, ORDERS.image, own), "source.txid") for own in ({}, {"txid": "txId"})] == [[None], [7]]
+
+
 def test_an_unfit_member_spoils_only_itself(spark):
     sent = [message(0, {"after": {"total": "n/a", "id": [1], "status": "ok"}, "op": "u"}), message(1, '{"op":"u"}}')]
     decoded = decode_messages(messages_of(spark, sent), ORDERS.image)
@@ -179,42 +141,15 @@ def test_applying_a_diff_to_the_old_snapshot_gives_the_new_one(spark, old, new):
 
 def test_events_without_a_table_are_set_aside(spark, tmp_path):
     named = {**event(0, "c", 1), "source": {"schema": "public", "table": "orders"}}
-    route_events(events_of(spark, [named, event(1, "c", 2)]), "eu", str(tmp_path))
+    route_events([events_of(spark, [named, event(1, "c", 2)])], "eu", str(tmp_path))
     assert {path.parent.name for path in data_files(str(tmp_path))} == {"route=eu.public.orders", "route=unrouted"}
 
 
-def test_log_capture_skips_the_snapshot_resumes_and_stops_at_damage(spark, tmp_path):
-    def line(action, lsn, **images):
-        types = {"id": "bigint", "total": "numeric(10,2)", "created_at": "timestamp(6) without time zone"}
-        lists = {
-            side: [{"name": name, "type": types.get(name, "text"), "value": value} for name, value in row.items()]
-            for side, row in images.items()
-        }
-        head = {"action": action, "xid": 7, "timestamp": "1970-01-01 02:00:01.5+02", "lsn": lsn}
-        return json.dumps({**head, "schema": "public", "table": "orders", **lists})
-
-    def follow(*lines):
-        (log / f"{uuid.uuid4()}.json").write_text("\n".join(lines))
-        wait_for(capture_log(spark.readStream.text(str(log)), STOREFRONT, 16, output, str(tmp_path / "progress")))
-        return spark.read.parquet(output)
-
-    log, output = tmp_path / "log", str(tmp_path / "events")
-    log.mkdir()
-    row = {"id": 2, "status": 'a "b"', "total": 12.5, "created_at": "2025-03-09 02:30:00.000001"}
-    follow(line("I", "0/10", columns={"id": 1}), '{"action":"B"}', line("I", "0/11", columns=row))
-    events = follow(line("U", "1/A", columns={**row, "status": None}), "", line("D", "1/B", identity={"id": 2}))
-
-    assert values(events, "source.lsn", "op", "topic", "source.ts_ms", "before.id") == [
-        (17, "c", ORDERS_TOPIC, 1500, None),
-        (2**32 + 10, "u", ORDERS_TOPIC, 1500, None),
-        (2**32 + 11, "d", ORDERS_TOPIC, 1500, "2"),
-    ]
-    staged = stage_rows(events, stage_spec("orders", output, "parquet"))
-    assert values(staged, "status", "id", "total", "created_at", "event_date") == [
-        (status, 2, Decimal("12.50"), 1741487400000001, date(2025, 3, 9)) for status in (None, 'a "b"')
-    ]
-    with pytest.raises(StreamingQueryException, match="no JSON object"):
-        follow('{"action":"I","xid"')
+def test_routed_events_keep_their_own_image(spark, data_root, tmp_path):
+    export = Export(spark, str(data_root / "sf0.001"))
+    route_events([export.events("customers"), export.events("orders")], "eu", str(tmp_path))
+    routed = spark.read.parquet(f"{tmp_path}/route=eu.public.orders", mergeSchema=True)
+    assert routed.select("after.*").columns == ORDERS.image.names
 
 
 @pytest.fixture(scope="module")

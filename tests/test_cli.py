@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from millrace.cli.main import BAD_INPUT, CHECK_FAILED, main
+from millrace.operators.frames import literal_rows
 from millrace.plans.spec import write_spec
+from millrace.raw.inventory import list_raw_files
+from millrace.sources.files import spark_format
+from millrace.sources.listing import list_folder
 from millrace.storefront import STOREFRONT, Export, stage_spec
 from millrace.streaming.sinks import Consumer
-from tests.support import ORDERS_TOPIC, values
+from tests.support import ORDERS_TOPIC, data_files, event, message, messages_of, values
 
 
 def millrace(*arguments: object) -> int:
@@ -85,17 +90,49 @@ def test_landing_then_staging_equals_staging_straight_from_the_broker(zone, lake
     assert millrace("evolve", *spec, *in_lake) == millrace("erase", *spec, *in_lake) == 0
 
 
-def test_a_captured_log_can_be_staged(spark, lake, in_lake, tmp_path):
-    # This log line is made up for the test.
-    change = {"action": "I", "lsn": "0/2", "schema": "public", "table": "orders"}
+def test_a_snapshot_and_the_changes_after_it_share_one_raw_zone(spark, sample, zone, lake, in_lake, tmp_path):
+    raw, spec = ("--raw", zone.root), ("--spec", tmp_path / "stage.yaml", "--table", "orders")
+    statuses = dict(values(Export(spark, str(sample)).source("orders"), "id", "status"))
+    changed, deleted = list(statuses)[:2]
+    # The messages and the log lines are made up for the test.
+    changes = [event(5, "u", changed, status="new"), event(6, "d", deleted), event(7, "c", -1)]
+    messages_of(spark, (message(n, change) for n, change in enumerate(changes))).write.parquet(f"{tmp_path}/broker")
+    insert = {"action": "I", "schema": "public", "table": "orders", "columns": [{"name": "id", "value": -2}]}
+    lines = [{**insert, "xid": 3, "lsn": "0/8"}, {"action": "C", "xid": 3, "lsn": "0/9"}]
     (tmp_path / "log").mkdir()
-    (tmp_path / "log" / "0.json").write_text(json.dumps({**change, "columns": [{"name": "id", "value": 7}]}))
-    spec = str(tmp_path / "stage.yaml")
-    write_spec(spark, spec, "shop", [stage_spec("orders", f"{tmp_path}/out/events/topic={ORDERS_TOPIC}", "parquet")])
-    for _ in range(2):
-        assert millrace("capture", "--log", tmp_path / "log", "--output", tmp_path / "out", "--snapshot-lsn", 1) == 0
-    assert millrace("stage", "--spec", spec, *in_lake) == 0
-    assert values(lake.stage("orders").read(), "id") == [7]
+    (tmp_path / "log" / "0.json").write_text("\n".join(map(json.dumps, lines)))
+
+    assert millrace("shop-spec", *raw, "--output", spec[1]) == millrace("snapshot", "--export", sample, *raw) == 0
+    assert millrace("stage-new", *spec, *in_lake) == millrace("land", "--messages", tmp_path / "broker", *raw) == 0
+    assert [millrace("capture", "--log", tmp_path / "log", *raw) for _ in range(2)] == [0, 0]
+    assert millrace("stage-new", *spec, *in_lake) == millrace("verify-stage", *spec, *in_lake) == 0
+    assert millrace("shape", *raw, *in_lake) == 0
+
+    assert values(lake.stage("orders").read(), "id") == sorted([*statuses, changed, -1, -2])
+    del statuses[deleted]
+    current = dict(values(lake.table("shape", "orders").read(), "id", "status"))
+    assert current == statuses | {changed: "new", -1: None, -2: None}
+    assert None not in values(list_raw_files(list_folder(spark, zone.root)), "first_offset")
+
+
+def test_a_connector_zone_with_empty_files_and_two_schemas(spark, zone, lake, in_lake, tmp_path):
+    folder, spec = Path(zone.partition_path(ORDERS_TOPIC, 0)), ("--spec", tmp_path / "stage.yaml")
+    folder.mkdir(parents=True)
+    old = [(None, {"id": key}, {"lsn": 1}, "c", 0) for key in (1, 2)]
+    new = [({"id": 1}, None, {"lsn": 1}, "d", 0), (None, {"id": 3, "note": "x"}, {"lsn": 2}, "c", 0)]
+    for first, rows, image in ((10, old, "struct<id: int>"), (30, new, "struct<id: int, note: string>")):
+        events = literal_rows(spark, rows, f"before {image}, after {image}, source struct<lsn: long, ts_ms: long>, op string, ts_ms long")
+        events.coalesce(1).write.save(f"{tmp_path}/{first}", spark_format("avro"))
+        data_files(f"{tmp_path}/{first}", "*.avro").pop().rename(folder / f"{ORDERS_TOPIC}+0+{first:010d}.avro")
+    for first in (0, 5, 20, 25, 40, 45):
+        (folder / f"{ORDERS_TOPIC}+0+{first:010d}.avro").touch()
+    Path(zone.partition_path("only.empty", 0)).mkdir(parents=True)
+    Path(zone.partition_path("only.empty", 0), "only.empty+0+0.avro").touch()
+
+    assert millrace("infer-spec", "--raw", zone.root, "--output", tmp_path / "guess.yaml", "--sample", 5) == 0
+    assert millrace("infer-spec", "--raw", zone.root, "--output", spec[1]) == millrace("stage", *spec, *in_lake) == 0
+    assert millrace("verify-stage", *spec, *in_lake) == millrace("erase", *spec, "--table", "orders", *in_lake) == 0
+    assert values(lake.stage("orders").read(), "id", "note") == [(2, None), (3, "x")]
 
 
 def test_consume_and_reset(spark, broker, tmp_path):

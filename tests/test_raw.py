@@ -10,19 +10,32 @@ from decimal import Decimal
 from itertools import batched, chain
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.inference.specs import infer_specs, topics_of
 from millrace.operators.frames import literal_rows
+from millrace.raw import landing
 from millrace.raw.inventory import discover_topics, list_raw_files
 from millrace.raw.landing import land_as_sent, land_messages, roll_files
 from millrace.raw.peek import peek
+from millrace.sources.byte_ranges import avro_header
 from millrace.sources.files import file_schema, spark_format
 from millrace.sources.listing import list_folder
 from millrace.stage.load import load_all
 from millrace.storefront import ORDERS
-from tests.support import ORDERS_TOPIC, data_files, event, events_of, message, messages_of, settings, values
+from tests.support import (
+    ORDERS_TOPIC,
+    data_files,
+    event,
+    events_of,
+    message,
+    messages_of,
+    physical_plan,
+    settings,
+    values,
+)
 
 IMAGES = {ORDERS_TOPIC: ORDERS.image}
 SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -53,6 +66,39 @@ def test_landing_writes_ordered_bounded_files_and_can_be_repeated(spark, zone):
     assert values(spark.read.parquet(zone.quarantine_path), "log_offset", "msg_value") == [(500, '{"op":"c","aft')]
 
 
+def test_a_rerun_opens_only_the_files_of_its_own_offsets(spark, zone):
+    def land(*offsets):
+        land_messages(messages_of(spark, (message(n, {"op": "c"}) for n in offsets)), IMAGES, zone, records_per_file=10)
+
+    land(1, 11, 25)
+    (unrelated,) = data_files(zone.root, "*011.avro")
+    content = unrelated.read_bytes()
+    unrelated.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    land(0, 1, 25, 26)
+    unrelated.write_bytes(content)
+    assert offsets_by_file(zone) == [[0], [1], [11], [25], [26]]
+
+
+def test_a_flood_of_copies_is_reduced_before_the_only_shuffle(spark):
+    plan = physical_plan(landing._in_blocks(messages_of(spark, [message(0, {"op": "c"})] * 99), 10))
+    assert plan.count("Exchange") == 1
+    assert "partial_collect_set" in plan.partition("Exchange")[2]
+
+
+def test_an_avro_header_is_found_without_reading_the_file(spark, tmp_path):
+    class Counted(pa.BufferReader):
+        bytes_read = 0
+
+        def read_at(self, length, offset):
+            self.bytes_read += length
+            return super().read_at(length, offset)
+
+    spark.range(200_000, numPartitions=1).write.save(str(tmp_path / "large"), spark_format("avro"))
+    file = Counted(data_files(str(tmp_path), "*.avro").pop().read_bytes())
+    assert b'"name":"id"' in avro_header(file)
+    assert file.bytes_read < file.size() / 10
+
+
 @pytest.mark.parametrize("records_per_file", [7, 1000])
 def test_rolled_files_are_full_whatever_the_gaps_and_copies(spark, zone, records_per_file):
     offsets = random.Random(0).sample(range(10**12), 2500)

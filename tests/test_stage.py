@@ -148,7 +148,8 @@ def test_replacing_a_table_leaves_nothing_of_the_old_rows(spark, lake, partition
     table.replace(spark.range(3).withColumn("run", F.lit(1)), partitions)
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         replaced = table.replace(spark.range(2, 4).withColumn("run", F.lit(2)), partitions)
-    assert values(replaced, "id", "run") == values(spark.read.parquet(table.location), "id", "run") == [(2, 2), (3, 2)]
+    in_folder = spark.read.parquet(table.layout().location)
+    assert values(replaced, "id", "run") == values(in_folder, "id", "run") == [(2, 2), (3, 2)]
 
 
 def test_a_failed_rebuild_leaves_the_old_rows(spark, lake):
@@ -159,6 +160,24 @@ def test_a_failed_rebuild_leaves_the_old_rows(spark, lake):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+@pytest.mark.parametrize("failing", ["write", "rename"])
+def test_a_failure_in_the_last_steps_of_a_rebuild_leaves_the_old_rows(spark, lake, monkeypatch, failing):
+    table, append = lake.table("serve", "facts"), Table.append
+    table.replace(spark.range(3).withColumn("run", F.lit(1)), ["run"])
+
+    def append_then_fail(target, rows):
+        append(target, rows)
+        if failing == "write":
+            raise Interrupted
+        spark.sql(f"DROP TABLE {target.name}")
+
+    monkeypatch.setattr(Table, "append", append_then_fail)
+    with pytest.raises((Interrupted, AnalysisException)):
+        table.replace(spark.range(9).withColumn("run", F.lit(2)))
+    assert values(table.read(), "id", "run") == [(0, 1), (1, 1), (2, 1)]
+    assert [known.name for known in spark.catalog.listTables(f"serve_{lake.source}")] == ["facts"]
+
+
 def test_staging_pushes_its_filter_down_and_reads_only_the_mapped_fields(spark, data_root):
     spec = replace(SPEC, columns=(ColumnSpec("id", "bigint", "after.id"),))
     plan = executed_plan(stage_rows(Export(spark, str(data_root / "sf0.001")).events("orders"), spec))

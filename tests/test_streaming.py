@@ -10,27 +10,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from millrace.functions.envelope import MESSAGE_SCHEMA
+from millrace.functions.envelope import MESSAGE_SCHEMA, row_id
 from millrace.functions.epoch import DAY_MS, HOUR_MS
 from millrace.operators.frames import literal_rows
 from millrace.plans.spec import ColumnSpec, TableSpec
 from millrace.raw.landing import land_messages
 from millrace.shape.current import Replica
+from millrace.sources import files as file_sources
 from millrace.sources.files import spark_format, stream_files
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.tables import Table
 from millrace.sources.versions import VersionedState
 from millrace.stage.load import load_events, load_table
-from millrace.storefront import ORDER_ITEMS, ORDERS, PAYMENTS, STOREFRONT, stage_spec
+from millrace.storefront import ORDER_ITEMS, ORDERS, PAYMENTS, STOREFRONT, Export, stage_spec
 from millrace.streaming.playback import play
 from millrace.streaming.runner import start, wait_for
-from millrace.streaming.sinks import Consumer, land_stream
+from millrace.streaming.sinks import Consumer, deduplicate_changes, land_stream, read_appended
 from millrace.streaming.staging import fan_out, stage_new_files
 from millrace.streaming.views import OrderTotals, PaymentMatches
 from tests.support import (
     DAY_US,
     ORDERS_TOPIC,
     Interrupted,
+    crash_when,
     data_files,
     event,
     events_of,
@@ -54,19 +56,7 @@ def insert(offset, topic=ORDERS_TOPIC):
     return message(offset, {"op": "c", "ts_ms": 0, "after": {"id": offset}}, topic)
 
 
-def crash_when(patch, owner, method, condition):
-    """Make ``owner.method`` fail instead of running whenever its arguments meet ``condition``."""
-    original = getattr(owner, method)
-
-    def guarded(*arguments, **named):
-        if condition(*arguments):
-            raise Interrupted
-        return original(*arguments, **named)
-
-    patch.setattr(owner, method, guarded)
-
-
-def test_playback_delivers_every_row_once_in_several_batches_around_a_restart(spark, tmp_path):
+def test_playback_delivers_every_row_once_in_several_batches_around_restarts(spark, tmp_path):
     runs = []
 
     def job(stream):
@@ -75,7 +65,7 @@ def test_playback_delivers_every_row_once_in_several_batches_around_a_restart(sp
         return start(spark, writer, str(tmp_path))
 
     play([events_of(spark, (event(n, "c", n, ts_ms=n) for n in range(30))).coalesce(1)], job)
-    assert [len(batches) for batches in runs] == [2, 1]
+    assert [len(batches) for batches in runs] == [1, 1, 1]
     assert sorted(time for batches in runs for batch in batches for time in batch) == list(range(30))
 
 
@@ -94,31 +84,65 @@ def test_a_consumer_resumes_and_after_a_reset_starts_over(spark, inbox, tmp_path
     assert consume() == ([2, 3], [0, 1, 2])
 
 
-def test_continuous_landing_hides_uncommitted_files_from_the_stage_job(spark, inbox, zone, lake, tmp_path):
-    images = {ORDERS_TOPIC: ORDERS.image}
-    send(messages_of(spark, map(insert, range(40))), inbox)
+def test_batches_have_a_default_bound_and_the_stream_still_drains(spark, inbox, tmp_path, monkeypatch):
+    for offset in range(4):
+        send(messages_of(spark, [insert(offset)]), inbox)
+    monkeypatch.setattr(file_sources, "BYTES_PER_BATCH", 2 * max(path.stat().st_size for path in data_files(inbox)))
+    batches = []
+    stream = stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA)
+    wait_for(start(spark, stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())), f"{tmp_path}/p"))
+    assert batches == [2, 2]
+
+
+def test_continuous_landing_writes_full_files_whatever_the_shuffle_partitions(spark, inbox, zone, tmp_path):
+    messages_of(spark, [*map(insert, range(2431)), *[insert(7)] * 3000]).repartition(6).write.parquet(inbox)
     stream = stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA)
-    (query,) = land_stream(stream, images, zone, str(tmp_path / "progress"), "1 second", records_per_file=2)
-    query.processAllAvailable()
+    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        query = land_stream(stream, STOREFRONT.images, zone, str(tmp_path / "progress"), "1 second")
+        query.processAllAvailable()
     assert query.isActive
     query.stop()
+    assert len(data_files(zone.root, "*.avro")) == 3
+    assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "log_offset") == list(range(2431))
+
 
-    files = data_files(zone.root, "*.avro")
-    assert len(files) >= 20
-    leftover = files.pop()
-    leftover.with_name("uncommitted.avro").write_bytes(leftover.read_bytes())
-    load_table(lake, stage_spec("orders", zone.topic_path(ORDERS_TOPIC), "avro"))
-    assert values(lake.stage("orders").read(), "id") == list(range(40))
-    with pytest.raises(ValueError, match="written by a stream"):
-        land_messages(messages_of(spark, [insert(50)]), images, zone)
+def test_a_half_landed_batch_is_hidden_and_then_completed_beside_batch_files(spark, inbox, zone, lake, monkeypatch):
+    images, spec = {ORDERS_TOPIC: ORDERS.image}, stage_spec("orders", zone.topic_path(ORDERS_TOPIC), "avro")
 
+    def land():
+        stream = stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA)
+        wait_for(land_stream(stream, images, zone, f"{zone.root}/progress", None, records_per_file=10))
+
+    land_messages(messages_of(spark, [insert(0)]), images, zone, records_per_file=10)
+    send(messages_of(spark, map(insert, range(40))), inbox)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        crash_when(patch, FileSystem, "rename", lambda _, old, new: new.endswith("020.avro"))
+        land()
+    assert len(data_files(zone.partition_path(ORDERS_TOPIC, 0), "*.avro")) == 3
+    load_table(lake, spec)
+    assert values(lake.stage("orders").read(), "id") == values(zone.read(ORDERS_TOPIC, ORDERS.image), "after.id") == [0]
 
-def test_a_stream_refuses_to_hide_batch_files(spark, inbox, zone):
-    images = {ORDERS_TOPIC: ORDERS.image}
-    send(messages_of(spark, [insert(0)]), inbox)
-    land_messages(messages_of(spark, [insert(0)]), images, zone)
-    with pytest.raises(ValueError, match="would hide"):
-        land_stream(stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA), images, zone, f"{zone.root}/progress")
+    land()
+    land_messages(messages_of(spark, [insert(39), insert(40)]), images, zone)
+    assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "after.id") == list(range(41))
+
+
+def test_deduplicated_changes_are_whole_events_that_can_be_staged(spark, data_root, lake, tmp_path, monkeypatch):
+    events, folder = Export(spark, str(data_root / "sf0.001")).events("order_items"), str(tmp_path / "changes")
+    send(events, inbox := str(tmp_path / "inbox"))
+
+    def deduplicate():
+        wait_for(deduplicate_changes(stream_files(spark, inbox, "parquet", events.schema), folder, f"{tmp_path}/progress"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        crash_when(patch, FileSystem, "discard", lambda *_: True)
+        deduplicate()
+    deduplicate()
+    changes = read_appended(spark, folder, events.schema)
+    assert changes.exceptAll(events).isEmpty()
+    assert changes.count() == events.select(row_id(), "source.lsn", "op").distinct().count()
+    load_table(lake, stage_spec("order_items", folder, "parquet"))
+    assert values(lake.stage("order_items").read(), "id") == values(changes.where("op != 'd'"), "after.id")
 
 
 @pytest.mark.parametrize("catalog_was_told", [True, False])
@@ -220,11 +244,10 @@ def test_payments_match_up_to_the_deadline_whichever_side_comes_first(spark, tmp
     ]
 
 
-def test_a_merge_rewrites_only_its_buckets_and_a_failed_one_changes_nothing(spark, tmp_path, monkeypatch):
-    replica, far = Replica(spark, str(tmp_path), ORDERS.image), 5_000_000
+def test_a_failed_merge_changes_nothing_and_a_stale_one_revives_nothing(spark, tmp_path, monkeypatch):
+    replica, far = Replica(spark, str(tmp_path), ORDERS.image, folders_per_merge=2), 5_000_000
     replica.merge(events_of(spark, [event(1, "c", 1, status="a"), event(2, "c", 2), event(3, "c", far, status="a")]))
     changes = events_of(spark, [event(4, "u", 1, status="b"), event(5, "d", 2)])
-    first_files = set(replica.read().inputFiles())
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         crash_when(patch, FileSystem, "create_marker", lambda *_: True)
@@ -234,24 +257,40 @@ def test_a_merge_rewrites_only_its_buckets_and_a_failed_one_changes_nothing(spar
     replica.merge(changes)
     replica.merge(events_of(spark, [event(6, "c", 1, lsn=1, status="a"), event(7, "c", 2, lsn=2)]))
     assert values(replica.read(), "id", "status") == [(1, "b"), (far, "a")]
-    assert len(first_files & set(replica.read().inputFiles())) == 1
     with pytest.raises(ValueError, match="another checkpoint"):
         replica.merge(changes, version=0)
 
 
-def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
-    schema, layout = "id long, version int", {"keys_per_run": 1, "readable_versions": 2}
-    earlier_run, this_run = (VersionedState(spark, str(tmp_path), "id", **layout) for _ in range(2))
-    for version, keys in enumerate([[1], [1, 2], [1], [1], [1]]):
-        rows = literal_rows(spark, ((key, version) for key in keys), schema)
-        (this_run if version else earlier_run).write(rows, version)
+def test_a_hundred_scattered_keys_cost_a_hundred_written_rows(spark, inbox, tmp_path):
+    def rows_written_for(keys, lsn):
+        lines = (event(key, "u", key, lsn, order_id=key, quantity=lsn, price_at_purchase=Decimal(1)) for key in keys)
+        batch, known = events_of(spark, lines, ORDER_ITEMS), data_files(f"{tmp_path}/state")
+        send(batch, inbox)
+        Replica(spark, f"{tmp_path}/state/replica", ORDER_ITEMS.image).merge(batch)
+        wait_for(OrderTotals(spark, f"{tmp_path}/state").start(stream_files(spark, inbox, "parquet", batch.schema)))
+        new_files = (data_files(f"{tmp_path}/state/{name}") - known for name in ("replica", "lines", "totals"))
+        return [spark.read.parquet(*map(str, paths)).count() for paths in new_files]
+
+    assert rows_written_for(range(30_000), lsn=1) == [30_000] * 3
+    assert rows_written_for([*range(0, 30_000, 300)] * 2, lsn=2) == [100] * 3
+
+
+def test_state_folders_are_merged_and_a_writer_removes_only_its_own(spark, tmp_path):
+    def state() -> VersionedState:
+        return VersionedState(spark, str(tmp_path), schema, "id", summed, folders_per_merge=2)
+
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    schema = "id long, n long"
+    this_run = state()
+    for version in [*range(9), 8]:
+        (this_run if version else state()).append(literal_rows(spark, [(1, 1 << version)], schema), version)
+        assert values(this_run.read(before=version), "n") == [(1 << version) - 1] * (version > 0)
 
-    assert values(this_run.read(schema), "id", "version") == [(1, 4), (2, 1)]
-    assert values(this_run.read(schema, before=4), "id", "version") == [(1, 3), (2, 1)]
-    on_disk = spark.read.parquet(*map(str, data_files(str(tmp_path))))
-    assert values(on_disk, "id", "version") == [(1, 0), (1, 3), (1, 4), (2, 1)]
-    assert [Path(folder).name[:10] for folder in this_run.superseded_folders()] == ["0" * 10]
+    assert values(state().read(), "n") == [511]
+    assert len({Path(path).parent for path in state().read().inputFiles()}) == 2
+    left_behind = [Path(folder).name[:12] for folder in this_run.superseded_folders()]
+    assert "0000000000-0" in left_behind and "0000000001-0" not in left_behind
     with pytest.raises(ValueError, match="not made in this run"):
         FileSystem(spark).discard(str(tmp_path))
-    with pytest.raises(ValueError, match="other bucket settings"):
-        VersionedState(spark, str(tmp_path), "id").read(schema)
