@@ -25,18 +25,20 @@ IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
 # ARIA roles, and words in classes and ids, that name the parts of a page around its article.
-BOILERPLATE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+BOILERPLATE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
+)
 BOILERPLATE_WORDS = frozenset(
     """
     ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright
-    disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget
+    disclaimer foot footer gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
 # A class with one of these words tells what an element has or is about, not what it is.
 QUALIFIERS = frozenset("category has no tag with without".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
+HEADER_WORDS = frozenset("banner header logo masthead navbar topbar".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))
@@ -56,7 +58,8 @@ class Zone(IntEnum):
     OPEN = 0
     ARTICLE_HEADER = 1
     SUSPECT = 2
-    BOILERPLATE = 3
+    PAGE_HEADER = 3
+    BOILERPLATE = 4
 
 
 @dataclass(eq=False, slots=True)
@@ -64,8 +67,11 @@ class Element:
     """An element, and the numbers of the blocks in it."""
 
     tag: str
+    classes: str
     parent: Element | None
     zone: Zone
+    in_content: bool
+    """Whether this or an enclosing element is named like an article."""
     blocks: range
     box: Element | None = None
     """The nearest block-level element that is or holds this one."""
@@ -105,12 +111,12 @@ def segment(markup: str) -> Page:
 class _Builder:
     def __init__(self) -> None:
         self.page = Page([], [], [])
-        self.current = Element("", None, Zone.OPEN, range(0))
+        self.current = Element("", "", None, Zone.OPEN, False, range(0))
         self.current.box = self.current
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.link_chars = 0
-        self.after_line_break = False
+        self.after_line_break = self.has_headline = False
 
     def add_text(self, text: str) -> None:
         zone = self.current.zone
@@ -153,14 +159,17 @@ class _Builder:
         return self.page
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        is_main = tag == "main" or attributes.get("role") == "main"
-        if is_main or tag == "h1" and self.open_tags["article"] and len(self.page.articles) == 1:
+        is_main, words = tag == "main" or attributes.get("role") == "main", self._naming_words(tag, attributes)
+        is_headline = tag == "h1" and self.current.zone <= Zone.SUSPECT and not self.has_headline
+        self.has_headline |= is_headline
+        if is_main or is_headline:
             # A form or a layout class around the page's main content is only a wrapper.
             wrapper = self.current
-            while wrapper.zone == Zone.SUSPECT:
+            while wrapper.zone in (Zone.SUSPECT, Zone.PAGE_HEADER):
                 wrapper.zone, wrapper = Zone.OPEN, wrapper.parent
-        zone, first = max(self.current.zone, self._own_zone(tag, attributes)), len(self.page.blocks)
-        element = Element(tag, self.current, zone, range(first, first))
+        in_content = self.current.in_content or is_main or tag == "article" or not ARTICLE_WORDS.isdisjoint(words)
+        zone, first = max(self.current.zone, self._own_zone(tag, attributes, words, in_content)), len(self.page.blocks)
+        element = Element(tag, attributes.get("class", ""), self.current, zone, in_content, range(first, first))
         element.box = element if tag in BLOCK_TAGS else self.current.box
         self.current = element
         self.open_tags[tag] += 1
@@ -176,21 +185,24 @@ class _Builder:
         self.current = element.parent
         return element
 
-    def _own_zone(self, tag: str, attributes: dict[str, str]) -> Zone:
-        if tag in BOILERPLATE_TAGS or attributes and _is_marked_off(attributes):
-            return Zone.BOILERPLATE
+    def _naming_words(self, tag: str, attributes: dict[str, str]) -> set[str]:
         words = set()
         if attributes and tag not in ("html", "body", "main") and not (self.open_tags["pre"] or self.open_tags["code"]):
             for name in [*attributes.get("class", "").split(), "" if tag in HEADINGS else attributes.get("id", "")]:
                 if QUALIFIERS.isdisjoint(own := {word.lower() for word in _NAME_WORD.findall(name)}):
                     words |= own
+        return words
+
+    def _own_zone(self, tag: str, attributes: dict[str, str], words: set[str], in_content: bool) -> Zone:
+        if tag in BOILERPLATE_TAGS or attributes and _is_marked_off(attributes):
+            return Zone.BOILERPLATE
+        is_header = tag == "header" or not HEADER_WORDS.isdisjoint(words)
+        if is_header and not in_content:
+            return Zone.PAGE_HEADER
         # An article within an article is how the standard marks a reader's comment.
         if tag == "form" or tag == "article" and self.open_tags["article"] or words & BOILERPLATE_WORDS:
             return Zone.SUSPECT
-        if tag == "header" or "header" in words:
-            in_article = self.open_tags["article"] or self.open_tags["main"] or words & ARTICLE_WORDS
-            return Zone.ARTICLE_HEADER if in_article else Zone.SUSPECT
-        return Zone.OPEN
+        return Zone.ARTICLE_HEADER if is_header else Zone.OPEN
 
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
@@ -200,4 +212,5 @@ class _Builder:
 
 def _is_marked_off(attributes: dict[str, str]) -> bool:
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return hidden or attributes.get("role") in BOILERPLATE_ROLES or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    hidden |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    return hidden or attributes.get("role") in BOILERPLATE_ROLES

@@ -8,7 +8,6 @@ run inside that element, and its edges count as good neighbours.
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -16,8 +15,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from millrace.llm.article_bounds import article_blocks, before_comments
 from millrace.llm.batches import map_texts
-from millrace.llm.html_blocks import HEADINGS, Block, Page, segment
+from millrace.llm.html_blocks import HEADINGS, Block, segment
 from millrace.llm.word_lists import STOP_WORDS
 
 
@@ -73,8 +73,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 def main_text(markup: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = segment(markup)
-    article = _article_blocks(page, rules)
-    blocks = article or page.blocks
+    article = article_blocks(page, rules.short_chars)
+    blocks = before_comments(article or page.blocks, rules.short_chars)
     labels = [rules.label(block, bool(article)) for block in blocks]
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
@@ -82,35 +82,6 @@ def main_text(markup: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, kept in zip(blocks, _inherit(blocks, labels, good_edges)) if kept)
 
 
-def _article_blocks(page: Page, rules: BlockRules) -> list[Block]:
-    """The blocks of the element that holds the article, or none if the page does not show one."""
-    headlines = {number for number, block in enumerate(page.blocks) if block.box.tag == "h1"}
-
-    def blocks_at(numbers: set[int]) -> list[Block]:
-        return [page.blocks[number] for number in sorted(numbers)]
-
-    if titled := [article for article in page.articles if not headlines.isdisjoint(article.blocks)]:
-        return blocks_at(set().union(*(article.blocks for article in titled)))
-
-    prose = [len(block.text) * (rules.label(block, False) in (Label.GOOD, Label.NEAR_GOOD)) for block in page.blocks]
-    for elements in (page.articles, page.mains[:1]):
-        inside = set().union(*(element.blocks for element in elements))
-        if inside and 3 * sum(prose[number] for number in inside) >= sum(prose):
-            return blocks_at(inside.union(sorted(headlines.intersection(range(min(inside))))[-1:]))
-
-    # Without such markup: the smallest element that holds both the most prose and the headline before it.
-    prose_by_parent = Counter()
-    for block, chars in zip(page.blocks, prose):
-        prose_by_parent[block.box.parent or block.box] += chars
-    for element, chars in prose_by_parent.most_common(1):
-        headline = max((number for number in headlines if number < element.blocks.stop), default=-1)
-        while element.parent and headline not in element.blocks:
-            element = element.parent
-        if chars and len(element.blocks) < len(page.blocks):
-            return blocks_at(set(element.blocks))
-    return []
-
-
 def _inherit(blocks: Sequence[Block], labels: list[Label], good_edges: bool) -> list[bool]:
     """Which blocks stay once the ambiguous ones have taken after their nearest decided neighbours."""
     # The added label stands for both edges: it is found at -1 and after the last block.

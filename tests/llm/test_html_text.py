@@ -40,9 +40,27 @@ PAGES = {
         ["Title", "Hi.", ONE, TWO, "Bye."],
     ),
     "wrappers": (
-        f"<body class=sidebar><form><div class='content-sidebar'>{LINKS}<main class=has-ads><p>{ONE}</main></div></form>",
+        f"<body class=sidebar><form><div class=content-sidebar>{LINKS}<main class=has-ads><p>{ONE}</main></div></form>",
         [ONE],
     ),
+    "a form around everything": (
+        f"<form><div id=logo><h1>Site</h1></div>{LINKS}<div><h1>Title</h1><p>{KEYWORDS}<p>{ONE}</div><div>Imprint",
+        ["Title", KEYWORDS, ONE],
+    ),
+    "comments that outweigh an article in two parts": (
+        f"""<div class=x><h1>Title</h1><p>{ONE}<p>{TWO}</div><div class=y>{OTHER}</div><div class=x><p>{ONE}</div>
+        <div class=z>{f"<p>{OTHER}" * 9}</div>""",
+        ["Title", ONE, TWO, ONE],
+    ),
+    "comments under a heading": (
+        f"<article><h1>Title</h1><a href=#c>2 comments</a><p>{ONE}<h3>Comments (2)</h3><p>{OTHER}</article>",
+        ["Title", ONE],
+    ),
+    "a layout table under the site's name": (
+        f"""<div><h1>Site</h1><table><tr><td>{LINKS * 2}<td><h2>Title</h2>{ONE}<br><br>Yes.<br><br>{TWO}
+        <td>{OTHER}</table><p>Imprint</div>""",
+        ["Title", ONE, "Yes.", TWO],
+    ),
     "teasers as articles": (f"<div><h1>Title</h1><p>{ONE}</div><article><p>Read on</article>", ["Title", ONE]),
     "headline before the article": (f"<h1>Title</h1>{LINKS}<article><p>{ONE}</article>", ["Title", ONE]),
     "references and white space": (
@@ -78,7 +96,7 @@ def test_the_job_returns_the_article_of_every_sample_page(spark, corpus):
     assert values(queries.main_texts(spark, corpus), "page_id", "url", "text", "n_chars") == expected
 
 
-FRAGMENTS = [*"""< > </ <!-- <![ " = &# <p> </p> <li> <td> <b> </b> <main> <article> </article> <h1> <nav> <br>""".split()]
+FRAGMENTS = """< > </ <!-- <![ " = &# <p> </p> <li> <td> <b> </b> <main> <article> </article> <h1> <nav> <br>""".split()
 
 
 @given(st.lists(st.sampled_from([*FRAGMENTS, "<a href=x>", "<form>", "<script>", "<span role=main>", "x", ONE])))
