@@ -12,13 +12,13 @@ from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import warc_records, zip_directory
 from millrace.llm.batches import arrow_type_of
 from millrace.operators.joins import lookup
+from millrace.sources.byte_ranges import resolve_path
 
 MANIFEST = "manifest"
 INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
@@ -33,20 +33,13 @@ _RECORD_SCHEMA = (
 )
 
 
-def resolve_path(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path for an absolute path or an address such as ``hdfs://`` or ``s3a://``."""
-    if address.startswith(("/", "file:")):
-        return pyarrow.fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-
-
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The address of each ``archive`` that :func:`~millrace.llm.archive_writer.write_archives` committed there."""
     return spark.read.parquet(f"{folder}/{MANIFEST}").withColumn("archive", F.concat(F.lit(f"{folder}/"), "name"))
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """For each indexed record of each distinct, non-null ``archive``: its URL, time, type and byte range in that file."""
+    """The URL, time, type and byte range of each indexed record of each distinct, non-null ``archive``."""
     row_type = arrow_type_of(_INDEX_SCHEMA)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +81,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     carried = [name for name in ("payload", "payload_bytes", "payload_digest") if name in records.columns]
     responses = records.where(F.col("record_type") == warc_records.RESPONSE)
-    originals = responses.groupBy(F.col("record_id").alias("named")).agg(F.max(F.struct("page_id", *carried)).alias("of"))
+    original = F.max(F.struct("page_id", *carried)).alias("of")
+    originals = responses.groupBy(F.col("record_id").alias("named")).agg(original)
     is_revisit = F.col("record_type") == warc_records.REVISIT
     named = records.withColumn("named", F.when(is_revisit, F.col("refers_to_record")).otherwise(F.col("record_id")))
     columns = {name: F.when(is_revisit, F.col("of")[name]).otherwise(F.col(name)) for name in carried}

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.archive_reader import MANIFEST, list_archives, resolve_path
+from millrace.llm.archive_reader import MANIFEST, list_archives
 from millrace.llm.batches import SLICE_BYTES, flat_bytes, slices, stored, utf8
 from millrace.llm.warc_records import Capture, page_record, payload_digest
 from millrace.operators.joins import lookup
+from millrace.sources.byte_ranges import resolve_path
 from millrace.sources.filesystem import FileSystem
 
 MAX_ARCHIVE_BYTES = 1 << 30
@@ -71,7 +72,8 @@ def write_archives(
             n_records = _write_archive(f"{folder}/{name}", chain([first], remaining), date, max_archive_bytes)
             yield pa.record_batch({"name": [name], "n_records": [n_records]})
 
-    manifest = rows.select("page", "payload", original.alias("original")).mapInArrow(write, "name string, n_records long")
+    records = rows.select("page", "payload", original.alias("original"))
+    manifest = records.mapInArrow(write, "name string, n_records long")
     manifest.write.parquet(f"{folder}/{MANIFEST}")
     return list_archives(spark, folder)
 
@@ -84,7 +86,7 @@ def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[PageRow]:
 
 
 def _write_archive(address: str, rows: Iterator[PageRow], date: str, max_bytes: int) -> int:
-    """Take rows until the archive is full, and tell how many. The WARC member is stored, so its bytes can be addressed."""
+    """Take rows until the archive is full, and tell how many. ZIP does not compress the WARC, so ranges hold."""
     store, path = resolve_path(address)
     timestamp, checksum, size = re.sub(r"\D", "", date), hashlib.sha256(), 0
     index, pages = [], [json.dumps({"format": "json-pages-1.0", "id": "pages", "title": "All Pages"})]

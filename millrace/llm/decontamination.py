@@ -65,10 +65,12 @@ class Benchmark:
     def __init__(
         self, items: DataFrame, window_words: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
     ) -> None:
+        lists = pa.list_(pa.binary())
+
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 windows = [_windows_of(text, window_words) for text in batch["text"].to_pylist()]
-                yield pa.record_batch({"item_id": batch["item_id"], "windows": pa.array(windows, pa.list_(pa.binary()))})
+                yield pa.record_batch([batch["item_id"], pa.array(windows, lists)], ["item_id", "windows"])
 
         items = items.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
         items = items.mapInArrow(split, "item_id string, windows array<binary>")
@@ -109,7 +111,8 @@ class Benchmark:
             digest, found = working = [unused_name(), unused_name()]
             documents = documents.withColumn(digest, F.sha2(text, 256))
             scans = (self._scan_share(share, text, earlier)["matches"] for share in range(1, self._shares))
-            matches = [stored(documents.select(digest, F.explode(scan).alias(found)).distinct(), "hits") for scan in scans]
+            hits = (documents.select(digest, F.explode(scan).alias(found)) for scan in scans)
+            matches = [stored(own.distinct(), "hits") for own in hits]
             by_text = union_all(matches).groupBy(digest).agg(F.collect_set(found).alias(found))
             documents, earlier = lookup(documents, by_text, digest), F.col(found)
         return documents, self._scan_share(0, text, earlier), working

@@ -69,9 +69,9 @@ _GRANTS = (
     "This {work} is licensed under the {name}{version}.",
     "Use of this {work} is governed by the {name}{version} that can be found in the LICENSE file.",
 )
-_VERSIONS = ("", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 2", ", version 3", " v2.1 or later")
+_VERSIONS = ("", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 2", ", version 3", " v2 or later")
 _WORKS = ("article", "code", "document", "library", "page", "program", "project", "software", "work")
-_OTHER_LICENSES = ("Acme Public License", "Boost Software License", "Eclipse Public License", "same terms", "usual rules")
+_OTHER_LICENSES = ("Acme Public License", "Boost Software License", "Eclipse Public License", "same terms", "old rules")
 _NEAR_MISSES = (
     "All seats are reserved for members of the club.",
     "Apache trails lead through the public land.",

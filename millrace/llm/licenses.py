@@ -68,7 +68,8 @@ def train_model(
         max_features: How many of the sample's most frequent n-grams are used. Those of function words only are not.
     """
     spark = paragraphs.sparkSession
-    labelled = paragraphs.select(F.coalesce("family", F.lit(UNKNOWN)).alias("family"), _words(F.col("text")).alias("words"))
+    family = F.coalesce("family", F.lit(UNKNOWN)).alias("family")
+    labelled = paragraphs.select(family, _words(F.col("text")).alias("words"))
     rows = bounded_sample(labelled.select("family", _grams(F.col("words")).alias("grams")), max_examples)
     families = [UNKNOWN, *sorted({row.family for row in rows} - {UNKNOWN})]
     counts = Counter(gram for row in rows for gram in row.grams if not STOP_WORDS.issuperset(gram.split()))
@@ -77,7 +78,8 @@ def train_model(
         raise ValueError("more labelled paragraphs are needed")
 
     present = [[features[gram] for gram in row.grams if gram in features] for row in rows]
-    weights, intercepts = _fit(present, np.eye(len(families))[[families.index(row.family) for row in rows]], len(features))
+    targets = np.eye(len(families))[[families.index(row.family) for row in rows]]
+    weights, intercepts = _fit(present, targets, len(features))
     table = _table(spark, zip(features, weights.tolist()), "gram string, weights array<double>")
     table = stored(table, "license-weights")
     texts = _table(spark, templates or license_texts.templates(), "family string, template string")
@@ -116,8 +118,8 @@ def scan_licenses(
     closest = F.array_max(F.transform("templates", compared))
     notice = F.struct(
         "paragraph",
-        "family",
         "probability",
+        "family",
         closest.text.alias("template"),
         closest.overlap.alias("overlap"),
         F.coalesce(closest.overlap >= min_overlap, F.lit(False)).alias("confirmed"),
@@ -128,10 +130,10 @@ def scan_licenses(
 
     notices = F.coalesce(result, F.array())
     confirmed = F.filter(notices, lambda own: own.confirmed)
-    best = F.array_max(F.transform(confirmed, lambda own: F.struct(own.probability.alias("p"), own.family.alias("family"))))
+    best = F.array_max(F.transform(confirmed, lambda own: own.dropFields("paragraph")))
     summary = F.struct(
         F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
-        best.p.alias("license_probability"),
+        best.probability.alias("license_probability"),
         F.array_sort(F.array_distinct(confirmed.family)).alias("licenses"),
         notices.alias("notices"),
     )
@@ -143,7 +145,8 @@ def _classify(texts: DataFrame, model: LicenseModel) -> DataFrame:
     paragraphs = texts.select("digest", F.posexplode_outer(F.split("text", _PARAGRAPH_END)).alias("paragraph", "text"))
     # A paragraph without any of the model's words has no feature, so its n-grams need not be built.
     vocabulary = ", ".join(f"'{word}'" for word in model.words)
-    worded = paragraphs.withColumn("words", _words(F.col("text"))).where(f"exists(words, word -> word IN ({vocabulary}))")
+    worded = paragraphs.withColumn("words", _words(F.col("text")))
+    worded = worded.where(f"exists(words, word -> word IN ({vocabulary}))")
     grams = worded.select("digest", "paragraph", F.explode(_grams(F.col("words"))).alias("gram"))
 
     # Copies of a text fall into one group. The mean weight times the distinct n-grams is the sum for one copy.
@@ -154,7 +157,8 @@ def _classify(texts: DataFrame, model: LicenseModel) -> DataFrame:
     scored = summed.withColumn("logits", logits).withColumn("top", F.array_max("logits"))
     total = F.aggregate("logits", F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - F.col("top")))
     family = F.element_at(F.lit(model.families), F.array_position("logits", F.col("top")).cast("int"))
-    return scored.select("digest", "paragraph", "grams", family.alias("family"), F.round(1 / total, 6).alias("probability"))
+    probability = F.round(1 / total, 6).alias("probability")
+    return scored.select("digest", "paragraph", "grams", family.alias("family"), probability)
 
 
 def _words(text: Column) -> Column:

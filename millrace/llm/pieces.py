@@ -67,7 +67,9 @@ def encode(documents: DataFrame, model: UnigramModel, *, text_column: str = "tex
     return with_fields(documents, map_batches(text_column, encode_batch, returns, SLICE_BYTES))
 
 
-def decode(rows: DataFrame, model: UnigramModel, *, ids_column: str = "token_ids", text_column: str = "text") -> DataFrame:
+def decode(
+    rows: DataFrame, model: UnigramModel, *, ids_column: str = "token_ids", text_column: str = "text"
+) -> DataFrame:
     """Put the text that each list of ids spells into ``text_column``.
 
     A null or empty list gives an empty text. Null ids, unknown ids and bytes that form no character give U+FFFD.

@@ -48,7 +48,7 @@ _BYTE_KINDS = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Token ``n + 1`` is ``vocabulary[n]``. ``spelling`` has the log probabilities of the bytes and the end of a token."""
+    """Token ``n + 1`` is ``vocabulary[n]``. ``spelling`` has log probabilities for each byte and for a token's end."""
 
     vocabulary: pa.Array
     spelling: np.ndarray

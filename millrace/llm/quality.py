@@ -68,7 +68,9 @@ class Policy:
         return (failure_bits.bitwiseAND(self.hard) == 0) & (soft_failures <= self.tolerated)
 
 
-_JUNK = mask_of(["symbols", "duplicate_lines", "word_length", "shouting", "stutter", "dominant_word", "broken_encoding"])
+_JUNK = mask_of(
+    ["symbols", "duplicate_lines", "word_length", "shouting", "stutter", "dominant_word", "broken_encoding"]
+)
 _DOUBTS = mask_of(["small_vocabulary", "few_stop_words", "digits", "bullet_list", "cut_off_lines"])
 
 BASE = Policy("v1-base", hard=mask_of(["too_short", "repeated_windows"]))
@@ -91,7 +93,12 @@ def evaluate_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, *, text_
 
 
 def build_ledger(
-    documents: DataFrame, path: str, rules: Sequence[Rule] = RULES, *, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    path: str,
+    rules: Sequence[Rule] = RULES,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Write each row's id with the results of :func:`evaluate_rules` to the new folder ``path`` and return them."""
     evaluated = evaluate_rules(documents.select(id_column, text_column), rules, text_column=text_column)
@@ -132,7 +139,9 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: S
         )
         for policy in policies
     )
-    masks = (F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << rule.bit).cast("long").alias("mask")) for rule in rules)
+    masks = (
+        F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << rule.bit).cast("long").alias("mask")) for rule in rules
+    )
     outcomes = patterns.select("*", F.inline(F.array(*masks))).select("*", F.inline(F.array(*cases)))
     kept, failing = F.col("kept"), bits.bitwiseAND(F.col("mask")) != 0
     regained = F.col("kept_without") & ~kept

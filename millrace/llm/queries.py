@@ -126,3 +126,17 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     records = stored(archive_reader.read_records(archive_reader.read_index(archives)).drop("payload"), "records")
     resolved = archive_reader.resolve_revisits(records)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+JOBS = (
+    simhash_groups,
+    secret_findings,
+    main_texts,
+    quality_verdicts,
+    language_model_scores,
+    repeat_removal,
+    benchmark_overlap,
+    piece_encodings,
+    declared_licenses,
+    archive_round_trip,
+)

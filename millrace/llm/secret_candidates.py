@@ -35,7 +35,7 @@ DOUBTFUL = (
     _pattern("token", r"(?<![\w+/-])([\w+/-]{20,}+(?:\.[\w+/-]{6,}+)*+={0,2})"),
     _pattern(
         "credential",
-        r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,12}["']? {0,9}(?::=|=>|[:=]) {0,9}["']?([^\s"',;]+)""",
+        r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)\w{0,12}["']? *+(?::=|=>|[:=]) *+["']?([^\s"',;]+)""",
         6,
         ":=",
     ),

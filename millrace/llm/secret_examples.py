@@ -71,7 +71,8 @@ def _secret(draw: random.Random) -> tuple[str, str]:
             return _assignment(draw, _SECRET_NAMES), _password(draw)
         case 8:
             return _address(draw), _password(draw)
-    return _key_block(draw), "\n".join(_characters(draw, _ALPHANUMERIC + "+/", 64, 64) for _ in range(draw.randint(1, 2)))
+    lines = (_characters(draw, _ALPHANUMERIC + "+/", 64, 64) for _ in range(draw.randint(1, 2)))
+    return _key_block(draw), "\n".join(lines)
 
 
 def _look_alike(draw: random.Random) -> tuple[str, str]:
@@ -92,7 +93,8 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
         case 8:
             return _assignment(draw, _HARMLESS_NAMES), draw.choice([_identifier(draw, 2), _word(draw, 3).title()])
     name = draw.choice([str.lower, str.upper])(draw.choice(_SECRET_NAMES))
-    plain = draw.choice(["changeme", "password", "REDACTED", "required", "undefined", "*" * 8, "x" * draw.randint(6, 20)])
+    masked = draw.choice("*x") * draw.randint(6, 20)
+    plain = draw.choice(["changeme", "password", "REDACTED", "required", "undefined", masked, masked])
     frame = draw.choice([*[_assignment(draw, _SECRET_NAMES)] * 3, _address(draw), _key_block(draw)])
     return frame, draw.choice([draw.choice(_PLACEHOLDERS) % name, plain])
 
@@ -107,7 +109,8 @@ def _machine_token(draw: random.Random) -> str:
         case 3:
             return _characters(draw, _ALPHANUMERIC + "+/", 24, 64) + "=" * draw.randrange(3)
         case 4:
-            return _characters(draw, draw.choice([string.ascii_lowercase, string.ascii_uppercase]) + string.digits, 24, 48)
+            letters = draw.choice([string.ascii_lowercase, string.ascii_uppercase])
+            return _characters(draw, letters + string.digits, 24, 48)
     return _characters(draw, draw.choice([_ALPHANUMERIC, url_safe]), 20, 56)
 
 
@@ -143,7 +146,8 @@ def _identifier(draw: random.Random, n_words: int) -> str:
 def _filler(draw: random.Random) -> str:
     words = [draw.choice([draw.choice(_FUNCTION_WORDS), draw.choice(_NOUNS), _word(draw, 2)]) for _ in range(4)]
     spell = draw.choice([str.lower, str.lower, str.capitalize, str.upper])
-    return spell(draw.choice([" "] * 6 + [", ", draw.choice(string.punctuation) * draw.randint(1, 3) + " "]).join(words))
+    marks = draw.choice(string.punctuation) * draw.randint(1, 3)
+    return spell(draw.choice([" "] * 6 + [", ", f"{marks} "]).join(words))
 
 
 def _word(draw: random.Random, n_syllables: int) -> str:

@@ -41,7 +41,8 @@ def train(examples: Sequence[InContext], labels: np.ndarray, steps: int, seed: i
 
 def initial_weights(draw: np.random.Generator) -> Weights:
     """Random weights, scaled to the width of each layer's input."""
-    shapes = {"filters": (KERNEL * EMBEDDING, FILTERS), "hidden": (2 * REGIONS * FILTERS, HIDDEN), "output": (HIDDEN, 1)}
+    pooled = 2 * REGIONS * FILTERS
+    shapes = {"filters": (KERNEL * EMBEDDING, FILTERS), "hidden": (pooled, HIDDEN), "output": (HIDDEN, 1)}
     weights = {name: draw.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {f"{name}_bias": np.zeros(shape[1]) for name, shape in shapes.items()}
     weights["embedding"] = draw.normal(0, 0.5, (_CODES, EMBEDDING))
@@ -84,7 +85,8 @@ def gradients(weights: Weights, examples: Sequence[InContext], labels: np.ndarra
         d_embedded[tap : tap + len(active)] += d_windows[:, tap]
 
     found = {"embedding": np.stack([np.bincount(codes, column, _CODES) for column in d_embedded.T], axis=1)}
-    for name, inputs, errors in (("filters", windows, d_active), ("hidden", pooled, d_hidden), ("output", hidden, d_output)):
+    layers = {"filters": (windows, d_active), "hidden": (pooled, d_hidden), "output": (hidden, d_output)}
+    for name, (inputs, errors) in layers.items():
         found |= {name: inputs.T @ errors, f"{name}_bias": errors.sum(axis=0)}
     return found
 

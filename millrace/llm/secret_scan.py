@@ -93,7 +93,8 @@ def find_secrets(documents: DataFrame, model: SecretModel, *, text_column: str =
     scanned one by one without a shuffle, and a column named ``secrets`` is replaced.
     """
     returns = "array<struct<kind: string, start: int, stop: int, probability: double>>"
-    return documents.withColumn("secrets", map_texts(text_column, lambda texts: model.findings(_decoded(texts)), returns))
+    found = map_texts(text_column, lambda texts: model.findings(_decoded(texts)), returns)
+    return documents.withColumn("secrets", found)
 
 
 def redact_secrets(

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from millrace.llm.batches import bounds_of, flat_bytes, slices
+from millrace.llm.batches import flat_bytes, slices
 
 PARCEL_SCHEMA = "block long, places binary, text binary"
 BYTES_PACKED_AT_ONCE = 1 << 23

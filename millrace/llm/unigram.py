@@ -62,14 +62,15 @@ class UnigramModel:
         """The bytes that each list of ids spells. A null list is empty; a null or unknown id gives U+FFFD."""
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         surfaces = pa.concat_arrays([self._surfaces, pa.array(["�".encode()])])
-        data, piece_bounds = flat_bytes(surfaces.take(np.where(ids < 0, len(self.scores), ids.clip(max=len(self.scores)))))
+        unknown = len(self._surfaces)
+        data, piece_bounds = flat_bytes(surfaces.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
         bounds = piece_bounds[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())]
         marked = np.diff(bounds) > 0
         marked[marked] = data[bounds[:-1][marked]] == SPACE
         return binary_array(np.delete(data, bounds[:-1][marked]), bounds - bounds_of(marked))
 
     def _viterbi(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """The best pieces of each chunk. Step ``n`` settles byte ``n`` of all chunks; the longest last piece wins ties."""
+        """The best pieces of each chunk. Step ``n`` settles byte ``n`` of all; the longest last piece wins ties."""
         chunk = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         starts, ends, ids, scores = self._lattice(data, bounds[chunk + 1])
         origins = bounds[chunk[starts]]

@@ -59,7 +59,7 @@ def payload_digest(payload: bytes) -> str:
 
 def page_record(page: Capture, payload: bytes, digest: str, date: str, original: Capture | None) -> bytes:
     """A response with ``payload``, or a revisit without it if ``original`` holds it."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": page.record_id(digest, date),

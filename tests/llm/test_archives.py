@@ -36,7 +36,8 @@ def zipped(members: dict[str, tuple[bytes, int]], comment: bytes = b"") -> bytes
 
 
 def test_the_job_reads_back_every_sample_page(spark, corpus):
-    pages = [(key, html.encode()) for key, html in values(queries.corpus_table(spark, corpus, "pages"), "page_id", "html")]
+    table = queries.corpus_table(spark, corpus, "pages")
+    pages = [(key, html.encode()) for key, html in values(table, "page_id", "html")]
     largest = {payload: key for key, payload in pages}
     expected = [
         (key, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
@@ -100,7 +101,8 @@ def test_members_are_located_in_zip_and_zip64_files(monkeypatch, zip64_from):
 
 
 def test_an_archive_of_another_writer_with_a_compressed_index(spark, tmp_path):
-    records = [f"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: 3\r\n\r\n{text}\r\n\r\n".encode() for text in ("one", "two")]
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: 3\r\n\r\n"
+    records = [head + text + b"\r\n\r\n" for text in (b"one", b"two")]
     entries = [{"filename": f"{n}.warc", "offset": "2", "length": str(len(records[n]))} for n in range(2)]
     index = b"".join(gzip.compress(f"key 2020 {json.dumps(entry)}\n".encode()) for entry in entries)
     members = {f"archive/{n}.warc": (b"\r\n" + records[n], 0) for n in range(2)} | {"indexes/index.cdx.gz": (index, 0)}
@@ -116,7 +118,8 @@ def test_neighbouring_ranges_take_one_read():
 
 def test_damage_is_noticed():
     # The damage is made up for this test.
-    record = warc_records.page_record(warc_records.Capture(1, "u"), b"text", warc_records.payload_digest(b"text"), "", None)
+    digest = warc_records.payload_digest(b"text")
+    record = warc_records.page_record(warc_records.Capture(1, "u"), b"text", digest, "", None)
     assert not warc_records.parse(gzip.decompress(record).replace(b"\r\ntext\r\n", b"\r\nnext\r\n")).intact
     for damaged in (record[:-9], gzip.decompress(record)[:-9], b""):
         with pytest.raises(ValueError, match="damaged"):

@@ -17,12 +17,13 @@ CLEAN, COPIED, QUOTING, LEAKING, QUESTION = (prose(random.Random(seed), 2000) fo
 
 
 def rows_of(spark, texts):
-    return literal_rows(spark, [(key, text, None, "web", text and len(text) or 0, "own", 1, 2) for key, text in texts], SCHEMA)
+    return literal_rows(spark, [(key, text, None, "web", len(text or ""), "own", 1, 2) for key, text in texts], SCHEMA)
 
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    literal_rows(spark, [(1, QUESTION[:120])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = literal_rows(spark, [(1, QUESTION[:120])], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -33,7 +34,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, folder):
     rows_of(spark, texts).write.parquet(f"{folder}/documents.parquet")
     result = pieces.decode(corpus_pipeline.run(spark, folder), pieces.load_model(spark))
     expected = [(1, CLEAN), (3, COPIED), (8, f"{LEAKING} password: [REDACTED]")]
-    assert values(result, "doc_id", "text", "n_chars", "kept") == [(key, text, len(text), "own") for key, text in expected]
+    assert values(result, "doc_id", "text", "n_chars", "kept") == [(*row, len(row[1]), "own") for row in expected]
 
 
 @pytest.mark.parametrize(("number", "staying"), list(enumerate([[3, 3], [2, 3], *[[None, 2, 3, 3]] * 3])))

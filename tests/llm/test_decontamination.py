@@ -42,7 +42,8 @@ def test_the_job_agrees_with_a_plain_search(spark, corpus, sample_texts):
     expected = []
     for doc_id, text in sorted(sample_texts.items()):
         n_words, n_hit, ids = plain_overlap(text, items)
-        expected.append((doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0))
+        digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
+        expected.append((doc_id, n_words, n_hit, len(ids), digest, n_hit > 0))
     result = queries.benchmark_overlap(spark, corpus)
     assert values(result, *result.columns) == expected
     assert any(row[-1] for row in expected)
@@ -75,7 +76,8 @@ def test_spans_are_cut_out(spark):
 
 
 def test_documents_are_dropped_without_a_shuffle_and_the_rest_is_unchanged(spark):
-    documents = documents_of(spark, [(1, QUESTION), (2, "fine"), (2, "fine"), (None, None)]).withColumn("n_hit", F.lit(7))
+    documents = documents_of(spark, [(1, QUESTION), (2, "fine"), (2, "fine"), (None, None)])
+    documents = documents.withColumn("n_hit", F.lit(7))
     kept = benchmark_of(spark, [(1, QUESTION)]).drop_documents(documents)
     assert values(kept, *kept.columns) == [(None, None, 7), (2, "fine", 7), (2, "fine", 7)]
     assert "Exchange" not in executed_plan(kept)

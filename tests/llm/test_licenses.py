@@ -50,15 +50,16 @@ def test_held_out_accuracy_and_calibration(spark, model):
 
 
 def test_a_prediction_needs_its_template(spark):
-    examples = [(family, f"{text} {number}") for family, text in (("own", "ours alone"), (None, "news")) for number in range(30)]
+    examples = [row for number in range(30) for row in (("own", f"ours alone {number}"), (None, f"news {number}"))]
     own = licenses.train_model(literal_rows(spark, examples, "family string, text string"), [("own", "ours alone")])
     scanned = licenses.scan_licenses(texts_of(spark, "Ours alone!", "alone, not ours"), own)
     assert in_order(scanned, "license") == ["own", "unknown"]
-    assert [(row[0].family, row[0].confirmed) for row in in_order(scanned, "notices")] == [("own", True), ("own", False)]
+    notices = [(row[0].family, row[0].confirmed) for row in in_order(scanned, "notices")]
+    assert notices == [("own", True), ("own", False)]
 
 
 def test_the_job_finds_the_licence_lines_of_the_sample_without_python(spark, corpus, sample_texts):
-    cues = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT License": "MIT", "rights reserved": "proprietary"}
+    cues = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT License": "MIT", "All rights": "proprietary"}
     expected = [",".join(name for cue, name in cues.items() if cue in text) for _, text in sorted(sample_texts.items())]
     result = queries.declared_licenses(spark, corpus)
     assert in_order(result, "licenses") == expected and any(expected)

@@ -58,7 +58,8 @@ def test_gradients_match_finite_differences(network):
     batch = draw.integers(0, 200, (60, 2 * REACH)), np.sort(draw.integers(0, 199, 60))
 
     def loss(name: str, change: np.ndarray) -> float:
-        weights = {own: values.astype(np.float64) + (change if own == name else 0) for own, values in network.weights.items()}
+        weights = {own: numbers.astype(np.float64) for own, numbers in network.weights.items()}
+        weights[name] += change
         return -WindowNetwork(weights, network.class_bounds).log_probabilities(*batch).sum()
 
     for name, gradient in network.gradients(*batch).items():
@@ -83,7 +84,8 @@ def test_a_score_is_the_sum_over_masking_each_token_alone(spark, model):
         padded = np.pad(ids, REACH, constant_values=len(vocabulary) + 1)
         masked = [np.delete(padded[place : place + 2 * REACH + 1], REACH)[None] for place in range(len(ids))]
         predicted = sum(model.network.log_probabilities(own, np.array([target]))[0] for own, target in zip(masked, ids))
-        expected.append(predicted + sum(model.spelling[[*token, 256]].sum() for token in tokens if token not in vocabulary))
+        spelled = sum(model.spelling[[*token, 256]].sum() for token in tokens if token not in vocabulary)
+        expected.append(predicted + spelled)
     found = in_order(score_documents(texts_of(spark, *texts), model), "pseudo_log_likelihood")
     assert found == pytest.approx(expected, abs=1e-3)
 

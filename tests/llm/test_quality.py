@@ -106,8 +106,9 @@ def test_policies_read_the_stored_ledger_and_no_text(spark, tmp_path):
 
 def test_filtering_measures_once_and_keeps_repeats_null_ids_and_clashing_columns(spark):
     documents = documents_of(spark, [(1, CLEAN), (1, CLEAN), (None, CLEAN), (2, None), (3, "")])
-    kept = quality.keep_passing(documents.withColumns({"n_words": F.lit("own"), "failure_bits": F.lit(None).cast("int")}))
-    assert values(kept, "doc_id", "n_words", "failure_bits") == [(None, "own", None), (1, "own", None), (1, "own", None)]
+    clashing = {"n_words": F.lit("own"), "failure_bits": F.lit(None).cast("int")}
+    kept = quality.keep_passing(documents.withColumns(clashing))
+    assert values(kept, "doc_id", *clashing) == [(None, "own", None), (1, "own", None), (1, "own", None)]
     assert executed_plan(kept).count("ArrowEvalPython") == 1
 
 
