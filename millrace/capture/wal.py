@@ -34,7 +34,7 @@ _COMMIT = "C"
 # The log's actions on tables and the operations that they become.
 _OPS = {"I": CREATE, "U": UPDATE, "D": DELETE, "T": TRUNCATE}
 _SEEN_SCHEMA = (
-    "txid bigint, lsn bigint, batch_no bigint, committed_at timestamp_ntz, action string, table_name string, line string"
+    "txid long, lsn long, batch_no long, committed_at timestamp_ntz, action string, table_name string, line string"
 )
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
@@ -52,7 +52,7 @@ class LogCapture:
     ) -> None:
         self._zone, self._system, self._snapshot_lsn, self._partition = zone, system, snapshot_lsn, partition
         self._checkpoint, self._name = f"{folder}/progress", f"log-{FileSystem(zone.spark).path_id(folder)}"
-        self._seen = VersionedState(zone.spark, f"{folder}/lines", _SEEN_SCHEMA, "txid", _first_copies, self._forget_text)
+        self._seen = VersionedState(zone.spark, f"{folder}/lines", _SEEN_SCHEMA, "txid", _first_copies, _forget_text)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of log lines from the saved position."""
@@ -60,7 +60,7 @@ class LogCapture:
 
     def held_back(self) -> DataFrame:
         """The lines that gave no event but may stand for a change: damaged ones, and those without a commit."""
-        lines = self._with_commits(self._seen.read())
+        lines = _with_commits(self._seen.read())
         is_waiting = F.col("table_name").isNotNull() & F.col("commit_lsn").isNull()
         reason = F.when(F.col("action").isNull(), "damaged").when(is_waiting, "uncommitted")
         return lines.select("lsn", "txid", "line", reason.alias("reason")).dropna(subset="reason")
@@ -72,7 +72,7 @@ class LogCapture:
         columns = {"batch_no": F.lit(batch_no), "action": head.action, "table_name": F.when(is_change, head.table)}
         arrived = self._seen.append(heads.withColumns(columns), batch_no)
 
-        lines = self._with_commits(self._seen.read(keys=arrived))
+        lines = _with_commits(self._seen.read(keys=arrived))
         is_due = (F.col("commit_lsn") > self._snapshot_lsn) & (F.greatest("batch_no", "commit_batch") == batch_no)
         with cached(self._changes(lines.where(F.col("table_name").isNotNull() & is_due))) as changes:
             sequencer = Sequencer.fit(changes, ["table_name"], ["commit_lsn", "lsn", "step"])
@@ -95,7 +95,8 @@ class LogCapture:
             return
         place, op = F.col("number") - 1, F.col("op")
         offset = place + self._zone.next_offset(topic, self._partition)
-        changes = numbered.where(F.col("table_name") == name).withColumn(FIRST_OFFSET, offset - place % RECORDS_PER_FILE)
+        first_offset = offset - place % RECORDS_PER_FILE
+        changes = numbered.where(F.col("table_name") == name).withColumn(FIRST_OFFSET, first_offset)
         source = source_block(
             self._system,
             table=name,
@@ -115,18 +116,6 @@ class LogCapture:
         )
         self._zone.publish(topic, events, tag)
 
-    @staticmethod
-    def _with_commits(lines: DataFrame) -> DataFrame:
-        commits = lines.where(F.col("action") == _COMMIT).groupBy("txid")
-        commits = commits.agg(
-            F.max("lsn").alias("commit_lsn"), F.min("batch_no").alias("commit_batch"), F.max("committed_at").alias("commit_time")
-        )
-        return lookup(lines, commits, "txid")
-
-    def _forget_text(self, lines: DataFrame) -> DataFrame:
-        is_needed = F.col("commit_lsn").isNull() | F.col("action").isNull()
-        return self._with_commits(lines).withColumn("line", F.when(is_needed, F.col("line")))
-
 
 def lines_from_text(text: DataFrame) -> DataFrame:
     """Rows of ``LOG_SCHEMA`` for the ``value`` lines that ``pg_recvlogical`` writes with ids, times and positions.
@@ -145,9 +134,25 @@ def lines_from_text(text: DataFrame) -> DataFrame:
     )
 
 
+def _with_commits(lines: DataFrame) -> DataFrame:
+    commits = lines.where(F.col("action") == _COMMIT).groupBy("txid")
+    commits = commits.agg(
+        F.max("lsn").alias("commit_lsn"),
+        F.min("batch_no").alias("commit_batch"),
+        F.max("committed_at").alias("commit_time"),
+    )
+    return lookup(lines, commits, "txid")
+
+
+def _forget_text(lines: DataFrame) -> DataFrame:
+    is_needed = F.col("commit_lsn").isNull() | F.col("action").isNull()
+    return _with_commits(lines).withColumn("line", F.when(is_needed, F.col("line")))
+
+
 def _first_copies(lines: DataFrame) -> DataFrame:
     """The action belongs to the key because a begin line can share its position with the first change."""
-    return first_per_key(lines, ["txid", "lsn", "action"], ["batch_no"], ["batch_no", "committed_at", "table_name", "line"])
+    kept = ["batch_no", "committed_at", "table_name", "line"]
+    return first_per_key(lines, ["txid", "lsn", "action"], ["batch_no"], kept)
 
 
 def _column_lists() -> Column:

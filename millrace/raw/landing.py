@@ -120,7 +120,8 @@ def land_as_sent(
     blocks = _in_blocks(drop_tombstones(messages).select(*POSITION, "msg_value"), records_per_file)
     sent = F.array_intersect(F.lit(image.names), member_names(F.col("msg_value"), "after"))
     texts = blocks.select(*_BLOCK, F.inline("rows"))
-    parsed = evaluate_once(texts, event=parsed_value(envelope_schema(image)), sent=sent).dropna(subset=["event", "sent"])
+    parsed = evaluate_once(texts, event=parsed_value(envelope_schema(image)), sent=sent)
+    parsed = parsed.dropna(subset=["event", "sent"])
     flags = F.concat(*(F.when(F.array_contains("sent", name), "y").otherwise("n") for name in image.names))
     events, files = parsed.select(*POSITION, "event.*", flags.alias("sent")), FileSystem(zone.spark)
     first_offset = F.min("log_offset").over(Window.partitionBy("log_partition", _block(records_per_file)))

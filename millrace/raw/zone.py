@@ -92,8 +92,9 @@ class RawZone:
     def next_offset(self, topic: str, partition: int) -> int:
         """The offset after the newest batch of a partition whose events the writer numbers itself."""
         for paths in self._log(topic).newest_first():
-            if last := max((path for path in paths if path.startswith(f"{PARTITION_FOLDER}={partition}/")), default=None):
-                positions = read_files(self.spark, f"{self.topic_path(topic)}/{last}", self.file_format, POSITION_SCHEMA)
+            if own := [path for path in paths if path.startswith(f"{PARTITION_FOLDER}={partition}/")]:
+                last = f"{self.topic_path(topic)}/{max(own)}"
+                positions = read_files(self.spark, last, self.file_format, POSITION_SCHEMA)
                 return positions.agg(F.max("log_offset")).first()[0] + 1
         return 0
 

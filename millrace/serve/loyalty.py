@@ -38,7 +38,8 @@ def customer_cohorts(events: Events) -> DataFrame:
     size = F.max("active_customers").over(Window.partitionBy("cohort_week"))
     retention = (F.col("active_customers") / size).alias("retention")
     return cohorts.select(
-        "cohort_week", "week_no", size.alias("cohort_size"), "active_customers", retention, "order_count", "ordered_total"
+        *("cohort_week", "week_no", size.alias("cohort_size")),
+        *("active_customers", retention, "order_count", "ordered_total"),
     )
 
 

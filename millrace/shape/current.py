@@ -34,10 +34,12 @@ def replay(events: DataFrame, table: SourceTable) -> DataFrame:
     """
     place = F.struct("source.lsn", "transaction.total_order", *POSITION).alias("place")
     fields = value_fields(events, table.key)
-    changes = events.select(row_id(table.key).alias(table.key), place, "source.lsn", "op", *(f"after.{n}" for n in fields))
+    values = (F.col("after")[name].alias(name) for name in fields)
+    changes = events.select(row_id(table.key).alias(table.key), place, "source.lsn", "op", *values)
     emptied = changes.where(F.col("op") == TRUNCATE).agg(F.max("place")).scalar()
     standing = changes.where(F.col(table.key).isNotNull() & F.coalesce(F.col("place") > emptied, F.lit(True)))
-    return in_source_types(without_deleted(last_per_key(standing, [table.key], ["place"], ["op", "lsn", *fields])), table)
+    last = last_per_key(standing, [table.key], ["place"], ["op", "lsn", *fields])
+    return in_source_types(without_deleted(last), table)
 
 
 def fates_after_resnapshot(events: DataFrame, key: str = "id") -> DataFrame:

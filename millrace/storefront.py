@@ -98,7 +98,8 @@ def stage_spec(name: str, source_path: str, file_format: str) -> TableSpec:
 
 def stage_specs(zone: RawZone) -> list[TableSpec]:
     """The specs of all the shop's stage tables for a raw zone, which need not exist yet."""
-    return [stage_spec(table.name, zone.topic_path(topic), zone.file_format) for topic, table in STOREFRONT.topics.items()]
+    topics = STOREFRONT.topics.items()
+    return [stage_spec(table.name, zone.topic_path(topic), zone.file_format) for topic, table in topics]
 
 
 def text_value(table: SourceTable, *names: str) -> Column:

@@ -1,4 +1,4 @@
-"""The main flow: a snapshot and the logged changes after it share one raw zone, which is staged, verified and shaped."""
+"""The main flow: a snapshot and the changes after it share one raw zone, which is staged, verified and shaped."""
 
 from __future__ import annotations
 
@@ -58,7 +58,8 @@ class ContinuousLoad:
         """Raise ``VerificationError`` unless each stage table has its topic's rows and its spec's columns."""
 
         def audit(spec: TableSpec) -> DataFrame:
-            return audit_stage_table(spec, self._events(self.system.table(spec.name)), self.lake.stage(spec.name).read())
+            events = self._events(self.system.table(spec.name))
+            return audit_stage_table(spec, events, self.lake.stage(spec.name).read())
 
         require_passed(union_each(self.lake.spark, audit, self.specs).collect(), ("counts_match", "schema_match"))
 

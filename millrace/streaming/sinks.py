@@ -52,7 +52,8 @@ def deduplicate_changes(events: DataFrame, folder: str, checkpoint: str, every:
 
     A resent change has a new offset, so a change is known by its log position, row and operation.
     """
-    return _append_new(events, {"_lsn": F.col("source.lsn"), "_row": row_id(), "_op": F.col("op")}, folder, checkpoint, every)
+    key = {"_lsn": F.col("source.lsn"), "_row": row_id(), "_op": F.col("op")}
+    return _append_new(events, key, folder, checkpoint, every)
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class Consumer:
     def start(self, messages: DataFrame, topic: str | None = None, every: str | None = None) -> StreamingQuery:
         """Consume ``topic``, or all topics, from the committed position."""
         wanted = drop_tombstones(messages.where(F.col("topic") == topic) if topic else messages)
-        key, generation = {f"_{name}": F.col(name) for name in MESSAGE_ID[::-1]}, self._generation_folder(self.generation())
+        key = {f"_{name}": F.col(name) for name in reversed(MESSAGE_ID)}
+        generation = self._generation_folder(self.generation())
         return _append_new(wanted, key, f"{generation}/messages", f"{generation}/progress", every)
 
     def read(self) -> DataFrame:
@@ -93,7 +95,9 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def _append_new(rows: DataFrame, key: Mapping[str, Column], folder: str, checkpoint: str, every: str | None) -> StreamingQuery:
+def _append_new(
+    rows: DataFrame, key: Mapping[str, Column], folder: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Write each batch's unknown keys to a hidden folder and rename it. A batch that is run again finds none.
 
     The first part of ``key`` should rise with time, so that most old files can be skipped.

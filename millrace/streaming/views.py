@@ -113,11 +113,13 @@ class PaymentMatches:
     """
 
     _SIGHTINGS = "order_id bigint, is_payment boolean, payment_id bigint, commit_ms bigint"
-    _MATCHES = "order_id bigint, placed_ms bigint, paid_ms bigint, payment_count bigint, overdue boolean, version bigint"
+    _MATCHES = "order_id long, placed_ms long, paid_ms long, payment_count long, overdue boolean, version long"
 
     def __init__(self, spark: SparkSession, folder: str, deadline_ms: int = PAYMENT_DEADLINE_MS) -> None:
         self._spark, self._checkpoint, self._deadline_ms = spark, f"{folder}/progress", deadline_ms
-        self._sightings = VersionedState(spark, f"{folder}/sightings", self._SIGHTINGS, "order_id", lambda rows: rows.distinct())
+        self._sightings = VersionedState(
+            spark, f"{folder}/sightings", self._SIGHTINGS, "order_id", lambda rows: rows.distinct()
+        )
         self._matches = VersionedState(spark, f"{folder}/matches", self._MATCHES, "order_id", _newest("order_id"))
 
     def start(self, order_events: DataFrame, payment_events: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -72,19 +72,22 @@ def test_text_and_money_must_be_of_their_own_json_kind(spark):
     }
     sent = (message(n, f'{{"after":{{{members},"id":{n}}},"op":"c"}}') for n, members in enumerate(expected))
     decoded = decode_messages(messages_of(spark, sent), ORDERS.image)
-    assert values(decoded, "after.id", "after.total", "after.status") == [(n, *row) for n, row in enumerate(expected.values())]
+    found = values(decoded, "after.id", "after.total", "after.status")
+    assert found == [(n, *row) for n, row in enumerate(expected.values())]
 
 
 def test_nothing_may_follow_the_json_value(spark):
     endings = [",null]}", ',null],"x":[1', ",{}", ",[]", "]}", '],"pair":[{"op":"c"}', " \n"]
-    rows = literal_rows(spark, ((n, '{"op":"c"}' + end, "[1]" + end) for n, end in enumerate(endings)), "n int, msg_value string, list string")
+    texts = ((n, '{"op":"c"}' + end, "[1]" + end) for n, end in enumerate(endings))
+    rows = literal_rows(spark, texts, "n int, msg_value string, list string")
     decoded = decode_messages(rows, ORDERS.image).withColumn("head", first_integer(F.col("list")))
     assert values(decoded, "n", "is_valid", "head") == [*((n, False, None) for n in range(6)), (6, True, 1)]
 
 
 def test_another_spelling_is_read_only_on_request(spark):
     sent = messages_of(spark, [message(0, {"op": "c", "source": {"txId": 7}})])
-    assert [values(decode_messages(sent, ORDERS.image, own), "source.txid") for own in ({}, {"txid": "txId"})] == [[None], [7]]
+    assert values(decode_messages(sent, ORDERS.image), "source.txid") == [None]
+    assert values(decode_messages(sent, ORDERS.image, {"txid": "txId"}), "source.txid") == [7]
 
 
 def test_an_unfit_member_spoils_only_itself(spark):

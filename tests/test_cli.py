@@ -121,7 +121,8 @@ def test_a_connector_zone_with_empty_files_and_two_schemas(spark, zone, lake, in
     old = [(None, {"id": key}, {"lsn": 1}, "c", 0) for key in (1, 2)]
     new = [({"id": 1}, None, {"lsn": 1}, "d", 0), (None, {"id": 3, "note": "x"}, {"lsn": 2}, "c", 0)]
     for first, rows, image in ((10, old, "struct<id: int>"), (30, new, "struct<id: int, note: string>")):
-        events = literal_rows(spark, rows, f"before {image}, after {image}, source struct<lsn: long, ts_ms: long>, op string, ts_ms long")
+        schema = f"before {image}, after {image}, source struct<lsn: long, ts_ms: long>, op string, ts_ms long"
+        events = literal_rows(spark, rows, schema)
         events.coalesce(1).write.save(f"{tmp_path}/{first}", spark_format("avro"))
         data_files(f"{tmp_path}/{first}", "*.avro").pop().rename(folder / f"{ORDERS_TOPIC}+0+{first:010d}.avro")
     for first in (0, 5, 20, 25, 40, 45):

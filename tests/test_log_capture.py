@@ -60,7 +60,8 @@ def test_a_transaction_that_spans_the_snapshot_and_a_key_change_feed_a_rebuild(f
         (3, "d", 2, None, "false"),
         (4, "c", None, 3, "false"),
     ]
-    assert {path.name for path in data_files(zone.root, "*.avro")} == {f"{ORDERS_TOPIC}+0+{n:018d}.avro" for n in (0, 2)}
+    names = {path.name for path in data_files(zone.root, "*.avro")}
+    assert names == {f"{ORDERS_TOPIC}+0+{first:018d}.avro" for first in (0, 2)}
     assert values(rebuild(events, ORDERS), "id", "status", "total", "created_at") == [
         (1, 'a "b"', Decimal("12.50"), datetime(2025, 3, 9, 2, 30, 0, 1)),
         (3, None, None, None),

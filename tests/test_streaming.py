@@ -90,14 +90,16 @@ def test_batches_have_a_default_bound_and_the_stream_still_drains(spark, inbox,
     monkeypatch.setattr(file_sources, "BYTES_PER_BATCH", 2 * max(path.stat().st_size for path in data_files(inbox)))
     batches = []
     stream = stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA)
-    wait_for(start(spark, stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())), f"{tmp_path}/p"))
+    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count()))
+    wait_for(start(spark, writer, f"{tmp_path}/progress"))
     assert batches == [2, 2]
 
 
 def test_continuous_landing_writes_full_files_whatever_the_shuffle_partitions(spark, inbox, zone, tmp_path):
     messages_of(spark, [*map(insert, range(2431)), *[insert(7)] * 3000]).repartition(6).write.parquet(inbox)
     stream = stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA)
-    with settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
         query = land_stream(stream, STOREFRONT.images, zone, str(tmp_path / "progress"), "1 second")
         query.processAllAvailable()
     assert query.isActive
@@ -132,7 +134,8 @@ def test_deduplicated_changes_are_whole_events_that_can_be_staged(spark, data_ro
     send(events, inbox := str(tmp_path / "inbox"))
 
     def deduplicate():
-        wait_for(deduplicate_changes(stream_files(spark, inbox, "parquet", events.schema), folder, f"{tmp_path}/progress"))
+        stream = stream_files(spark, inbox, "parquet", events.schema)
+        wait_for(deduplicate_changes(stream, folder, f"{tmp_path}/progress"))
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
         crash_when(patch, FileSystem, "discard", lambda *_: True)
