@@ -53,7 +53,7 @@ def snippets(count: int, seed: int) -> Iterator[tuple[str, int, int, bool]]:
     for _ in range(count):
         is_secret = draw.random() < 0.4
         frame, value = _secret(draw) if is_secret else _look_alike(draw)
-        opening, closing = frame.split("%s")
+        opening, closing = frame.split("%s", 1)
         before = _filler(draw) + draw.choice(" \n") + opening if draw.random() < 0.9 else opening
         after = closing + draw.choice([" ", " ", "\n", ". ", ", "]) + _filler(draw) if draw.random() < 0.9 else closing
         yield before + value + after, len(before), len(before) + len(value), is_secret
@@ -76,10 +76,13 @@ def _secret(draw: random.Random) -> tuple[str, str]:
 
 
 def _look_alike(draw: random.Random) -> tuple[str, str]:
-    loose = draw.choice(["%s", "%s", "%s", '"%s"', "(%s)", "%s!!", f"{_word(draw, 1)}é%s", f"%sä{_word(draw, 1)}"])
+    marked = "%s" + draw.choice("!#$%&*?") * draw.randint(1, 3)
+    loose = draw.choice(["%s", "%s", "%s", '"%s"', "(%s)", marked, f"{_word(draw, 1)}é%s", f"%sä{_word(draw, 1)}"])
     match draw.randrange(12):
         case 0 | 1 | 2:
-            return loose, draw.choice([str.lower, str.lower, str.title, str.upper])(_word(draw, draw.randint(6, 10)))
+            compound = "".join(draw.choices(draw.choice([_NOUNS, _ONSETS + _VOWELS + _CODAS]), k=30))
+            word = draw.choice([_word(draw, 10), compound])[: draw.randint(20, 32)]
+            return loose, draw.choice([str.lower, str.lower, str.title, str.upper])(word)
         case 3 | 4:
             return loose, _identifier(draw, draw.randint(3, 6))
         case 5:
@@ -145,6 +148,7 @@ def _identifier(draw: random.Random, n_words: int) -> str:
 
 def _filler(draw: random.Random) -> str:
     words = [draw.choice([draw.choice(_FUNCTION_WORDS), draw.choice(_NOUNS), _word(draw, 2)]) for _ in range(4)]
+    words = [word.replace("e", "é") for word in words] if draw.random() < 0.2 else words
     spell = draw.choice([str.lower, str.lower, str.capitalize, str.upper])
     marks = draw.choice(string.punctuation) * draw.randint(1, 3)
     return spell(draw.choice([" "] * 6 + [", ", f"{marks} "]).join(words))

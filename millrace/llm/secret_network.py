@@ -19,6 +19,9 @@ EMBEDDING, KERNEL, FILTERS, HIDDEN = 12, 5, 32, 24
 REGIONS = 3
 POSITIONS_AT_ONCE = 1 << 14
 BATCH_SIZE = 32
+LEARNING_RATE = 0.01
+# The pooled values are many and all positive, so unscaled they would let one step switch whole hidden units off.
+POOLED_SCALE = 0.15
 
 # Characters of one class start with similar embeddings; all beyond ASCII share the last code.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace)
@@ -35,7 +38,8 @@ def train(examples: Sequence[InContext], labels: np.ndarray, steps: int, seed: i
     optimizer = Adam(weights)
     order = np.concatenate([draw.permutation(len(examples)) for _ in range(steps * BATCH_SIZE // len(examples) + 1)])
     for step, batch in enumerate(order[: steps * BATCH_SIZE].reshape(steps, -1)):
-        optimizer.step(gradients(weights, [examples[row] for row in batch], labels[batch]), 0.01 * (1 - step / steps))
+        rate = LEARNING_RATE * (1 - step / steps)
+        optimizer.step(gradients(weights, [examples[row] for row in batch], labels[batch]), rate)
     return weights
 
 
@@ -75,7 +79,7 @@ def gradients(weights: Weights, examples: Sequence[InContext], labels: np.ndarra
 
     d_output = ((sigmoid(output) - labels) / len(labels)).astype(np.float32)[:, None]
     d_hidden = d_output @ weights["output"].T * (hidden > 0)
-    d_peaks, d_means = np.split((d_hidden @ weights["hidden"].T).reshape(len(sizes), -1), 2, axis=1)
+    d_peaks, d_means = np.split((POOLED_SCALE * d_hidden @ weights["hidden"].T).reshape(len(sizes), -1), 2, axis=1)
     at_peak = active == peaks.repeat(sizes, axis=0)
     d_peaks = d_peaks / np.add.reduceat(at_peak, bounds[:-1], dtype=np.float32)
     d_active = (at_peak * d_peaks.repeat(sizes, axis=0) + (d_means * shares).repeat(sizes, axis=0)) * (active > 0)
@@ -105,6 +109,6 @@ def _convolve(weights: Weights, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _head(weights: Weights, peaks: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pooled = np.hstack([peaks, means]).reshape(-1, 2 * REGIONS * FILTERS)
+    pooled = POOLED_SCALE * np.hstack([peaks, means]).reshape(-1, 2 * REGIONS * FILTERS)
     hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
     return pooled, hidden, (hidden @ weights["output"] + weights["output_bias"])[:, 0]

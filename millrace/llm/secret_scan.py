@@ -52,7 +52,7 @@ class SecretModel:
 
 
 def train_model(
-    findings: DataFrame, min_recall: float = MIN_RECALL, max_examples: int = MAX_EXAMPLES, steps: int = 700
+    findings: DataFrame, min_recall: float = MIN_RECALL, max_examples: int = MAX_EXAMPLES, steps: int = 1500
 ) -> SecretModel:
     """Fit the network on three quarters of the findings, and its calibration and thresholds on the rest.
 
