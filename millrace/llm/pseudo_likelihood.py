@@ -34,9 +34,9 @@ from millrace.llm.window_network import WindowNetwork
 
 VOCABULARY_SIZE = 4096
 BATCH_TOKENS = 4096
-# The hash buckets of documents that are learnt between two averagings, and the learning rate for them. Early rounds
+# The hash buckets of documents that are learnt between two averagings, and the learning rate for them. Early phases
 # are short because the partitions' copies of the network drift apart fastest then.
-ROUNDS = ((range(0, 1), 0.02), (range(1, 6), 0.01), (range(6, 16), 0.004))
+PHASES = ((range(0, 1), 0.02), (range(1, 6), 0.01), (range(6, 16), 0.004))
 WEIGHTS_PER_ROW = 512
 BYTES_COUNTED_AT_ONCE = 1 << 22
 
@@ -100,16 +100,16 @@ def train_model(
 ) -> LanguageModel:
     """Count the tokens of all documents, then train on every token of all documents, ``epochs`` times.
 
-    In each round every partition trains its own copy of the network, and Spark averages the copies by the tokens that
+    In each phase every partition trains its own copy of the network, and Spark averages the copies by the tokens that
     they saw. The weights therefore depend slightly on the partitioning. Ties in frequency enter the vocabulary in
     byte order, repeated rows count as often as they occur, and an empty table gives a model that only spells.
     """
     texts = documents.select(utf8(text_column).alias("text"))
     model = _unigram_model(texts, vocabulary_size)
-    bucket = F.pmod(F.xxhash64("text"), ROUNDS[-1][0].stop)
-    for buckets, rate in ROUNDS * epochs:
+    bucket = F.pmod(F.xxhash64("text"), PHASES[-1][0].stop)
+    for buckets, rate in PHASES * epochs:
         share = texts.where(bucket.between(buckets[0], buckets[-1]))
-        model = replace(model, network=_averaged_round(share, model, rate, batch_tokens))
+        model = replace(model, network=_averaged_phase(share, model, rate, batch_tokens))
     return model
 
 
@@ -146,7 +146,7 @@ def _byte_counts(tokens: pa.Array, counts: pa.Array) -> np.ndarray:
     return np.append(by_byte, counts.to_numpy().sum()).astype(np.int64)
 
 
-def _averaged_round(texts: DataFrame, model: LanguageModel, rate: float, batch_tokens: int) -> WindowNetwork:
+def _averaged_phase(texts: DataFrame, model: LanguageModel, rate: float, batch_tokens: int) -> WindowNetwork:
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = model.network.with_vector(model.network.vector()), 0
         optimizer = Adam(network.weights)

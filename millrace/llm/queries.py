@@ -2,7 +2,7 @@
 
 Such a folder holds ``documents.parquet`` (``doc_id``, ``text``), ``pages.parquet`` (``page_id``, ``url``, ``html``) and
 ``benchmark.parquet`` (``item_id``, ``text``). Each job applies one operator to a whole table with its default
-parameters and reports one row per input row, with digests in place of bulky outputs.
+parameters, and reports digests in place of bulky outputs.
 """
 
 from __future__ import annotations
@@ -73,6 +73,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each policy and rule, how many documents dropping or enforcing the rule would win or lose."""
+    documents = corpus_table(spark, folder, "documents")
+    return quality.ablations(quality.build_ledger(documents, scratch_folder(spark, "quality-ledger")))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How typical each document is, by a model that is trained on all of them."""
     documents = corpus_table(spark, folder, "documents")
@@ -133,6 +139,7 @@ JOBS = (
     secret_findings,
     main_texts,
     quality_verdicts,
+    quality_rule_ablations,
     language_model_scores,
     repeat_removal,
     benchmark_overlap,

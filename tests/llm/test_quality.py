@@ -43,6 +43,14 @@ def test_the_job_measures_exactly_and_follows_the_labels(spark, corpus, sample_t
         assert row.kept == (not row.base_failed and bool(labels.get(row.doc_id, row.kept)))
 
 
+def test_the_ablation_job_counts_what_the_verdicts_show(spark, corpus):
+    verdicts = queries.quality_verdicts(spark, corpus).collect()
+    report = queries.quality_rule_ablations(spark, corpus).where(F.col("policy_version") == quality.STANDARD.version)
+    failures = Counter(name for row in verdicts for name in row.failed_rules.split(","))
+    expected = [(rule.name, failures[rule.name], sum(row.kept for row in verdicts)) for rule in quality.RULES]
+    assert values(report, "rule", "n_failing", "n_kept") == sorted(expected)
+
+
 def test_measurements_of_odd_texts(spark):
     texts = [None, "", " \n\t\n \n", "é😀\xa0<b>\x1c", "a\na\r\na\n\n\na", "a " * 8, "a " * 9, f"{CLEAN} x {CLEAN[:99]}"]
     texts.append(prose(random.Random(1), 100_000) * 2)
