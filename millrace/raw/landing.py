@@ -48,8 +48,8 @@ def land_messages(
         own = drop_tombstones(messages.where(F.col("topic") == topic))
         blocks = _in_blocks(own, records_per_file)
         if zone.published(topic, block_tag("*")) or zone.has_files(topic):
-            touched = blocks.select(*_BLOCK).collect()
-            landed = zone.positions(topic, touched, records_per_file).groupBy("log_partition", _block(records_per_file))
+            landed = zone.positions(topic, blocks.select(*_BLOCK), records_per_file)
+            landed = landed.groupBy("log_partition", _block(records_per_file))
             blocks = blocks.join(landed.agg(F.collect_set("log_offset").alias("landed")), list(_BLOCK), "left")
             fresh = F.filter("rows", lambda row: ~F.array_contains(F.coalesce("landed", F.array()), row.log_offset))
             blocks = blocks.withColumn("rows", fresh)

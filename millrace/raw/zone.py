@@ -5,7 +5,6 @@ Snapshots, archives and streams all add their files the same way, so they can sh
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +22,7 @@ TOPICS_FOLDER = "kafka"
 PARTITION_FOLDER = "partition"
 FIRST_OFFSET = "first_offset"
 RECORDS_PER_FILE = 1000
+MAX_PRUNING_BLOCKS = 10_000
 
 # A sink connector pads offsets to fewer digits, which tells its files, whose records hold no positions, from these.
 _OFFSET_DIGITS = 18
@@ -73,6 +73,8 @@ class RawZone:
         That extra column must be the lowest offset of its file, and the rows of a file must lie in one task.
         """
         log, filed = self._log(topic), events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
+        if FileSystem(self.spark).exists(f"{log.folder}/_spark_metadata"):
+            raise ValueError(f"{log.folder} belongs to a Spark file sink, whose readers would not see other files")
         ordered = filed.sortWithinPartitions(PARTITION_FOLDER, FIRST_OFFSET, "log_offset")
         with log.staging() as staging:
             writer = ordered.write.partitionBy(PARTITION_FOLDER, FIRST_OFFSET).option("maxRecordsPerFile", 0)
@@ -98,17 +100,19 @@ class RawZone:
                 return positions.agg(F.max("log_offset")).first()[0] + 1
         return 0
 
-    def positions(self, topic: str, blocks: Collection[tuple[int, int]], block_size: int) -> DataFrame:
+    def positions(self, topic: str, blocks: DataFrame, block_size: int) -> DataFrame:
         """At least those landed positions whose partition and ``offset // block_size`` are among ``blocks``.
 
-        If every file of the topic was cut at such blocks, only the files of these blocks are opened.
+        If every file of the topic was cut at such blocks, and there are at most ``MAX_PRUNING_BLOCKS``, only
+        their files are opened.
         """
         folder, cuts = self.topic_path(topic), self.published(topic, block_tag("*"))
-        if cuts != [block_tag(block_size)] or FileSystem(self.spark).has_match(folder, _CONNECTOR_FILES):
+        cut_alike = cuts == [block_tag(block_size)] and not FileSystem(self.spark).has_match(folder, _CONNECTOR_FILES)
+        if not cut_alike or len(listed := blocks.take(MAX_PRUNING_BLOCKS + 1)) > MAX_PRUNING_BLOCKS:
             return read_events(self.spark, folder, self.file_format, POSITION_SCHEMA)
         partition, first = _position_in_name("_metadata.file_name")
         block = F.concat(partition.cast("string"), F.lit("+"), floor_div(first, block_size).cast("string"))
-        wanted = F.coalesce(block.isin([f"{partition}+{number}" for partition, number in blocks]), F.lit(True))
+        wanted = F.coalesce(block.isin([f"{partition}+{number}" for partition, number in listed]), F.lit(True))
         return read_files(self.spark, folder, self.file_format, POSITION_SCHEMA).where(wanted).select(*POSITION)
 
     def _log(self, topic: str) -> BatchLog:
