@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,11 @@ def slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
+def word_windows(words: list[bytes], size: int) -> Iterator[bytes]:
+    """Each run of ``size`` words, joined by spaces. Fewer words are one run, and no words are none."""
+    return map(b" ".join, zip(*(islice(words, first, None) for first in range(min(size, len(words))))))
+
+
 def merged_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The maximal runs that half-open ``ranges`` cover, in order."""
     runs: list[tuple[int, int]] = []

@@ -29,6 +29,7 @@ from millrace.llm.batches import (
     unused_name,
     utf8,
     with_fields,
+    word_windows,
 )
 from millrace.operators.frames import union_all
 from millrace.operators.joins import lookup
@@ -69,7 +70,8 @@ class Benchmark:
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                windows = [_windows_of(text, window_words) for text in batch["text"].to_pylist()]
+                texts = (text.translate(_NORMALISE) for text in batch["text"].to_pylist())
+                windows = [list(word_windows(text.split(), window_words)) for text in texts]
                 yield pa.record_batch([batch["item_id"], pa.array(windows, lists)], ["item_id", "windows"])
 
         items = items.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
@@ -135,11 +137,6 @@ class Benchmark:
         return F.arrow_udf(scan, _SCAN_TYPE).asNondeterministic()(text, earlier)
 
 
-def _windows_of(text: bytes, window_words: int) -> list[bytes]:
-    words = text.translate(_NORMALISE).split()
-    return list(map(b" ".join, zip(*(words[first:] for first in range(min(window_words, len(words)))))))
-
-
 def _window_hashes(words: Iterable[bytes], longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each length up to ``longest``, the rolling hash of the window of that length at each word."""
     rolling = hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from millrace.llm.batches import map_texts
+from millrace.llm.batches import map_texts, word_windows
 from millrace.llm.word_lists import ABUSIVE_WORDS, STOP_WORDS
 
 REPEAT_WINDOW = 8
@@ -90,7 +90,7 @@ def _measure(text: bytes, stop_words: frozenset[bytes], abusive_words: frozenset
 
 
 def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(map(b" ".join, zip(*(words[first:] for first in range(REPEAT_WINDOW)))))
+    windows = list(word_windows(words, REPEAT_WINDOW))
     if len(set(windows)) == len(windows):
         return 0
     counts, covered, covered_until = Counter(windows), 0, 0

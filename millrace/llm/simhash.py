@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from millrace.llm.batches import map_texts, stored, unused_name, utf8
+from millrace.llm.batches import map_texts, stored, unused_name, utf8, word_windows
 from millrace.llm.hamming import TILE_ROWS, spanning_links
 from millrace.operators.components import lowest_reachable
 from millrace.operators.joins import lookup
@@ -86,8 +86,7 @@ def drop_near_duplicates(
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
+    shingles = word_windows(text.lower().split(), shingle_words)
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for first in range(0, len(hashes), HASHES_AT_ONCE):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +15,9 @@ SPACE_MARKER = "▁"
 # How far a character without a piece scores below the worst piece.
 FALLBACK_PENALTY = 10.0
 SPACE = ord(" ")
+# A longer chunk, such as a ruled line, is searched on its own and in windows, so that its lattice stays small.
+LONG_CHUNK_BYTES = 1 << 10
+WINDOW_BYTES = 1 << 14
 
 
 class UnigramModel:
@@ -37,6 +41,7 @@ class UnigramModel:
 
         self._trie = DoubleArray.build(ordinary)
         self._surfaces = pa.array([special.get(piece_id, surface) for piece_id, surface in enumerate(surfaces)])
+        self._longest = max(map(len, ordinary), default=1)
         self._fallback_score = self.scores[list(ordinary.values())].min(initial=0) - FALLBACK_PENALTY
         self._inside_a_piece = np.zeros(1 << 16, bool)
         self._inside_a_piece[list({a << 8 | b for surface in ordinary for a, b in zip(surface, surface[1:])})] = True
@@ -55,7 +60,7 @@ class UnigramModel:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
-        by_chunk = self._viterbi(*flat_bytes(chunks.dictionary)).take(chunks.indices)
+        by_chunk = self._search(chunks.dictionary).take(chunks.indices)
         return pa.ListArray.from_arrays(by_chunk.offsets.take(np.searchsorted(cuts, bounds)), by_chunk.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -69,6 +74,13 @@ class UnigramModel:
         marked[marked] = data[bounds[:-1][marked]] == SPACE
         return binary_array(np.delete(data, bounds[:-1][marked]), bounds - bounds_of(marked))
 
+    def _search(self, chunks: pa.Array) -> pa.ListArray:
+        is_long = np.diff(flat_bytes(chunks)[1]) > LONG_CHUNK_BYTES
+        short = self._viterbi(*flat_bytes(chunks.filter(~is_long)))
+        long = [self._viterbi_in_windows(np.frombuffer(own, np.uint8)) for own in chunks.filter(is_long).to_pylist()]
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays([short, pa.array(long, short.type)]).take(places)
+
     def _viterbi(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         """The best pieces of each chunk. Step ``n`` settles byte ``n`` of all; the longest last piece wins ties."""
         chunk = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -95,6 +107,24 @@ class UnigramModel:
             cursors, floors = cursors[cursors > floors], floors[cursors > floors]
         return pa.ListArray.from_arrays(np.cumsum(ends_piece, dtype=np.int32)[bounds], ids[last_edge[ends_piece]])
 
+    def _viterbi_in_windows(self, data: np.ndarray) -> np.ndarray:
+        """The same search for one chunk, edge by edge."""
+        best = array("d", [0.0]) + array("d", [-np.inf]) * len(data)
+        last_start, last_id = (array("i", [0]) * len(best) for _ in range(2))
+        for first in range(0, len(data), WINDOW_BYTES):
+            window = data[first : first + WINDOW_BYTES + self._longest]
+            starts, ends, ids, scores = self._lattice(window, np.full(len(window), len(window)))
+            order = np.argsort(starts, kind="stable")[: np.count_nonzero(starts < WINDOW_BYTES)]
+            edges = (column[order].tolist() for column in (starts + first, ends + first, ids, scores))
+            for start, end, piece_id, score in zip(*edges):
+                if best[start] + score > best[end]:
+                    best[end], last_start[end], last_id[end] = best[start] + score, start, piece_id
+        path, end = array("i"), len(data)
+        while end:
+            path.append(last_id[end])
+            end = last_start[end]
+        return np.array(path[::-1], np.int32)
+
     def _lattice(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
         """Start, end, id and score of every edge, short ones first. A character's bytes pay the fallback score once."""
         places = np.arange(len(data))

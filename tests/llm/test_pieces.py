@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.llm import pieces, queries
+from millrace.llm import pieces, queries, unigram
 from millrace.llm.double_array import DoubleArray
 from millrace.llm.unigram import FALLBACK_PENALTY, UnigramModel
 from millrace.operators.frames import literal_rows
@@ -59,22 +60,24 @@ def test_the_trie_finds_exactly_its_keys(keys, noise):
 @given(
     st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.integers(-9, -1), min_size=1, max_size=25),
     st.lists(st.text("aab  é▁😀", max_size=25), min_size=1, max_size=4),
+    st.sampled_from([0, 2, 99]),
 )
-@settings(deadline=None, database=None)
-def test_encoding_is_the_best_segmentation_and_decodes_exactly(scores, texts):
+@settings(deadline=None, database=None, max_examples=300)
+def test_encoding_is_the_best_segmentation_and_decodes_exactly(scores, texts, long_chunk_bytes):
     small = UnigramModel([*BYTE_PIECES, *scores], [*[0] * 256, *scores.values()])
-    encoded = small.encode(pa.array(texts))
+    with patch.multiple(unigram, LONG_CHUNK_BYTES=long_chunk_bytes, WINDOW_BYTES=3):
+        encoded = small.encode(pa.array(texts))
     assert encoded.to_pylist() == [plain_encoding(text, scores) for text in texts]
     assert small.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
 def test_the_job_agrees_with_the_unigram_search_of_sentencepiece(spark, corpus, sample_texts, model, model_file):
     messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
-    unigram = messages.ModelProto.FromString(model_file.read_bytes())
-    unigram.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
-    for piece, score in zip(unigram.pieces, model.scores):
+    proto = messages.ModelProto.FromString(model_file.read_bytes())
+    proto.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
+    for piece, score in zip(proto.pieces, model.scores):
         piece.score = score
-    library = sentencepiece.SentencePieceProcessor(model_proto=unigram.SerializeToString())
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
     rows = queries.piece_encodings(spark, corpus).collect()
     expected = {doc_id: library.encode(text) for doc_id, text in sample_texts.items()}
     assert len(rows) == len(expected)
@@ -88,7 +91,7 @@ def test_the_job_agrees_with_the_unigram_search_of_sentencepiece(spark, corpus,
 
 
 def test_odd_texts_survive_a_round_trip(spark, model):
-    texts = [None, "", " ", "  a  b ", "▁x▁ ▁", "<s><0x41></s>", "\0\r\n\t", "𝔘😀漢", "ab" * 20_000]
+    texts = [None, "", " ", "  a  b ", "▁x▁ ▁", "<s><0x41></s>", "\0\r\n\t", "𝔘😀漢", "ab" * 500_000]
     texts.append(prose(random.Random(0), 400_000))
     encoded = pieces.encode(texts_of(spark, *texts), model).drop("text")
     assert in_order(pieces.decode(encoded, model), "text") == [text or "" for text in texts]
