@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 
 UNKNOWN = "unknown"
@@ -97,17 +98,19 @@ def labelled_paragraphs(count: int = 3000, seed: int = 0) -> Iterator[tuple[str,
     """Families and paragraphs: notices in varied wording and company, and near misses for the unknown class."""
     draw = random.Random(seed)
     families = sorted(NAMES.keys() | NOTICES.keys())
-    loose_words = " ".join([*_NEAR_MISSES, *(text for texts in NOTICES.values() for text in texts)]).split()
+    # A stray part of a name or notice, such as "SA" or "Affero", declares nothing.
+    texts = [text for _, text in templates()]
+    loose_words = sorted(set(re.findall(r"\w+", " ".join([*_NEAR_MISSES, *texts]))) - set(texts))
 
     def grant(name: str) -> str:
         return draw.choice(_GRANTS).format(name=name, version=draw.choice(_VERSIONS), work=draw.choice(_WORKS))
 
     def company() -> str:
-        jumble = " ".join(draw.choices(loose_words, k=draw.randint(1, 8)))
-        return draw.choice([draw.choice(_NEAR_MISSES), jumble, "Copyright (c) the authors."])
+        jumble = " ".join(draw.choices(loose_words, k=draw.randint(1, 12)))
+        return draw.choice([draw.choice(_NEAR_MISSES), jumble, jumble, "Copyright (c) the authors."])
 
     for _ in range(count):
-        if draw.random() < 0.25:
+        if draw.random() < 0.35:
             family, text = UNKNOWN, draw.choice([grant(draw.choice(_OTHER_LICENSES)), company(), company()])
         else:
             family = draw.choice(families)

@@ -63,6 +63,7 @@ def test_the_job_finds_the_licence_lines_of_the_sample_without_python(spark, cor
     expected = [",".join(name for cue, name in cues.items() if cue in text) for _, text in sorted(sample_texts.items())]
     result = queries.declared_licenses(spark, corpus)
     assert in_order(result, "licenses") == expected and any(expected)
+    assert result.where("n_predicted > n_confirmed").count() < 0.05 * len(expected)
     assert not any(word in executed_plan(result) for word in ("Python", "Pandas", "Arrow", "RDD"))
 
 
