@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from millrace.llm.learning import Weights, softmax
+from millrace.llm.learning import Weights
 
 REACH = 2
 EMBEDDING, HIDDEN, CLASSES = 12, 24, 32
+# Logits stay far inside this bound, within which their exponentials and any sum of them fit single precision.
+_LOGIT_BOUND = 60.0
 
 
 @dataclass(frozen=True)
@@ -64,44 +66,57 @@ class WindowNetwork:
         n_batches = -(-len(tokens) // size)
         for first in range(n_batches):
             places = first + n_batches * np.argsort(tokens[first::n_batches], kind="stable")
-            yield places, padded.take(spaced[places, None] + offsets)
+            yield places, padded.take(spaced[places] + offsets[:, None]).T
 
     def log_probabilities(self, neighbours: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, given its neighbours."""
         _, hidden = self._hidden(neighbours)
         chances = np.ones(len(targets))
         for layer, outputs, rows, chosen in self._choices(targets):
-            shares = softmax(self.weights[layer][outputs] @ hidden[rows].T, axis=0)
-            chances[rows] *= shares[chosen, np.arange(len(chosen))]
+            odds, totals = _odds(self.weights[layer][outputs], hidden[rows])
+            chances[rows] *= odds.take(chosen) / totals
         return np.log(chances.clip(min=np.finfo(np.float32).tiny))
 
     def gradients(self, neighbours: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradients of the negated sum of :meth:`log_probabilities`."""
         inputs, hidden = self._hidden(neighbours)
-        found = {name: np.zeros_like(self.weights[name]) for name in ("embedding", "classes", "tokens")}
+        found = {name: np.zeros_like(self.weights[name]) for name in ("classes", "tokens")}
         d_hidden = np.zeros_like(hidden)
         for layer, outputs, rows, chosen in self._choices(targets):
-            errors = softmax(self.weights[layer][outputs] @ hidden[rows].T, axis=0)
-            errors[chosen, np.arange(len(chosen))] -= 1
+            errors, totals = _odds(self.weights[layer][outputs], hidden[rows])
+            errors *= 1 / totals
+            errors.ravel()[chosen] -= 1
             found[layer][outputs] = errors @ hidden[rows]
             d_hidden[rows] += errors.T @ self.weights[layer][outputs]
         d_hidden = (d_hidden * (hidden > 0))[:, :-1]
-        d_inputs = (d_hidden @ self.weights["hidden"].T).reshape(-1, EMBEDDING)
-        for dimension, column in enumerate(d_inputs.T):
-            found["embedding"][:, dimension] = np.bincount(neighbours.ravel(), column, len(found["embedding"]))
+        by_dimension = self.weights["hidden"].reshape(-1, EMBEDDING, HIDDEN).swapaxes(0, 1).reshape(-1, HIDDEN)
+        d_embedded, tokens = (by_dimension @ d_hidden.T).reshape(EMBEDDING, -1), neighbours.T.ravel()
+        sums = [np.bincount(tokens, row, len(self.weights["embedding"])) for row in d_embedded]
+        found["embedding"] = np.stack(sums, axis=1, dtype=inputs.dtype)
         return found | {"hidden": inputs.T @ d_hidden, "hidden_bias": hidden[:, -1] @ d_hidden}
 
     def _hidden(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and the hidden layer, whose last unit is always one and carries the output biases."""
         inputs = self.weights["embedding"].take(neighbours, axis=0).reshape(len(neighbours), -1)
-        hidden = np.ones((len(inputs), HIDDEN + 1), inputs.dtype)
-        np.maximum(inputs @ self.weights["hidden"] + self.weights["hidden_bias"], 0, out=hidden[:, :-1])
-        return inputs, hidden
+        hidden = inputs @ np.insert(self.weights["hidden"], HIDDEN, 0, axis=1)
+        hidden += np.insert(self.weights["hidden_bias"], HIDDEN, 1)
+        return inputs, hidden.clip(0, np.inf, out=hidden)
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For each softmax: its layer, its outputs there, the batch rows that it serves and their right outputs."""
-        starts, bounds = np.searchsorted(targets, self.class_bounds).tolist(), self.class_bounds.tolist()
-        yield "classes", slice(None), slice(None), np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
+        """For each softmax: its layer and outputs, the rows that it serves, and their targets in its flat odds."""
+        starts, places = np.searchsorted(targets, self.class_bounds), np.arange(len(targets))
+        sizes = np.diff(starts)
+        classes = np.repeat(np.arange(len(sizes)), sizes)
+        yield "classes", slice(None), slice(None), classes * len(targets) + places
+        chosen = (targets - self.class_bounds[classes]) * sizes[classes] + places - starts[classes]
+        bounds, starts = self.class_bounds.tolist(), starts.tolist()
         for outputs, rows in zip(map(slice, bounds, bounds[1:]), map(slice, starts, starts[1:])):
             if rows.stop > rows.start and outputs.stop > outputs.start + 1:
-                yield "tokens", outputs, rows, targets[rows] - outputs.start
+                yield "tokens", outputs, rows, chosen[rows]
+
+
+def _odds(weights: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of the logits by output and row, and their sum for each row."""
+    odds = weights @ hidden.T
+    np.exp(odds.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=odds), out=odds)
+    return odds, np.ones(len(odds), odds.dtype) @ odds
