@@ -66,7 +66,7 @@ def _under_headline(page: Page, headlines: set[int], sizes: Sequence[int]) -> se
             continue
         for element in _enclosing(page.blocks[headline].box):
             first, end = headline + 1, element.blocks.stop
-            if counts[end] - counts[first] >= 2 or 2 * (chars[end] - chars[first]) >= max(chars[-1], 1):
+            if end > first and (counts[end] - counts[first] >= 2 or 2 * (chars[end] - chars[first]) >= chars[-1]):
                 return _with_continuations(page, element, sizes)
     return set()
 

@@ -200,7 +200,9 @@ class _Builder:
         if is_header and not in_content:
             return Zone.PAGE_HEADER
         # An article within an article is how the standard marks a reader's comment.
-        if tag == "form" or tag == "article" and self.open_tags["article"] or words & BOILERPLATE_WORDS:
+        if tag == "form" or tag == "article" and self.open_tags["article"]:
+            return Zone.SUSPECT
+        if words & BOILERPLATE_WORDS and not (tag == "article" and words & ARTICLE_WORDS and not self.page.articles):
             return Zone.SUSPECT
         return Zone.ARTICLE_HEADER if is_header else Zone.OPEN
 

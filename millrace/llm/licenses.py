@@ -102,9 +102,9 @@ def scan_licenses(
 
     ``notices`` lists the paragraphs, counted from 0, whose most probable family reaches ``min_probability``, with
     their closest template and whether it confirms them. ``licenses`` are the confirmed families in alphabetical order.
-    ``license`` is the most probable of them, on a tie the last, and ``license_probability`` its probability. Without
-    one, as for a null or empty text, they are ``unknown`` and null. Equal texts are summed up once and repeated rows
-    stay. Columns with the names of the results are replaced.
+    ``license`` is the one with most notices, then the most probable, then the last, and ``license_probability`` its
+    highest probability. Without one, as for a null or empty text, they are ``unknown`` and null. Equal texts are
+    summed up once and repeated rows stay. Columns with the names of the results are replaced.
     """
     digest, result = unused_name(), unused_name()
     keyed = documents.withColumn(digest, F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256))
@@ -130,11 +130,17 @@ def scan_licenses(
 
     notices = F.coalesce(result, F.array())
     confirmed = F.filter(notices, lambda own: own.confirmed)
-    best = F.array_max(F.transform(confirmed, lambda own: own.dropFields("paragraph")))
+    families = F.array_sort(F.array_distinct(confirmed.family))
+
+    def support(family: Column) -> Column:
+        chances = F.filter(confirmed, lambda own: own.family == family).probability
+        return F.struct(F.size(chances), F.array_max(chances).alias("probability"), family.alias("family"))
+
+    best = F.array_max(F.transform(families, support))
     summary = F.struct(
         F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
         best.probability.alias("license_probability"),
-        F.array_sort(F.array_distinct(confirmed.family)).alias("licenses"),
+        families.alias("licenses"),
         notices.alias("notices"),
     )
     return with_fields(rows, summary).drop(digest, result)

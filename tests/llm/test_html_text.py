@@ -61,6 +61,8 @@ PAGES = {
         <td>{OTHER}</table><p>Imprint</div>""",
         ["Title", ONE, "Yes.", TWO],
     ),
+    "a very short article": (f"{LINKS}<div><h1>Title</h1><p>Hi.</div><div>Imprint</div>", ["Title", "Hi."]),
+    "an article with a misleading class": (f"<article class='post comments-open'><p>{ONE}</article>", [ONE]),
     "teasers as articles": (f"<div><h1>Title</h1><p>{ONE}</div><article><p>Read on</article>", ["Title", ONE]),
     "headline before the article": (f"<h1>Title</h1>{LINKS}<article><p>{ONE}</article>", ["Title", ONE]),
     "references and white space": (

@@ -21,6 +21,7 @@ NOTICES = {
     "You may copy it under the GNU General Public License as published by the Free Software Foundation": "GPL",
     "Covered by the GNU Lesser General Public License, version 2.1": "LGPL",
     "GNU AFFERO GENERAL PUBLIC LICENSE": "AGPL",
+    "Under the GPL.\nSee the GPL.\nFor a library, use the GNU Lesser General Public License instead.": "GPL",
     "Photo: CC BY 2.0": "CC-BY",
     "Text is available under the Creative Commons Attribution-ShareAlike License": "CC-BY-SA",
     "Shared as CC BY-NC-SA 3.0": "CC-BY-NC",
