@@ -26,7 +26,7 @@ from millrace.functions.envelope import LOG_SCHEMA
 from millrace.raw.landing import land_messages
 from millrace.raw.zone import read_events
 from millrace.serve.sales import SERVING_TABLES, publish
-from millrace.shape.current import replay
+from millrace.shape.current import replay, since_truncate
 from millrace.sources.files import read_files, stream_files
 from millrace.stage import compaction, maintenance
 from millrace.stage.first_load import first_load
@@ -171,6 +171,6 @@ def shape(context: Context) -> None:
 @command(SOURCE, RAW, *LAKE)
 def serve(context: Context) -> None:
     """Rebuild the shop's serving tables from the raw zone."""
-    events = context.raw_events()
+    events = {name: since_truncate(landed) for name, landed in context.raw_events().items()}
     for name in SERVING_TABLES:
         publish(context.lake, name, events)

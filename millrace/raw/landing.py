@@ -21,6 +21,7 @@ from millrace.functions.envelope import (
 from millrace.functions.epoch import floor_div
 from millrace.functions.json_text import member_names
 from millrace.operators.frames import evaluate_once, union_all
+from millrace.operators.joins import without_keys_of
 from millrace.operators.sequences import Sequencer
 from millrace.raw.zone import FIRST_OFFSET, RECORDS_PER_FILE, RawZone, block_tag
 from millrace.session import cached, concurrently, materialize, scratch_folder
@@ -79,7 +80,7 @@ def _in_blocks(messages: DataFrame, size: int) -> DataFrame:
 def _quarantine(invalid: DataFrame, zone: RawZone) -> None:
     if FileSystem(zone.spark).exists(zone.quarantine_path):
         known = zone.spark.read.schema(invalid.schema).parquet(zone.quarantine_path)
-        invalid = invalid.join(known, list(MESSAGE_ID), "anti")
+        invalid = without_keys_of(invalid, known, MESSAGE_ID[::-1])
     append_files(invalid.hint("rebalance"), zone.quarantine_path, "parquet")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,16 +32,23 @@ def replay(events: DataFrame, table: SourceTable) -> DataFrame:
 
     Events of one position apply in their order within the transaction, and a truncate removes all rows before it.
     """
-    place = F.struct("source.lsn", "transaction.total_order", *POSITION).alias("place")
     fields = value_fields(events, table.key)
     values = (F.col("after")[name].alias(name) for name in fields)
-    changes = events.select(row_id(table.key).alias(table.key), place, "source.lsn", "op", *values)
-    emptied = changes.where(F.col("op") == TRUNCATE).agg(F.max("place")).scalar()
-    standing = changes.where(F.col(table.key).isNotNull() & F.coalesce(F.col("place") > emptied, F.lit(True)))
-    last = last_per_key(standing, [table.key], ["place"], ["op", "lsn", *fields])
+    changes = since_truncate(events).select(row_id(table.key).alias(table.key), _place(), "source.lsn", "op", *values)
+    last = last_per_key(changes.dropna(subset=table.key), [table.key], ["_place"], ["op", "lsn", *fields])
     return in_source_types(without_deleted(last), table)
 
 
+def since_truncate(events: DataFrame) -> DataFrame:
+    """The events of one table that follow its last truncate; all of them if there was none."""
+    emptied = events.where(F.col("op") == TRUNCATE).select(_place()).agg(F.max("_place")).scalar()
+    return events.where(F.coalesce(_place() > emptied, F.lit(True)))
+
+
+def _place() -> Column:
+    return F.struct("source.lsn", "transaction.total_order", *POSITION).alias("_place")
+
+
 def fates_after_resnapshot(events: DataFrame, key: str = "id") -> DataFrame:
     """Each row's ``fate``, last ``lsn`` and, if it is live, its fields.
 
