@@ -7,6 +7,7 @@ from itertools import repeat
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from millrace.llm.batches import map_texts, stored, unused_name, utf8, word_windows
@@ -76,13 +77,16 @@ def drop_near_duplicates(
     the id a hash of the text decides, and of repeated rows one stays.
     """
     rank, copy = unused_name(), unused_name()
-    parts = {"unnamed": F.isnull(id_column), "id": F.col(id_column), "digest": F.xxhash64(utf8(text_column))}
-    ranked = documents.withColumn(rank, F.struct(*(part.alias(name) for name, part in parts.items())))
+    parts = F.struct(F.isnull(id_column), id_column, F.xxhash64(utf8(text_column)))
+    (id_field,) = documents.select(id_column).schema
+    rank_type = StructType().add("unnamed", "boolean").add("id", id_field.dataType).add("digest", "long")
+    ranked = documents.withColumn(rank, parts.cast(rank_type))
     groups = near_duplicate_groups(ranked, shingle_words, max_distance, id_column=rank, text_column=text_column)
     staying = groups.where(F.col(rank) == F.col("component_id")).select(rank).distinct()
-    # Spark keeps only the first row of each rank on both sides of the shuffle, which the join then reuses.
+    # Spark keeps only the first row of each rank on both sides of the shuffle. An inner join reuses that shuffle,
+    # whereas a semi join would be moved before it and shuffle the texts a second time.
     single = ranked.withColumn(copy, F.row_number().over(Window.partitionBy(rank).orderBy(rank)))
-    return single.where(F.col(copy) == 1).join(staying, rank, "left_semi").drop(rank, copy)
+    return single.where(F.col(copy) == 1).join(staying, rank).drop(rank, copy)
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -17,7 +17,7 @@ from millrace.llm import hamming, pigeonhole, queries
 from millrace.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from millrace.operators.frames import literal_rows
 from tests.llm.support import documents_of, in_order, prose, texts_of
-from tests.support import values
+from tests.support import physical_plan, settings, values
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -125,5 +125,12 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert Counter(values(staying, "doc_id", "text")) == Counter([(None, third), (1, ""), (5, first), (5, second)])
 
 
+def test_texts_are_shuffled_once_and_repeated_rows_are_reduced_before_that(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(texts_of(spark, "a", "b")))
+    text_side = plan.partition("LocalTableScan")[0]
+    assert text_side.count("Exchange") == 1 and "Partial" in text_side.partition("Exchange")[2]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(texts_of(spark)).collect() == []
