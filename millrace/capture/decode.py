@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from millrace.functions.envelope import ALL_OPS, envelope_schema, event_schema
-from millrace.functions.json_text import Spellings, parse_object
+from millrace.functions.json_text import Spellings, fitted, loose_object, once, parse_object, tightened
 from millrace.operators.frames import evaluate_once
 
 # Takes messages and the type of their row images, and adds ``is_valid`` and the envelope's columns.
@@ -21,9 +21,9 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("msg_value").isNotNull())
 
 
-def parsed_value(schema: StructType | str, spellings: Spellings | None = None) -> Column:
+def parsed_value(schema: StructType | str) -> Column:
     """``msg_value`` read by ``schema``; null unless it is one well-formed JSON object."""
-    return parse_object(F.col("msg_value"), schema, spellings)
+    return parse_object(F.col("msg_value"), schema)
 
 
 def decode_messages(messages: DataFrame, image: StructType, spellings: Spellings | None = None) -> DataFrame:
@@ -33,17 +33,14 @@ def decode_messages(messages: DataFrame, image: StructType, spellings: Spellings
     null. A field that is absent or does not fit its type in ``image`` is null and spoils nothing else.
     Names must match exactly, unless ``spellings`` gives another one, such as ``{"txid": "txId"}``.
     """
-    return unpack_envelope(drop_tombstones(messages), parsed_value(envelope_schema(image), spellings))
+    schema = envelope_schema(image)
+    loose = loose_object(F.col("msg_value"), schema, spellings)
+    valid = once(loose, lambda event: F.when(fitted(event.op, StringType()).isin(*ALL_OPS), event))
+    parsed = evaluate_once(drop_tombstones(messages), _event=valid).withColumn("is_valid", F.isnotnull("_event"))
+    event = tightened(F.col("_event"), schema)
+    return parsed.select(*messages.columns, "is_valid", *(event[name].alias(name) for name in schema.names))
 
 
 def valid_events(messages: DataFrame, image: StructType) -> DataFrame:
     """The position and envelope of each valid message."""
     return decode_messages(messages, image).where("is_valid").select(*event_schema(image).names)
-
-
-def unpack_envelope(messages: DataFrame, event: Column) -> DataFrame:
-    """Add ``is_valid`` and the fields of the struct ``event``, which are null without a known ``op``."""
-    parsed = evaluate_once(messages, event=event)
-    is_valid = F.coalesce(F.col("event.op").isin(*ALL_OPS), F.lit(False))
-    fields = (F.when(is_valid, F.col("event")[name]).alias(name) for name in parsed.schema["event"].dataType.names)
-    return parsed.select(*messages.columns, is_valid.alias("is_valid"), *fields)

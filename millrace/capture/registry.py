@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.avro import functions as avro
 from pyspark.sql.types import DataType, StructType
 
-from millrace.capture.decode import drop_tombstones, unpack_envelope
-from millrace.functions.envelope import envelope_schema
+from millrace.capture.decode import drop_tombstones
+from millrace.functions.envelope import ALL_OPS, envelope_schema
+from millrace.operators.frames import evaluate_once
 from millrace.sources.filesystem import FileSystem
 
 _HEADER_BYTES = 5
@@ -63,7 +64,15 @@ def decode_registry_messages(
     decoded = framed.withColumns(versions)
     wanted = envelope_schema(image)
     fitted = (_fit(F.col(name), decoded.schema[name].dataType, wanted) for name in versions)
-    return unpack_envelope(decoded, F.coalesce(*fitted, F.lit(None).cast(wanted))).drop(*versions)
+    return _unpack_envelope(decoded, F.coalesce(*fitted, F.lit(None).cast(wanted))).drop(*versions)
+
+
+def _unpack_envelope(messages: DataFrame, event: Column) -> DataFrame:
+    """Add ``is_valid`` and the fields of the struct ``event``, which are null without a known ``op``."""
+    parsed = evaluate_once(messages, event=event)
+    is_valid = F.coalesce(F.col("event.op").isin(*ALL_OPS), F.lit(False))
+    fields = (F.when(is_valid, F.col("event")[name]).alias(name) for name in parsed.schema["event"].dataType.names)
+    return parsed.select(*messages.columns, is_valid.alias("is_valid"), *fields)
 
 
 def _fit(value: Column, written: DataType, wanted: DataType) -> Column:

@@ -29,22 +29,38 @@ _SEAL = f"seal{secrets.token_hex(12)}"
 Spellings = Mapping[str, str]
 
 
-def parse_json(text: Column, schema: StructType | str, spellings: Spellings | None = None) -> Column:
+def parse_json(text: Column, schema: StructType | str) -> Column:
     """Read ``text`` by ``schema``. A member that does not fit its type is null; the others stay."""
-    return _strictly(lambda loose: F.from_json(text, loose, _STANDARD_JSON), schema, spellings)
+    schema = _as_struct(schema)
+    return once(F.from_json(text, _loosened(schema, {}), _STANDARD_JSON), lambda loose: tightened(loose, schema))
 
 
-def parse_object(text: Column, schema: StructType | str, spellings: Spellings | None = None) -> Column:
-    """Like :func:`parse_json`, but null unless ``text`` is exactly one well-formed JSON object.
+def parse_object(text: Column, schema: StructType | str) -> Column:
+    """Like :func:`parse_json`, but null unless ``text`` is exactly one well-formed JSON object."""
+    schema = _as_struct(schema)
+    return once(loose_object(text, schema), lambda loose: tightened(loose, schema))
 
-    Clean text is parsed once. Only text with a fault is read again, to tell bad syntax from an unfit member.
+
+def loose_object(text: Column, schema: StructType, spellings: Spellings | None = None) -> Column:
+    """The first half of :func:`parse_object`, in which text and decimal fields are still variants.
+
+    Spark itself would take any value as text, and ``"1,2"`` as the decimal 12. Clean text is parsed once. Only text
+    with a fault is read again, to tell bad syntax from an unfit member.
     """
+    sent = _sealed(_loosened(schema, spellings or {}))
+    partly = F.when(is_json_object(text), F.from_json(text, sent, _STANDARD_JSON))
+    loose = once(F.coalesce(_clean_object(text, sent), partly), lambda row: row.dropFields(_SEAL))
+    return loose.cast(_loosened(schema, {})) if spellings else loose
 
-    def parse(loose: StructType) -> Column:
-        partly = F.when(is_json_object(text), F.from_json(text, loose, _STANDARD_JSON))
-        return F.coalesce(_clean_object(text, loose), partly)
 
-    return _strictly(parse, schema, spellings)
+def tightened(loose: Column, schema: StructType) -> Column:
+    """The second half. Applied to a column, it costs nothing for the fields that a query does not use."""
+    result = loose
+    for field in schema:
+        if _loosened(field.dataType, {}) != field.dataType:
+            fit = tightened if isinstance(field.dataType, StructType) else fitted
+            result = result.withField(f"`{field.name}`", fit(loose[field.name], field.dataType))
+    return result
 
 
 def is_json_object(text: Column) -> Column:
@@ -80,25 +96,16 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _strictly(parse: Callable[[StructType], Column], schema: StructType | str, spellings: Spellings | None) -> Column:
-    """Spark would take any value as text and ``"1,2"`` as the decimal 12, so those leaves are read as variants."""
-    schema, spellings = StructType.fromDDL(schema) if isinstance(schema, str) else schema, spellings or {}
-
-    def sent(field: StructField) -> str:
-        return spellings.get(field.name, field.name)
-
-    def loosened(data_type: DataType) -> DataType:
-        if isinstance(data_type, StructType):
-            return StructType([StructField(sent(field), loosened(field.dataType)) for field in data_type])
-        return VariantType() if isinstance(data_type, StringType | DecimalType) else data_type
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def checked(value: Column, data_type: DataType) -> Column:
-        if isinstance(data_type, StructType):
-            fields = (checked(value[sent(field)], field.dataType) for field in data_type)
-            return F.when(value.isNotNull(), F.struct(*fields))
-        return fitted(value, data_type) if isinstance(data_type, StringType | DecimalType) else value
 
-    return once(parse(_sealed(loosened(schema))), lambda row: checked(row, schema)).cast(schema)
+def _loosened(data_type: DataType, spellings: Spellings) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType(
+            [StructField(spellings.get(own.name, own.name), _loosened(own.dataType, spellings)) for own in data_type]
+        )
+    return VariantType() if isinstance(data_type, StringType | DecimalType) else data_type
 
 
 def _sealed(schema: StructType) -> StructType:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
-from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from millrace.functions.envelope import (
 )
 from millrace.functions.epoch import floor_div
 from millrace.functions.json_text import member_names
-from millrace.operators.frames import evaluate_once, union_all
+from millrace.operators.changes import distinct_messages
+from millrace.operators.frames import evaluate_once
 from millrace.operators.joins import without_keys_of
 from millrace.operators.sequences import Sequencer
 from millrace.raw.zone import FIRST_OFFSET, RECORDS_PER_FILE, RawZone, block_tag
-from millrace.session import cached, concurrently, materialize, scratch_folder
+from millrace.session import concurrently, materialize, scratch_folder
 from millrace.sources.files import append_files, read_files
 from millrace.sources.filesystem import FileSystem
 
@@ -45,7 +47,7 @@ def land_messages(
     earlier files of the same blocks are read.
     """
 
-    def land(topic: str) -> DataFrame:
+    def land(topic: str) -> None:
         own = drop_tombstones(messages.where(F.col("topic") == topic))
         blocks = _in_blocks(own, records_per_file)
         if zone.published(topic, block_tag("*")) or zone.has_files(topic):
@@ -54,17 +56,13 @@ def land_messages(
             blocks = blocks.join(landed.agg(F.collect_set("log_offset").alias("landed")), list(_BLOCK), "left")
             fresh = F.filter("rows", lambda row: ~F.array_contains(F.coalesce("landed", F.array()), row.log_offset))
             blocks = blocks.withColumn("rows", fresh)
-        decoded, is_valid = decode(blocks.select(*_BLOCK, F.inline("rows")), images[topic]), F.col("is_valid")
-        first_offset = F.min(F.when(is_valid, F.col("log_offset"))).over(Window.partitionBy(*_BLOCK))
-        decoded = decoded.withColumn("msg_value", F.when(~is_valid, F.col("msg_value")))
-        decoded = caches.enter_context(cached(decoded.withColumn(FIRST_OFFSET, first_offset)))
-        events = decoded.where(is_valid).select(*event_schema(images[topic]).names, FIRST_OFFSET)
-        zone.publish(topic, events, block_tag(records_per_file))
-        return decoded.where(~is_valid).select(*messages.columns)
+        events = decode(blocks.select(*_BLOCK, F.inline("rows")), images[topic]).where("is_valid")
+        first_offset = F.min("log_offset").over(Window.partitionBy(*_BLOCK)).alias(FIRST_OFFSET)
+        filed = events.select(*event_schema(images[topic]).names, first_offset)
+        zone.publish(topic, filed, block_tag(records_per_file))
 
-    with ExitStack() as caches:
-        if invalid := concurrently(zone.spark, land, images):
-            _quarantine(union_all(invalid), zone)
+    quarantine = partial(_quarantine, messages.where(F.col("topic").isin(*images)), decode, zone)
+    concurrently(zone.spark, operator.call, [*(partial(land, topic) for topic in images), quarantine])
 
 
 def _block(size: int) -> Column:
@@ -73,15 +71,19 @@ def _block(size: int) -> Column:
 
 def _in_blocks(messages: DataFrame, size: int) -> DataFrame:
     """The distinct messages of each block as its ``rows``: at most ``size``, and copies go before the shuffle."""
-    row = F.struct(*(name for name in messages.columns if name != "log_partition"))
+    row = F.struct("log_offset", "msg_value")
     return messages.groupBy("log_partition", _block(size)).agg(F.collect_set(row).alias("rows"))
 
 
-def _quarantine(invalid: DataFrame, zone: RawZone) -> None:
-    if FileSystem(zone.spark).exists(zone.quarantine_path):
-        known = zone.spark.read.schema(invalid.schema).parquet(zone.quarantine_path)
-        invalid = without_keys_of(invalid, known, MESSAGE_ID[::-1])
-    append_files(invalid.hint("rebalance"), zone.quarantine_path, "parquet")
+def _quarantine(messages: DataFrame, decode: Decoder, zone: RawZone) -> None:
+    """A second look without typing the row images, and without a shuffle, costs less than caching all events."""
+    flagged = decode(messages, StructType()).where(~F.col("is_valid")).select(*messages.columns)
+    invalid, files = distinct_messages(flagged), FileSystem(zone.spark)
+    with files.working_folder(scratch_folder(zone.spark, "invalid")) as folder:
+        if files.exists(zone.quarantine_path):
+            known = zone.spark.read.schema(invalid.schema).parquet(zone.quarantine_path)
+            invalid = without_keys_of(materialize(invalid, f"{folder}/rows"), known, MESSAGE_ID[::-1])
+        append_files(invalid, zone.quarantine_path, "parquet")
 
 
 def roll_files(events: DataFrame, zone: RawZone, topic: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -118,7 +120,7 @@ def land_as_sent(
     This keeps a field that a migration dropped apart from one that is null. ``image`` types all known
     fields. The messages are first sorted out by their combination of fields, so each is read by one write only.
     """
-    blocks = _in_blocks(drop_tombstones(messages).select(*POSITION, "msg_value"), records_per_file)
+    blocks = _in_blocks(drop_tombstones(messages), records_per_file)
     sent = F.array_intersect(F.lit(image.names), member_names(F.col("msg_value"), "after"))
     texts = blocks.select(*_BLOCK, F.inline("rows"))
     parsed = evaluate_once(texts, event=parsed_value(envelope_schema(image)), sent=sent)
