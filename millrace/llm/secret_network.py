@@ -22,6 +22,8 @@ BATCH_SIZE = 32
 LEARNING_RATE = 0.01
 # The pooled values are many and all positive, so unscaled they would let one step switch whole hidden units off.
 POOLED_SCALE = 0.15
+# The slope of a hidden unit that is off. Without one, nothing is learnt from an example that switches all off.
+LEAK = np.float32(0.2)
 
 # Characters of one class start with similar embeddings; all beyond ASCII share the last code.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace)
@@ -78,7 +80,7 @@ def gradients(weights: Weights, examples: Sequence[InContext], labels: np.ndarra
     pooled, hidden, output = _head(weights, peaks, np.add.reduceat(active, bounds[:-1]) * shares)
 
     d_output = ((sigmoid(output) - labels) / len(labels)).astype(np.float32)[:, None]
-    d_hidden = d_output @ weights["output"].T * (hidden > 0)
+    d_hidden = d_output @ weights["output"].T * np.where(hidden > 0, 1, LEAK)
     d_peaks, d_means = np.split((POOLED_SCALE * d_hidden @ weights["hidden"].T).reshape(len(sizes), -1), 2, axis=1)
     at_peak = active == peaks.repeat(sizes, axis=0)
     d_peaks = d_peaks / np.add.reduceat(at_peak, bounds[:-1], dtype=np.float32)
@@ -110,5 +112,6 @@ def _convolve(weights: Weights, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _head(weights: Weights, peaks: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pooled = POOLED_SCALE * np.hstack([peaks, means]).reshape(-1, 2 * REGIONS * FILTERS)
-    hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+    hidden = pooled @ weights["hidden"] + weights["hidden_bias"]
+    hidden = np.maximum(hidden, LEAK * hidden)
     return pooled, hidden, (hidden @ weights["output"] + weights["output_bias"])[:, 0]

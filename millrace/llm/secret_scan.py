@@ -60,7 +60,8 @@ def train_model(
         findings: Reviewed candidates with ``kind``, ``before``, ``value``, ``after`` and ``is_secret``. Rows without a
             label are ignored, null texts are empty, and repeated rows count once.
         min_recall: The share of the held-out secrets of each kind that its threshold must let through. A threshold
-            is one half unless this forces it lower.
+            is one half unless this forces it lower. A kind with so few secrets that one outlier would decide takes
+            the threshold of all kinds together.
         max_examples: The size of the sample that is collected to fit on.
         steps: The number of small batches to learn from.
     """
@@ -81,7 +82,8 @@ def train_model(
     kinds = np.array([row.kind for row in rows[held_out] if row.is_secret])
     thresholds = dict.fromkeys(CERTAIN_KINDS, 0.0)
     for kind in KINDS[len(CERTAIN_KINDS) :]:
-        own = np.sort(scores[kinds == kind] if kind in kinds else scores)
+        is_frequent = (kinds == kind).sum() * (1 - min_recall) >= 2
+        own = np.sort(scores[kinds == kind] if is_frequent else scores)
         thresholds[kind] = min(0.5, float(own[-math.ceil(min_recall * len(own))]))
     return SecretModel(weights, (slope, intercept), thresholds)
 
