@@ -14,6 +14,7 @@ MENU_LINKS = 3
 
 _PAGE_TAGS = ("", "html", "body")
 _TEXT_HOLDERS = ("div", "section", "td")
+_MINOR_HEADINGS = HEADINGS - {"h1", "h2"}
 # How the start of readers' comments is titled in English, German, French and Spanish.
 _COMMENTS_TITLE = re.compile(
     r"(\d+ |reader )?(comments?|leave a (comment|reply)|kommentare?|commentaires?|comentarios?)[ :(\d)]*", re.IGNORECASE
@@ -25,7 +26,7 @@ def article_blocks(page: Page, short_chars: int) -> list[Block]:
     headlines = {number for number, block in enumerate(page.blocks) if block.box.tag == "h1"}
     sizes = [_running_chars(block, short_chars) for block in page.blocks]
     numbers = _marked_up(page, headlines, sizes) or _under_headline(page, headlines, sizes) or _densest(page, sizes)
-    return [page.blocks[number] for number in sorted(numbers)]
+    return [page.blocks[number] for number in sorted(numbers or _under_top_heading(page, sizes))]
 
 
 def before_comments(blocks: list[Block], short_chars: int) -> list[Block]:
@@ -58,26 +59,54 @@ def _marked_up(page: Page, headlines: set[int], sizes: Sequence[int]) -> set[int
 
 
 def _under_headline(page: Page, headlines: set[int], sizes: Sequence[int]) -> set[int]:
-    """The smallest element around a headline that has two running texts after it, or half of all running text."""
+    """The smallest element around a headline that has two running texts after it, or half of all running text.
+
+    One running text is enough unless it is the lead to a body further on.
+    """
     counts, chars = [0, *accumulate(map(bool, sizes))], [0, *accumulate(sizes)]
     for headline in sorted(headlines)[:2][::-1]:
         opening = takewhile(lambda number: not sizes[number], range(headline + 1, len(sizes)))
         if sum(page.blocks[number].link_chars > 0 for number in opening) >= MENU_LINKS:
             continue
+        needed = 2 if _has_body_after_lead(page, headline, sizes) else 1
         for element in _enclosing(page.blocks[headline].box):
             first, end = headline + 1, element.blocks.stop
-            if end > first and (counts[end] - counts[first] >= 2 or 2 * (chars[end] - chars[first]) >= chars[-1]):
+            if end > first and (counts[end] - counts[first] >= needed or 2 * (chars[end] - chars[first]) >= chars[-1]):
                 return _with_continuations(page, element, sizes)
     return set()
 
 
-def _densest(page: Page, sizes: Sequence[int]) -> set[int]:
-    """The element that directly holds most of the running text, with the heading just before it."""
+def _has_body_after_lead(page: Page, headline: int, sizes: Sequence[int]) -> bool:
+    """Whether the text goes on. Comments and sidebars open with a link or minor heading, and their texts lie apart."""
+    running = [number for number in range(headline + 1, len(sizes)) if sizes[number]]
+    holders = [page.blocks[number].box.parent for number in running[1:]]
+    if not holders or len(set(holders)) < len(holders):
+        return bool(holders)
+    between = page.blocks[running[0] + 1 : running[1]]
+    return not any(block.link_chars or block.box.tag in _MINOR_HEADINGS for block in between)
+
+
+def _under_top_heading(page: Page, sizes: Sequence[int]) -> set[int]:
+    """The text under a page's only second-level heading, if it has no headline and no element holds far more."""
+    titles = [number for number, block in enumerate(page.blocks) if block.box.tag in ("h1", "h2")]
+    if [page.blocks[number].box.tag for number in titles] != ["h2"]:
+        return set()
+    numbers = _under_headline(page, set(titles), sizes)
+    return numbers if 2 * sum(sizes[number] for number in numbers) >= max(_held(page, sizes).values()) else set()
+
+
+def _held(page: Page, sizes: Sequence[int]) -> Counter[Element | None]:
+    """How much running text each element holds directly."""
     held = Counter()
     for block, size in zip(page.blocks, sizes):
         is_own_holder = block.box.tag in _TEXT_HOLDERS and len(block.box.blocks) > 1
         held[block.box if is_own_holder else block.box.parent] += size
-    for element, size in held.most_common(1):
+    return held
+
+
+def _densest(page: Page, sizes: Sequence[int]) -> set[int]:
+    """The element that directly holds most of the running text, with the heading just before it."""
+    for element, size in _held(page, sizes).most_common(1):
         if element and element.tag not in _PAGE_TAGS and size > 0.6 * sum(sizes):
             before = max(element.blocks.start - 1, 0)
             return _with_continuations(page, element, sizes).union([before] * (page.blocks[before].box.tag in HEADINGS))

@@ -48,6 +48,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that run two words together, such as "commentlist", "topnav" or "adbox".
+_COMPOUND = re.compile(
+    rf"""(?:bottom|left|main|page|right|site|sub|top|user)?
+      ({"|".join(sorted(BOILERPLATE_WORDS | HEADER_WORDS))})
+      (?:area|bar|block|box|form|links|list|posts|section|slot|wrap|wrapper)?""",
+    re.VERBOSE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
@@ -190,7 +197,7 @@ class _Builder:
         if attributes and tag not in ("html", "body", "main") and not (self.open_tags["pre"] or self.open_tags["code"]):
             for name in [*attributes.get("class", "").split(), "" if tag in HEADINGS else attributes.get("id", "")]:
                 if QUALIFIERS.isdisjoint(own := {word.lower() for word in _NAME_WORD.findall(name)}):
-                    words |= own
+                    words |= own | {found[1] for found in map(_COMPOUND.fullmatch, own) if found}
         return words
 
     def _own_zone(self, tag: str, attributes: dict[str, str], words: set[str], in_content: bool) -> Zone:

@@ -20,6 +20,9 @@ from millrace.llm.batches import map_texts
 from millrace.llm.html_blocks import HEADINGS, Block, segment
 from millrace.llm.word_lists import STOP_WORDS
 
+# How adverts are marked for the reader in English, German, French and Spanish.
+ADVERT_MARKS = frozenset("ad ads advert advertisement advertisements sponsored anzeige publicité publicidad".split())
+
 
 class Label(Enum):
     GOOD = auto()
@@ -49,7 +52,7 @@ class BlockRules:
         if not in_article and "©" in block.text:
             return Label.BAD
         if length < self.short_chars:
-            return Label.SHORT
+            return Label.BAD if _marks_an_advert(block) else Label.SHORT
         words = block.text.lower().split()
         density = sum([word.strip(string.punctuation) in self.stop_words for word in words]) / len(words)
         if density >= self.high_stop_density and (in_article or length > self.long_chars):
@@ -82,6 +85,11 @@ def main_text(markup: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, kept in zip(blocks, _inherit(blocks, labels, good_edges)) if kept)
 
 
+def _marks_an_advert(block: Block) -> bool:
+    """In a heading, list or table the same word is more likely part of the text."""
+    return block.box.tag in ("div", "p") and block.text.strip(" -–—:[]").lower() in ADVERT_MARKS
+
+
 def _inherit(blocks: Sequence[Block], labels: list[Label], good_edges: bool) -> list[bool]:
     """Which blocks stay once the ambiguous ones have taken after their nearest decided neighbours."""
     # The added label stands for both edges: it is found at -1 and after the last block.

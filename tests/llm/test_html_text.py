@@ -61,6 +61,27 @@ PAGES = {
         <td>{OTHER}</table><p>Imprint</div>""",
         ["Title", ONE, "Yes.", TWO],
     ),
+    "names that run words together": (
+        f"""<div class=cookiebar><p>{OTHER}</div><div><h1>Title</h1><p>{ONE}<div class=adbox>{OTHER}</div>
+        <p class=commentary>{TWO}<ol class=commentlist><li>{OTHER}</ol></div>""",
+        ["Title", ONE, TWO],
+    ),
+    "adverts that only their text marks": (
+        f"<article><p>{ONE}<div>- Advertisement -<p><a href=x>Buy</a></div><p>{TWO}<ul><li>Ads</ul></article>",
+        [ONE, TWO, "Ads"],
+    ),
+    "one paragraph before unnamed comments": (
+        f"<div><div><h1>Title</h1><p>{ONE}</div>{f'<div><a href=u>Reader</a><p>{OTHER}</div>' * 3}</div>",
+        ["Title", ONE],
+    ),
+    "a lead apart from its body": (
+        f"<div><div><h1>Title</h1><p>{ONE}</div><a href=u>Author</a><div><p>{TWO}<p>{TWO}</div></div><p>{OTHER}",
+        ["Title", ONE, TWO, TWO],
+    ),
+    "a second-level title beside an unnamed sidebar": (
+        f"<div><div><h3>About</h3><p>{OTHER}{LINKS}</div><div><h2>Title</h2><p>{ONE}<p>Bye.</div></div>",
+        ["Title", ONE, "Bye."],
+    ),
     "a very short article": (f"{LINKS}<div><h1>Title</h1><p>Hi.</div><div>Imprint</div>", ["Title", "Hi."]),
     "an article with a misleading class": (f"<article class='post comments-open'><p>{ONE}</article>", [ONE]),
     "teasers as articles": (f"<div><h1>Title</h1><p>{ONE}</div><article><p>Read on</article>", ["Title", ONE]),
