@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import warc_records, zip_directory
-from millrace.llm.batches import arrow_type_of
+from millrace.llm.batches import arrow_type_of, unused_name
 from millrace.operators.joins import lookup
 from millrace.sources.byte_ranges import resolve_path
 
@@ -54,8 +54,8 @@ def read_index(archives: DataFrame) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """The :class:`~millrace.llm.warc_records.Record` at each row of :func:`read_index`.
 
-    Stretches of one archive go to different tasks, and neighbouring records are fetched in one read. A damaged
-    archive fails the job.
+    Stretches of one archive go to different tasks, and neighbouring records are fetched in one read. A row with a
+    null archive, offset or length names no record, and a repeated row is read again. A damaged archive fails the job.
     """
     row_type = arrow_type_of(_RECORD_SCHEMA)
 
@@ -67,9 +67,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 for records in fetch(file, (row[1:] for row in own)):
                     yield pa.RecordBatch.from_struct_array(pa.array(map(warc_records.parse, records), row_type))
 
-    stretches = index.select("archive", "offset", "length").repartition(
-        _tasks(index), "archive", F.floor(F.col("offset") / TASK_BYTES)
-    )
+    ranges = index.select("archive", "offset", "length").dropna()
+    stretches = ranges.repartition(_tasks(index), "archive", F.floor(F.col("offset") / TASK_BYTES))
     return stretches.sortWithinPartitions("archive", "offset").mapInArrow(read, _RECORD_SCHEMA)
 
 
@@ -77,17 +76,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the response that it names, and that page's id as ``refers_to``.
 
     They are null if the response is not among ``records``. The input is read twice, so store it first, and drop
-    ``payload`` if it is not needed.
+    ``payload`` if it is not needed. Other columns pass through.
     """
+    key, found = unused_name(), unused_name()
     carried = [name for name in ("payload", "payload_bytes", "payload_digest") if name in records.columns]
     responses = records.where(F.col("record_type") == warc_records.RESPONSE)
-    original = F.max(F.struct("page_id", *carried)).alias("of")
-    originals = responses.groupBy(F.col("record_id").alias("named")).agg(original)
+    original = F.max(F.struct("page_id", *carried)).alias(found)
+    originals = responses.groupBy(F.col("record_id").alias(key)).agg(original)
     is_revisit = F.col("record_type") == warc_records.REVISIT
-    named = records.withColumn("named", F.when(is_revisit, F.col("refers_to_record")).otherwise(F.col("record_id")))
-    columns = {name: F.when(is_revisit, F.col("of")[name]).otherwise(F.col(name)) for name in carried}
-    columns["refers_to"] = F.when(is_revisit, F.col("of.page_id"))
-    return lookup(named, originals, "named").withColumns(columns).drop("named", "of")
+    named = records.withColumn(key, F.when(is_revisit, F.col("refers_to_record")).otherwise(F.col("record_id")))
+    columns = {name: F.when(is_revisit, F.col(found)[name]).otherwise(F.col(name)) for name in carried}
+    columns["refers_to"] = F.when(is_revisit, F.col(found)["page_id"])
+    return lookup(named, originals, key).withColumns(columns).drop(key, found)
 
 
 def fetch(file: pa.NativeFile, ranges: Iterable[tuple[int, int]]) -> Iterator[list[bytes]]:

@@ -84,6 +84,13 @@ def test_archives_are_valid_packages_and_strays_of_failed_tasks_are_ignored(spar
         write_archives(pages_of(spark, []), str(folder))
 
 
+def test_null_and_repeated_index_rows_and_extra_record_columns(spark, tmp_path):
+    index = read_index(write_archives(pages_of(spark, [(1, "u", "same"), (2, "v", "same")]), str(tmp_path / "odd")))
+    index = index.union(index.where("url = 'u'")).union(index.withColumn("offset", F.lit(None)))
+    records = resolve_revisits(read_records(index).withColumns({name: F.lit(7) for name in ("named", "of")}))
+    assert values(records, "page_id", "refers_to", "named", "of") == [(1, 2, 7, 7), (1, 2, 7, 7), (2, None, 7, 7)]
+
+
 def test_an_empty_table_gives_no_archive(spark, tmp_path):
     archives = write_archives(pages_of(spark, []), str(tmp_path / "none"))
     assert archives.count() == resolve_revisits(read_records(read_index(archives))).count() == 0
