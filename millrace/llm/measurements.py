@@ -49,11 +49,16 @@ class Measurements(NamedTuple):
     """Replacement characters, which a wrong decoding leaves."""
 
 
-def measurements(
-    text: Column | str, stop_words: frozenset[str] = STOP_WORDS, abusive_words: frozenset[str] = ABUSIVE_WORDS
-) -> Column:
+class WordLists(NamedTuple):
+    """The words that are counted, with A-Z in lower case."""
+
+    stop_words: frozenset[str] = STOP_WORDS
+    abusive_words: frozenset[str] = ABUSIVE_WORDS
+
+
+def measurements(text: Column | str, word_lists: WordLists = WordLists()) -> Column:
     """The :class:`Measurements` of a text as a struct of bigints; all are zero for a null or empty text."""
-    lists = [frozenset(map(str.encode, words)) for words in (stop_words, abusive_words)]
+    lists = [frozenset(map(str.encode, words)) for words in word_lists]
     fields = ", ".join(f"{name}: long" for name in Measurements._fields)
     return map_texts(text, lambda texts: [_measure(text, *lists) for text in texts], f"struct<{fields}>")
 

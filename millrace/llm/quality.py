@@ -7,14 +7,14 @@ are masks over those bits, so trying a new policy, or asking what each rule cost
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import unused_name, with_fields
-from millrace.llm.measurements import Measurements, measurements
+from millrace.llm.measurements import Measurements, WordLists, measurements
 from millrace.session import materialize
 
 
@@ -44,6 +44,7 @@ RULES = (
     Rule(12, "bullet_list", "10 * n_bullet_lines > 9 * n_lines"),
     Rule(13, "cut_off_lines", "10 * n_ellipsis_lines > 3 * n_lines"),
     Rule(14, "abusive", "n_abusive_words > 0 AND 2000 * n_abusive_words > n_words"),
+    Rule(15, "repeated_abuse", "n_abusive_words > 1 AND 500 * n_abusive_words > n_words"),
 )
 
 
@@ -76,10 +77,14 @@ _DOUBTS = mask_of(["small_vocabulary", "few_stop_words", "digits", "bullet_list"
 BASE = Policy("v1-base", hard=mask_of(["too_short", "repeated_windows"]))
 STANDARD = Policy("v2-standard", hard=BASE.hard | _JUNK, soft=_DOUBTS, tolerated=1)
 STRICT = Policy("v3-strict", hard=STANDARD.hard | _DOUBTS | mask_of(["abusive"]))
-POLICIES = (BASE, STANDARD, STRICT)
+# One listed word is often innocent, as in "take out the trash", so the default asks for several.
+CIVIL = replace(STANDARD, version="v4-civil", hard=STANDARD.hard | mask_of(["repeated_abuse"]))
+POLICIES = (BASE, STANDARD, STRICT, CIVIL)
 
 
-def evaluate_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, *, text_column: str = "text") -> DataFrame:
+def evaluate_rules(
+    documents: DataFrame, rules: Sequence[Rule] = RULES, *, text_column: str = "text", words: WordLists = WordLists()
+) -> DataFrame:
     """Add the measurements of each text and ``failure_bits``, in which the bit of each failed rule is set.
 
     A null or empty text measures zero throughout and so is too short. A condition that gives null does not fail.
@@ -88,7 +93,7 @@ def evaluate_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, *, text_
     if len({rule.bit for rule in rules} & set(range(63))) != len(rules):
         raise ValueError("each rule needs a bit of its own between 0 and 62")
     bits = (F.when(F.expr(rule.fails_if), 1 << rule.bit).otherwise(0).cast("long") for rule in rules)
-    measured = with_fields(documents, measurements(text_column))
+    measured = with_fields(documents, measurements(text_column, words))
     return measured.withColumn("failure_bits", reduce(lambda a, b: a.bitwiseOR(b), bits, F.lit(0).cast("long")))
 
 
@@ -99,13 +104,14 @@ def build_ledger(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    words: WordLists = WordLists(),
 ) -> DataFrame:
     """Write each row's id with the results of :func:`evaluate_rules` to the new folder ``path`` and return them."""
-    evaluated = evaluate_rules(documents.select(id_column, text_column), rules, text_column=text_column)
+    evaluated = evaluate_rules(documents.select(id_column, text_column), rules, text_column=text_column, words=words)
     return materialize(evaluated.select(id_column, *Measurements._fields, "failure_bits"), path)
 
 
-def apply_policy(ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES) -> DataFrame:
+def apply_policy(ledger: DataFrame, policy: Policy = CIVIL, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``kept``, ``policy_version`` and ``failed_rules``, the names of all failed rules, enforced or not."""
     bits = F.col("failure_bits")
     names = (F.when(bits.bitwiseAND(1 << rule.bit) != 0, rule.name) for rule in rules)
@@ -114,12 +120,17 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[R
 
 
 def keep_passing(
-    documents: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES, *, text_column: str = "text"
+    documents: DataFrame,
+    policy: Policy = CIVIL,
+    rules: Sequence[Rule] = RULES,
+    *,
+    text_column: str = "text",
+    words: WordLists = WordLists(),
 ) -> DataFrame:
     """The rows that ``policy`` keeps, with their own columns unchanged. It takes one scan and no shuffle."""
     original = unused_name()
-    rows = evaluate_rules(documents.select(F.struct("*").alias(original), F.col(text_column).alias("text")), rules)
-    return rows.where(policy.keeps(F.col("failure_bits"))).select(f"{original}.*")
+    rows = documents.select(F.struct("*").alias(original), F.col(text_column).alias("text"))
+    return evaluate_rules(rows, rules, words=words).where(policy.keeps(F.col("failure_bits"))).select(f"{original}.*")
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: Sequence[Rule] = RULES) -> DataFrame:

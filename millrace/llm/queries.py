@@ -63,12 +63,13 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ledger entry, with the verdicts of the base, standard and strict policies."""
+    """Each document's ledger entry. ``kept`` rejects junk and abuse; the other policies' verdicts stand beside it."""
     ledger = quality.build_ledger(corpus_table(spark, folder, "documents"), scratch_folder(spark, "quality-ledger"))
     return quality.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality.BASE.keeps(F.col("failure_bits"))).alias("base_failed"),
         *("kept", "policy_version", "failure_bits", "failed_rules"),
+        quality.STANDARD.keeps(F.col("failure_bits")).alias("kept_if_standard"),
         quality.STRICT.keeps(F.col("failure_bits")).alias("kept_if_strict"),
     )
 

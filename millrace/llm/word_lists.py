@@ -13,10 +13,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# Common English insults and profanities.
+# Common insults and profanities of the same languages.
 ABUSIVE_WORDS = frozenset(
     """
     asshole bastard bitch clown cretin disgusting dumb dumbass fuck fucking idiot idiots imbecile jerk loser losers
     moron morons pathetic scum scumbag shit stupid trash worthless
+    abschaum arschloch dummkopf mistkerl schwachkopf trottel vollidiot
+    abruti connard crétin enfoiré imbécile salaud
+    cabrón estúpido gilipollas idiota imbécil pendejo
     """.split()
 )

@@ -13,7 +13,7 @@ from tests.llm.support import prose
 from tests.support import values
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, fingerprint int, n_hit int"
-CLEAN, COPIED, QUOTING, LEAKING, QUESTION = (prose(random.Random(seed), 2000) for seed in range(5))
+CLEAN, COPIED, QUOTING, LEAKING, QUESTION, RANTING = (prose(random.Random(seed), 2000) for seed in range(6))
 
 
 def rows_of(spark, texts):
@@ -28,9 +28,10 @@ def folder(spark, tmp_path) -> str:
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, folder):
-    # The password is made up for this test.
+    # The password and the insults are made up for this test.
     texts = [(1, CLEAN), (1, CLEAN), (2, COPIED.upper()), (3, COPIED), (4, f"{COPIED} Thanks."), (5, None), (6, "")]
     texts += [(7, f"{QUOTING} {QUESTION[:120]}"), (8, f"{LEAKING} password: made-up-for-a-test")]
+    texts += [(9, f"{RANTING} Stupid, pathetic, worthless clown, you idiot.")]
     rows_of(spark, texts).write.parquet(f"{folder}/documents.parquet")
     result = pieces.decode(corpus_pipeline.run(spark, folder), pieces.load_model(spark))
     expected = [(1, CLEAN), (3, COPIED), (8, f"{LEAKING} password: [REDACTED]")]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import quality, queries
+from millrace.llm.measurements import WordLists
 from millrace.operators.frames import literal_rows
 from tests.llm.support import documents_of, in_order, prose, texts_of
 from tests.support import executed_plan, values
@@ -40,12 +41,26 @@ def test_the_job_measures_exactly_and_follows_the_labels(spark, corpus, sample_t
     for row in rows:
         assert tuple(row[name] for name in COLUMNS) == plain_measurements(sample_texts[row.doc_id])
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
-        assert row.kept == (not row.base_failed and bool(labels.get(row.doc_id, row.kept)))
+        assert row.kept_if_standard == (not row.base_failed and bool(labels.get(row.doc_id, row.kept_if_standard)))
+        assert row.kept == (row.kept_if_standard and "repeated_abuse" not in row.failed_rules)
+
+
+def test_only_toxic_documents_are_rejected_for_abuse(spark, corpus):
+    labelled = queries.quality_verdicts(spark, corpus).join(queries.corpus_table(spark, corpus, "labels"), "doc_id")
+    assert set(values(labelled.where("kept_if_standard AND NOT kept"), "toxic")) == {1}
+
+
+def test_abuse_takes_several_words_of_the_given_list(spark):
+    # The rude texts are made up for this test.
+    documents = texts_of(spark, f"{CLEAN} Take out the trash.", f"{CLEAN} Stupid idiot!", f"{CLEAN} Knave, knave!")
+    assert values(quality.keep_passing(documents), "doc_id") == [0, 2]
+    own = WordLists(abusive_words=frozenset({"knave"}))
+    assert values(quality.keep_passing(documents, words=own), "doc_id") == [0, 1]
 
 
 def test_the_ablation_job_counts_what_the_verdicts_show(spark, corpus):
     verdicts = queries.quality_verdicts(spark, corpus).collect()
-    report = queries.quality_rule_ablations(spark, corpus).where(F.col("policy_version") == quality.STANDARD.version)
+    report = queries.quality_rule_ablations(spark, corpus).where(F.col("policy_version") == quality.CIVIL.version)
     failures = Counter(name for row in verdicts for name in row.failed_rules.split(","))
     expected = [(rule.name, failures[rule.name], sum(row.kept for row in verdicts)) for rule in quality.RULES]
     assert values(report, "rule", "n_failing", "n_kept") == sorted(expected)
@@ -78,6 +93,7 @@ def test_each_rule_catches_its_kind_of_text(spark):
         "bullet_list": "\n- ".join(["", *lines]),
         "cut_off_lines": "...\n".join(lines),
         "abusive": f"{CLEAN} Idiot!",
+        "repeated_abuse": f"{CLEAN} Trottel! Imbécile!",
     }
     judged = quality.apply_policy(quality.evaluate_rules(texts_of(spark, CLEAN, *texts.values())), quality.STRICT)
     clean, *failed = in_order(judged, "failed_rules")
@@ -88,7 +104,7 @@ def test_each_rule_catches_its_kind_of_text(spark):
 
 def test_ablations_agree_with_changed_policies(spark):
     draw = random.Random(0)
-    rows = [(sum(1 << bit for bit in range(15) if draw.random() < 0.1), draw.randrange(99)) for _ in range(500)]
+    rows = [(sum(1 << bit for bit in range(16) if draw.random() < 0.1), draw.randrange(99)) for _ in range(500)]
     report = quality.ablations(literal_rows(spark, rows, "failure_bits long, n_words long"))
     found = {(row.policy_version, row.rule): row[2:] for row in report.collect()}
     for policy in quality.POLICIES:
