@@ -18,7 +18,7 @@ from millrace.llm.secret_examples import starter_findings
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, null and empty texts included."""
+    """Drop the junk and abuse that the default quality policy rejects, null and empty texts included."""
     return quality.keep_passing(docs)
 
 
