@@ -6,12 +6,15 @@ builds its suffix array and finds, for every suffix, the longest match in a docu
 
 A block that a frequent passage overfills is searched in slices. A match found in a slice is final. The suffixes
 without one, among them at most one document's copy of each window per slice, are dealt again by a longer anchor.
+
+The blocks are searched in waves. Each wave scans the texts and frees its shuffle files before the next one starts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ from millrace.operators.joins import lookup
 
 MIN_BYTES = 50
 BLOCK_SUFFIXES = 1 << 20
+WAVES = 2
 
 _RUN_SCHEMA = "id long, start int, stop int, checksum long, data binary"
 _CUT_TYPE = "struct<kept_bytes: binary, removed_spans: array<struct<start: int, stop: int>>>"
@@ -50,6 +54,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_suffixes: int = BLOCK_SUFFIXES,
+    waves: int = WAVES,
 ) -> DataFrame:
     """Remove each byte that is covered by a string of ``min_bytes`` that a document with a smaller id also has.
 
@@ -59,14 +64,17 @@ def remove_repeats(
 
     Args:
         block_suffixes: About how many suffixes one task sorts at most, at 100 bytes of memory each.
+        waves: The search needs this many times less disk, and scans the texts this often. Results do not depend on it.
 
     Returns:
         The input rows with ``kept_bytes``, what remains of the text in UTF-8, and ``removed_spans``, the maximal
         removed runs as byte offsets. A run can begin or end inside a character; :func:`kept_text` gives valid text.
     """
+    if min(min_bytes, block_suffixes, waves) < 1:
+        raise ValueError("min_bytes, block_suffixes and waves must be positive")
     ids = F.col(id_column).cast("long")
     passages = documents.select(ids.alias("id"), F.lit(0).alias("start"), utf8(text_column).alias("data"))
-    runs = _repeated_runs(passages.dropna(subset="id"), min_bytes, block_suffixes)
+    runs = _repeated_runs(passages.dropna(subset="id"), min_bytes, block_suffixes, waves)
     key, found = unused_name(), unused_name()
     # A text has fewer runs than bytes, which bounds the set.
     by_document = runs.groupBy(F.col("id").alias(key)).agg(
@@ -82,7 +90,7 @@ def kept_text(kept_bytes: Column | str = "kept_bytes") -> Column:
     return F.make_valid_utf8(kept_bytes.cast("string"))
 
 
-def _repeated_runs(passages: DataFrame, window: int, block_suffixes: int) -> DataFrame:
+def _repeated_runs(passages: DataFrame, window: int, block_suffixes: int, waves: int) -> DataFrame:
     """Byte ranges that together cover exactly the windows that have an earlier match."""
     anchor, most_slices, runs = math.ceil(window / 4), None, []
     while True:
@@ -93,10 +101,8 @@ def _repeated_runs(passages: DataFrame, window: int, block_suffixes: int) -> Dat
         needed = F.least(F.ceil(F.sum("suffixes") / block_suffixes), F.lit(most_slices))
         crowded = stored(sizes.agg(needed.alias("slices")).where("slices > 1"), "crowded-blocks")
 
-        parcels = lookup(passages.mapInArrow(dealer.parcels, PARCEL_SCHEMA), crowded, "block")
-        sliced = parcels.withColumn("slice", F.pmod(F.xxhash64("places", "text"), F.col("slices")))
-        found = sliced.groupBy("block", "slice").applyInArrow(lambda block: _search_block(block, window), _RUN_SCHEMA)
-        found = stored(found, "repeats")
+        deals = (partial(dealer.parcels, wave=wave, waves=waves) for wave in range(min(waves, dealer.blocks)))
+        found = union_all(_search_wave(passages.mapInArrow(deal, PARCEL_SCHEMA), crowded, window) for deal in deals)
         runs.append(found.where(F.isnull("data")).drop("data"))
 
         largest = crowded.agg(F.max("slices")).first()[0]
@@ -108,6 +114,13 @@ def _repeated_runs(passages: DataFrame, window: int, block_suffixes: int) -> Dat
         anchor = min(2 * anchor, window)
 
 
+def _search_wave(parcels: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
+    """The stored results of the blocks in ``parcels``, or of their slices where they are ``crowded``."""
+    own_slice = F.pmod(F.xxhash64("places", "text"), F.col("slices"))
+    blocks = lookup(parcels, crowded, "block").withColumn("slice", own_slice).groupBy("block", "slice")
+    return stored(blocks.applyInArrow(lambda block: _search_block(block, window), _RUN_SCHEMA), "repeats")
+
+
 def _search_block(parcels: pa.Table, window: int) -> pa.Table:
     """The runs of windows that have an earlier match; for a slice also the others, which carry their ``data``."""
     segments = unpack(parcels)

@@ -10,20 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from millrace.llm.batches import flat_bytes, slices
+from millrace.llm.batches import binary_array, bounds_of, flat_bytes, slices
 
 PARCEL_SCHEMA = "block long, places binary, text binary"
-BYTES_PACKED_AT_ONCE = 1 << 23
+BYTES_PACKED_AT_ONCE = 1 << 24
 WINDOWS_HASHED_AT_ONCE = 1 << 13
 # The odd 64-bit number nearest to 2^64 divided by the golden ratio.
 MULTIPLIER = 0x9E3779B97F4A7C15
 
+_VARINT_STEPS = np.array([1 << shift for shift in range(7, 64, 7)], np.uint64)
+
 
 class Segments(NamedTuple):
     """Stretches of documents, end to end in ``text``. Each has ``counts`` windows, the first at byte ``starts``."""
@@ -50,24 +53,26 @@ class Dealer:
             opening = np.flatnonzero(np.diff(blocks, prepend=-1))
             yield pa.record_batch({"block": blocks[opening], "suffixes": np.add.reduceat(counts, opening)})
 
-    def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The passages as rows of ``PARCEL_SCHEMA``; every window is in exactly one of them."""
+    def parcels(self, batches: Iterator[pa.RecordBatch], wave: int = 0, waves: int = 1) -> Iterator[pa.RecordBatch]:
+        """Rows of ``PARCEL_SCHEMA`` for the blocks of one wave. Every window is in exactly one row of one wave."""
         compress = zstandard.ZstdCompressor(level=1).compress
         for passages in _bounded(batches):
             data, bounds = flat_bytes(passages["data"])
-            firsts, counts, blocks = self._cut(data, bounds)
+            cut = self._cut(data, bounds)
+            due = cut[-1] % waves == wave
+            firsts, counts, blocks = (column[due] for column in cut)
             rows = np.searchsorted(bounds, firsts, "right") - 1
             starts = passages["start"].to_numpy()[rows] + firsts - bounds[rows]
             places = np.column_stack([passages["id"].to_numpy()[rows], starts, counts])
             text, ends = data.tobytes(), firsts + counts + self.window - 1
             filled = np.diff(np.cumsum(counts) // self.parcel_suffixes, prepend=-1)
             opening = np.flatnonzero(np.diff(blocks, prepend=-1) | filled)
-            packed_places, packed_texts = [], []
-            for parcel in map(slice, opening, np.append(opening[1:], len(blocks))):
-                segments = map(slice, firsts[parcel].tolist(), ends[parcel].tolist())
-                packed_texts.append(compress(b"".join([text[segment] for segment in segments])))
-                packed_places.append(compress(_encode_places(places[parcel])))
-            columns = [blocks[opening], pa.array(packed_places, pa.binary()), pa.array(packed_texts, pa.binary())]
+            edges = np.append(opening, len(blocks))
+            # Among very many blocks a parcel holds few segments, so only its compression is done one by one.
+            segments = map(text.__getitem__, map(slice, firsts.data, ends.data))
+            texts = [compress(b"".join(islice(segments, size))) for size in np.diff(edges).tolist()]
+            encoded, value_bounds = _encode_varints(places.ravel())
+            columns = [blocks[opening], binary_array(encoded, value_bounds[3 * edges]), pa.array(texts, pa.binary())]
             yield pa.record_batch(columns, ["block", "places", "text"])
 
     def _cut(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +100,7 @@ class Dealer:
 def unpack(parcels: pa.Table) -> Segments:
     """The segments in some rows of :meth:`Dealer.parcels`."""
     decompress = zstandard.ZstdDecompressor().decompress
-    places = np.concatenate([_decode_places(decompress(packed)) for packed in parcels["places"].to_pylist()])
+    places = _decode_varints(flat_bytes(parcels["places"].combine_chunks())[0]).reshape(-1, 3)
     return Segments(*places.T, b"".join(map(decompress, parcels["text"].to_pylist())))
 
 
@@ -123,14 +128,20 @@ def _scramble(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> 29) * np.uint64(MULTIPLIER)
 
 
-def _encode_places(places: np.ndarray) -> bytes:
-    """Ids become differences and bytes of equal weight stand together, which compresses well."""
-    values = places.astype("<i8")
-    values[1:, 0] -= places[:-1, 0]
-    return values.view(np.uint8).T.tobytes()
+def _encode_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bigints at seven bits to a byte, whose high bit tells that more follow, and the bounds of each among them."""
+    values = values.view(np.uint64)
+    sizes = np.searchsorted(_VARINT_STEPS, values, "right") + 1
+    bounds = bounds_of(sizes)
+    encoded = (values.repeat(sizes) >> _varint_shifts(bounds)).astype(np.uint8) | 0x80
+    encoded[bounds[1:] - 1] &= 0x7F
+    return encoded, bounds
+
+
+def _decode_varints(encoded: np.ndarray) -> np.ndarray:
+    bounds = np.append(0, np.flatnonzero(encoded < 0x80) + 1)
+    return np.add.reduceat((encoded & 0x7F) << _varint_shifts(bounds), bounds[:-1]).view(np.int64)
 
 
-def _decode_places(encoded: bytes) -> np.ndarray:
-    places = np.frombuffer(encoded, np.uint8).reshape(3 * 8, -1).T.copy().view("<i8")
-    places[:, 0] = places[:, 0].cumsum()
-    return places
+def _varint_shifts(bounds: np.ndarray) -> np.ndarray:
+    return 7 * (np.arange(bounds[-1]) - bounds[:-1].repeat(np.diff(bounds))).view(np.uint64)

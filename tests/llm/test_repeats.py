@@ -73,13 +73,14 @@ def test_suffix_order_and_previous_factors_agree_with_their_definitions(text, de
         assert factor == (longest if longest >= shortest else 0)
 
 
-@given(st.lists(few_letters, min_size=1, max_size=5), st.integers(1, 12))
+@given(st.lists(few_letters, min_size=1, max_size=5), st.integers(1, 12), st.integers(1, 9))
 @settings(deadline=None, database=None)
-def test_every_window_is_dealt_once_and_equal_windows_meet(texts, anchor):
+def test_every_window_is_dealt_once_and_equal_windows_meet(texts, anchor, waves):
     ids = [(-1) ** number * (2**63 - 1 - number) for number in range(len(texts))]
     passages = pa.record_batch({"id": ids, "start": [0] * len(texts), "data": texts})
     dealt, blocks = [], {}
-    for parcel in pa.Table.from_batches(Dealer(12, anchor, 7, 16).parcels([passages])).to_pylist():
+    batches = [batch for wave in range(waves) for batch in Dealer(12, anchor, 7, 16).parcels([passages], wave, waves)]
+    for parcel in pa.Table.from_batches(batches).to_pylist():
         segments, at = unpack(pa.Table.from_pylist([parcel])), 0
         for doc_id, start, count in zip(segments.ids, segments.starts, segments.counts):
             for step in range(count):
@@ -114,5 +115,10 @@ def test_clashing_columns_and_a_cut_character(spark):
     assert cut.columns == [*documents.columns, *own, "removed_spans"]
 
 
+def test_a_search_without_waves_is_refused(spark):
+    with pytest.raises(ValueError, match="positive"):
+        remove_repeats(texts_of(spark, "text"), waves=0)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_exact(spark, [])
