@@ -2,20 +2,22 @@
 
 A window network (:mod:`millrace.llm.window_network`) predicts every token from both sides, and a document's score is
 the sum of those log probabilities. Tokens are runs of letters and digits, or of punctuation, with A-Z in lower case.
-Tokens outside the vocabulary share one output, and then pay for their spelling byte by byte.
+For a rare token the network predicts a class (:mod:`millrace.llm.lexicon`), and the token's share of that class is
+joined from the counts of all tokens, which stay in Spark. Only tokens that were never counted are spelled byte by byte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import (
@@ -26,12 +28,14 @@ from millrace.llm.batches import (
     stored,
     sum_counts,
     text_slices,
+    unused_name,
     utf8,
-    with_fields,
 )
 from millrace.llm.learning import Adam
+from millrace.llm.lexicon import HASH_BUCKETS, Lexicon, hash_buckets
 from millrace.llm.window_network import WindowNetwork
 
+# So many tokens have an output of their own; all others are predicted through a class and their own counts.
 VOCABULARY_SIZE = 4096
 BATCH_TOKENS = 4096
 # The hash buckets of documents that are learnt between two averagings, and the learning rate for them. Early phases
@@ -39,8 +43,11 @@ BATCH_TOKENS = 4096
 PHASES = ((range(0, 1), 0.02), (range(1, 6), 0.01), (range(6, 16), 0.004))
 WEIGHTS_PER_ROW = 512
 BYTES_COUNTED_AT_ONCE = 1 << 22
+# The texts of a lot of this size look up each of their rare tokens once, so that the join has few rows and no hot key.
+LOT_BYTES = 1 << 24
 
-RARE = 0
+_PREDICTION = """struct<n_tokens: long, n_rare_tokens: long, score: double, row_in_lot: long,
+    rare_numbers: array<int>, first_new_number: int, new_tokens: array<binary>>"""
 _END_OF_TOKEN = 256
 # 0 for white space and control codes, 1 for letters, digits and all beyond ASCII, 2 for punctuation.
 _BYTE_KINDS = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256))
@@ -48,32 +55,20 @@ _BYTE_KINDS = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Token ``n + 1`` is ``vocabulary[n]``. ``spelling`` has log probabilities for each byte and for a token's end."""
+    """``counts`` is the stored table of every ``token`` of the corpus with its number of occurrences ``n``.
 
-    vocabulary: pa.Array
+    ``spelling`` has log probabilities for each byte and for a token's end.
+    """
+
+    counts: DataFrame
+    lexicon: Lexicon
     spelling: np.ndarray
     network: WindowNetwork
 
-    def token_ids(self, tokens: pa.Array) -> np.ndarray:
-        """The number of each token, or ``RARE``."""
-        places = pc.index_in(tokens, value_set=self.vocabulary).fill_null(RARE - 1).to_numpy()
-        return (places + 1).astype(np.min_scalar_type(len(self.vocabulary)))
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens, of rare tokens, and the pseudo-log-likelihood of each text."""
-        tokens, bounds = tokenize(texts)
-        ids, (data, token_bounds) = self.token_ids(tokens), flat_bytes(tokens)
-        spelled = np.add.reduceat(self.spelling.take(data), token_bounds[:-1]) + self.spelling[_END_OF_TOKEN]
-        scores = np.where(ids == RARE, spelled, 0)
-        for places, neighbours in self.network.batches(ids, bounds, BATCH_TOKENS):
-            scores[places] += self.network.log_probabilities(neighbours, ids[places])
-        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        fields = {
-            "n_tokens": np.diff(bounds),
-            "n_rare_tokens": np.diff(bounds_of(ids == RARE)[bounds]),
-            "pseudo_log_likelihood": np.bincount(owners, scores, len(texts)).astype(np.float64),
-        }
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The tokens with an output of their own; output ``n + 1`` is ``vocabulary[n]``."""
+        return self.lexicon.vocabulary
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -116,14 +111,84 @@ def train_model(
 def score_documents(documents: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_rare_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``; lower is more typical.
 
-    A null or blank text has no tokens, a likelihood of 0 and a null perplexity. Rows are scored one by one without a
-    shuffle, and columns with the names of the results are replaced.
+    Rare tokens are those that are predicted through a class. A null or blank text has no tokens, a likelihood of 0 and
+    a null perplexity. Repeated rows stay, and columns with the names of the results are replaced. The rows are written
+    to the shared checkpoint folder at once, so that they keep their numbers while their tokens are looked up.
     """
-    returns = "struct<n_tokens: long, n_rare_tokens: long, pseudo_log_likelihood: double>"
-    scored = with_fields(documents, map_batches(text_column, model.score, returns))
+    row, prediction, weight = unused_name(), unused_name(), unused_name()
+    predict = map_batches(text_column, partial(_predict_lot, model.lexicon, model.network), _PREDICTION, LOT_BYTES)
+    rows = stored(documents.withColumns({prediction: predict, row: F.monotonically_increasing_id()}), "predictions")
+    weights = _rare_token_weights(rows.select(F.col(row).alias("row"), f"{prediction}.*"), model).toDF(row, weight)
+    results = {name: F.col(prediction)[name] for name in ("n_tokens", "n_rare_tokens")}
+    results["pseudo_log_likelihood"] = F.col(prediction)["score"] + F.coalesce(weight, F.lit(0.0))
+    scored = rows.join(weights, row, "left").withColumns(results).drop(row, prediction, weight)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
 
 
+def _predict_lot(lexicon: Lexicon, network: WindowNetwork, texts: pa.Array) -> pa.Array:
+    """Score ``texts`` and number their distinct rare tokens. Each is listed by the first text that has it."""
+    *by_text, rare_tokens = zip(*(_predict(lexicon, network, part) for part in text_slices(texts)))
+    n_tokens, n_rare_tokens, scores = map(np.concatenate, by_text)
+    rare, bounds = pa.concat_arrays(rare_tokens).dictionary_encode(), bounds_of(n_rare_tokens)
+    new_bounds = np.maximum.accumulate(np.insert(rare.indices.to_numpy() + 1, 0, 0))[bounds]
+    fields = {
+        "n_tokens": n_tokens,
+        "n_rare_tokens": n_rare_tokens,
+        "score": scores,
+        "row_in_lot": np.arange(len(texts)),
+        "rare_numbers": pa.ListArray.from_arrays(bounds, rare.indices),
+        "first_new_number": new_bounds[:-1],
+        "new_tokens": pa.ListArray.from_arrays(new_bounds, rare.dictionary),
+    }
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
+def _predict(
+    lexicon: Lexicon, network: WindowNetwork, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """By text, the number of tokens, of rare ones, and the score if each of those had a count of 1; then those."""
+    tokens, bounds = tokenize(texts)
+    inputs, outputs, is_rare = lexicon.encode(tokens)
+    scores = -np.log(lexicon.totals).take(outputs) * is_rare
+    for places, neighbours in network.batches(inputs, outputs, bounds, BATCH_TOKENS):
+        scores[places] += network.log_probabilities(neighbours, outputs[places])
+    n_tokens = np.diff(bounds)
+    return n_tokens, np.diff(bounds_of(is_rare)[bounds]), _sums(scores, n_tokens), tokens.filter(is_rare)
+
+
+def _rare_token_weights(predictions: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each row with rare tokens, the sum of their log counts; a token without a count adds its spelling."""
+    spelling = model.spelling
+
+    def sum_lot(rows: pa.Table, found: pa.Table) -> pa.Table:
+        weights = np.log(found["n"].fill_null(1).to_numpy())
+        if found["n"].null_count:
+            data, bounds = flat_bytes(found["unseen"].drop_null().combine_chunks())
+            spelled = np.add.reduceat(spelling.take(data), bounds[:-1]) + spelling[_END_OF_TOKEN]
+            weights[found["n"].is_null().to_numpy()] = spelled
+        by_number = weights[np.argsort(found["number"].to_numpy())]
+        numbers, sizes = pc.list_flatten(rows["rare_numbers"]).to_numpy(), rows["n_rare_tokens"].to_numpy()
+        return pa.table({"row": rows["row"], "weight": _sums(by_number.take(numbers), sizes)})
+
+    def by_lot(*columns: Column | str) -> DataFrame:
+        lot = (F.col("row") - F.col("row_in_lot")).alias("lot")
+        return predictions.where(F.col("n_rare_tokens") > 0).select(lot, *columns)
+
+    wanted = by_lot("first_new_number", F.posexplode("new_tokens").alias("place", "token"))
+    found = wanted.join(model.counts, "token", "left").select(
+        "lot",
+        (F.col("first_new_number") + F.col("place")).alias("number"),
+        "n",
+        F.when(F.col("n").isNull(), F.col("token")).alias("unseen"),
+    )
+    lots = by_lot("row", "n_rare_tokens", "rare_numbers").groupBy("lot")
+    return lots.cogroup(found.groupBy("lot")).applyInArrow(sum_lot, "row long, weight double")
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes)).astype(np.float64)
+
+
 def _unigram_model(texts: DataFrame, vocabulary_size: int) -> LanguageModel:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,28 +199,33 @@ def _unigram_model(texts: DataFrame, vocabulary_size: int) -> LanguageModel:
     counts = stored(counts, "token-counts")
     frequent = counts.orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
     vocabulary, frequencies = (column.combine_chunks() for column in frequent.columns)
-    all_bytes = sum_counts(counts, lambda batch: _byte_counts(batch["token"], batch["n"]), _END_OF_TOKEN + 1)
-    rare_bytes = all_bytes - _byte_counts(vocabulary, frequencies) + 1
-    network = WindowNetwork.untrained(np.append(rare_bytes[_END_OF_TOKEN], frequencies.to_numpy()))
-    return LanguageModel(vocabulary, np.log(rare_bytes / rare_bytes.sum()), network)
+    tallies = sum_counts(counts, lambda batch: _tallies(batch["token"], batch["n"]), HASH_BUCKETS + _END_OF_TOKEN + 1)
+    by_bucket, by_byte = np.split(tallies - _tallies(vocabulary, frequencies), [HASH_BUCKETS])
+    lexicon = Lexicon.of(vocabulary, frequencies.to_numpy(), by_bucket)
+    network = WindowNetwork.untrained(lexicon.totals, extra_inputs=np.count_nonzero(by_bucket))
+    return LanguageModel(counts, lexicon, np.log((by_byte + 1) / (by_byte + 1).sum()), network)
 
 
-def _byte_counts(tokens: pa.Array, counts: pa.Array) -> np.ndarray:
+def _tallies(tokens: pa.Array, counts: pa.Array) -> np.ndarray:
+    """The occurrences of each hash bucket, of each byte and of a token's end, in one vector."""
     data, bounds = flat_bytes(tokens)
+    by_bucket = np.bincount(hash_buckets(tokens), counts.to_numpy(), HASH_BUCKETS)
     by_byte = np.bincount(data, np.repeat(counts.to_numpy(), np.diff(bounds)), _END_OF_TOKEN)
-    return np.append(by_byte, counts.to_numpy().sum()).astype(np.int64)
+    return np.concatenate((by_bucket, by_byte, [counts.to_numpy().sum()])).astype(np.int64)
 
 
 def _averaged_phase(texts: DataFrame, model: LanguageModel, rate: float, batch_tokens: int) -> WindowNetwork:
+    lexicon, start = model.lexicon, model.network
+
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = model.network.with_vector(model.network.vector()), 0
+        network, seen = start.with_vector(start.vector()), 0
         optimizer = Adam(network.weights)
         for part in (part for batch in batches for part in text_slices(batch["text"])):
             tokens, bounds = tokenize(part)
-            ids = model.token_ids(tokens)
-            for places, neighbours in network.batches(ids, bounds, batch_tokens):
-                optimizer.step(network.gradients(neighbours, ids[places]), rate)
-            seen += len(ids)
+            inputs, outputs, _ = lexicon.encode(tokens)
+            for places, neighbours in network.batches(inputs, outputs, bounds, batch_tokens):
+                optimizer.step(network.gradients(neighbours, outputs[places]), rate)
+            seen += len(tokens)
         if seen:
             vector = network.vector()
             firsts = np.arange(0, len(vector), WEIGHTS_PER_ROW)

@@ -27,8 +27,11 @@ class WindowNetwork:
     class_bounds: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, seed: int = 0) -> WindowNetwork:
-        """A network that predicts tokens by their ``counts`` alone."""
+    def untrained(cls, counts: np.ndarray, seed: int = 0, extra_inputs: int = 0) -> WindowNetwork:
+        """A network that predicts tokens by their ``counts`` alone.
+
+        The ``extra_inputs`` are numbered after the boundary token. They serve as neighbours only, and start at zero.
+        """
         draw, mass = np.random.default_rng(seed), np.sqrt(counts).cumsum()
         bounds = np.unique(np.append(np.searchsorted(mass, mass[-1] * np.arange(CLASSES) / CLASSES), len(counts)))
 
@@ -36,7 +39,7 @@ class WindowNetwork:
             return np.column_stack([draw.normal(0, 0.02, (len(totals), HIDDEN)), np.log(totals / totals.sum())])
 
         weights = {
-            "embedding": draw.normal(0, 0.3, (len(counts) + 1, EMBEDDING)),
+            "embedding": np.pad(draw.normal(0, 0.3, (len(counts) + 1, EMBEDDING)), ((0, extra_inputs), (0, 0))),
             "hidden": draw.normal(0, (2 * REACH * EMBEDDING) ** -0.5, (2 * REACH * EMBEDDING, HIDDEN)),
             "hidden_bias": np.full(HIDDEN, 0.2),
             "classes": output_layer(np.add.reduceat(counts, bounds[:-1])),
@@ -54,14 +57,16 @@ class WindowNetwork:
         shaped = {name: part.reshape(values.shape) for (name, values), part in zip(self.weights.items(), parts)}
         return WindowNetwork(shaped, self.class_bounds)
 
-    def batches(self, tokens: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of all ``tokens`` with their neighbours, which never reach over the ``bounds`` of a text.
+    def batches(
+        self, inputs: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, size: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of all ``tokens`` with the ``inputs`` beside them, which never reach over a text's ``bounds``.
 
         Each batch draws evenly on all texts and is ordered by token, as the other methods expect.
         """
         spaced = np.arange(len(tokens)) + REACH * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
         padded = np.full(len(tokens) + REACH * len(bounds), self.class_bounds[-1])
-        padded[spaced] = tokens
+        padded[spaced] = inputs
         offsets = np.delete(np.arange(-REACH, REACH + 1), REACH)
         n_batches = -(-len(tokens) // size)
         for first in range(n_batches):

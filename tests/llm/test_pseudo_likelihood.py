@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.llm import pseudo_likelihood, queries
 from millrace.llm.pseudo_likelihood import LanguageModel, score_documents, tokenize, train_model
 from millrace.llm.window_network import REACH, WindowNetwork
-from tests.llm.support import documents_of, in_order, texts_of
+from tests.llm.support import documents_of, in_order, prose, texts_of
 from tests.support import values
 
 
@@ -90,6 +91,45 @@ def test_a_score_is_the_sum_over_masking_each_token_alone(spark, model):
     assert found == pytest.approx(expected, abs=1e-3)
 
 
+def test_a_rare_word_scores_by_its_count_and_above_a_scramble_of_its_letters(spark):
+    # Made up for the test: enough filler words to fill the vocabulary, and "tsnlie" as a scramble of "listen".
+    fillers = " ".join(f"filler{number}" for number in range(pseudo_likelihood.VOCABULARY_SIZE + 1000))
+    trained = train_model(texts_of(spark, *[f"{fillers} listen"] * 20, f"{fillers} silent"))
+    scored = score_documents(texts_of(spark, "listen", "silent", "tsnlie"), trained)
+    assert in_order(scored, "n_rare_tokens") == [1, 1, 1]
+    often, once, never = in_order(scored, "pseudo_log_likelihood")
+    assert often > once + 1 and once > never + 5
+
+
+def test_rare_words_predict_their_neighbours_and_are_predicted(spark):
+    draw = random.Random(3)
+    texts = texts_of(spark, *(paired_words(draw) for _ in range(400)))
+    trained, held_out = train_model(texts, vocabulary_size=2, epochs=2, batch_tokens=128), paired_words(draw)
+    shuffled = " ".join(draw.sample(held_out.split(), 200))
+    typical, odd = in_order(score_documents(texts_of(spark, held_out, shuffled), trained), "pseudo_perplexity")
+    assert typical < 1.2 and odd > 20
+
+
+def test_each_rare_token_gets_its_share_of_its_class_in_every_lot(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "LOT_BYTES", 1500)
+    texts = [prose(random.Random(seed), seed % 5 * 30) for seed in range(40)]
+    trained = train_model(texts_of(spark, *texts[:30]), vocabulary_size=5)
+    counts, expected = Counter(plain_tokens(" ".join(texts[:30]))), []
+    totals = np.bincount(trained.lexicon.encode(pa.array(list(counts))).outputs, list(counts.values()))
+    for tokens in map(plain_tokens, texts):
+        inputs, outputs, is_rare = trained.lexicon.encode(pa.array(tokens, pa.binary()))
+        padded, score = np.pad(inputs, REACH, constant_values=len(totals)), 0.0
+        for place, token in enumerate(tokens):
+            neighbours = np.delete(padded[place : place + 2 * REACH + 1], REACH)[None]
+            score += trained.network.log_probabilities(neighbours, outputs[place : place + 1])[0]
+            if is_rare[place]:
+                weight = math.log(counts[token]) if token in counts else trained.spelling[[*token, 256]].sum()
+                score += weight - math.log(totals[outputs[place]] + 1)
+        expected.append(score)
+    found = in_order(score_documents(texts_of(spark, *texts), trained), "pseudo_log_likelihood")
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_job_scores_every_token_of_every_document(spark, corpus, sample_texts):
     rows = values(queries.language_model_scores(spark, corpus), "doc_id", "n_tokens", "pseudo_perplexity")
     assert [row[:2] for row in rows] == [(key, len(plain_tokens(text))) for key, text in sorted(sample_texts.items())]
