@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, takewhile
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise, takewhile
 
 from millrace.llm.html_blocks import HEADINGS, Block, Element, Page
 
@@ -21,12 +21,22 @@ _COMMENTS_TITLE = re.compile(
 )
 
 
-def article_blocks(page: Page, short_chars: int) -> list[Block]:
-    """The blocks of the article's element, or none. Running text is a block of ``short_chars`` outside of links."""
+def article_blocks(page: Page, short_chars: int, is_good: Callable[[Block], bool]) -> list[Block]:
+    """The blocks of the article's elements, or none. Running text is a block of ``short_chars`` outside of links.
+
+    ``is_good`` tells whether a block reads as main text wherever it stands. If none does, all running text counts.
+    """
     headlines = {number for number, block in enumerate(page.blocks) if block.box.tag == "h1"}
     sizes = [_running_chars(block, short_chars) for block in page.blocks]
-    numbers = _marked_up(page, headlines, sizes) or _under_headline(page, headlines, sizes) or _densest(page, sizes)
-    return [page.blocks[number] for number in sorted(numbers or _under_top_heading(page, sizes))]
+    if not (numbers := _marked_up(page, headlines, sizes)):
+        running = {number for number, size in enumerate(sizes) if size}
+        good = {number for number in running if is_good(page.blocks[number])} or running
+        numbers = (
+            _under_headlines(page, headlines, sizes, good)
+            or _densest(page, sizes, good)
+            or _under_top_heading(page, sizes, good)
+        )
+    return [page.blocks[number] for number in sorted(numbers)]
 
 
 def before_comments(blocks: list[Block], short_chars: int) -> list[Block]:
@@ -58,40 +68,68 @@ def _marked_up(page: Page, headlines: set[int], sizes: Sequence[int]) -> set[int
     return set()
 
 
-def _under_headline(page: Page, headlines: set[int], sizes: Sequence[int]) -> set[int]:
-    """The smallest element around a headline that has two running texts after it, or half of all running text.
+def _under_headlines(page: Page, headlines: set[int], sizes: Sequence[int], good: set[int]) -> set[int]:
+    """The elements of all headlines that have a text of their own: two running texts, or a good one that stands apart.
+
+    Other headlines name the site or a box beside the article. If there are only such, the one with most text is taken.
+    """
+    ordered, parts, others = sorted(headlines), [], []
+    following = dict(zip(ordered, [*ordered[1:], len(sizes)]))
+    for headline, element in _headline_elements(page, ordered, sizes):
+        own = [number for number in range(headline + 1, min(following[headline], element.blocks.stop)) if sizes[number]]
+        apart = element.blocks.stop <= following[headline]
+        if len(own) >= 2 or apart and not good.isdisjoint(own):
+            parts.append(element)
+        else:
+            others.append(((bool(own), apart, sum(sizes[number] for number in own), headline), element))
+    if others and not parts:
+        parts.append(max(others)[1])
+    return _with_continuations(page, parts, sizes, good) if parts else set()
+
+
+def _headline_elements(page: Page, headlines: Sequence[int], sizes: Sequence[int]) -> Iterator[tuple[int, Element]]:
+    """The smallest element around each headline that has two running texts after it, or half of all running text.
 
     One running text is enough unless it is the lead to a body further on.
     """
     counts, chars = [0, *accumulate(map(bool, sizes))], [0, *accumulate(sizes)]
-    for headline in sorted(headlines)[:2][::-1]:
-        opening = takewhile(lambda number: not sizes[number], range(headline + 1, len(sizes)))
-        if sum(page.blocks[number].link_chars > 0 for number in opening) >= MENU_LINKS:
+    links = [0, *accumulate(block.link_chars > 0 for block in page.blocks)]
+    running = [number for number, size in enumerate(sizes) if size]
+    leads, next_texts = _leads(page, running), [*running, len(sizes)]
+    # What is too small for one headline is so for all later ones, so deep pages are climbed only once.
+    shortcuts: dict[tuple[Element, int], Element] = {}
+    for headline in headlines:
+        first, element, passed = headline + 1, page.blocks[headline].box, []
+        if links[text := next_texts[counts[first]]] - links[first] >= MENU_LINKS:
             continue
-        needed = 2 if _has_body_after_lead(page, headline, sizes) else 1
-        for element in _enclosing(page.blocks[headline].box):
-            first, end = headline + 1, element.blocks.stop
+        needed = 2 if text in leads else 1
+        while element.tag not in _PAGE_TAGS:
+            end = element.blocks.stop
             if end > first and (counts[end] - counts[first] >= needed or 2 * (chars[end] - chars[first]) >= chars[-1]):
-                return _with_continuations(page, element, sizes)
-    return set()
+                yield headline, element
+                break
+            passed.append((element, needed))
+            element = shortcuts.get((element, needed), element.parent)
+        shortcuts.update(dict.fromkeys(passed, element))
 
 
-def _has_body_after_lead(page: Page, headline: int, sizes: Sequence[int]) -> bool:
-    """Whether the text goes on. Comments and sidebars open with a link or minor heading, and their texts lie apart."""
-    running = [number for number in range(headline + 1, len(sizes)) if sizes[number]]
-    holders = [page.blocks[number].box.parent for number in running[1:]]
-    if not holders or len(set(holders)) < len(holders):
-        return bool(holders)
-    between = page.blocks[running[0] + 1 : running[1]]
-    return not any(block.link_chars or block.box.tag in _MINOR_HEADINGS for block in between)
+def _leads(page: Page, running: Sequence[int]) -> set[int]:
+    """The running texts that go on. Comments and sidebars open with a link or minor heading, and lie apart."""
+    leads, holders = set(), set()
+    for n_later, (text, later) in enumerate(reversed(list(pairwise(running))), 1):
+        holders.add(page.blocks[later].box.parent)
+        between = page.blocks[text + 1 : later]
+        if len(holders) < n_later or not any(block.link_chars or block.box.tag in _MINOR_HEADINGS for block in between):
+            leads.add(text)
+    return leads
 
 
-def _under_top_heading(page: Page, sizes: Sequence[int]) -> set[int]:
+def _under_top_heading(page: Page, sizes: Sequence[int], good: set[int]) -> set[int]:
     """The text under a page's only second-level heading, if it has no headline and no element holds far more."""
     titles = [number for number, block in enumerate(page.blocks) if block.box.tag in ("h1", "h2")]
     if [page.blocks[number].box.tag for number in titles] != ["h2"]:
         return set()
-    numbers = _under_headline(page, set(titles), sizes)
+    numbers = _under_headlines(page, set(titles), sizes, good)
     return numbers if 2 * sum(sizes[number] for number in numbers) >= max(_held(page, sizes).values()) else set()
 
 
@@ -104,27 +142,43 @@ def _held(page: Page, sizes: Sequence[int]) -> Counter[Element | None]:
     return held
 
 
-def _densest(page: Page, sizes: Sequence[int]) -> set[int]:
+def _densest(page: Page, sizes: Sequence[int], good: set[int]) -> set[int]:
     """The element that directly holds most of the running text, with the heading just before it."""
     for element, size in _held(page, sizes).most_common(1):
         if element and element.tag not in _PAGE_TAGS and size > 0.6 * sum(sizes):
             before = max(element.blocks.start - 1, 0)
-            return _with_continuations(page, element, sizes).union([before] * (page.blocks[before].box.tag in HEADINGS))
+            numbers = _with_continuations(page, [element], sizes, good)
+            return numbers.union([before] * (page.blocks[before].box.tag in HEADINGS))
     return set()
 
 
-def _with_continuations(page: Page, element: Element, sizes: Sequence[int]) -> set[int]:
-    """The blocks of an element and of its siblings of the same kind, over which an article can be spread."""
-    numbers, visited = set(element.blocks), set()
-    if element.classes or element.tag == "section":
-        for block in (block for block, size in zip(page.blocks, sizes) if size):
-            for other in takewhile(lambda around: around not in visited, _enclosing(block.box)):
-                visited.add(other)
-                if (other.parent, other.tag, other.classes) == (element.parent, element.tag, element.classes):
-                    numbers.update(other.blocks)
+def _with_continuations(page: Page, parts: Sequence[Element], sizes: Sequence[int], good: set[int]) -> set[int]:
+    """The blocks of ``parts`` and of their siblings of the same kind, over which an article can be spread."""
+    kinds, start = {(part.parent, part.tag, part.classes) for part in parts}, min(part.blocks.start for part in parts)
+    kept, visited = set(parts), set()
+    for block in (block for block, size in zip(page.blocks, sizes) if size):
+        for other in takewhile(lambda around: around not in visited, _enclosing(block.box)):
+            visited.add(other)
+            if other not in kept and (other.parent, other.tag, other.classes) in kinds:
+                if other.classes or other.tag == "section" or _continues(page, other, start, sizes, good):
+                    kept.add(other)
+    numbers, end = set(), 0
+    for element in sorted(kept, key=lambda element: element.blocks.start):
+        numbers.update(range(max(element.blocks.start, end), element.blocks.stop))
+        end = max(end, element.blocks.stop)
     return numbers
 
 
+def _continues(page: Page, element: Element, start: int, sizes: Sequence[int], good: set[int]) -> bool:
+    """Whether an unnamed sibling is a section of the article at ``start``, and no column, comment or sidebar."""
+    opening = [page.blocks[number] for number in takewhile(lambda number: not sizes[number], element.blocks)]
+    tags, n_links = {block.box.tag for block in opening}, sum(block.link_chars > 0 for block in opening)
+    follows, n_good = element.blocks.start > start, len(good.intersection(element.blocks))
+    if "h1" in tags:
+        return n_links < MENU_LINKS and (follows or n_good > 0)
+    return follows and element.tag != "td" and not n_links and n_good >= (2 if tags & _MINOR_HEADINGS else 1)
+
+
 def _enclosing(element: Element) -> Iterator[Element]:
     while element.tag not in _PAGE_TAGS:
         yield element

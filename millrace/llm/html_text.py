@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), *, htm
 def main_text(markup: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = segment(markup)
-    article = article_blocks(page, rules.short_chars)
+    article = article_blocks(page, rules.short_chars, lambda block: rules.label(block, False) is Label.GOOD)
     blocks = before_comments(article or page.blocks, rules.short_chars)
     labels = [rules.label(block, bool(article)) for block in blocks]
     if Label.GOOD not in labels:

@@ -82,6 +82,24 @@ PAGES = {
         f"<div><div><h3>About</h3><p>{OTHER}{LINKS}</div><div><h2>Title</h2><p>{ONE}<p>Bye.</div></div>",
         ["Title", ONE, "Bye."],
     ),
+    "three parts with a headline each": (
+        "".join(f"<div><h1>{title}</h1><p>{ONE}<p>{TWO}</div>" for title in "ABC"),
+        ["A", ONE, TWO, "B", ONE, TWO, "C", ONE, TWO],
+    ),
+    "parts of one paragraph": (
+        "".join(f"<div><h1>{title}</h1><p>{ONE}</div>" for title in "ABCD"),
+        ["A", ONE, "B", ONE, "C", ONE, "D", ONE],
+    ),
+    "unlike parts after the names of site and department": (
+        f"""<div><h1>Site</h1><h1>News</h1><div class=a><h1>A</h1><p>{ONE}<p>{TWO}</div><div class=b>{OTHER}</div>
+        <div class=c><div><h1>B</h1><p>{TWO}<p>{ONE}</div></div></div>""",
+        ["A", ONE, TWO, "B", TWO, ONE],
+    ),
+    "unnamed sections between a notice and a comment": (
+        f"""<div><p>{OTHER}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div><h2>Part</h2><p>{ONE}</div>
+        <div><p>{TWO}</div><div><a href=u>Reader</a><p>{OTHER}</div><div>&copy; {OTHER}</div>""",
+        ["Title", ONE, TWO, "Part", ONE, TWO],
+    ),
     "a very short article": (f"{LINKS}<div><h1>Title</h1><p>Hi.</div><div>Imprint</div>", ["Title", "Hi."]),
     "an article with a misleading class": (f"<article class='post comments-open'><p>{ONE}</article>", [ONE]),
     "teasers as articles": (f"<div><h1>Title</h1><p>{ONE}</div><article><p>Read on</article>", ["Title", ONE]),
@@ -135,6 +153,12 @@ def test_very_long_and_very_deep_pages():
     assert main_text(f"&#{'9' * 5000};") == "�"
 
 
+@pytest.mark.parametrize("end", ["</div>", ""])
+def test_thousands_of_parts_are_all_kept(end):
+    text = main_text("".join(f"<div><h1>{number}</h1><p>{ONE}<p>{TWO}{end}" for number in range(3000)))
+    assert text.split("\n\n")[::3] == list(map(str, range(3000)))
+
+
 def test_nulls_repeats_clashing_columns_and_an_empty_table(spark):
     pages = literal_rows(spark, [(1, "<p>a"), (1, "<p>a"), (None, None), (2, "")], "page_id long, html string")
     extracted = extract_main_text(pages.withColumn("text", F.lit(7)))
