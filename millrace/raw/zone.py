@@ -78,13 +78,15 @@ class RawZone:
         ordered = filed.sortWithinPartitions(PARTITION_FOLDER, FIRST_OFFSET, "log_offset")
         with log.staging() as staging:
             writer = ordered.write.partitionBy(PARTITION_FOLDER, FIRST_OFFSET).option("maxRecordsPerFile", 0)
-            writer.save(f"{log.folder}/{staging}", spark_format(self.file_format), "append")
-            moves = {}
-            for path in FileSystem(self.spark).glob(log.folder, f"{staging}/*=*/*=*/[^_.]*"):
-                partition, first = (int(part.partition("=")[2]) for part in path.split("/")[1:3])
-                name = f"{topic}+{partition}+{first:0{_OFFSET_DIGITS}d}.{self.file_format}"
-                moves[path] = f"{PARTITION_FOLDER}={partition}/{name}"
-            log.commit(staging, moves, [tag])
+            staged = f"{log.folder}/{staging}/files"
+            writer.save(staged, spark_format(self.file_format), "append")
+            files = self.spark.read.load(staged, "binaryFile", recursiveFileLookup=True)
+            old = F.substring_index("path", "/", -5)
+            partition, first = (F.substring_index(F.split(old, "/")[part], "=", -1).cast("long") for part in (2, 3))
+            layout = f"{PARTITION_FOLDER}=%d/%s+%d+%0{_OFFSET_DIGITS}d.%s"
+            new = F.format_string(layout, partition, F.lit(topic), partition, first, F.lit(self.file_format))
+            new = F.when(partition.isNull() | first.isNull(), F.raise_error("an event has no position")).otherwise(new)
+            log.commit(staging, files.select(old.alias("old"), new.alias("new")), [tag])
 
     def published(self, topic: str, pattern: str) -> list[str]:
         """For writers: the tags that match the glob ``pattern``, once a stopped writer's batch has been finished."""
@@ -93,11 +95,9 @@ class RawZone:
 
     def next_offset(self, topic: str, partition: int) -> int:
         """The offset after the newest batch of a partition whose events the writer numbers itself."""
-        for paths in self._log(topic).newest_first():
-            if own := [path for path in paths if path.startswith(f"{PARTITION_FOLDER}={partition}/")]:
-                last = f"{self.topic_path(topic)}/{max(own)}"
-                positions = read_files(self.spark, last, self.file_format, POSITION_SCHEMA)
-                return positions.agg(F.max("log_offset")).first()[0] + 1
+        if last := self._log(topic).last_path(f"{PARTITION_FOLDER}={partition}/"):
+            positions = read_files(self.spark, f"{self.topic_path(topic)}/{last}", self.file_format, POSITION_SCHEMA)
+            return positions.agg(F.max("log_offset")).first()[0] + 1
         return 0
 
     def positions(self, topic: str, blocks: DataFrame, block_size: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A writer records where its finished files are to go, moves them, and then marks the record as done. Readers leave out
 the files of records that were not done when they began. If a writer stops midway, the next one finishes its moves.
+A record holds only a few moves itself. For more it names a Parquet manifest, whose files tasks check and move.
 """
 
 from __future__ import annotations
@@ -9,12 +10,17 @@ from __future__ import annotations
 import json
 import posixpath
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.sources.filesystem import FileSystem
+from millrace.sources.moves import Step, can_move, move, try_in_tasks
+
+# So few files, as in most batches of a stream, are not worth a manifest and its jobs.
+MOVES_IN_RECORD = 32
 
 
 class BatchLog:
@@ -22,6 +28,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder, self._files, self._records = folder, FileSystem(spark), f"{folder}/_batches"
+        self._spark = spark
 
     def done(self) -> int:
         """How many batches are complete."""
@@ -34,17 +41,29 @@ class BatchLog:
             limit = 2 * limit + 1
         return bisect_left(range(limit), True, key=is_open)
 
-    def names_from(self, number: int) -> list[str]:
-        """The file names of batch ``number`` and of all later ones, done or not."""
-        names = []
+    def without_batches_from(self, number: int, rows: DataFrame) -> DataFrame:
+        """A scan of the folder without the files of batch ``number`` and of all later ones, done or not."""
         while record := self._record(number):
-            names += map(posixpath.basename, record["moves"].values())
+            name = rows.metadataColumn("_metadata")["file_name"]
+            if "manifest" in record:
+                names = self._manifest(record).select(F.substring_index("new", "/", -1).alias("name"))
+                # A broadcast leaves the rows of each file in their stored order.
+                rows = rows.join(F.broadcast(names), name == names["name"], "anti")
+            else:
+                rows = rows.where(~name.isin(list(map(posixpath.basename, record["moves"].values()))))
             number += 1
-        return names
-
-    def newest_first(self) -> Iterator[list[str]]:
-        """The paths of each complete batch, relative to the folder."""
-        return (list(self._record(number)["moves"].values()) for number in reversed(range(self.done())))
+        return rows
+
+    def last_path(self, prefix: str) -> str | None:
+        """The greatest path with ``prefix``, relative to the folder, in the newest complete batch that has one."""
+        for record in map(self._record, reversed(range(self.done()))):
+            if "manifest" in record:
+                last = self._manifest(record).where(F.col("new").startswith(prefix)).agg(F.max("new")).first()[0]
+            else:
+                last = max((new for new in record["moves"].values() if new.startswith(prefix)), default=None)
+            if last:
+                return last
+        return None
 
     def tags(self, pattern: str) -> list[str]:
         """The tags of complete batches that match the glob ``pattern``. Call :meth:`recover` first."""
@@ -55,8 +74,7 @@ class BatchLog:
         number = self.done()
         if not (record := self._record(number)):
             return number
-        moves = {old: new for old, new in record["moves"].items() if not self._files.exists(f"{self.folder}/{new}")}
-        self._finish(number, moves, record["tags"])
+        self._finish(number, record)
         return number + 1
 
     @contextmanager
@@ -65,24 +83,40 @@ class BatchLog:
         with self._files.working_folder(f"{self.folder}/_staging") as path:
             yield posixpath.basename(path)
 
-    def commit(self, staging: str, moves: Mapping[str, str], tags: Sequence[str] = ()) -> None:
-        """Give staged files their final paths, both relative to the folder, and record the batch's ``tags``."""
-        if taken := [new for new in moves.values() if self._files.exists(f"{self.folder}/{new}")]:
-            raise FileExistsError(f"{self.folder}/{taken[0]} exists already")
-        number, draft = self.recover(), f"{self.folder}/{staging}/record"
-        self._files.write_text(draft, json.dumps({"moves": moves, "tags": list(tags)}))
+    def commit(self, staging: str, moves: DataFrame, tags: Sequence[str] = ()) -> None:
+        """Move staged files from ``old`` to ``new``, both relative to the folder, and record the batch's ``tags``."""
+        number, draft, record = self.recover(), f"{self.folder}/{staging}/record", {"tags": list(tags)}
+        if len(first := moves.select("old", "new").coalesce(1).take(MOVES_IN_RECORD + 1)) <= MOVES_IN_RECORD:
+            record["moves"] = dict(sorted(first))
+        else:
+            record["manifest"] = f"manifests/{staging.lstrip('_')}"
+            moves.write.parquet(f"{self._records}/{record['manifest']}")
+        for new in self._left_by_tasks(can_move, record).values():
+            if self._files.exists(f"{self.folder}/{new}"):
+                raise FileExistsError(f"{self.folder}/{new} exists already")
+        self._files.write_text(draft, json.dumps(record))
         self._files.make_folder(self._records)
         self._files.rename(draft, f"{self._records}/{number}")
-        self._finish(number, moves, tags)
+        self._finish(number, record)
 
-    def _finish(self, number: int, moves: Mapping[str, str], tags: Sequence[str]) -> None:
+    def _finish(self, number: int, record: dict) -> None:
+        moves = self._left_by_tasks(move, record)
         for parent in set(map(posixpath.dirname, moves.values())):
             self._files.make_folder(f"{self.folder}/{parent}")
         for old, new in moves.items():
-            self._files.rename(f"{self.folder}/{old}", f"{self.folder}/{new}")
-        for marker in (*(f"tags/{tag}" for tag in tags), f"{number}.done"):
+            if not self._files.exists(f"{self.folder}/{new}"):
+                self._files.rename(f"{self.folder}/{old}", f"{self.folder}/{new}")
+        for marker in (*(f"tags/{tag}" for tag in record["tags"]), f"{number}.done"):
             self._files.create_marker(f"{self._records}/{marker}")
 
+    def _left_by_tasks(self, step: Step, record: dict) -> dict[str, str]:
+        if "manifest" not in record:
+            return record["moves"]
+        return try_in_tasks(step, self._manifest(record), self._files.qualified(self.folder))
+
+    def _manifest(self, record: dict) -> DataFrame:
+        return self._spark.read.schema("old string, new string").parquet(f"{self._records}/{record['manifest']}")
+
     def _record(self, number: int) -> dict | None:
         path = f"{self._records}/{number}"
         return json.loads(self._files.read_text(path)) if self._files.exists(path) else None

@@ -42,8 +42,7 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
     log = BatchLog(spark, path)
     done = log.done()
     rows = spark.read.load(path, spark_format(file_format), schema, **_read_options(file_format))
-    unfinished = log.names_from(done)
-    return rows.where(~F.col("_metadata.file_name").isin(unfinished)) if unfinished else rows
+    return log.without_batches_from(done, rows)
 
 
 def stream_files(

@@ -20,13 +20,17 @@ from millrace.raw import landing
 from millrace.raw.inventory import discover_topics, list_raw_files
 from millrace.raw.landing import land_as_sent, land_messages, roll_files
 from millrace.raw.peek import peek
+from millrace.raw.zone import RawZone
 from millrace.sources.byte_ranges import avro_header
 from millrace.sources.files import file_schema, spark_format
+from millrace.sources.filesystem import FileSystem
 from millrace.sources.listing import list_folder
 from millrace.stage.load import load_all
 from millrace.storefront import ORDERS
 from tests.support import (
     ORDERS_TOPIC,
+    Interrupted,
+    crash_when,
     data_files,
     event,
     events_of,
@@ -66,6 +70,40 @@ def test_landing_writes_ordered_bounded_files_and_can_be_repeated(spark, zone):
     assert values(spark.read.parquet(zone.quarantine_path), "log_offset", "msg_value") == [(500, '{"op":"c","aft')]
 
 
+def land_in_pairs(spark, zone, n_messages):
+    messages = messages_of(spark, (message(offset, {"op": "c"}) for offset in range(n_messages)))
+    land_messages(messages, IMAGES, zone, records_per_file=2)
+
+
+def test_tasks_move_the_files_of_a_large_batch(spark, zone, monkeypatch):
+    crash_when(monkeypatch, FileSystem, "rename", lambda _, old, new: new.endswith(".avro"))
+    land_in_pairs(spark, zone, 80)
+    assert zone.next_offset(ORDERS_TOPIC, 0) == 80
+    with pytest.raises(FileExistsError):
+        roll_files(zone.read(ORDERS_TOPIC, ORDERS.image), zone, ORDERS_TOPIC, records_per_file=2)
+    assert offsets_by_file(zone) == list(map(list, batched(range(80), 2)))
+
+
+def test_a_half_moved_large_batch_is_hidden_and_then_completed(spark, zone, monkeypatch):
+    land_in_pairs(spark, zone, 2)
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        crash_when(patch, FileSystem, "create_marker", lambda _, path: path.endswith(".done"))
+        land_in_pairs(spark, zone, 80)
+    folder = Path(zone.topic_path(ORDERS_TOPIC))
+    for old, new in spark.read.parquet(f"{folder}/_batches/manifests/*").take(20):
+        (folder / new).rename(folder / old)
+    assert values(zone.read(ORDERS_TOPIC, ORDERS.image).where("_metadata.file_size > 0"), "log_offset") == [0, 1]
+    land_in_pairs(spark, zone, 2)
+    assert offsets_by_file(zone) == list(map(list, batched(range(80), 2)))
+
+
+def test_a_large_batch_lands_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./zone", tmp_path.as_uri())
+    zone = RawZone(spark, "viewfs://landing/zone/raw")
+    land_in_pairs(spark, zone, 80)
+    assert offsets_by_file(zone) == list(map(list, batched(range(80), 2)))
+
+
 def test_a_rerun_opens_only_the_files_of_its_own_offsets(spark, zone):
     def land(*offsets):
         land_messages(messages_of(spark, (message(n, {"op": "c"}) for n in offsets)), IMAGES, zone, records_per_file=10)
