@@ -45,13 +45,14 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     model = secret_scan.train_model(starter_findings(spark))
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda finding: finding.kind.isin(*kinds))
+        return F.filter("reported", lambda span: span.kind.isin(*kinds))
 
-    return secret_scan.find_secrets(corpus_table(spark, folder, "documents"), model).select(
+    found = secret_scan.find_secrets(corpus_table(spark, folder, "documents"), model)
+    return found.withColumn("reported", secret_scan.reported_spans(F.col("secrets"))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_KINDS),
         F.sha2(secret_scan.spans_as_text(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
-        secret_scan.spans_as_text(F.col("secrets")).alias("spans"),
+        secret_scan.spans_as_text(F.col("reported")).alias("spans"),
         F.round(F.array_max("secrets.probability"), 4).alias("max_probability"),
     )
 

@@ -47,9 +47,12 @@ CERTAIN_KINDS = KINDS[: len(CERTAIN)]
 
 
 class Candidate(NamedTuple):
+    """The span of a value. Its match may start earlier, as with the name in an assignment."""
+
     kind: str
     start: int
     stop: int
+    match_start: int
 
     def in_context(self, text: str) -> tuple[str, str, str]:
         """The characters before the candidate, the whole candidate, and the characters after it."""
@@ -66,6 +69,6 @@ def candidates(text: str) -> list[Candidate]:
         for match in pattern.expression.finditer(text):
             start, stop = match.span(match.lastindex)
             if stop - start >= pattern.shortest and (pattern.kind in CERTAIN_KINDS or (start, stop) not in spans):
-                found.append(Candidate(pattern.kind, start, stop))
+                found.append(Candidate(pattern.kind, start, stop, match.start()))
                 spans.add((start, stop))
     return sorted(found, key=lambda candidate: candidate.start)

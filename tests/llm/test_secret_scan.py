@@ -28,11 +28,11 @@ def model(spark) -> secret_scan.SecretModel:
     return secret_scan.train_model(starter_findings(spark))
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, expression, group, shortest in kinds
         for match in re.finditer(expression, text or "")
         if len(match[group]) >= shortest
@@ -46,12 +46,22 @@ def test_the_job_reports_all_certain_spans_and_leaves_prose_alone(spark, data_ro
     rows = queries.secret_findings(spark, corpus).collect()
     assert len(rows) == len(sample_texts) and any(row.n_assign for row in rows)
     for row in rows:
-        spans = plain_spans(sample_texts[row.doc_id])
+        spans = plain_spans(sample_texts[row.doc_id], whole_matches=True)
         joined = ",".join(":".join(map(str, span)) for span in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in CERTAIN_KINDS)
         assert (row.base_sha256, row.spans) == (hashlib.sha256(joined.encode()).hexdigest(), joined)
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    documents = documents_of(spark, [(1, f'😀 token = "{"0a" * 8}"'), (2, f"{'0' * 15}api_key=AKIA{'Z' * 14}")])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:27,hex:11:27", "hex:0:16,assign:15:41,access:23:41"]
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, spans in zip(rows, expected, strict=True):
+        assert ",".join(span for span in row.spans.split(",") if span.startswith(CERTAIN_KINDS)) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_certain_spans_of_odd_texts(spark, model):
     texts = [None, "", f"😀é API_KEY' : '{'ab' * 8}'", 'token=secret: "ghijklmnopqrstuv"', "toKen=ghijklmnopqrstuv"]
     texts += [f"AKIA{'Z' * 13} AKIA{'1' * 16}", f"passwd=ghijklmnopq {'f' * 15}", "0" * 300_000]
