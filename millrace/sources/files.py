@@ -19,10 +19,10 @@ _AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 _AVRO_FILES = "*.avro"
 
 BYTES_PER_BATCH = 1 << 30
-# A task of a rebalanced write takes this much at most, as files are a few times smaller than their shuffled rows.
-# The low minimum keeps every core busy on a small load.
+# A task of a rebalanced write takes about this much of the compressed shuffle. It sorts those rows, for which narrow
+# ones need some eight times the memory. The low minimum keeps every core busy on a small load.
 WRITE_SIZING = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32MB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
 }
 

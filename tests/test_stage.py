@@ -312,3 +312,15 @@ def test_the_first_load_can_be_repeated_and_stops_at_a_hop_that_differs(spark, l
     with pytest.raises(VerificationError, match="raw zone"):
         first_load({"orders": orders.union(orders)}, STOREFRONT, zone, other, specs, datetime(2025, 1, 1))
     assert not other.stage("orders").exists()
+
+
+def test_a_crowded_day_is_written_by_several_tasks_by_default(spark, lake):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    noise = (F.xxhash64("id", F.lit(number)).alias(f"noise_{number}") for number in range(6))
+    rows = session.range(0, 1_200_000, 1, 8).select(*noise, F.lit(date(2025, 4, 12)).alias("event_date"))
+    place = lake.stage("lines")
+    table = Table(session, place.name, place.location)
+    table.replace(rows, ["event_date"])
+    sizes = values(table.read().groupBy("_metadata.file_name").count(), "count")
+    assert sum(sizes) == 1_200_000 and max(sizes) <= 600_000
