@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.epoch import date_from_micros
 from millrace.functions.money import money_or_zero
 from millrace.operators.changes import Events, current_rows
+from millrace.operators.frames import union_all
 from millrace.operators.joins import lookup
 from millrace.session import materialize, scratch_folder
 from millrace.shop.orders import not_cancelled
 
 PRODUCTS_PER_SLICE = 256
+PAIRS_PER_TASK = 1_000_000
 
 
 def customer_cohorts(events: Events) -> DataFrame:
@@ -43,34 +47,65 @@ def customer_cohorts(events: Events) -> DataFrame:
     )
 
 
-def bought_together(events: Events, count: int = 10, products_per_slice: int = PRODUCTS_PER_SLICE) -> DataFrame:
+def bought_together(
+    events: Events, count: int = 10, products_per_slice: int = PRODUCTS_PER_SLICE, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """For each product the ``count`` others that share most orders with it, ties by lower id, with confidence and lift.
 
     An order's basket is the set of products on its current lines, and cancelled orders have none. Exact counts need
-    the pairs of each basket, so a large basket is paired in slices by several tasks. Pairs are counted before they are
-    shuffled, and each task keeps only its best partners of a product.
+    the pairs of each basket, which far outnumber its lines. So the number of tasks follows the number of pairs, and
+    each task counts about ``pairs_per_task`` of them. The result does not depend on that size.
     """
     orders = current_rows(events["orders"], ["status"]).where(not_cancelled()).select(F.col("id").alias("order_id"))
     lines = current_rows(events["order_items"], ["order_id", "product_id"]).drop("id").dropna()
-    baskets = lookup(lines, orders, "order_id", "left_semi").distinct()
-    baskets = materialize(baskets, scratch_folder(baskets.sparkSession, "baskets"))
-    sizes = baskets.groupBy("order_id").agg(F.ceil(F.count("*") / products_per_slice).alias("slices"))
-
-    sliced = lookup(baskets, sizes, "order_id")
-    products = sliced.select("order_id", "product_id", F.pmod(F.xxhash64("product_id"), "slices").alias("slice"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    partners = sliced.select("order_id", F.col("product_id").alias("partner_id"), every_slice)
-    pairs = products.join(partners, ["order_id", "slice"]).where(F.col("product_id") != F.col("partner_id"))
-    shared = pairs.groupBy("product_id", "partner_id").agg(F.count("*").alias("shared_orders"))
-    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "partner_id"))
-    best = shared.withColumn("partner_rank", rank).where(F.col("partner_rank") <= count)
+    spark = lines.sparkSession
+    baskets = materialize(lookup(lines, orders, "order_id", "left_semi").distinct(), scratch_folder(spark, "baskets"))
+    sizes = baskets.groupBy("order_id").agg(F.count("*").alias("size"))
+    sized = materialize(lookup(baskets, sizes, "order_id"), scratch_folder(spark, "sized-baskets"))
+    popularity = sized.groupBy("product_id").agg(F.count("*").alias("orders"), F.sum("size").alias("pairs"))
+    popularity = materialize(popularity, scratch_folder(spark, "popularity"))
 
-    popularity = baskets.groupBy("product_id").count()
+    rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("shared_orders"), "partner_id"))
+    best = union_all(
+        shared.withColumn("partner_rank", rank).where(F.col("partner_rank") <= count)
+        for shared in _shared_orders(sized, popularity, products_per_slice, pairs_per_task)
+    )
     for role in ("product", "partner"):
-        best = lookup(best, popularity.toDF(f"{role}_id", f"{role}_orders"), f"{role}_id")
+        best = lookup(best, popularity.drop("pairs").toDF(f"{role}_id", f"{role}_orders"), f"{role}_id")
     confidence = F.col("shared_orders") / F.col("product_orders")
     return best.select(
         *("product_id", "partner_rank", "partner_id", "shared_orders", "product_orders", "partner_orders"),
         confidence.alias("confidence"),
         (confidence * sizes.count() / F.col("partner_orders")).alias("lift"),
     )
+
+
+def _shared_orders(
+    baskets: DataFrame, popularity: DataFrame, products_per_slice: int, pairs_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``shared_orders`` of all pairs: those of the products that fit one task, and those of the best sellers.
+
+    Partners travel as lists, one for each slice of a basket, to the task of their product, which can then count and
+    rank them without shuffling a pair. A best seller's lists go to several tasks, whose counts are added up.
+    """
+    slice_count = F.ceil(F.col("size") / products_per_slice)
+    slices = baskets.groupBy("order_id", F.pmod(F.xxhash64("product_id"), slice_count).alias("slice"))
+    slices = slices.agg(F.collect_list("product_id").alias("partners"))
+    products = baskets.select("order_id", "product_id", F.explode(F.sequence(F.lit(0), slice_count - 1)).alias("slice"))
+
+    def counted(chosen: DataFrame, pair_count: int | None, *spread: Column) -> DataFrame:
+        tasks = max(math.ceil((pair_count or 0) / pairs_per_task), chosen.sparkSession.sparkContext.defaultParallelism)
+        lists = chosen.join(slices, ["order_id", "slice"]).repartition(tasks, "product_id", *spread)
+        pairs = lists.select("product_id", F.explode("partners").alias("partner_id"))
+        pairs = pairs.where(F.col("product_id") != F.col("partner_id"))
+        return pairs.groupBy("product_id", "partner_id").agg(F.count("*").alias("shared_orders"))
+
+    fits = F.col("pairs") <= pairs_per_task
+    whole_pairs, split_pairs = popularity.agg(*(F.sum(F.when(kind, F.col("pairs"))) for kind in (fits, ~fits))).first()
+    # Each of these fills a task, so there are fewer of them than tasks.
+    best_sellers = F.broadcast(popularity.where(~fits))
+    share = F.pmod(F.xxhash64("order_id", "slice"), F.ceil(F.col("pairs") / pairs_per_task))
+    return (
+        counted(products.join(best_sellers, "product_id", "left_anti"), whole_pairs),
+        counted(products.join(best_sellers, "product_id"), split_pairs, share),
+    )
