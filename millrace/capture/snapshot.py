@@ -14,7 +14,7 @@ from millrace.functions.envelope import CREATE, DELETE, LOG_ORDER, POSITION, SNA
 from millrace.functions.epoch import epoch_millis
 from millrace.operators.latest import last_per_key
 from millrace.plans.schema import SourceSystem, SourceTable
-from millrace.raw.zone import FIRST_OFFSET, RawZone
+from millrace.raw.zone import RawZone
 from millrace.session import concurrently
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,6 @@ log = logging.getLogger(__name__)
 DIRECT_PARTITION = 999_999
 SNAPSHOT_RECORDS_PER_FILE = 1_000_000
 _SNAPSHOT_TAG = "snapshot"
-_IDS_PER_TASK = 1 << 33
 
 
 def snapshot_events(
@@ -52,8 +51,8 @@ def land_snapshot(
 ) -> list[str]:
     """Write the snapshot of each table that has none yet into its topic's folder, and name those tables.
 
-    A half-written snapshot is never read, and a restart only takes up the unfinished tables. There is no shuffle:
-    each task numbers its rows in a range of offsets of its own, so the offsets jump between tasks.
+    A half-written snapshot is never read, and a restart only takes up the unfinished tables. There is no shuffle
+    or sort: each task numbers its rows in a range of offsets of its own, so the offsets jump between tasks.
     """
 
     def land(name: str) -> bool:
@@ -61,14 +60,9 @@ def land_snapshot(
         if zone.published(topic, _SNAPSHOT_TAG):
             return False
         events = snapshot_events(tables[name], system, system.table(name), taken_at, lsn)
-        offset = F.col("number") + zone.next_offset(topic, partition)
-        filed = events.withColumn("number", F.monotonically_increasing_id()).select(
-            F.lit(partition).alias("log_partition"),
-            offset.alias("log_offset"),
-            *events.columns,
-            (offset - F.col("number") % _IDS_PER_TASK % records_per_file).alias(FIRST_OFFSET),
-        )
-        zone.publish(topic, filed, _SNAPSHOT_TAG)
+        offset = F.monotonically_increasing_id() + zone.next_offset(topic, partition)
+        placed = events.select(F.lit(partition).alias("log_partition"), offset.alias("log_offset"), *events.columns)
+        zone.publish_in_order(topic, placed, _SNAPSHOT_TAG, records_per_file)
         log.info("Took the snapshot of %s", name)
         return True
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+KEYS_PER_TASK = 500_000
+
 
 def lookup(rows: DataFrame, details: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one ``key`` may dominate, to ``details``, which has each key once.
@@ -20,6 +22,22 @@ def lookup(rows: DataFrame, details: DataFrame, key: str | Sequence[str], how: s
     return rows.join(details.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
+def join_in_parts(
+    rows: DataFrame, details: Sequence[DataFrame], key: str, key_count: int, keys_per_task: int = KEYS_PER_TASK
+) -> DataFrame:
+    """Left-join ``details`` to ``rows``, where each table has about one row for each of up to ``key_count`` keys.
+
+    Adaptive execution goes by compressed bytes, which lets millions of narrow rows into one task's sorts or into a
+    broadcast. Here the number of tasks follows the number of keys.
+    """
+    tasks = key_count // keys_per_task + 1
+    joined = rows.repartition(tasks, key)
+    for detail in details:
+        parts = detail.repartition(tasks, key).withColumnRenamed(key, "_detail_key").hint("merge")
+        joined = joined.join(parts, F.col(key) == F.col("_detail_key"), "left").drop("_detail_key")
+    return joined
+
+
 def with_keys_of(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large ``history`` whose ``key`` occurs in ``batch``; nulls are equal.
 

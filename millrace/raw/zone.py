@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.envelope import POSITION, POSITION_SCHEMA, event_schema
 from millrace.functions.epoch import floor_div
 from millrace.operators.frames import no_rows
+from millrace.session import materialize
 from millrace.sources.batch_log import BatchLog
 from millrace.sources.files import read_files, spark_format
 from millrace.sources.filesystem import FileSystem
@@ -72,10 +73,9 @@ class RawZone:
 
         That extra column must be the lowest offset of its file, and the rows of a file must lie in one task.
         """
-        log, filed = self._log(topic), events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
-        if FileSystem(self.spark).exists(f"{log.folder}/_spark_metadata"):
-            raise ValueError(f"{log.folder} belongs to a Spark file sink, whose readers would not see other files")
+        filed = events.withColumn(PARTITION_FOLDER, F.col("log_partition"))
         ordered = filed.sortWithinPartitions(PARTITION_FOLDER, FIRST_OFFSET, "log_offset")
+        log = self._writable_log(topic)
         with log.staging() as staging:
             writer = ordered.write.partitionBy(PARTITION_FOLDER, FIRST_OFFSET).option("maxRecordsPerFile", 0)
             staged = f"{log.folder}/{staging}/files"
@@ -83,10 +83,21 @@ class RawZone:
             files = self.spark.read.load(staged, "binaryFile", recursiveFileLookup=True)
             old = F.substring_index("path", "/", -5)
             partition, first = (F.substring_index(F.split(old, "/")[part], "=", -1).cast("long") for part in (2, 3))
-            layout = f"{PARTITION_FOLDER}=%d/%s+%d+%0{_OFFSET_DIGITS}d.%s"
-            new = F.format_string(layout, partition, F.lit(topic), partition, first, F.lit(self.file_format))
-            new = F.when(partition.isNull() | first.isNull(), F.raise_error("an event has no position")).otherwise(new)
-            log.commit(staging, files.select(old.alias("old"), new.alias("new")), [tag])
+            log.commit(staging, files.select(old.alias("old"), self._new_path(topic, partition, first)), [tag])
+
+    def publish_in_order(self, topic: str, events: DataFrame, tag: str, records_per_file: int) -> None:
+        """Add the ``events`` of one partition as one batch, where each task already holds a rising run of offsets.
+
+        Nothing is sorted, so a task's memory does not depend on its rows. The files are read once to name them.
+        """
+        log = self._writable_log(topic)
+        with log.staging() as staging:
+            staged = f"{log.folder}/{staging}/files"
+            events.write.save(staged, spark_format(self.file_format), "append", maxRecordsPerFile=records_per_file)
+            files = read_files(self.spark, staged, self.file_format, POSITION_SCHEMA).groupBy("_metadata.file_name")
+            moves = files.agg(self._new_path(topic, F.min("log_partition"), F.min("log_offset")))
+            moves = moves.select(F.concat(F.lit(f"{staging}/files/"), "file_name").alias("old"), "new")
+            log.commit(staging, materialize(moves, f"{log.folder}/{staging}/moves"), [tag])
 
     def published(self, topic: str, pattern: str) -> list[str]:
         """For writers: the tags that match the glob ``pattern``, once a stopped writer's batch has been finished."""
@@ -118,6 +129,18 @@ class RawZone:
     def _log(self, topic: str) -> BatchLog:
         return BatchLog(self.spark, self.topic_path(topic))
 
+    def _writable_log(self, topic: str) -> BatchLog:
+        log = self._log(topic)
+        if FileSystem(self.spark).exists(f"{log.folder}/_spark_metadata"):
+            raise ValueError(f"{log.folder} belongs to a Spark file sink, whose readers would not see other files")
+        return log
+
+    def _new_path(self, topic: str, partition: Column, first: Column) -> Column:
+        layout = f"{PARTITION_FOLDER}=%d/%s+%d+%0{_OFFSET_DIGITS}d.%s"
+        new = F.format_string(layout, partition, F.lit(topic), partition, first, F.lit(self.file_format))
+        is_unplaced = partition.isNull() | first.isNull()
+        return F.when(is_unplaced, F.raise_error("an event has no position")).otherwise(new).alias("new")
+
 
 def block_tag(block_size: int | str) -> str:
     """The tag of a batch of broker messages whose files never cross a multiple of ``block_size`` offsets."""

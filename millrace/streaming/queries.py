@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.envelope import DELETE, POSITION, SNAPSHOT_READ, offset_range, row_id
 from millrace.functions.epoch import utc_literal
 from millrace.operators.frames import union_all, union_each
+from millrace.operators.joins import join_in_parts
 from millrace.plans.schema import SourceTable
 from millrace.plans.spec import EVENT_DATE, ColumnSpec, read_spec, write_spec
 from millrace.raw.zone import RawZone
@@ -171,10 +172,11 @@ def source_to_shape_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
     current = load.shape()
 
     def outline(table: SourceTable) -> DataFrame:
-        versions = lake.stage(table.name).read().groupBy("id").agg(F.count("*").alias("staged_count"))
+        staged = lake.stage(table.name).read()
+        versions = staged.groupBy("id").agg(F.count("*").alias("staged_count"))
         reads = zone.read(STOREFRONT.topic(table.name), table.image).where(F.col("op") == SNAPSHOT_READ)
         phases = reads.select("after.id", F.col("source.snapshot").alias("snapshot_phase"))
-        rows = current[table.name].join(versions, "id", "left").join(phases, "id", "left")
+        rows = join_in_parts(current[table.name], [versions, phases], "id", staged.count())
         values = text_value(table, "email", "name", "status"), money_value(table)
         return rows.select(F.lit(table.name).alias("table_name"), "id", *values, "staged_count", "snapshot_phase")
 

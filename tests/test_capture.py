@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from millrace.capture.decode import decode_messages
@@ -25,7 +26,17 @@ from millrace.sources.broker import as_messages
 from millrace.sources.filesystem import FileSystem
 from millrace.sources.jdbc import Database
 from millrace.storefront import EXPORT_TIME, ORDERS, STOREFRONT, Export
-from tests.support import ORDERS_TOPIC, Interrupted, data_files, event, events_of, message, messages_of, values
+from tests.support import (
+    ORDERS_TOPIC,
+    Interrupted,
+    data_files,
+    event,
+    events_of,
+    message,
+    messages_of,
+    physical_plan,
+    values,
+)
 
 
 def test_framed_messages_are_read_by_their_own_schema_and_fitted_by_name(spark, zone, tmp_path):
@@ -123,6 +134,25 @@ def test_a_snapshot_is_invisible_until_complete_and_is_taken_once(spark, zone, m
     assert values(landed, "op", "before", "after.created_at", "source.lsn") == [("r", None, 1_000_000, 9)]
 
 
+def test_a_snapshot_streams_into_named_files_without_a_sort(spark, zone, monkeypatch):
+    others = (F.lit(None).cast(column.dataType).alias(column.name) for column in ORDERS.columns if column.name != "id")
+    orders = spark.range(0, 15, 1, 3).where("id >= 5").select("id", *others)
+    plans, save = [], DataFrameWriter.save
+
+    def watched_save(writer, *arguments, **named):
+        plans.append(physical_plan(writer._df))
+        save(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "save", watched_save)
+    land_snapshot({"orders": orders}, STOREFRONT, zone, EXPORT_TIME, partition=0, records_per_file=2)
+    assert plans and not any("Sort" in plan for plan in plans)
+    firsts = [(task << 33) + row for task in (1, 2) for row in (0, 2, 4)]
+    names = {path.name for path in data_files(zone.topic_path(ORDERS_TOPIC), "*.avro")}
+    assert names == {f"{ORDERS_TOPIC}+0+{first:018d}.avro" for first in firsts}
+    assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "after.id") == list(range(5, 15))
+    assert zone.next_offset(ORDERS_TOPIC, 0) == firsts[-1] + 1
+
+
 STATES = st.dictionaries(st.integers(0, 6), st.sampled_from([None, "", "a", "A"]))
 
 

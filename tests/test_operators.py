@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.components import linked_groups
 from millrace.operators.frames import evaluate_once, literal_rows
-from millrace.operators.joins import lookup
+from millrace.operators.joins import join_in_parts, lookup
 from millrace.operators.latest import first_distinct, first_per_key, last_per_key
 from millrace.operators.sequences import MAX_SEGMENTS, Sequencer
 from tests.brute_force import groups_by_search
@@ -117,3 +117,12 @@ def test_groups_are_exact_for_long_chains_and_a_giant_hub(spark):
     memberships += [(node, -1) for node in range(-4000, -2000)] + [(-9000, None), (-9001, None)]
     groups = linked_groups(literal_rows(spark, memberships, "node long, link long"))
     assert multiset(groups.toArrow()) == groups_by_search(memberships)
+
+
+def test_a_join_in_parts_keeps_its_rows_and_bounds_its_tasks(spark):
+    rows = spark.range(4000).select(F.nullif("id", F.lit(0)).alias("id"))
+    details = [spark.range(0, 4000, step).withColumn(f"by_{step}", F.col("id") / step) for step in (2, 3)]
+    joined = join_in_parts(rows, details, "id", 4000, keys_per_task=200)
+    plain = rows.join(details[0], "id", "left").join(details[1], "id", "left")
+    assert values(joined, *joined.columns) == values(plain, *plain.columns)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 300
