source_to_shape_continuous: stop rereading raw and stage files

Symptom: The flow scanned the raw zone six times and the stage tables three times, partly for facts that it already had.
Evidence: On 167,739 snapshot rows, naming the files read them all again, sizing the last join recounted 189,564 staged rows, and each topic had a scan of its own for truncates.
Fix: verify() hands its file lists, counts and truncates to the later steps, snapshot files are named from each task's first file, and log capture filters by action before folding and finds the next offset without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3072 -> 3062 s, shuffle 3.35 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 14.72 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 17441 -> 12097 s, shuffle 20.57 -> 19.63 GB, spill 0.69 -> 0.58 GB, read 95.28 -> 88.55 GB, longest task 315 -> 78 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2457 -> 2806 s, shuffle 3.09 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 13.15 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 621 -> 554 MB.

@@ -63,12 +63,15 @@ def source_against_raw(sources: Mapping[str, DataFrame], events: Mapping[str, Da
     )
 
 
-def audit_stage_table(spec: TableSpec, events: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row that says whether a stage table has its topic's rows, its spec's columns and any date."""
+def audit_stage_table(spec: TableSpec, events: DataFrame, staged: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """One row that says whether a stage table has its topic's rows, its spec's columns and any date.
+
+    A row of ``events`` stands for ``weight`` events, so their counts by ``op`` can take their place.
+    """
     issues = schema_issues(spec, dict(staged.dtypes))
-    in_raw = keep_ops(events, spec.ops).select(F.lit(False).alias("is_staged"))
+    in_raw = keep_ops(events, spec.ops).select(F.lit(weight).alias("weight"))
     in_stage = staged.select(F.lit(True).alias("is_staged"), event_date_or_null(staged).alias("day"))
-    raw_count, stage_count = F.count_if(~F.col("is_staged")), F.count_if("is_staged")
+    raw_count, stage_count = F.zeroifnull(F.sum("weight")), F.count_if("is_staged")
     return in_raw.unionByName(in_stage, allowMissingColumns=True).agg(
         F.lit(spec.name).alias("table_name"),
         raw_count.alias("raw_avro_count"),

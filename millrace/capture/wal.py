@@ -72,7 +72,8 @@ class LogCapture:
         columns = {"batch_no": F.lit(batch_no), "action": head.action, "table_name": F.when(is_change, head.table)}
         arrived = self._seen.append(heads.withColumns(columns), batch_no)
 
-        lines = _with_commits(self._seen.read(keys=arrived))
+        # Unlike the table, the action is tested before the fold, so begin and commit lines are not folded here too.
+        lines = _with_commits(self._seen.read(keys=arrived)).where(F.col("action").isin(*_OPS))
         is_due = (F.col("commit_lsn") > self._snapshot_lsn) & (F.greatest("batch_no", "commit_batch") == batch_no)
         with cached(self._changes(lines.where(F.col("table_name").isNotNull() & is_due))) as changes:
             sequencer = Sequencer.fit(changes, ["table_name"], ["commit_lsn", "lsn", "step"])

@@ -28,6 +28,8 @@ MAX_PRUNING_BLOCKS = 10_000
 # A sink connector pads offsets to fewer digits, which tells its files, whose records hold no positions, from these.
 _OFFSET_DIGITS = 18
 _CONNECTOR_FILES = f"{PARTITION_FOLDER}=*/*+{{{','.join('[0-9]' * n for n in range(1, _OFFSET_DIGITS))}}}.*"
+# Spark names a file by the task that wrote it and by its number within that task.
+_PART_FILE = r"\Apart-(\d+)-.*-c(\d+)\."
 
 
 @dataclass(frozen=True)
@@ -86,17 +88,17 @@ class RawZone:
             log.commit(staging, files.select(old.alias("old"), self._new_path(topic, partition, first)), [tag])
 
     def publish_in_order(self, topic: str, events: DataFrame, tag: str, records_per_file: int) -> None:
-        """Add the ``events`` of one partition as one batch, where each task already holds a rising run of offsets.
+        """Add the ``events`` of one partition as one batch, where each task already holds consecutive offsets.
 
-        Nothing is sorted, so a task's memory does not depend on its rows. The files are read once to name them.
+        Nothing is sorted, so a task's memory does not depend on its rows.
         """
         log = self._writable_log(topic)
         with log.staging() as staging:
             staged = f"{log.folder}/{staging}/files"
             events.write.save(staged, spark_format(self.file_format), "append", maxRecordsPerFile=records_per_file)
-            files = read_files(self.spark, staged, self.file_format, POSITION_SCHEMA).groupBy("_metadata.file_name")
-            moves = files.agg(self._new_path(topic, F.min("log_partition"), F.min("log_offset")))
-            moves = moves.select(F.concat(F.lit(f"{staging}/files/"), "file_name").alias("old"), "new")
+            old = F.concat(F.lit(f"{staging}/files/"), "file_name").alias("old")
+            new = self._new_path(topic, F.col("log_partition"), F.col("log_offset"))
+            moves = self._first_positions(staged, records_per_file).select(old, new)
             log.commit(staging, materialize(moves, f"{log.folder}/{staging}/moves"), [tag])
 
     def published(self, topic: str, pattern: str) -> list[str]:
@@ -108,7 +110,7 @@ class RawZone:
         """The offset after the newest batch of a partition whose events the writer numbers itself."""
         if last := self._log(topic).last_path(f"{PARTITION_FOLDER}={partition}/"):
             positions = read_files(self.spark, f"{self.topic_path(topic)}/{last}", self.file_format, POSITION_SCHEMA)
-            return positions.agg(F.max("log_offset")).first()[0] + 1
+            return positions.orderBy(F.desc("log_offset")).first().log_offset + 1
         return 0
 
     def positions(self, topic: str, blocks: DataFrame, block_size: int) -> DataFrame:
@@ -135,6 +137,27 @@ class RawZone:
             raise ValueError(f"{log.folder} belongs to a Spark file sink, whose readers would not see other files")
         return log
 
+    def _first_positions(self, staged: str, records_per_file: int) -> DataFrame:
+        """The ``file_name`` and first position of each file that tasks with consecutive offsets have written.
+
+        Only a task's first file is read. A task fills each file before it opens the next, which places the others.
+        """
+        task, number = (F.regexp_extract("file_name", _PART_FILE, part).try_cast("bigint") for part in (1, 2))
+        listed = self.spark.read.load(staged, "binaryFile").select("_metadata.file_name").withColumn("task", task)
+        stored = read_files(self.spark, staged, self.file_format, POSITION_SCHEMA).select("*", "_metadata.file_name")
+        starts = stored.where(number == 0).select(task.alias("task"), *POSITION, F.lit(True).alias("is_record"))
+        tasks = listed.unionByName(starts, allowMissingColumns=True).groupBy("task")
+        tasks = tasks.agg(
+            F.collect_list("file_name").alias("names"),
+            *(F.min(name).alias(name) for name in POSITION),
+            (F.count("is_record") == 0).alias("is_empty"),
+        )
+        files = tasks.select(F.explode("names").alias("file_name"), *POSITION, "is_empty")
+        # An idle task's empty file is left behind. A file that is named otherwise stays, so that it fails the batch.
+        files = files.where(~F.col("is_empty") | number.isNull())
+        first = F.col("log_offset") + number * records_per_file
+        return files.select("file_name", "log_partition", first.alias("log_offset"))
+
     def _new_path(self, topic: str, partition: Column, first: Column) -> Column:
         layout = f"{PARTITION_FOLDER}=%d/%s+%d+%0{_OFFSET_DIGITS}d.%s"
         new = F.format_string(layout, partition, F.lit(topic), partition, first, F.lit(self.file_format))

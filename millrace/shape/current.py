@@ -27,20 +27,26 @@ def rebuild(events: DataFrame, table: SourceTable) -> DataFrame:
     return in_source_types(current_rows(events, lineage=["lsn"], key=table.key), table)
 
 
-def replay(events: DataFrame, table: SourceTable) -> DataFrame:
+def replay(events: DataFrame, table: SourceTable, may_have_truncate: bool = True) -> DataFrame:
     """Like :func:`rebuild`, for a topic that also holds events of the database's log.
 
     Events of one position apply in their order within the transaction, and a truncate removes all rows before it.
     """
     fields = value_fields(events, table.key)
     values = (F.col("after")[name].alias(name) for name in fields)
-    changes = since_truncate(events).select(row_id(table.key).alias(table.key), _place(), "source.lsn", "op", *values)
+    recent = since_truncate(events, may_have_truncate)
+    changes = recent.select(row_id(table.key).alias(table.key), _place(), "source.lsn", "op", *values)
     last = last_per_key(changes.dropna(subset=table.key), [table.key], ["_place"], ["op", "lsn", *fields])
     return in_source_types(without_deleted(last), table)
 
 
-def since_truncate(events: DataFrame) -> DataFrame:
-    """The events of one table that follow its last truncate; all of them if there was none."""
+def since_truncate(events: DataFrame, may_have_truncate: bool = True) -> DataFrame:
+    """The events of one table that follow its last truncate; all of them if there was none.
+
+    The search takes a scan of its own, which is spared if the caller has already seen that there is none.
+    """
+    if not may_have_truncate:
+        return events
     emptied = events.where(F.col("op") == TRUNCATE).select(_place()).agg(F.max("_place")).scalar()
     return events.where(F.coalesce(_place() > emptied, F.lit(True)))
 

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.audit.reconcile import audit_stage_table, require_passed
 from millrace.capture.snapshot import land_snapshot
 from millrace.capture.wal import LogCapture
-from millrace.functions.envelope import event_schema
-from millrace.operators.frames import union_each
+from millrace.functions.envelope import TRUNCATE, event_schema
+from millrace.operators.frames import literal_rows, stack_tables, union_each
 from millrace.plans.schema import SourceSystem, SourceTable
 from millrace.plans.spec import TableSpec
 from millrace.raw.zone import RECORDS_PER_FILE, RawZone
@@ -27,6 +28,15 @@ from millrace.streaming.staging import stage_new_files
 _PARTITION = 0
 
 
+@dataclass(frozen=True)
+class VerifiedTopic:
+    """The ``events`` that a stage table was compared with, without later files, and what was counted on the way."""
+
+    events: DataFrame
+    has_truncate: bool
+    staged_count: int
+
+
 @dataclass(frozen=True)
 class ContinuousLoad:
     """The steps of the flow. Each remembers its progress, so all can be run again after a stop, or on a schedule."""
@@ -54,20 +64,36 @@ class ContinuousLoad:
 
         wait_for(*concurrently(self.lake.spark, load, self.specs))
 
-    def verify(self) -> None:
-        """Raise ``VerificationError`` unless each stage table has its topic's rows and its spec's columns."""
+    def verify(self) -> dict[str, VerifiedTopic]:
+        """Raise ``VerificationError`` unless each stage table has its topic's rows and its spec's columns.
+
+        Returns the verified topics by table name, so that later steps need not list and count them again.
+        """
+        spark, names = self.lake.spark, [spec.name for spec in self.specs]
+        events = dict(zip(names, concurrently(spark, self._events, map(self.system.table, names))))
+        by_op = stack_tables(events, lambda rows: rows.select("op")).groupBy("table_name", "op").count()
+        op_counts = by_op.collect()
 
         def audit(spec: TableSpec) -> DataFrame:
-            events = self._events(self.system.table(spec.name))
-            return audit_stage_table(spec, events, self.lake.stage(spec.name).read())
+            counts = literal_rows(spark, (row for row in op_counts if row.table_name == spec.name), by_op.schema)
+            return audit_stage_table(spec, counts, self.lake.stage(spec.name).read(), weight=F.col("count"))
+
+        report = union_each(spark, audit, self.specs).collect()
+        require_passed(report, ("counts_match", "schema_match"))
+        truncated = {row.table_name for row in op_counts if row.op == TRUNCATE}
+        staged = {row.table_name: row.stage_parquet_count for row in report}
+        return {name: VerifiedTopic(events[name], name in truncated, staged[name]) for name in names}
 
-        require_passed(union_each(self.lake.spark, audit, self.specs).collect(), ("counts_match", "schema_match"))
+    def shape(self, verified: Mapping[str, VerifiedTopic] | None = None) -> dict[str, DataFrame]:
+        """Replace each table's current state by what the raw zone shows, and return the written rows.
 
-    def shape(self) -> dict[str, DataFrame]:
-        """Replace each table's current state by what the raw zone shows, and return the written rows."""
+        With the result of :meth:`verify`, its tables are shaped from the very files that were verified.
+        """
 
         def write(table: SourceTable) -> tuple[str, DataFrame]:
-            return table.name, self.lake.table("shape", table.name).replace(replay(self._events(table), table))
+            topic = (verified or {}).get(table.name)
+            rows = replay(topic.events, table, topic.has_truncate) if topic else replay(self._events(table), table)
+            return table.name, self.lake.table("shape", table.name).replace(rows)
 
         return dict(concurrently(self.lake.spark, write, self.system.tables))
 

@@ -168,15 +168,15 @@ def source_to_shape_continuous(spark: SparkSession, sf_dir: str) -> DataFrame:
     load.stage()
     play([export.log_lines()], load.follow_log)
     load.stage()
-    load.verify()
-    current = load.shape()
+    verified = load.verify()
+    current = load.shape(verified)
 
     def outline(table: SourceTable) -> DataFrame:
-        staged = lake.stage(table.name).read()
+        staged, topic = lake.stage(table.name).read(), verified[table.name]
         versions = staged.groupBy("id").agg(F.count("*").alias("staged_count"))
-        reads = zone.read(STOREFRONT.topic(table.name), table.image).where(F.col("op") == SNAPSHOT_READ)
+        reads = topic.events.where(F.col("op") == SNAPSHOT_READ)
         phases = reads.select("after.id", F.col("source.snapshot").alias("snapshot_phase"))
-        rows = join_in_parts(current[table.name], [versions, phases], "id", staged.count())
+        rows = join_in_parts(current[table.name], [versions, phases], "id", topic.staged_count)
         values = text_value(table, "email", "name", "status"), money_value(table)
         return rows.select(F.lit(table.name).alias("table_name"), "id", *values, "staged_count", "snapshot_phase")
 

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -153,6 +154,56 @@ def test_a_snapshot_streams_into_named_files_without_a_sort(spark, zone, monkeyp
     assert zone.next_offset(ORDERS_TOPIC, 0) == firsts[-1] + 1
 
 
+def orders_with_ids(ids):
+    others = (F.lit(None).cast(column.dataType).alias(column.name) for column in ORDERS.columns if column.name != "id")
+    return {"orders": ids.select("id", *others)}
+
+
+def after_each_save(patch, action):
+    save = DataFrameWriter.save
+
+    def followed_save(writer, path, *arguments, **named):
+        save(writer, path, *arguments, **named)
+        action(path)
+
+    patch.setattr(DataFrameWriter, "save", followed_save)
+
+
+def test_naming_a_snapshot_opens_only_the_first_file_of_each_task(spark, zone, monkeypatch):
+    def damage_later_files(folder):
+        for path in data_files(folder, "*.avro") - data_files(folder, "*-c000.*"):
+            path.write_bytes(b"corrupted on purpose, so that reading it would fail")
+
+    after_each_save(monkeypatch, damage_later_files)
+    tables = orders_with_ids(spark.range(0, 10, 1, 2))
+    land_snapshot(tables, STOREFRONT, zone, EXPORT_TIME, partition=0, records_per_file=2)
+    firsts = [(task << 33) + row for task in (0, 1) for row in (0, 2, 4)]
+    names = {path.name for path in data_files(zone.root, "*.avro")}
+    assert names == {f"{ORDERS_TOPIC}+0+{first:018d}.avro" for first in firsts}
+
+
+@pytest.mark.parametrize("row_count", [0, 70])
+def test_snapshot_files_bear_their_lowest_offset_whatever_the_ids(spark, zone, row_count):
+    ids = spark.range(0, row_count, 1, 3).select(F.nullif(F.col("id") % 4, F.lit(0)).alias("id"))
+    land_snapshot(orders_with_ids(ids), STOREFRONT, zone, EXPORT_TIME, partition=0, records_per_file=2)
+    landed = zone.read(ORDERS_TOPIC, ORDERS.image).withColumn("path", F.input_file_name())
+    assert values(landed, "after.id") == values(ids, "id")
+    files = landed.groupBy("path").min("log_offset").collect()
+    assert len(files) == len(data_files(zone.root, "*.avro"))
+    assert all(path.endswith(f"+0+{first:018d}.avro") for path, first in files)
+
+
+def test_a_snapshot_file_that_cannot_be_placed_fails_the_snapshot(spark, zone, monkeypatch):
+    def rename_second_file(folder):
+        (path,) = data_files(folder, "*-c001.*")
+        path.rename(path.with_name("other.avro"))
+
+    after_each_save(monkeypatch, rename_second_file)
+    with pytest.raises(SparkRuntimeException, match="no position"):
+        land_snapshot(orders_with_ids(spark.range(0, 4, 1, 1)), STOREFRONT, zone, EXPORT_TIME, records_per_file=2)
+    assert zone.read(ORDERS_TOPIC, ORDERS.image).isEmpty()
+
+
 STATES = st.dictionaries(st.integers(0, 6), st.sampled_from([None, "", "a", "A"]))
 
 

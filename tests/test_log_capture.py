@@ -18,7 +18,7 @@ from millrace.sources.files import stream_files
 from millrace.sources.filesystem import FileSystem
 from millrace.storefront import EXPORT_TIME, ORDERS, STOREFRONT
 from millrace.streaming.runner import wait_for
-from tests.support import ORDERS_TOPIC, crash_when, data_files, values
+from tests.support import ORDERS_TOPIC, crash_when, data_files, physical_plan, values
 
 SNAPSHOT_LSN = 100
 
@@ -87,6 +87,20 @@ def test_changes_wait_for_their_commit_and_neither_copies_nor_a_crash_double_the
     assert values(capture._seen.read().where("line IS NULL"), "lsn") == [110, 120]
 
 
+def test_only_change_lines_are_folded_as_changes(follow, capture, monkeypatch):
+    plans, changes = [], capture._changes
+
+    def watched_changes(lines):
+        plans.append(physical_plan(lines))
+        return changes(lines)
+
+    monkeypatch.setattr(capture, "_changes", watched_changes)
+    odd = [(111, 7, None, None), line(112, None, "I", columns={"id": 4}), line(113, 7, "I", columns={"id": None})]
+    events = follow(line(110, 7, "B"), *[line(110, 7, "I", columns={"id": 3})] * 2, *odd, line(120, 7, "C"))
+    assert values(events.where("op != 'r'"), "log_offset", "after.id") == [(2, 3), (3, None)]
+    assert "IN (I,U,D,T)" in plans[0].partition("partial_min_by")[2]
+
+
 def test_text_lines_give_their_position_and_time_and_damage_stops_the_job(spark):
     text = json.dumps({"action": "C", "xid": 7, "timestamp": "1970-01-01 02:00:01.5+02", "lsn": "1/A"})
     lines = lines_from_text(literal_rows(spark, [(text,), (" ",)], "value string"))
