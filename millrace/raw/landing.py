stream_landing: stop rescanning each batch for landed offsets

Symptom: Every batch after the first was scanned twice per topic, and the offsets already landed took a shuffle and a join of their own.
Evidence: 258,385 messages in three batches took 130 stages; 20 only listed each topic's offset blocks, and 20 more only prepared the join.
Fix: The pass that finds the busy topics also lists their blocks, and landed offsets go through the messages' own shuffle, where one filter drops the known ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 588 -> 620 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 9.85 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2090 -> 1798 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 86.63 -> 59.72 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 678 -> 878 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 9.85 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -22,10 +22,10 @@ from millrace.functions.envelope import (
 from millrace.functions.epoch import floor_div
 from millrace.functions.json_text import member_names
 from millrace.operators.changes import distinct_messages
-from millrace.operators.frames import evaluate_once
+from millrace.operators.frames import evaluate_once, literal_rows
 from millrace.operators.joins import without_keys_of
 from millrace.operators.sequences import Sequencer
-from millrace.raw.zone import FIRST_OFFSET, RECORDS_PER_FILE, RawZone, block_tag
+from millrace.raw.zone import FIRST_OFFSET, MAX_PRUNING_BLOCKS, RECORDS_PER_FILE, RawZone, block_tag
 from millrace.session import concurrently, materialize, scratch_folder
 from millrace.sources.files import append_files, read_files
 from millrace.sources.filesystem import FileSystem
@@ -39,24 +39,24 @@ def land_messages(
     zone: RawZone,
     decode: Decoder = decode_messages,
     records_per_file: int = RECORDS_PER_FILE,
+    occupied: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Land the topics of ``images`` as typed events, and put their invalid messages in quarantine.
 
     The messages are shuffled once, into blocks of ``records_per_file`` offsets, and each block gives one file. A
     message lands once, also if an earlier run has seen it, so a failed run can be repeated. To know that, only the
-    earlier files of the same blocks are read.
+    earlier files of the same blocks are read. A caller that has the result of :func:`occupied_blocks` passes it as
+    ``occupied``, which spares each topic a pass over the messages.
     """
 
     def land(topic: str) -> None:
         own = drop_tombstones(messages.where(F.col("topic") == topic))
-        blocks = _in_blocks(own, records_per_file)
+        blocks, fresh = _in_blocks(own, records_per_file), F.col("rows")
         if zone.published(topic, block_tag("*")) or zone.has_files(topic):
-            landed = zone.positions(topic, blocks.select(*_BLOCK), records_per_file)
-            landed = landed.groupBy("log_partition", _block(records_per_file))
-            blocks = blocks.join(landed.agg(F.collect_set("log_offset").alias("landed")), list(_BLOCK), "left")
-            fresh = F.filter("rows", lambda row: ~F.array_contains(F.coalesce("landed", F.array()), row.log_offset))
-            blocks = blocks.withColumn("rows", fresh)
-        events = decode(blocks.select(*_BLOCK, F.inline("rows")), images[topic]).where("is_valid")
+            landed = zone.positions(topic, occupied[topic] if occupied else blocks.select(*_BLOCK), records_per_file)
+            blocks = _in_blocks(own, records_per_file, landed)
+            fresh = F.filter("rows", lambda row: ~F.array_contains("landed", row.log_offset))
+        events = decode(blocks.select(*_BLOCK, F.inline(fresh)), images[topic]).where("is_valid")
         first_offset = F.min("log_offset").over(Window.partitionBy(*_BLOCK)).alias(FIRST_OFFSET)
         filed = events.select(*event_schema(images[topic]).names, first_offset)
         zone.publish(topic, filed, block_tag(records_per_file))
@@ -65,14 +65,35 @@ def land_messages(
     concurrently(zone.spark, operator.call, [*(partial(land, topic) for topic in images), quarantine])
 
 
+def occupied_blocks(messages: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> dict[str, DataFrame]:
+    """For each topic among ``messages``, the partitions and blocks of offsets that they lie in.
+
+    One pass serves all topics. Only if there are more than ``MAX_PRUNING_BLOCKS`` is each topic left to find its own.
+    """
+    blocks = messages.select("topic", "log_partition", _block(records_per_file)).distinct()
+    if len(listed := blocks.take(MAX_PRUNING_BLOCKS + 1)) <= MAX_PRUNING_BLOCKS:
+        blocks = literal_rows(messages.sparkSession, listed, blocks.schema)
+    else:
+        listed = messages.select("topic").distinct().collect()
+    return {topic: blocks.where(F.col("topic") == topic).select(*_BLOCK) for topic in {row.topic for row in listed}}
+
+
 def _block(size: int) -> Column:
     return floor_div(F.col("log_offset"), size).alias("block")
 
 
-def _in_blocks(messages: DataFrame, size: int) -> DataFrame:
-    """The distinct messages of each block as its ``rows``: at most ``size``, and copies go before the shuffle."""
-    row = F.struct("log_offset", "msg_value")
-    return messages.groupBy("log_partition", _block(size)).agg(F.collect_set(row).alias("rows"))
+def _in_blocks(messages: DataFrame, size: int, landed: DataFrame | None = None) -> DataFrame:
+    """The distinct messages of each block as its ``rows``: at most ``size``, and copies go before the shuffle.
+
+    The positions ``landed`` share that shuffle, and give each block its ``landed`` offsets without a join.
+    """
+    entries = messages.select(*POSITION, F.struct("log_offset", "msg_value").alias("row"))
+    sets = [F.collect_set("row").alias("rows")]
+    if landed is not None:
+        known = landed.dropna().withColumn("landed", F.col("log_offset"))
+        entries = entries.unionByName(known, allowMissingColumns=True)
+        sets.append(F.collect_set("landed").alias("landed"))
+    return entries.groupBy("log_partition", _block(size)).agg(*sets)
 
 
 def _quarantine(messages: DataFrame, decode: Decoder, zone: RawZone) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from millrace.capture.decode import Decoder, decode_messages, drop_tombstones
 from millrace.functions.envelope import MESSAGE_ID, MESSAGE_SCHEMA, row_id
 from millrace.operators.joins import without_keys_of
-from millrace.raw.landing import land_messages
+from millrace.raw.landing import land_messages, occupied_blocks
 from millrace.raw.zone import RECORDS_PER_FILE, RawZone
 from millrace.session import cached
 from millrace.sources.filesystem import FileSystem
@@ -40,8 +40,9 @@ def land_stream(
 
     def land(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            busy = {topic: images[topic] for (topic,) in batch.select("topic").distinct().collect()}
-            land_messages(batch, busy, zone, decode, records_per_file)
+            occupied = occupied_blocks(batch, records_per_file)
+            busy = {topic: images[topic] for topic in occupied}
+            land_messages(batch, busy, zone, decode, records_per_file, occupied)
 
     wanted = drop_tombstones(messages.where(F.col("topic").isin(*images)))
     return start(zone.spark, wanted.writeStream.foreachBatch(land), checkpoint, every)

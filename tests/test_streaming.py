@@ -14,7 +14,9 @@ from millrace.functions.envelope import MESSAGE_SCHEMA, row_id
 from millrace.functions.epoch import DAY_MS, HOUR_MS
 from millrace.operators.frames import literal_rows
 from millrace.plans.spec import ColumnSpec, TableSpec
+from millrace.raw import landing
 from millrace.raw.landing import land_messages
+from millrace.raw.zone import MAX_PRUNING_BLOCKS, RawZone
 from millrace.shape.current import Replica
 from millrace.sources import files as file_sources
 from millrace.sources.files import spark_format, stream_files
@@ -38,6 +40,7 @@ from tests.support import (
     events_of,
     message,
     messages_of,
+    physical_plan,
     settings,
     values,
 )
@@ -108,6 +111,50 @@ def test_continuous_landing_writes_full_files_whatever_the_shuffle_partitions(sp
     assert values(zone.read(ORDERS_TOPIC, ORDERS.image), "log_offset") == list(range(2431))
 
 
+@pytest.fixture
+def land_batch(spark, inbox, zone):
+    def run(*messages):
+        send(messages_of(spark, messages), inbox)
+        stream = stream_files(spark, inbox, "parquet", MESSAGE_SCHEMA)
+        wait_for(land_stream(stream, STOREFRONT.images, zone, f"{zone.root}/progress", None, records_per_file=10))
+
+    return run
+
+
+def test_a_later_batch_costs_each_topic_one_pass_and_one_shuffle(land_batch, monkeypatch):
+    def watch(method):
+        plans, original = [], getattr(RawZone, method)
+
+        def watched(zone, topic, rows, *arguments):
+            plans.append(physical_plan(rows))
+            return original(zone, topic, rows, *arguments)
+
+        monkeypatch.setattr(RawZone, method, watched)
+        return plans
+
+    payments = STOREFRONT.topic("payments")
+    land_batch(insert(0), insert(0, payments))
+    searches, writes = watch("positions"), watch("publish")
+    land_batch(insert(1), insert(1, payments))
+    assert [plan.split()[0] for plan in searches] == ["LocalTableScan"] * 2
+    assert [[plan.count(step) for step in ("Exchange", "Join", "array_contains")] for plan in writes] == [[1, 0, 1]] * 2
+
+
+@pytest.mark.parametrize("most_blocks", [1, MAX_PRUNING_BLOCKS])
+def test_late_copies_and_odd_messages_land_once_or_not_at_all(spark, zone, land_batch, monkeypatch, most_blocks):
+    monkeypatch.setattr(landing, "MAX_PRUNING_BLOCKS", most_blocks)
+    monkeypatch.setattr("millrace.raw.zone.MAX_PRUNING_BLOCKS", most_blocks)
+    # The cut-off value is made up for the test.
+    odd = [message(3, None), message(4, '{"op":"c'), message(5, ""), insert(6, topic=None)]
+    land_batch(insert(1), insert(11), insert(25), *odd)
+    land_batch(message(7, None))
+    land_batch(insert(0), insert(0), insert(1), insert(25), insert(None), message(1, {"op": "c"}, partition=1), *odd)
+    landed = values(zone.read(ORDERS_TOPIC, ORDERS.image), "log_partition", "log_offset")
+    assert landed == [(0, 0), (0, 1), (0, 11), (0, 25), (1, 1)]
+    assert values(spark.read.parquet(zone.quarantine_path), "log_offset") == [4, 5]
+    assert zone.topics() == [ORDERS_TOPIC]
+
+
 def test_a_half_landed_batch_is_hidden_and_then_completed_beside_batch_files(spark, inbox, zone, lake, monkeypatch):
     images, spec = {ORDERS_TOPIC: ORDERS.image}, stage_spec("orders", zone.topic_path(ORDERS_TOPIC), "avro")
 
