@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 KEYS_PER_TASK = 500_000
 
@@ -41,10 +42,13 @@ def join_in_parts(
 def with_keys_of(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large ``history`` whose ``key`` occurs in ``batch``; nulls are equal.
 
-    The batch's range of the first key column is pushed into the scan. The batch should be cached or stored, so that
-    Spark knows its size and broadcasts it if that allows; the history is then not shuffled.
+    The batch's range of the first key column, or of its first field if it is a struct, is pushed into the scan. The
+    batch should be cached or stored, so that Spark knows its size and broadcasts it if that allows; the history is
+    then not shuffled.
     """
     lead = F.col(key[0])
+    if isinstance(lead_type := batch.schema[key[0]].dataType, StructType):
+        lead = lead[lead_type.names[0]]
     low, high = batch.agg(F.min(lead), F.max(lead)).first()
     return _join_on_key(history.where(lead.between(low, high) | lead.isNull()), batch, key, "left_semi")
 
@@ -55,5 +59,11 @@ def without_keys_of(batch: DataFrame, history: DataFrame, key: Sequence[str]) ->
 
 
 def _join_on_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Only plain equality lets Spark join rows where they lie, so it is used for columns that cannot be null."""
+
+    def matches(name: str) -> Column:
+        own, other = F.col(name), F.col(f"_other_{name}")
+        return own.eqNullSafe(other) if rows.schema[name].nullable else own == other
+
     keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    return rows.join(keys, list(map(matches, key)), how)

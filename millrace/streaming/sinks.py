@@ -53,7 +53,7 @@ def deduplicate_changes(events: DataFrame, folder: str, checkpoint: str, every:
 
     A resent change has a new offset, so a change is known by its log position, row and operation.
     """
-    key = {"_lsn": F.col("source.lsn"), "_row": row_id(), "_op": F.col("op")}
+    key = {"_lsn": F.col("source.lsn"), "_row": row_id(), "op": F.col("op")}
     return _append_new(events, key, folder, checkpoint, every)
 
 
@@ -70,7 +70,7 @@ class Consumer:
     def start(self, messages: DataFrame, topic: str | None = None, every: str | None = None) -> StreamingQuery:
         """Consume ``topic``, or all topics, from the committed position."""
         wanted = drop_tombstones(messages.where(F.col("topic") == topic) if topic else messages)
-        key = {f"_{name}": F.col(name) for name in reversed(MESSAGE_ID)}
+        key = {name: F.col(name) for name in reversed(MESSAGE_ID)}
         generation = self._generation_folder(self.generation())
         return _append_new(wanted, key, f"{generation}/messages", f"{generation}/progress", every)
 
@@ -101,15 +101,21 @@ def _append_new(
 ) -> StreamingQuery:
     """Write each batch's unknown keys to a hidden folder and rename it. A batch that is run again finds none.
 
-    The first part of ``key`` should rise with time, so that most old files can be skipped.
+    The first part of ``key`` should rise with time, so that most old files can be skipped. A part that is a column of
+    ``rows`` has that column's name, and no other part may.
     """
     spark, files = rows.sparkSession, FileSystem(rows.sparkSession)
 
+    def keyed(table: DataFrame) -> DataFrame:
+        """A struct is never null and takes nulls in it as equal, so one shuffle by it serves grouping and joins."""
+        return table.withColumn("_key", F.struct(*(part.alias(name) for name, part in key.items()))).drop(*key)
+
     def append(batch: DataFrame, batch_no: int) -> None:
-        stored = read_appended(spark, folder, rows.schema).withColumns(key)
-        distinct = batch.withColumns(key).dropDuplicates(list(key))
+        stored = keyed(read_appended(spark, folder, rows.schema))
+        distinct = keyed(batch).dropDuplicates(["_key"])
         with cached(distinct), files.working_folder(f"{folder}/_batch") as hidden:
-            without_keys_of(distinct, stored, list(key)).drop(*key).write.parquet(f"{hidden}/rows")
+            new = without_keys_of(distinct, stored, ["_key"]).select("*", "_key.*")
+            new.select(*rows.columns).write.parquet(f"{hidden}/rows")
             files.rename(f"{hidden}/rows", f"{folder}/batch={batch_no}-{hidden.rpartition('-')[2]}")
 
     files.make_folder(folder)

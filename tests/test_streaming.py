@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from millrace.functions.envelope import MESSAGE_SCHEMA, row_id
+from millrace.functions.envelope import MESSAGE_SCHEMA, event_schema, row_id
 from millrace.functions.epoch import DAY_MS, HOUR_MS
 from millrace.operators.frames import literal_rows
 from millrace.plans.spec import ColumnSpec, TableSpec
@@ -25,6 +26,7 @@ from millrace.sources.tables import Table
 from millrace.sources.versions import VersionedState
 from millrace.stage.load import load_events, load_table
 from millrace.storefront import ORDER_ITEMS, ORDERS, PAYMENTS, STOREFRONT, Export, stage_spec
+from millrace.streaming import sinks
 from millrace.streaming.playback import play
 from millrace.streaming.runner import start, wait_for
 from millrace.streaming.sinks import Consumer, deduplicate_changes, land_stream, read_appended
@@ -38,6 +40,7 @@ from tests.support import (
     data_files,
     event,
     events_of,
+    executed_plan,
     message,
     messages_of,
     physical_plan,
@@ -195,6 +198,48 @@ def test_deduplicated_changes_are_whole_events_that_can_be_staged(spark, data_ro
     assert values(lake.stage("order_items").read(), "id") == values(changes.where("op != 'd'"), "after.id")
 
 
+@pytest.fixture
+def deduplicate_batch(spark, inbox, tmp_path):
+    def run(*events):
+        send(events_of(spark, events), inbox)
+        stream = stream_files(spark, inbox, "parquet", event_schema(ORDERS.image))
+        wait_for(deduplicate_changes(stream, f"{tmp_path}/changes", f"{tmp_path}/progress"))
+        return spark.read.parquet(f"{tmp_path}/changes").drop("batch")
+
+    return run
+
+
+def test_a_deduplicated_batch_meets_the_stored_keys_without_another_shuffle(spark, deduplicate_batch, monkeypatch):
+    plans, without_keys_of = [], sinks.without_keys_of
+
+    def watched(*arguments):
+        plans.append(executed_plan(new := without_keys_of(*arguments)))
+        return new
+
+    monkeypatch.setattr(sinks, "without_keys_of", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        deduplicate_batch(event(0, "c", 1), event(1, "c", 2))
+        assert values(deduplicate_batch(event(2, "c", 2, lsn=1), event(3, "c", 3)), "log_offset") == [0, 1, 3]
+    # One shuffle groups the batch, and one brings the stored keys to it.
+    shuffled_by = set(re.findall(r"Exchange hashpartitioning\(([^,]+)", plans[1]))
+    assert [column.partition("#")[0] for column in shuffled_by] == ["_key", "_key"]
+    assert not re.search(r"Exchange .*\n(.*Project .*\n)?.*TableCacheQueryStage", plans[1])
+    assert "GreaterThanOrEqual(source.lsn,1)" in plans[1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_null_is_a_value_in_each_part_of_a_change_key(spark, deduplicate_batch, broadcast_limit):
+    keys = [(key, lsn, op) for key in (None, 0) for lsn in (None, 0) for op in (None, "", "d")]
+    changes = [{**event(0, op, key), "source": {"lsn": lsn}} for key, lsn, op in keys]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        deduplicate_batch(*changes[::2] * 2)
+        deduplicate_batch()
+        deduplicate_batch(*changes, *changes)
+        stored = deduplicate_batch(*changes, {"log_offset": 9})
+    assert stored.schema == event_schema(ORDERS.image)
+    assert values(stored.withColumn("id", row_id()), "id", "source.lsn", "op") == keys
+
+
 @pytest.mark.parametrize("catalog_was_told", [True, False])
 def test_a_half_written_load_is_completed_without_doubling(spark, inbox, lake, monkeypatch, catalog_was_told):
     spec, table = stage_spec("orders", inbox, "avro"), lake.stage("orders")
